@@ -1,0 +1,17 @@
+"""The zone lookup as it is published: CSV with a header and the fields id, borough, zone, service zone."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fareflow.functions.csv_fields import CSV_DIALECT, parse_field
+from fareflow.operators.zones import NAME_COLUMNS, zone_dimension
+from fareflow.schema import INT, STRING, ZONE_SCHEMA, struct
+
+_TEXT_SCHEMA = struct(**dict.fromkeys(ZONE_SCHEMA.names, STRING))
+
+
+def read_zone_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The typed dimension, one row per id. Lines without a 32-bit id are dropped; empty names are null."""
+    fields = spark.read.options(header=True, **CSV_DIALECT).schema(_TEXT_SCHEMA).csv(path)
+    names = [parse_field(name, STRING).alias(name) for name in NAME_COLUMNS]
+    return zone_dimension(fields.select(parse_field(F.trim("locationid"), INT).alias("locationid"), *names))
