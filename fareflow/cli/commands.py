@@ -1,0 +1,263 @@
+"""The commands. Each only connects paths to a library function and shows what it returns."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from fareflow.analytics import demand, fares, fleet, revenue, routes, sample
+from fareflow.models import anomalies, duration, fare, forecast, tips, zone_types
+from fareflow.network import communities, rank, travel_times
+from fareflow.operators.lineage import DEFAULT_SOURCE_SYSTEM, load_history
+from fareflow.operators.versions import deduplicate_trips
+from fareflow.plans.bronze import ingest_month, months_to_ingest
+from fareflow.plans.compaction import compact_silver
+from fareflow.plans.gold import build_gold_by_borough, build_gold_by_zone, build_gold_daily
+from fareflow.plans.month_run import DEFAULT_MONTH, Stage, run_month, run_months
+from fareflow.plans.silver import clean_months, merge_late_trips
+from fareflow.plans.zone_store import restate_zone_names
+from fareflow.quality import audits, constraints, coverage, csv_lines, inspection, profiles
+from fareflow.slices import Dates
+from fareflow.sources.landing import list_landing
+from fareflow.sources.layers import Lake, bronze_table, gold_daily_table, gold_zone_table, silver_table
+from fareflow.sources.zone_csv import read_zone_csv
+from fareflow.streaming.demand import stream_demand
+from fareflow.streaming.layers import stream_distinct_trips, stream_to_bronze, stream_to_gold_by_zone, stream_to_silver
+from fareflow.streaming.monitor import stream_outcomes
+from fareflow.streaming.runtime import StreamRun, bronze_stream, landing_stream, wait_for
+from fareflow.streaming.spells import stream_spells
+
+PREVIEW_ROWS = 100
+
+# Reports on Silver alone, and those that also take the zone dimension.
+REPORTS = {
+    "rolling-week": demand.rolling_week,
+    "month-over-month": demand.month_over_month,
+    "volume-anomalies": demand.volume_anomalies,
+    "route-matrix": routes.origin_destination_matrix,
+    "busiest-routes": routes.busiest_routes,
+    "fare-outliers": fares.route_fare_outliers,
+    "hourly-flow": fleet.hourly_flow,
+    "daily-peaks": fleet.daily_peaks,
+    "pickup-waits": fleet.wait_for_next_pickup,
+    "distinct-trips": deduplicate_trips,
+    "feed-gaps": coverage.feed_gaps,
+    "drift": profiles.distribution_drift,
+    "zone-rank": rank.rank_zones,
+    "zone-communities": communities.find_communities,
+    "travel-times": travel_times.shortest_travel_times,
+    "zone-types": zone_types.cluster_zones,
+    "demand-backtest": forecast.backtest_forecast,
+}
+ZONE_REPORTS = {
+    "monthly-rollup": revenue.monthly_rollup,
+    "top-zones": revenue.top_zones,
+    "payment-mix": revenue.payment_mix,
+    "airports": revenue.airport_trips,
+    "weekly-rhythm": demand.weekly_rhythm,
+    "fare-percentiles": fares.fare_per_mile_percentiles,
+    "sample": sample.trip_sample,
+}
+
+# Model -> (train, score).
+MODELS = {
+    "fare": (fare.train_fare_model, fare.quote_fares),
+    "duration": (duration.train_duration_model, duration.predict_durations),
+    "tip": (tips.train_tip_model, tips.predict_tips),
+    "anomaly": (anomalies.train_anomaly_model, anomalies.score_anomalies),
+}
+
+STREAMS = {
+    "bronze": stream_to_bronze,
+    "silver": stream_to_silver,
+    "gold-by-zone": stream_to_gold_by_zone,
+    "distinct-trips": stream_distinct_trips,
+    "demand": stream_demand,
+    "spells": stream_spells,
+    "outcomes": stream_outcomes,
+}
+
+
+def run(
+    spark: SparkSession,
+    root: str,
+    zones: str,
+    month: str = DEFAULT_MONTH,
+    landing: str | None = None,
+    stop_after: Stage | None = None,
+) -> None:
+    """Take one month from landed files to both Gold tables; safe to repeat."""
+    run_month(spark, Lake.under(root, landing=landing, zones=zones), month, stop_after=stop_after)
+
+
+def backfill(
+    spark: SparkSession, root: str, zones: str, months: list[str] | None = None, landing: str | None = None
+) -> None:
+    """Run many months at once, by default all that have landed."""
+    run_months(spark, Lake.under(root, landing=landing, zones=zones), months)
+
+
+def pending(spark: SparkSession, landing: str, bronze: str) -> None:
+    """List the months that have landed but are not in Bronze."""
+    stored = bronze_table(spark, bronze).read(missing_ok=True)
+    _deliver(months_to_ingest(list_landing(spark, landing), stored).orderBy("ingest_month"))
+
+
+def ingest(
+    spark: SparkSession,
+    month: str,
+    landing: str,
+    bronze: str,
+    file_format: str = "parquet",
+    source_system: str = DEFAULT_SOURCE_SYSTEM,
+    replace: bool = False,
+) -> None:
+    """Append a month's landed files to Bronze."""
+    ingest_month(spark, month, landing, bronze, file_format, source_system=source_system, replace=replace)
+
+
+def clean(
+    spark: SparkSession, months: list[str], bronze: str, silver: str, quarantine: str | None = None, restate: bool = False
+) -> None:
+    """Clean months of Bronze into Silver."""
+    clean_months(spark, months, bronze, silver, quarantine_path=quarantine, restate=restate)
+
+
+def gold_daily(spark: SparkSession, silver: str, gold: str, dates: Dates, restate: bool = False) -> None:
+    """Build or refresh the daily metrics."""
+    build_gold_daily(spark, silver, gold, dates, restate=restate)
+
+
+def gold_by_zone(spark: SparkSession, silver: str, zones: str, gold: str, dates: Dates, restate: bool = False) -> None:
+    """Build or refresh the daily metrics per pickup zone."""
+    build_gold_by_zone(spark, silver, zones, gold, dates, restate=restate)
+
+
+def gold_by_borough(
+    spark: SparkSession, silver: str, zones: str, gold: str, dates: Dates, restate: bool = False
+) -> None:
+    """Build or refresh the daily metrics per pickup borough."""
+    build_gold_by_borough(spark, silver, zones, gold, dates, restate=restate)
+
+
+def merge_late(spark: SparkSession, bronze: str, silver: str, months: list[str] | None = None) -> None:
+    """Recover trips that came in a later month's file, and list the dates to refresh in Gold."""
+    print(*sorted(merge_late_trips(spark, bronze, silver, months)), sep="\n")
+
+
+def compact(spark: SparkSession, silver: str, dates: Dates) -> None:
+    """Rewrite Silver dates of many small files, and list them."""
+    print(*compact_silver(spark, silver, dates), sep="\n")
+
+
+def restate_zones(spark: SparkSession, zones: str, dimension: str, silver: str, gold: str) -> None:
+    """Upsert a revised lookup into the stored dimension and rebuild Gold by zone."""
+    _deliver(restate_zone_names(spark, zones, dimension, silver, gold).where("trip_count != previous_trip_count"))
+
+
+def quarantine_csv(spark: SparkSession, month: str, landing: str, quarantine: str) -> None:
+    """Record a month's malformed CSV lines with file, line number and reason."""
+    csv_lines.quarantine_landed_month(spark, month, landing, quarantine)
+
+
+def check_bronze(spark: SparkSession, bronze: str, months: list[str] | None = None) -> None:
+    """Show Bronze's loads, column profile, misdated rows and totals that do not add up."""
+    rows = bronze_table(spark, bronze).read(months)
+    for check in (load_history, profiles.column_profile, audits.misdated_trips, audits.total_amount_gaps):
+        _deliver(check(rows))
+
+
+def check_silver(spark: SparkSession, silver: str, dates: Dates, strict: bool = False) -> None:
+    """Show Silver's schema, constraint violations, ranges and latest trips."""
+    trips = silver_table(spark, silver).read(dates)
+    inspection.report_schema("Silver", trips)
+    for check in (constraints.constraint_report, inspection.summary_stats, inspection.latest_trips):
+        _deliver(check(trips))
+    if strict:
+        constraints.validate_silver(trips)
+
+
+def check_gold(spark: SparkSession, gold_daily: str, gold_by_zone: str, silver: str | None = None) -> None:
+    """Show both Gold tables' schema and latest rows; with Silver, also the dates that are out of step."""
+    daily, by_zone = gold_daily_table(spark, gold_daily).read(), gold_zone_table(spark, gold_by_zone).read()
+    inspection.report_schema("Gold daily", daily)
+    inspection.report_schema("Gold by pickup zone", by_zone)
+    _deliver(inspection.latest_gold_rows(daily, by_zone))
+    if silver:
+        _deliver(audits.reconcile_gold(silver_table(spark, silver).read(), daily).where("status != 'ok'"))
+
+
+def analyse(
+    spark: SparkSession, report: str, silver: str, dates: Dates, zones: str | None = None, output: str | None = None
+) -> None:
+    """Run a report on Silver."""
+    trips = silver_table(spark, silver).read(dates)
+    _deliver(REPORTS[report](trips) if report in REPORTS else ZONE_REPORTS[report](trips, _zones(spark, zones)), output)
+
+
+def train(spark: SparkSession, model: str, silver: str, model_path: str, dates: Dates) -> None:
+    """Train a model on Silver and save it."""
+    train_model, _ = MODELS[model]
+    train_model(silver_table(spark, silver).read(dates), model_path)
+
+
+def score(spark: SparkSession, model: str, silver: str, model_path: str, dates: Dates, output: str | None = None) -> None:
+    """Score Silver trips with a saved model."""
+    _, score_trips = MODELS[model]
+    _deliver(score_trips(silver_table(spark, silver).read(dates), model_path), output)
+
+
+def stream(
+    spark: SparkSession,
+    job: str,
+    source: str,
+    output: str,
+    checkpoint: str,
+    zones: str | None = None,
+    interval: str | None = None,
+    files_per_batch: int | None = None,
+) -> None:
+    """Keep a table up to date as files arrive."""
+    rows = (landing_stream if job == "bronze" else bronze_stream)(spark, source, files_per_batch)
+    inputs = [rows, _zones(spark, zones)] if job == "gold-by-zone" else [rows]
+    wait_for(STREAMS[job](*inputs, output, StreamRun(checkpoint, interval)))
+
+
+def smoke(spark: SparkSession) -> None:
+    """Check that Spark starts and can run a job."""
+    print(f"Spark {spark.version} on {spark.sparkContext.master} counted {spark.range(5).count()} rows")
+
+
+def _zones(spark: SparkSession, path: str | None) -> DataFrame:
+    if path is None:
+        raise ValueError("this needs the zone lookup; give --zones")
+    return read_zone_csv(spark, path)
+
+
+def _deliver(rows: DataFrame, output: str | None = None) -> None:
+    """Write all rows as Parquet to a new folder, or without one show the first of them."""
+    if output:
+        rows.write.parquet(output)
+    else:
+        rows.show(PREVIEW_ROWS, truncate=False)
+
+
+COMMANDS = (
+    run,
+    backfill,
+    pending,
+    ingest,
+    clean,
+    gold_daily,
+    gold_by_zone,
+    gold_by_borough,
+    merge_late,
+    compact,
+    restate_zones,
+    quarantine_csv,
+    check_bronze,
+    check_silver,
+    check_gold,
+    analyse,
+    train,
+    score,
+    stream,
+    smoke,
+)

@@ -9,17 +9,21 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
-def broadcast_if_small(rows: DataFrame, max_bytes: int | None = None) -> DataFrame:
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark `rows` for broadcast if they are measured to fit; else leave them to a shuffle join.
 
     A broadcast spares the trips a shuffle, and with it any trouble with hot keys. Beyond the
     limit, adaptive execution splits the hot keys of the shuffle join. Measuring computes `rows`,
     so pass something that is cheap to read or already materialized.
     """
-    limit = MAX_BROADCAST_BYTES if max_bytes is None else max_bytes
     row_bytes = " + ".join(map(_field_bytes, rows.schema))
     (size,) = rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()
-    return F.broadcast(rows) if size <= limit else rows
+    return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else rows
+
+
+def broadcast_if_few(numbers: DataFrame, row_count: int) -> DataFrame:
+    """`broadcast_if_small` for a table of numbers whose rows were counted before, as in a loop."""
+    return F.broadcast(numbers) if 8 * len(numbers.columns) * row_count <= MAX_BROADCAST_BYTES else numbers
 
 
 def _field_bytes(field: StructField) -> str:

@@ -25,18 +25,20 @@ def discrete_quantiles(
     value: str,
     shares: Mapping[str, Fraction],
     sums: Mapping[str, Column] | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """Per group: `row_count`, one column per share, and the sum of each expression in `sums`.
 
     For a measure on a grid, such as minutes or cents. One scan counts the rows per value, and only
     a group's distinct values are sorted; their number stops growing however many trips there are.
-    Rows with a null value are ignored.
+    Rows with a null value are ignored. A row counts once, or as often as its `weight` column says.
     """
     sums = sums or {}
+    row_count = F.sum(weight) if weight else F.count("*")
     counts = (
         rows.where(F.col(value).isNotNull())
         .groupBy(*keys, value)
-        .agg(F.count("*").alias("_rows"), *(F.sum(term).alias(name) for name, term in sums.items()))
+        .agg(row_count.alias("_rows"), *(F.sum(term).alias(name) for name, term in sums.items()))
     )
     so_far, whole = _frames(keys, value)
     ranked = counts.withColumns({"_rank": F.sum("_rows").over(so_far), "_n": F.sum("_rows").over(whole)})

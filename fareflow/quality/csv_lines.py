@@ -1,57 +1,76 @@
-"""The CSV quarantine: lines that ingest accepts only by turning parts of them into null."""
+"""The CSV quarantine: lines that ingest accepts only by turning parts of them into null.
+
+A line is malformed if it has too few fields, too many, or a field that is no value of its column's
+type. Headers and blank lines never are, and neither are well-typed but implausible values: those
+are for cleaning to reject.
+"""
 
 from collections.abc import Container
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fareflow.functions.csv_fields import is_unreadable, split_fields, unquote
 from fareflow.schema import BIGINT, INT, STRING, TRIP_SCHEMA, struct
+from fareflow.sources.landing import read_landed_lines
 from fareflow.sources.table import Layout, PartitionedTable
+from fareflow.workspace import materialize
+
+_FINDING = struct(line_text=STRING, field_count=INT, reject_reason=STRING, bad_column=STRING)
+BAD_LINE_SCHEMA = struct(struct(file_name=STRING, line_no=BIGINT, ingest_month=STRING), _FINDING)
+
+
+def bad_line_table(spark: SparkSession, path: str) -> PartitionedTable:
+    return PartitionedTable(spark, path, BAD_LINE_SCHEMA, "ingest_month", Layout.REBALANCED)
+
 
-BAD_LINE_SCHEMA = struct(
-    file_name=STRING,
-    line_no=BIGINT,
-    ingest_month=STRING,
-    line_text=STRING,
-    field_count=INT,
-    reject_reason=STRING,
-    bad_column=STRING,
-)
+def quarantine_lines(lines: DataFrame, quarantine_path: str, months: Container[str] | None = None) -> None:
+    """Make the malformed ones of numbered lines the quarantine's content for `months`, by default all.
+
+    `lines` has `file_name`, `line_no`, `ingest_month` and `line_text`.
+    """
+    bad = _judge(lines.where("line_no != 1")).where("reject_reason IS NOT NULL")
+    bad_line_table(lines.sparkSession, quarantine_path).restate(bad.select(*BAD_LINE_SCHEMA.names), months)
 
 
-def malformed_lines(lines: DataFrame) -> DataFrame:
-    """The lines with too few fields, too many, or a field that is no value of its column's type.
+def quarantine_landed_month(spark: SparkSession, month: str, landing_path: str, quarantine_path: str) -> None:
+    """Make the malformed lines of a month's landed CSV files the quarantine's content for that month.
 
-    `lines` has `file_name`, `line_no`, `ingest_month` and `line_text`. Headers and blank lines are
-    never bad, and neither are well-typed but implausible values: those are for cleaning to reject.
+    Line numbers need a count of all lines before. The good lines of each part of a file are reduced
+    to that count as they are read, so the files are scanned once and in parallel.
     """
-    expected = len(TRIP_SCHEMA)
-    data_lines = lines.where("line_no != 1 AND trim(line_text) != ''")
+    judged = _judge(read_landed_lines(spark, landing_path, month))
+    finding = F.when(F.col("reject_reason").isNotNull(), F.struct("position", *_FINDING.names))
+    counted = judged.groupBy("ingest_month", "file_name", "part", finding.alias("finding"))
+    counted = materialize(counted.agg(F.count("*").alias("lines"), F.min("position").alias("start")))
+    parts = counted.groupBy("file_name", "part").agg(F.sum("lines").alias("lines"), F.min("start").alias("start"))
+    lines_before = F.sum("lines").over(Window.partitionBy("file_name").orderBy("part")) - F.col("lines")
+    offsets = parts.select("file_name", "part", (lines_before - F.col("start") + 1).alias("offset"))
+    numbered = (
+        counted.where("finding IS NOT NULL")
+        .join(offsets, ["file_name", "part"])
+        .selectExpr("file_name", "finding.position + offset AS line_no", "ingest_month", "finding.*")
+    )
+    bad_line_table(spark, quarantine_path).restate(numbered.where("line_no != 1").drop("position"), [month])
+
+
+def _judge(lines: DataFrame) -> DataFrame:
+    """Add `field_count`, `bad_column` and `reject_reason`, which is null for a line that is fine."""
+    expected, count = len(TRIP_SCHEMA), F.size("fields")
     # A generator's output is not inlined into later filters, so each line is split only once.
-    split = data_lines.withColumn("fields", F.explode(F.array(split_fields("line_text"))))
+    split = lines.withColumn("fields", F.explode(F.array(split_fields("line_text"))))
     first_unreadable = F.coalesce(
         *(
-            F.when(is_unreadable(unquote(F.expr(f"fields[{place}]")), field.dataType), field.name)
+            F.when(is_unreadable(unquote(F.expr(f"get(fields, {place})")), field.dataType), field.name)
             for place, field in enumerate(TRIP_SCHEMA)
             if field.dataType != STRING
         )
     )
-    count = F.size("fields")
     reason = (
-        F.when(count < expected, "too_few_fields")
+        F.when(F.trim("line_text") == "", None)
+        .when(count < expected, "too_few_fields")
         .when(count > expected, "too_many_fields")
         .when(F.col("bad_column").isNotNull(), "bad_value")
     )
-    judged = split.withColumn("bad_column", F.when(count == expected, first_unreadable))
-    judged = judged.withColumns({"field_count": count, "reject_reason": reason})
-    return judged.where("reject_reason IS NOT NULL").select(*BAD_LINE_SCHEMA.names)
-
-
-def bad_line_table(spark: SparkSession, path: str) -> PartitionedTable:
-    return PartitionedTable(spark, path, BAD_LINE_SCHEMA, "ingest_month", Layout.REBALANCED)
-
-
-def quarantine_lines(lines: DataFrame, quarantine_path: str, months: Container[str] | None = None) -> None:
-    """Make the malformed lines the quarantine's only content for `months`, by default for all months."""
-    bad_line_table(lines.sparkSession, quarantine_path).restate(malformed_lines(lines), months)
+    checked = split.withColumn("bad_column", F.when(count == expected, first_unreadable))
+    return checked.withColumns({"field_count": count, "reject_reason": reason})

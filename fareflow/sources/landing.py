@@ -34,13 +34,33 @@ def read_landed_month(
     spark: SparkSession, landing_path: str, month: str, file_format: str = "parquet"
 ) -> DataFrame:
     """One month's rows in the declared types, with the folder's month as `ingest_month`."""
+    folder = _folder_with_data(spark, landing_path, month, file_format)
+    rows = _read_parquet(spark, folder) if file_format == "parquet" else _read_csv(spark, folder)
+    return rows.withColumn("ingest_month", F.lit(month))
+
+
+def read_landed_lines(spark: SparkSession, landing_path: str, month: str) -> DataFrame:
+    """One month's CSV files as unparsed lines: `ingest_month`, `file_name`, `line_text` and their place.
+
+    A file is read in parts. `part` is the byte at which a line's part starts, and `position` counts
+    up by one from line to line within a part.
+    """
+    lines = spark.read.text(_folder_with_data(spark, landing_path, month, "csv"), pathGlobFilter="*.csv")
+    return lines.selectExpr(
+        "_metadata.file_name",
+        "_metadata.file_block_start AS part",
+        "monotonically_increasing_id() AS position",
+        "value AS line_text",
+    ).withColumn("ingest_month", F.lit(month))
+
+
+def _folder_with_data(spark: SparkSession, landing_path: str, month: str, file_format: str) -> str:
     if file_format not in FILE_FORMATS:
         raise ValueError(f"unsupported format {file_format!r}; expected one of {', '.join(FILE_FORMATS)}")
     folder = month_folder(landing_path, month)
     if not any(name.endswith(f".{file_format}") for name in Folder(spark, folder).data_files()):
         raise MonthNotLandedError(f"no {file_format} files in {folder}")
-    rows = _read_parquet(spark, folder) if file_format == "parquet" else _read_csv(spark, folder)
-    return rows.withColumn("ingest_month", F.lit(month))
+    return folder
 
 
 def _reader(spark: SparkSession, file_format: str) -> DataFrameReader:
