@@ -40,6 +40,7 @@ OPTIONS = {
     "source_system": {"help": "value of the audit column _source_system"},
     "replace": {"action": "store_true", "help": "replace the month instead of appending to it"},
     "restate": {"action": "store_true", "help": "also empty the dates that no longer have trips"},
+    "rebuild": {"action": "store_true", "help": "run every stage again, even if it is up to date"},
     "strict": {"action": "store_true", "help": "fail if a constraint is broken"},
     "stop_after": {"type": Stage, "choices": list(Stage), "help": "last stage to run"},
     "report": {"choices": sorted(commands.REPORTS | commands.ZONE_REPORTS), "help": "which report"},

@@ -82,16 +82,22 @@ def run(
     month: str = DEFAULT_MONTH,
     landing: str | None = None,
     stop_after: Stage | None = None,
+    rebuild: bool = False,
 ) -> None:
     """Take one month from landed files to both Gold tables; safe to repeat."""
-    run_month(spark, Lake.under(root, landing=landing, zones=zones), month, stop_after=stop_after)
+    run_month(spark, Lake.under(root, landing=landing, zones=zones), month, stop_after=stop_after, rebuild=rebuild)
 
 
 def backfill(
-    spark: SparkSession, root: str, zones: str, months: list[str] | None = None, landing: str | None = None
+    spark: SparkSession,
+    root: str,
+    zones: str,
+    months: list[str] | None = None,
+    landing: str | None = None,
+    rebuild: bool = False,
 ) -> None:
     """Run many months at once, by default all that have landed."""
-    run_months(spark, Lake.under(root, landing=landing, zones=zones), months)
+    run_months(spark, Lake.under(root, landing=landing, zones=zones), months, rebuild=rebuild)
 
 
 def pending(spark: SparkSession, landing: str, bronze: str) -> None:

@@ -47,7 +47,8 @@ class Features:
     numbers: Mapping[str, str]
 
     def columns(self) -> list[str]:
-        return [f"{expression} AS {name}" for name, expression in {**self.categories, **self.numbers}.items()]
+        categories = [f"ifnull(CAST({term} AS STRING), 'null') AS {name}" for name, term in self.categories.items()]
+        return categories + [f"{term} AS {name}" for name, term in self.numbers.items()]
 
 
 def count_cells(trips: DataFrame, features: Features) -> DataFrame:
@@ -57,7 +58,7 @@ def count_cells(trips: DataFrame, features: Features) -> DataFrame:
 
 
 def fit(cells: DataFrame, features: Features, estimator: LinearRegression | LogisticRegression) -> PipelineModel:
-    """Fit with one shrunken effect per category. A null or unseen category has no effect."""
+    """Fit with one shrunken effect per category. Null is a category too; an unseen one has no effect."""
     (trips,) = cells.agg(F.sum("weight")).first()
     if not trips:
         raise ValueError("there are no trips to train on")

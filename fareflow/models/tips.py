@@ -18,7 +18,7 @@ FEATURES = linear.Features(
         "party": "passenger_count",
     },
     numbers={
-        "log_fare": "rint(ln(least(fare_amount, 500)) * 4) / 4",
+        "log_fare": "rint(log1p(least(fare_amount, 500)) * 4) / 4",
         "log_miles": "rint(ln(least(trip_distance, 150)) * 2) / 2",
     },
 )

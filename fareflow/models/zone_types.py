@@ -29,7 +29,8 @@ def cluster_zones(silver: DataFrame, clusters: int = 5, min_trips: int = 20, sta
     profiles = hourly_profiles(silver, min_trips).withColumn("features", array_to_vector(F.col("profile")))
     # The random starts depend on the order of the rows.
     profiles = materialize(profiles.sortWithinPartitions("pulocationid"))
-    if profiles.isEmpty():
+    clusters = profiles.select("profile").distinct().limit(clusters).count()
+    if clusters < 2:
         assigned = profiles.withColumns({"prediction": F.lit(0), "centre": F.col("profile")})
     else:
         fits = (KMeans(k=clusters, tol=1e-12, maxIter=1000, seed=seed + start).fit(profiles) for start in range(starts))

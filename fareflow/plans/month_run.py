@@ -18,7 +18,6 @@ from enum import StrEnum
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from fareflow.operators.lineage import DEFAULT_SOURCE_SYSTEM
 from fareflow.plans.bronze import ingest_months
 from fareflow.plans.gold import build_gold_by_zone, build_gold_daily
 from fareflow.plans.silver import clean_months
@@ -48,10 +47,15 @@ Work = dict[Stage, list[str]]
 
 
 def run_month(
-    spark: SparkSession, lake: Lake, ingest_month: str = DEFAULT_MONTH, *, stop_after: Stage | None = None
+    spark: SparkSession,
+    lake: Lake,
+    ingest_month: str = DEFAULT_MONTH,
+    *,
+    stop_after: Stage | None = None,
+    rebuild: bool = False,
 ) -> Work:
     """Bring one month up to date in every layer."""
-    return run_months(spark, lake, [ingest_month], stop_after=stop_after)
+    return run_months(spark, lake, [ingest_month], stop_after=stop_after, rebuild=rebuild)
 
 
 def run_months(
@@ -60,15 +64,16 @@ def run_months(
     months: Iterable[str] | None = None,
     *,
     stop_after: Stage | None = None,
-    source_system: str = DEFAULT_SOURCE_SYSTEM,
+    rebuild: bool = False,
 ) -> Work:
     """Bring the given months, by default all that have landed, up to date in every layer.
 
     Each stage handles all the months that need it in one Spark job, whatever their file format.
     A stage that fails raises, so the later ones do not run; the next run takes up from there.
+    With `rebuild`, earlier progress is disregarded, as is needed after a change of rules.
     """
     run_log = Folder(spark, lake.run_log)
-    loads, ingested = _update_bronze(spark, lake, run_log, months, source_system)
+    loads, ingested = _update_bronze(spark, lake, run_log, months, rebuild)
     work = {Stage.BRONZE: ingested} if ingested else {}
     finished = Stage.BRONZE
     for stage, job in _later_stages(spark, lake).items():
@@ -85,7 +90,7 @@ def run_months(
 
 
 def _update_bronze(
-    spark: SparkSession, lake: Lake, run_log: Folder, months: Iterable[str] | None, source_system: str
+    spark: SparkSession, lake: Lake, run_log: Folder, months: Iterable[str] | None, rebuild: bool
 ) -> tuple[dict[str, int], list[str]]:
     """Ingest the deliveries that Bronze does not hold. Returns each month's load, and the new months."""
     wanted = None if months is None else checked_months(months)
@@ -99,7 +104,8 @@ def _update_bronze(
     def delivery_marker(month: str) -> str:
         return _marker(month, loads[month], f"delivery-{landed[month].fingerprint}")
 
-    new = [month for month in sorted(landed) if month not in loads or not run_log.exists(delivery_marker(month))]
+    held = [] if rebuild else [month for month in loads if run_log.exists(delivery_marker(month))]
+    new = sorted(landed.keys() - held)
     if new:
         log.info("%s: %s", Stage.BRONZE, ", ".join(new))
         now = datetime.now(UTC)
@@ -108,7 +114,7 @@ def _update_bronze(
             run_log.touch(delivery_marker(month))
         formats = {month: landed[month].file_format for month in new}
         ingest_months(
-            spark, formats, lake.landing, lake.bronze, source_system=source_system, replace=True, loaded_at=now
+            spark, formats, lake.landing, lake.bronze, source_system=lake.source_system, replace=True, loaded_at=now
         )
     return dict(sorted(loads.items())), new
 

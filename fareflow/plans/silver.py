@@ -28,11 +28,14 @@ def clean_months(
     Only those months are read, and only the dates written are replaced, so the job can be repeated
     and never touches another month. With `restate`, the months' dates that no longer have a clean
     trip lose their old rows too. With `quarantine_path`, the rejected rows replace those that
-    earlier runs of the same months left there.
+    earlier runs of the same months left there. A month that Bronze lacks is an error.
     """
     months = checked_months(months)
     dates = dates_of(months)
-    bronze = bronze_table(spark, bronze_path).read(months)
+    source = bronze_table(spark, bronze_path)
+    if absent := sorted(set(months) - set(source.partitions())):
+        raise FileNotFoundError(f"{bronze_path} has no month {', '.join(absent)}")
+    bronze = source.read(months)
     trips = clean_trips(bronze)
     if dates:
         # The month rule implies these bounds, but only in this form do they reach the scan.

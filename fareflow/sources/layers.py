@@ -6,6 +6,7 @@ from typing import Self
 from pyspark.sql import SparkSession
 
 from fareflow import schema
+from fareflow.operators.lineage import DEFAULT_SOURCE_SYSTEM
 from fareflow.sources.table import Layout, PartitionedTable
 
 QUARANTINE_SCHEMA = schema.struct(schema.BRONZE_SCHEMA, reject_reason=schema.STRING)
@@ -22,6 +23,7 @@ class Lake:
     gold_by_zone: str
     run_log: str
     zones: str | None = None
+    source_system: str = DEFAULT_SOURCE_SYSTEM
 
     @classmethod
     def under(cls, root: str, *, landing: str | None = None, zones: str | None = None) -> Self:

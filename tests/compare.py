@@ -1,5 +1,7 @@
 """Holds a Spark result against a DuckDB statement over the same Parquet files."""
 
+import contextlib
+import io
 import math
 from pathlib import Path
 
@@ -14,7 +16,7 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
             connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
-        return connection.execute(fill_fragments(statement)).to_arrow_table()
+        return connection.sql(fill_fragments(statement)).to_arrow_table()
 
 
 def sql_rows(data_dir: str, statement: str) -> list[tuple]:
@@ -40,3 +42,9 @@ def _same(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-13)
     return got == wanted
+
+
+def physical_plan(rows: DataFrame, mode: str = "simple") -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        rows.explain(mode)
+    return printed.getvalue()
