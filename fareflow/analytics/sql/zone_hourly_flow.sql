@@ -1,6 +1,7 @@
 WITH {{silver}},
 ends AS (
-    SELECT pulocationid AS locationid, date_trunc('hour', tpep_pickup_datetime) AS hour_start, true AS leaves FROM silver
+    SELECT pulocationid AS locationid, date_trunc('hour', tpep_pickup_datetime) AS hour_start, true AS leaves
+    FROM silver
     UNION ALL
     SELECT dolocationid, date_trunc('hour', tpep_dropoff_datetime), false FROM silver
 ),

@@ -1,7 +1,7 @@
 """The command line: one subcommand per job, for people and for schedulers.
 
-A command is a function in `commands`. Its name, docstring and parameters become the subcommand, its
-help and its options.
+A command is a function in `jobs`, `checks` or `reports` that connects paths to the library. Its name,
+docstring and parameters become the subcommand, its help and its options.
 """
 
 import argparse
@@ -10,7 +10,7 @@ import logging
 import sys
 from collections.abc import Sequence
 
-from fareflow.cli import commands
+from fareflow.cli import checks, jobs, reports
 from fareflow.plans.month_run import Stage
 from fareflow.session import build_session
 from fareflow.slices import DateSlice
@@ -26,6 +26,10 @@ OPTIONS = {
     "gold_daily": {"help": "Gold daily table"},
     "gold_by_zone": {"help": "Gold table by pickup zone"},
     "zones": {"help": "CSV file of the zone lookup"},
+    "revision": {"help": "CSV file of the revised zone lookup"},
+    "trips": {"help": "table with one row per trip"},
+    "sketches": {"help": "folder of the daily sketches"},
+    "requests": {"help": "Parquet table with request_id, event_date, start_date, end_date and ingest_month"},
     "dimension": {"help": "stored zone dimension"},
     "quarantine": {"help": "table for what is rejected"},
     "model_path": {"help": "folder of the saved model"},
@@ -40,12 +44,15 @@ OPTIONS = {
     "source_system": {"help": "value of the audit column _source_system"},
     "replace": {"action": "store_true", "help": "replace the month instead of appending to it"},
     "restate": {"action": "store_true", "help": "also empty the dates that no longer have trips"},
+    "latest_load": {"action": "store_true", "help": "of a month that was appended again, take the last load only"},
     "rebuild": {"action": "store_true", "help": "run every stage again, even if it is up to date"},
     "strict": {"action": "store_true", "help": "fail if a constraint is broken"},
     "stop_after": {"type": Stage, "choices": list(Stage), "help": "last stage to run"},
-    "report": {"choices": sorted(commands.REPORTS | commands.ZONE_REPORTS), "help": "which report"},
-    "model": {"choices": sorted(commands.MODELS), "help": "which model"},
-    "job": {"choices": sorted(commands.STREAMS), "help": "which stream"},
+    "subject": {"choices": sorted(reports.AUDITS), "help": "what to audit"},
+    "measure": {"choices": sorted(reports.ROLLUPS), "help": "what to estimate"},
+    "report": {"choices": sorted(reports.REPORTS | reports.ZONE_REPORTS), "help": "which report"},
+    "model": {"choices": sorted(reports.MODELS), "help": "which model"},
+    "job": {"choices": sorted(jobs.STREAMS), "help": "which stream"},
 }
 
 # The options that together make the parameter `dates`.
@@ -60,8 +67,9 @@ SLICE_OPTIONS = {
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="fareflow", description="Cab-trip data on Spark.")
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for command in commands.COMMANDS:
-        subcommand = subcommands.add_parser(_dashed(command.__name__), help=command.__doc__, description=command.__doc__)
+    for command in (*jobs.COMMANDS, *checks.COMMANDS, *reports.COMMANDS):
+        name, purpose = _dashed(command.__name__), command.__doc__
+        subcommand = subcommands.add_parser(name, help=purpose, description=purpose)
         subcommand.set_defaults(command=command)
         _, *parameters = inspect.signature(command).parameters.values()
         for parameter in parameters:

@@ -7,7 +7,7 @@ these expressions, so the quarantine reports exactly the fields that ingest turn
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StructType
 
 from fareflow.functions import as_column
 from fareflow.schema import DOUBLE, INT, STRING, WALL_CLOCK
@@ -21,6 +21,15 @@ _NOTATION = {
     WALL_CLOCK: r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}",
 }
 
+# The forms that nearly all fields have, and that are sure to be a value. The 29th of February is not one.
+_EVERY_YEARS_DAY = "(?!02-29|02-30|(?:02|04|06|09|11)-31)(?:0[1-9]|1[0-2])-(?:0[1-9]|[12][0-9]|3[01])"
+_PLAIN_NOTATION = {
+    INT: "[0-9]{1,9}+",
+    DOUBLE: r"-?[0-9]{1,9}+\.?[0-9]{0,9}+",
+    WALL_CLOCK: f"[12][0-9]{{3}}-{_EVERY_YEARS_DAY} (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]",
+    STRING: '[^",]++',
+}
+
 # A comma and the field after it. A quote protects commas only where it opens the field.
 _FIELD = r',((?:"[^"]*+(?:""[^"]*+)*+"?+)?+[^,]*+)'
 
@@ -33,16 +42,18 @@ def parse_field(field: Column | str, kind: DataType) -> Column:
     return F.when(text.rlike(rf"\A{_NOTATION[kind]}\z"), text.try_cast(kind.simpleString()))
 
 
-def split_fields(line: Column | str) -> Column:
-    """The fields of a line as they are written, quotes and empty trailing fields included."""
-    return F.regexp_extract_all(F.concat(F.lit(","), as_column(line)), F.lit(_FIELD), 1)
+def is_unreadable(field: Column, kind: DataType) -> Column:
+    """True for a field that holds something, but no value of the given type."""
+    return (field != "") & parse_field(field, kind).isNull()
 
 
-def unquote(field: Column) -> Column:
-    """A field of `split_fields` without the quotes that enclose it."""
-    return F.when(field.startswith('"'), F.regexp_replace(field, r'(?s)\A"(.*)"\z', "$1")).otherwise(field)
+def is_plain_line(line: Column | str, schema: StructType) -> Column:
+    """True for a line whose form alone shows that it fits `schema`. Other lines may or may not fit."""
+    fields = ",".join(f"(?:{_PLAIN_NOTATION[field.dataType]})?+" for field in schema)
+    return as_column(line).rlike(rf"\A{fields}\z")
 
 
-def is_unreadable(field: Column, kind: DataType) -> Column:
-    """True for a field that holds something, but no value of the given type."""
-    return (field != "") & parse_field(field, kind).isNull()
+def split_fields(line: Column | str) -> Column:
+    """The fields of a line, empty trailing ones included, without the quotes that enclose them."""
+    written = F.regexp_extract_all(F.concat(F.lit(","), as_column(line)), F.lit(_FIELD), 1)
+    return F.transform(written, lambda field: F.regexp_replace(field, r'(?s)\A"(.*)"\z', "$1"))

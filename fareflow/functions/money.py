@@ -1,4 +1,4 @@
-"""Exact sums of meter readings.
+"""Exact sums and rounding of meter readings.
 
 Amounts are stored as doubles, and a sum of doubles depends on the order in which tasks finish.
 Whole numbers do not have that problem: a double adds them exactly up to 2**53, about ninety
@@ -30,3 +30,16 @@ def exact_mean(reading: Column | str, decimals: int) -> Column:
     """Aggregate: the mean of readings with at most `decimals` decimals, the same in any order."""
     value, scale = as_column(reading), 10**decimals
     return F.try_divide(F.sum(F.rint(value * scale)), F.count(value) * scale)
+
+
+def round_half_up(value: Column | str, decimals: int) -> Column:
+    """Spark's `round` of a double, at a fraction of its cost per row.
+
+    `round` writes every value out as decimal text. That matters only next to a half and where a
+    double runs out of digits, so all other values take their nearest unit in plain arithmetic.
+    """
+    scaled = as_column(value) * 10**decimals
+    nearest = F.rint(scaled)
+    is_clear = (F.abs(scaled - nearest) < 0.499) & (F.abs(scaled) < 1e12)
+    # Adding zero turns -0.0 into 0.0, as `round` does.
+    return F.when(is_clear, nearest / 10**decimals + 0.0).otherwise(F.round(value, decimals))

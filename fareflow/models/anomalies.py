@@ -76,8 +76,11 @@ def score_anomalies(silver: DataFrame, model_path: str, threshold: float = 6.0)
     overall = {row.signal: (row.centre, row.spread) for row in norms.where("peers IS NULL").collect()}
     scored, findings = silver, []
     for name, signal in SIGNALS.items():
-        peers = norms.where(F.col("signal") == name).drop("signal").toDF(f"{name}_peers", f"{name}_centre", f"{name}_spread")
-        scored = scored.join(broadcast_if_few(peers, norm_count), F.expr(f"xxhash64({signal.among}) = {name}_peers"), "left")
+        peers = norms.where(F.col("signal") == name).selectExpr(
+            *(f"{column} AS {name}_{column}" for column in ("peers", "centre", "spread"))
+        )
+        among_them = F.expr(f"xxhash64({signal.among}) = {name}_peers")
+        scored = scored.join(broadcast_if_few(peers, norm_count), among_them, "left")
         centre, spread = map(F.lit, overall.get(name, (None, None)))
         offset = (F.expr(signal.value) - F.coalesce(f"{name}_centre", centre)) / F.coalesce(f"{name}_spread", spread)
         reason = F.when(offset < 0, signal.too_low).otherwise(signal.too_high)

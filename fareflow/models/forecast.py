@@ -23,6 +23,8 @@ from fareflow.workspace import materialize
 HOUR_PRIOR_TRIPS = 4
 WEEKDAY_PRIOR_TRIPS = 30
 
+_HOUR_START = "CAST(event_date AS TIMESTAMP_NTZ) + make_dt_interval(0, hour) AS hour_start"
+
 
 def hourly_pickups(silver: DataFrame) -> DataFrame:
     """`trips` per `pulocationid`, `event_date` and `hour`, checkpointed. Empty hours have no row."""
@@ -50,7 +52,7 @@ def forecast_pickups(pickups: DataFrame, history: DateSlice, horizon: DateSlice)
     def moved_toward(observed: Column, expected: Column, prior_trips: int) -> Column:
         return F.col("expected") * (observed + prior_trips) / (expected + prior_trips)
 
-    like_hours = ("pulocationid", "hour", F.col("weekday") >= 5)
+    alike = ("pulocationid", "hour", F.col("weekday") >= 5)
     occurrences = Counter(day.weekday() for day in history.days())
     weeks = F.lit([occurrences[weekday] for weekday in range(7)])[F.col("weekday")]
     # A weekday that the history lacks gets the zone's mean for that hour.
@@ -58,7 +60,7 @@ def forecast_pickups(pickups: DataFrame, history: DateSlice, horizon: DateSlice)
     rates = (
         grid.withColumn("city", total("trips", "weekday", "hour"))
         .withColumn("expected", F.col("city") / total("city", "pulocationid") * total("trips", "pulocationid"))
-        .withColumn("expected", moved_toward(total("trips", *like_hours), total("expected", *like_hours), HOUR_PRIOR_TRIPS))
+        .withColumn("expected", moved_toward(total("trips", *alike), total("expected", *alike), HOUR_PRIOR_TRIPS))
         .withColumn("expected", moved_toward(F.col("trips"), F.col("expected"), WEEKDAY_PRIOR_TRIPS))
         .withColumn("predicted_trips", F.coalesce(F.try_divide("expected", weeks), any_day))
     )
@@ -66,6 +68,14 @@ def forecast_pickups(pickups: DataFrame, history: DateSlice, horizon: DateSlice)
     return dated.where("weekday(event_date) = weekday").select("pulocationid", "event_date", "hour", "predicted_trips")
 
 
+def forecast_ahead(silver: DataFrame, days: int = 14) -> DataFrame:
+    """Forecast the `days` dates that follow the last pickup date, from all the dates before."""
+    pickups = hourly_pickups(silver)
+    history = date_span(pickups)
+    horizon = DateSlice(history.last + timedelta(days=1), history.last + timedelta(days=days))
+    return forecast_pickups(pickups, history, horizon).selectExpr("pulocationid", _HOUR_START, "predicted_trips")
+
+
 def backtest_forecast(silver: DataFrame, days: int = 14) -> DataFrame:
     """Forecast the last `days` dates from the dates before them, beside what happened."""
     pickups = hourly_pickups(silver)
@@ -73,9 +83,5 @@ def backtest_forecast(silver: DataFrame, days: int = 14) -> DataFrame:
     history = DateSlice(span.first, span.last - timedelta(days=days))
     horizon = DateSlice(history.last + timedelta(days=1), span.last)
     forecast = forecast_pickups(pickups, history, horizon)
-    return forecast.join(pickups.where(horizon.covers()), ["pulocationid", "event_date", "hour"], "left").selectExpr(
-        "pulocationid",
-        "CAST(event_date AS TIMESTAMP_NTZ) + make_dt_interval(0, hour) AS hour_start",
-        "zeroifnull(trips) AS actual_trips",
-        "predicted_trips",
-    )
+    both = forecast.join(pickups.where(horizon.covers()), ["pulocationid", "event_date", "hour"], "left")
+    return both.selectExpr("pulocationid", _HOUR_START, "zeroifnull(trips) AS actual_trips", "predicted_trips")

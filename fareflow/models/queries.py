@@ -60,4 +60,5 @@ def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     path = scratch_folder(spark, "anomaly_model")
     anomalies.train_anomaly_model(trips, path)
     measures = ("trip_distance", "trip_duration_minutes", "fare_amount", "tip_amount")
-    return anomalies.score_anomalies(trips, path).select(*TRIP_KEY, *measures, "anomaly_score", "anomaly_reason", "is_anomaly")
+    scored = anomalies.score_anomalies(trips, path)
+    return scored.select(*TRIP_KEY, *measures, "anomaly_score", "anomaly_reason", "is_anomaly")

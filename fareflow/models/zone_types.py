@@ -16,11 +16,15 @@ def hourly_profiles(silver: DataFrame, min_trips: int = 20) -> DataFrame:
         F.sum("count").alias("trip_count"), F.expr("map_from_entries(collect_list((hour, count)))").alias("by_hour")
     )
     return zones.where(F.col("trip_count") >= min_trips).selectExpr(
-        "pulocationid", "trip_count", "transform(sequence(0, 23), hour -> zeroifnull(by_hour[hour]) / trip_count) AS profile"
+        "pulocationid",
+        "trip_count",
+        "transform(sequence(0, 23), hour -> zeroifnull(by_hour[hour]) / trip_count) AS profile",
     )
 
 
-def cluster_zones(silver: DataFrame, clusters: int = 5, min_trips: int = 20, starts: int = 4, seed: int = 0) -> DataFrame:
+def cluster_zones(
+    silver: DataFrame, clusters: int = 5, min_trips: int = 20, starts: int = 4, seed: int = 0
+) -> DataFrame:
     """Each zone's `cluster_id`, which is the smallest id in it, and its `centre_distance`.
 
     K-means runs until no zone changes sides. It can settle on a poor split or lose a cluster on the

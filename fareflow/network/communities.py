@@ -83,7 +83,8 @@ def _move_nodes(graph: DataFrame, start: DataFrame, tolerance: float, seed: int)
             if promised <= max(tolerance * abs(best), 1e-9):
                 return moves.select("node", "community", "degree"), best
             tossed = f"abs(xxhash64(node, {sweep}, {seed}) / power(2, 63)) < {chance}"
-            split = moves.selectExpr("node", f"if({tossed} OR node = {keenest}, target, community) AS community", "degree")
+            chosen = f"if({tossed} OR node = {keenest}, target, community)"
+            split = moves.selectExpr("node", f"{chosen} AS community", "degree")
 
 
 def _weigh_moves(links: DataFrame, split: DataFrame, node_count: int, total: int) -> DataFrame:

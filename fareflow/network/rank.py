@@ -35,7 +35,8 @@ def rank_zones(silver: DataFrame, damping: float = 0.85, tolerance: float = 1e-1
             for _ in range(_STEPS_PER_CHECKPOINT):
                 scores = _step(moves, broadcast_if_few(scores, zone_count), jumps)
             scores = materialize(scores)
-            total, lost, moved = scores.selectExpr("sum(score)", "sum(before - score)", "sum(abs(before - score))").first()
+            progress = scores.selectExpr("sum(score)", "sum(before - score)", "sum(abs(before - score))")
+            total, lost, moved = progress.first()
             # A step shrinks the error by the factor `damping`; dividing by the total can double it.
             if 2 * moved / total * damping / (1 - damping) <= tolerance:
                 return scores.select("locationid", (F.col("score") / total).alias("score")).join(zones, "locationid")

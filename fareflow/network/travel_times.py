@@ -40,5 +40,7 @@ def shortest_travel_times(silver: DataFrame, min_trips: int = 3) -> DataFrame:
         best = materialize(chains.groupBy(*PAIR).agg(F.min("cost").alias("cost"), F.min("known").alias("known")))
         improved = best.where("cost IS DISTINCT FROM known")
 
-    times = best.selectExpr(*PAIR, f"cost DIV {per_minute} AS travel_minutes", f"CAST(cost % {per_minute} AS INT) AS legs")
+    times = best.selectExpr(
+        *PAIR, f"cost DIV {per_minute} AS travel_minutes", f"CAST(cost % {per_minute} AS INT) AS legs"
+    )
     return times.join(broadcast_if_few(direct, leg_count), PAIR, "left")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareflow.functions.clock import elapsed_minutes, month_label, month_start
+from fareflow.functions.money import round_half_up
 from fareflow.functions.rules import is_clean, reject_reason
 from fareflow.schema import DROPOFF, PICKUP
 
@@ -27,7 +28,7 @@ def with_derived_columns(trips: DataFrame) -> DataFrame:
         {
             "event_date": F.col(PICKUP).cast("date"),
             "trip_duration_minutes": elapsed_minutes(PICKUP, DROPOFF),
-            "fare_per_mile": F.round(F.try_divide("fare_amount", "trip_distance"), 3),
+            "fare_per_mile": round_half_up(F.try_divide("fare_amount", "trip_distance"), 3),
         }
     )
 

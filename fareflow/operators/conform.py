@@ -18,12 +18,13 @@ def conform_layout(rows: DataFrame) -> DataFrame:
     column is null, and so is a number that its declared type cannot hold exactly.
     """
     found = {field.name.lower(): field for field in rows.schema}
-    declared = [_convert(found.pop(field.name, None), field) for field in TRIP_SCHEMA]
+    declared = [conform_column(found.pop(field.name, None), field) for field in TRIP_SCHEMA]
     further = [F.col(f"`{field.name}`").alias(name) for name, field in found.items()]
     return rows.select(*declared, *further)
 
 
-def _convert(found: StructField | None, declared: StructField) -> Column:
+def conform_column(found: StructField | None, declared: StructField) -> Column:
+    """A landed column, or None for an absent one, under its declared name and type."""
     value = f"try_cast({found.name if found else 'NULL'} AS {declared.dataType.simpleString()})"
     if found and declared.dataType == INT and isinstance(found.dataType, FractionalType):
         value = f"CASE WHEN {value} = {found.name} THEN {value} END"

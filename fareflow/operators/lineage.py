@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareflow.functions.money import sum_money
+from fareflow.operators.joins import broadcast_if_small
+from fareflow.workspace import materialize
 
 DEFAULT_SOURCE_SYSTEM = "yellow_cab"
 
@@ -41,3 +43,9 @@ def load_history(bronze: DataFrame) -> DataFrame:
         F.sum("row_count").over(in_order).alias("rows_so_far"),
         F.lead("_ingested_at").over(in_order).isNull().alias("is_latest"),
     )
+
+
+def latest_loads(bronze: DataFrame) -> DataFrame:
+    """The rows of each month's latest load alone, so that a month that was appended again counts once."""
+    latest = materialize(bronze.groupBy("ingest_month").agg(F.max("_ingested_at").alias("_ingested_at")))
+    return bronze.join(broadcast_if_small(latest), latest.columns, "left_semi").to(bronze.schema)

@@ -31,7 +31,7 @@ def trip_metrics(silver: DataFrame, keys: Sequence[str], accuracy: int = DEFAULT
     """Count, money totals, means and fare-per-mile percentiles of each group.
 
     Each task reduces its trips to one row per group before the only shuffle, and both percentiles
-    come from the same sketch of bounded size, so a hot group costs no more than any other.
+    come from the same sketch of bounded size. A hot group thus gathers sketches, never trips.
     """
     require_columns(silver, (*keys, *MEASURES), "Silver")
     percentiles = F.percentile_approx("fare_per_mile", [0.5, 0.95], accuracy)
@@ -52,6 +52,13 @@ def daily_metrics(silver: DataFrame, accuracy: int = DEFAULT_ACCURACY) -> DataFr
     return trip_metrics(silver, ["event_date"], accuracy)
 
 
+def daily_totals(silver: DataFrame) -> DataFrame:
+    """Only `trip_count` and `total_amount` of each pickup date, the figures by which tables are compared."""
+    return silver.groupBy("event_date").agg(
+        F.count("*").alias("trip_count"), sum_money("total_amount").alias("total_amount")
+    )
+
+
 def zone_metrics(
     silver: DataFrame, zones: DataFrame, accuracy: int = DEFAULT_ACCURACY, *, by_id: bool = False
 ) -> DataFrame:

@@ -2,10 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fareflow.operators.joins import join_null_safe
+from fareflow.operators.joins import broadcast_if_small, join_null_safe
+from fareflow.workspace import materialize
+
+# With this many bins per row to draw, about 2% of a stratum's distinct rows are shuffled.
+_BINS_PER_DRAW = 50
 
 
 def stratified_sample(rows: DataFrame, strata: Sequence[str], size: int, seed: int = 0) -> DataFrame:
@@ -15,23 +19,47 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], size: int, seed: i
     for. The draw depends only on the rows' values and the seed, not on files or partitions, so a
     task that is run again draws the same.
 
-    Each row gets an exponential waiting time from its hash, and the earliest win. Copies would all
-    share one hash, so they are counted up first, and their earliest `size` times are generated
-    directly: with k copies left, the next one comes after an exponential time divided by k.
+    Rows fall into bins by their hash. A first scan only counts them, which is enough to draw how
+    many rows each bin gives. A second scan draws those from the few bins that give any.
     """
-    columns = rows.columns
-    distinct = rows.groupBy(*columns).agg(F.count("*").alias("_copies"))
+    columns, bin_keys = rows.columns, [*strata, "_bin"]
+    hashed = rows.withColumn("_hash", _hash_of(columns, seed))
+    binned = hashed.withColumn("_bin", F.pmod("_hash", F.lit(size * _BINS_PER_DRAW)))
+
+    stratum_rows = F.sum("count").over(Window.partitionBy(*strata))
+    bins = binned.groupBy(*bin_keys).count()
+    bins = bins.withColumns({"stratum_rows": stratum_rows, "_hash": _hash_of(bin_keys, seed)})
+    turns = F.sort_array(F.collect_list("_turn")).alias("_turns")
+    giving = materialize(_draw(bins, strata, size).groupBy(*bin_keys, "stratum_rows").agg(turns))
+
+    candidates = join_null_safe(binned, broadcast_if_small(giving), bin_keys)
+    drawn = _draw(candidates.groupBy(candidates.columns).count(), bin_keys, size).where("_turn <= size(_turns)")
+    return drawn.selectExpr(
+        *columns,
+        "element_at(_turns, _turn) AS sample_no",
+        "stratum_rows",
+        f"stratum_rows / least(stratum_rows, {size}) AS sample_weight",
+    )
+
+
+def _hash_of(columns: Sequence[str], seed: int) -> Column:
     # The hash passes over nulls, so it is also told where they are.
-    hashed = distinct.withColumn("_hash", F.xxhash64(F.lit(seed), *columns, *map(F.isnull, columns)))
+    return F.xxhash64(F.lit(seed), *columns, *map(F.isnull, columns))
+
+
+def _draw(entries: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
+    """The first `size` draws of each group, numbered as `_turn`; an entry can be drawn `count` times.
+
+    Each copy of an entry gets an exponential waiting time from the entry's `_hash`, and the earliest
+    win. Only an entry's earliest `size` times can matter, and they are generated directly: with k
+    copies left, the next one comes after an exponential time divided by k.
+    """
     uniform = "(shiftrightunsigned(xxhash64(_hash, i), 12) + 0.5D) / power(2, 52)"
-    waited = F.expr(f"aggregate(sequence(0L, _copy), 0D, (time, i) -> time - ln({uniform}) / (_copies - i))")
-    entrants = hashed.withColumn("_copy", F.explode(F.expr(f"sequence(0L, least(_copies, {size}) - 1)")))
-    earliest_first = Window.partitionBy(*strata).orderBy("_waited", "_hash")
-    drawn = (
-        entrants.withColumn("_waited", waited)
-        .select(*columns, F.row_number().over(earliest_first).alias("sample_no"))
-        .where(F.col("sample_no") <= size)
+    waited = F.expr(f"aggregate(sequence(0L, _copy), 0D, (time, i) -> time - ln({uniform}) / (count - i))")
+    earliest_first = Window.partitionBy(*keys).orderBy("_waited", "_hash")
+    return (
+        entries.withColumn("_copy", F.explode(F.expr(f"sequence(0L, least(count, {size}) - 1)")))
+        .withColumn("_waited", waited)
+        .select(*entries.columns, F.row_number().over(earliest_first).alias("_turn"))
+        .where(F.col("_turn") <= size)
     )
-    totals = rows.groupBy(*strata).agg(F.count("*").alias("stratum_rows"))
-    weight = F.expr(f"stratum_rows / least(stratum_rows, {size})")
-    return join_null_safe(drawn, totals, strata).withColumn("sample_weight", weight)

@@ -26,6 +26,13 @@ def deduplicate_trips(trips: DataFrame) -> DataFrame:
     return per_trip.select(*TRIP_KEY, *(f"winner.{name}" for name in VERSION_COLUMNS), "copies", "versions")
 
 
+def unseen_rows(rows: DataFrame, seen: DataFrame) -> DataFrame:
+    """Once each, the rows that `seen` has no equal of, in one shuffle; a column that it lacks is null."""
+    known = seen.to(rows.schema.toNullable()).withColumn("_seen", F.lit(True))
+    both = rows.withColumn("_seen", F.lit(False)).union(known)
+    return both.groupBy(rows.columns).agg(F.bool_or("_seen").alias("_seen")).where("NOT _seen").drop("_seen")
+
+
 def merge_trips(target: DataFrame, source: DataFrame) -> DataFrame:
     """One row per trip key of either side, with the source's version where it has one.
 

@@ -7,11 +7,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareflow.operators.joins import broadcast_if_small
-from fareflow.schema import BIGINT, DATE, struct
+from fareflow.operators.joins import broadcast_if_few
+from fareflow.operators.metrics import daily_totals
 from fareflow.slices import Dates
 from fareflow.sources.layers import silver_table
 from fareflow.sources.table import Layout
+from fareflow.workspace import materialize
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
@@ -19,36 +20,39 @@ TARGET_FILE_BYTES = 128 * 1024 * 1024
 _RUN_LENGTH = 256
 
 
-def files_per_date(spark: SparkSession, silver_path: str, dates: Dates = None) -> DataFrame:
-    """`file_count` and `total_bytes` of each Silver date, from a listing alone."""
-    folders = silver_table(spark, silver_path).paths(dates)
-    files = spark.read.load(folders, format="binaryFile", basePath=silver_path).to(struct(event_date=DATE, length=BIGINT))
-    return files.groupBy("event_date").agg(F.count("*").alias("file_count"), F.sum("length").alias("total_bytes"))
-
-
 def compact_silver(
     spark: SparkSession, silver_path: str, dates: Dates = None, target_bytes: int = TARGET_FILE_BYTES
 ) -> list[date]:
     """Rewrite in place the dates that have more files than their size needs, and return them.
 
-    Every new file gets a task of its own, so a large date is rewritten in parallel. A row's file
+    Every new file of a large date gets a task of its own, and small dates share one. A row's file
     follows from its position and not from its values: copies of one row are spread like any
     others, and a task that is run again sends its rows to the same files.
     """
-    sizes = files_per_date(spark, silver_path, dates)
-    needs = sizes.withColumn("needed", F.ceil(F.col("total_bytes") / target_bytes))
-    needed = dict(needs.where("file_count > needed").select("event_date", "needed").collect())
-    if not needed:
+    silver = silver_table(spark, silver_path)
+    sizes = silver.file_summary(dates).withColumn("needed", F.ceil(F.col("total_bytes") / target_bytes))
+    scattered = sorted(sizes.where("file_count > needed").select("event_date", "needed", "total_bytes").collect())
+    if not scattered:
         return []
 
-    *first_tasks, tasks = accumulate(needed.values(), initial=0)
-    plan = pa.table({"event_date": list(needed), "_files": list(needed.values()), "_first_task": first_tasks})
-    silver = silver_table(spark, silver_path)
-    trips = silver.read(needed)
+    days, files, day_bytes = map(list, zip(*scattered, strict=True))
+    *first_files, file_count = accumulate(files, initial=0)
+    tasks = min(file_count, max(sum(day_bytes) // target_bytes + 1, spark.sparkContext.defaultParallelism))
+    plan = spark.createDataFrame(pa.table({"event_date": days, "_files": files, "_first_file": first_files}))
     spread = (
-        trips.withColumn("_run", F.expr(f"xxhash64(_metadata.file_name, _metadata.row_index DIV {_RUN_LENGTH})"))
-        .join(broadcast_if_small(spark.createDataFrame(plan)), "event_date")
-        .repartitionById(tasks, F.expr("CAST(_first_task + pmod(_run, _files) AS INT)"))
+        silver.read(set(days))
+        .withColumn("_run", F.expr(f"xxhash64(_metadata.file_name, _metadata.row_index DIV {_RUN_LENGTH})"))
+        .join(broadcast_if_few(plan, len(days)), "event_date")
+        .repartitionById(tasks, F.expr(f"CAST((_first_file + pmod(_run, _files)) % {tasks} AS INT)"))
     )
-    silver.with_layout(Layout.AS_READ).overwrite(spread.drop("_run", "_files", "_first_task"))
-    return sorted(needed)
+    silver.with_layout(Layout.AS_READ).overwrite(spread.drop("_run", "_files", "_first_file"))
+    return days
+
+
+def compact_and_report(spark: SparkSession, silver_path: str, dates: Dates = None) -> DataFrame:
+    """Compact Silver, and return each date's trips and revenue with its `files_before` and `files_after`."""
+    silver = silver_table(spark, silver_path)
+    before = materialize(silver.file_summary(dates).selectExpr("event_date", "file_count AS files_before"))
+    compact_silver(spark, silver_path, dates)
+    after = silver.file_summary(dates).selectExpr("event_date", "file_count AS files_after")
+    return daily_totals(silver.read(dates)).join(before, "event_date").join(after, "event_date")

@@ -4,12 +4,14 @@ Each job reads only the slice's Silver dates and replaces each date it writes, w
 slice that has no trips any more keeps its old rows, unless `restate` is set.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fareflow.operators.metrics import borough_metrics, daily_metrics, zone_metrics
 from fareflow.quality.constraints import validate_silver
 from fareflow.slices import Dates
-from fareflow.sources.layers import gold_borough_table, gold_daily_table, gold_zone_table, silver_table
+from fareflow.sources.layers import Lake, gold_borough_table, gold_daily_table, gold_zone_table, silver_table
 from fareflow.sources.table import PartitionedTable
 from fareflow.sources.zone_csv import read_zone_csv
 
@@ -52,10 +54,21 @@ def build_gold_by_borough(
     _publish(gold_borough_table(spark, gold_path), metrics, dates, restate)
 
 
-def publish_if_valid(candidate: DataFrame, gold_path: str) -> None:
-    """Write Gold daily from a candidate Silver table, or raise the reason not to and write nothing."""
-    validate_silver(candidate)
-    gold_daily_table(candidate.sparkSession, gold_path).overwrite(daily_metrics(candidate))
+def catch_up_gold(spark: SparkSession, lake: Lake, dates: Dates = None) -> list[date]:
+    """Validate and restate the dates on which the lake's Gold tables are behind Silver, and return them.
+
+    This follows any change to Silver, such as late trips or a corrected delivery, without being
+    told which dates it touched. Silver must not be written to while Gold is being built.
+    """
+    silver = silver_table(spark, lake.silver)
+    daily = gold_daily_table(spark, lake.gold_daily).behind(silver, dates)
+    by_zone = gold_zone_table(spark, lake.gold_by_zone).behind(silver, dates) if lake.zones else set()
+    validate_silver(silver.read(daily | by_zone))
+    if daily:
+        build_gold_daily(spark, lake.silver, lake.gold_daily, daily, restate=True)
+    if by_zone:
+        build_gold_by_zone(spark, lake.silver, lake.zones, lake.gold_by_zone, by_zone, restate=True)
+    return sorted(daily | by_zone)
 
 
 def _publish(gold: PartitionedTable, metrics: DataFrame, dates: Dates, restate: bool) -> None:

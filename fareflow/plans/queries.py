@@ -12,11 +12,11 @@ from fareflow.functions.clock import month_start
 from fareflow.functions.money import sum_money
 from fareflow.operators.cleaning import clean_trips
 from fareflow.operators.lineage import with_audit_columns
-from fareflow.operators.metrics import borough_metrics, zone_metrics
+from fareflow.operators.metrics import borough_metrics, daily_totals, zone_metrics
 from fareflow.operators.versions import delivered_months
 from fareflow.plans import summaries
 from fareflow.plans.bronze import months_to_ingest
-from fareflow.plans.gold import build_gold_daily
+from fareflow.plans.gold import build_gold_daily, catch_up_gold
 from fareflow.plans.refresh_requests import request_coverage
 from fareflow.plans.silver import clean_months, merge_late_trips
 from fareflow.plans.trip_table import keyed_trip_table, load_trips, upsert_trips
@@ -51,6 +51,15 @@ def _restate_reissued_months(silver: PartitionedTable, data_dir: str) -> None:
     silver.restate(clean_trips(reissued), dates_of(delivered_months(reissued)))
 
 
+def _lake_with_stale_gold(spark: SparkSession, data_dir: str) -> Lake:
+    """A lake whose Gold daily is from the first deliveries, while Silver has the reissued months."""
+    lake = scratch_lake(spark)
+    silver = load_silver(spark, data_dir, lake)
+    build_gold_daily(spark, lake.silver, lake.gold_daily)
+    _restate_reissued_months(silver, data_dir)
+    return lake
+
+
 def pending_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Months that have landed but are not in Bronze yet, and the format to ingest them in."""
     return months_to_ingest(dataset.table(spark, data_dir, "landing_files"), dataset.raw_trips(spark, data_dir))
@@ -87,6 +96,16 @@ def silver_overwrite_days(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def silver_from_latest_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver's daily totals when Bronze keeps both deliveries of a month and only the later one is cleaned."""
+    lake = scratch_lake(spark)
+    load_bronze(spark, data_dir, lake)
+    bronze = layers.bronze_table(spark, lake.bronze)
+    bronze.append(with_audit_columns(dataset.reissued_trips(spark, data_dir)))
+    clean_months(spark, bronze.partitions(), lake.bronze, lake.silver, latest_load_only=True)
+    return daily_totals(layers.silver_table(spark, lake.silver).read())
+
+
 def silver_late_trips_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each Silver date's existing and inserted rows after trips that came late are recovered."""
     lake = scratch_lake(spark)
@@ -126,14 +145,29 @@ def gold_daily_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_refresh_date(spark: SparkSession, data_dir: str, event_date: str = "2024-02-14") -> DataFrame:
     """Gold daily after Silver has taken in the reissued months and one date has been refreshed."""
-    lake = scratch_lake(spark)
-    silver = load_silver(spark, data_dir, lake)
-    build_gold_daily(spark, lake.silver, lake.gold_daily)
-    _restate_reissued_months(silver, data_dir)
+    lake = _lake_with_stale_gold(spark, data_dir)
     build_gold_daily(spark, lake.silver, lake.gold_daily, DateSlice.day(event_date))
     return layers.gold_daily_table(spark, lake.gold_daily).read()
 
 
+def gold_refresh_month(spark: SparkSession, data_dir: str, ingest_month: str = "2024-02") -> DataFrame:
+    """Gold daily after Silver has taken in the reissued months and one month has been refreshed.
+
+    A date of that month which has no trips any more keeps its old row.
+    """
+    lake = _lake_with_stale_gold(spark, data_dir)
+    build_gold_daily(spark, lake.silver, lake.gold_daily, DateSlice.month(ingest_month))
+    return layers.gold_daily_table(spark, lake.gold_daily).read()
+
+
+def gold_refresh_changed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold daily after it has caught up with reissued and new months, finding the changed dates itself."""
+    lake = _lake_with_stale_gold(spark, data_dir)
+    layers.silver_table(spark, lake.silver).append(clean_trips(dataset.new_trips(spark, data_dir)))
+    catch_up_gold(spark, lake)
+    return layers.gold_daily_table(spark, lake.gold_daily).read()
+
+
 def gold_zone_refresh_range(
     spark: SparkSession, data_dir: str, start_date: str = "2024-02-12", end_date: str = "2024-02-25"
 ) -> DataFrame:

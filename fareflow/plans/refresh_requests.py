@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fareflow.functions.clock import date_literal, each_date
 from fareflow.functions.money import sum_money
+from fareflow.operators.metrics import daily_totals
 from fareflow.operators.span import date_span
 from fareflow.slices import DATE_PATTERN, MONTH_PATTERN, DateSlice
 from fareflow.workspace import materialize
@@ -45,20 +46,20 @@ def request_coverage(requests: DataFrame, silver: DataFrame) -> DataFrame:
     Silver is scanned once, into daily totals. A request is then spelled out as the dates it shares
     with the data, which turns the range match into a join on the date.
     """
-    daily = materialize(
-        silver.groupBy("event_date").agg(F.count("*").alias("trips"), sum_money("total_amount").alias("amount"))
-    )
+    daily = materialize(daily_totals(silver))
     span = date_span(daily)
     slices = resolve_requests(requests)
-    shared = each_date(F.greatest("first_date", date_literal(span.first)), F.least("last_date", date_literal(span.last)))
+    shared = each_date(
+        F.greatest("first_date", date_literal(span.first)), F.least("last_date", date_literal(span.last))
+    )
     selected = slices.where("slice_mode != 'invalid'").select("request_id", shared.alias("event_date"))
     totals = (
         selected.join(daily, "event_date")
         .groupBy("request_id")
         .agg(
             F.count("*").alias("day_count"),
-            F.sum("trips").alias("trip_count"),
-            sum_money("amount").alias("total_amount"),
+            F.sum("trip_count").alias("trip_count"),
+            sum_money("total_amount").alias("total_amount"),
         )
     )
     covered = slices.select("request_id", "slice_mode").join(totals, "request_id", "left")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fareflow.operators.cleaning import clean_trips, late_trips, rejected_trips, with_derived_columns
 from fareflow.operators.joins import broadcast_if_small, join_null_safe
+from fareflow.operators.lineage import latest_loads
 from fareflow.schema import AUDIT_COLUMNS, PICKUP, TRIP_COLUMNS
 from fareflow.slices import DateSlice, checked_months, dates_of
 from fareflow.sources.layers import bronze_table, quarantine_table, silver_table
@@ -22,20 +23,23 @@ def clean_months(
     *,
     quarantine_path: str | None = None,
     restate: bool = False,
+    latest_load_only: bool = False,
 ) -> None:
     """Clean one month of Bronze, or several in one Spark write, into Silver.
 
     Only those months are read, and only the dates written are replaced, so the job can be repeated
-    and never touches another month. With `restate`, the months' dates that no longer have a clean
-    trip lose their old rows too. With `quarantine_path`, the rejected rows replace those that
-    earlier runs of the same months left there. A month that Bronze lacks is an error.
+    and never touches another month. A month that Bronze lacks is an error.
+
+    With `restate`, the months' dates that no longer have a clean trip lose their old rows too. With
+    `quarantine_path`, the rejected rows replace those that earlier runs of the same months left
+    there. `latest_load_only` suits a Bronze that keeps every complete delivery of a month.
     """
     months = checked_months(months)
     dates = dates_of(months)
     source = bronze_table(spark, bronze_path)
     if absent := sorted(set(months) - set(source.partitions())):
         raise FileNotFoundError(f"{bronze_path} has no month {', '.join(absent)}")
-    bronze = source.read(months)
+    bronze = latest_loads(source.read(months)) if latest_load_only else source.read(months)
     trips = clean_trips(bronze)
     if dates:
         # The month rule implies these bounds, but only in this form do they reach the scan.

@@ -1,13 +1,12 @@
-"""Audits that hold one part of the data against another and report where they disagree."""
+"""Audits of the delivered rows: what cleaning drops, and what it lets through although it is off."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareflow.functions.clock import month_label, month_start
 from fareflow.functions.money import cents, dollars, sum_money
+from fareflow.functions.rules import REQUIREMENTS
 from fareflow.schema import PICKUP
-from fareflow.sources import layers
-from fareflow.sources.table import PartitionedTable
 
 # The charges that a trip's total should be the sum of.
 ITEMISED_CHARGES = (
@@ -22,46 +21,24 @@ ITEMISED_CHARGES = (
 )
 
 
-def layer_totals(spark: SparkSession, lake: layers.Lake) -> DataFrame:
-    """What every layer holds of each Bronze month. After a whole run the three trip counts agree."""
+def rule_impact(bronze: DataFrame) -> DataFrame:
+    """Per month and cleaning rule: the rows that fail it, and those that only it keeps out of Silver.
 
-    def by_month(table: PartitionedTable, **measures: Column) -> DataFrame:
-        month = F.trunc("event_date", "month").alias("month")
-        totals = table.read(missing_ok=True).groupBy(month).agg(*(m.alias(name) for name, m in measures.items()))
-        return totals.select(month_label("month").alias("ingest_month"), *measures)
-
-    bronze = layers.bronze_table(spark, lake.bronze).read(missing_ok=True)
-    silver = by_month(layers.silver_table(spark, lake.silver), silver_rows=F.count("*"))
-    daily = by_month(
-        layers.gold_daily_table(spark, lake.gold_daily),
-        gold_days=F.count("*"),
-        daily_trip_count=F.sum("trip_count"),
-        total_amount=sum_money("total_amount"),
-    )
-    by_zone = by_month(layers.gold_zone_table(spark, lake.gold_by_zone), zone_trip_count=F.sum("trip_count"))
-    months = bronze.groupBy("ingest_month").agg(F.count("*").alias("bronze_rows"))
-    for layer in (silver, daily, by_zone):
-        months = months.join(layer, "ingest_month", "left")
-    counts = ["bronze_rows", "silver_rows", "gold_days", "daily_trip_count", "zone_trip_count"]
-    return months.fillna(0, counts).select("ingest_month", *counts, "total_amount")
-
-
-def reconcile_gold(silver: DataFrame, gold_daily: DataFrame) -> DataFrame:
-    """Each date's trips and revenue in both layers, and whether Gold is ok, stale, missing or an orphan."""
-    actual = silver.groupBy("event_date").agg(
-        F.count("*").alias("silver_trips"), sum_money("total_amount").alias("silver_amount")
+    The quarantine names a row's first fault alone. `sole_cause_rows` and `sole_cause_amount` tell
+    how many trips and how much revenue would come back if the rule were dropped.
+    """
+    failures = [F.expr(f"({rule}) IS NOT TRUE").alias(name) for name, rule in REQUIREMENTS.items()]
+    patterns = (
+        bronze.groupBy("ingest_month", *failures)
+        .agg(F.count("*").alias("rows"), F.sum(cents("total_amount")).alias("cents"))
+        .withColumn("alone", sum(F.col(name).cast("int") for name in REQUIREMENTS) == 1)
     )
-    published = gold_daily.selectExpr("event_date", "trip_count AS gold_trips", "total_amount AS gold_amount")
-    return actual.join(published, "event_date", "full").selectExpr(
-        "event_date",
-        "zeroifnull(silver_trips) AS silver_trips",
-        "zeroifnull(gold_trips) AS gold_trips",
-        "silver_amount",
-        "gold_amount",
-        """CASE WHEN gold_trips IS NULL THEN 'missing'
-                WHEN silver_trips IS NULL THEN 'orphan'
-                WHEN silver_trips = gold_trips AND silver_amount <=> gold_amount THEN 'ok'
-                ELSE 'stale' END AS status""",
+    rules = patterns.unpivot(["ingest_month", "rows", "cents", "alone"], list(REQUIREMENTS), "rule_name", "fails")
+    return rules.groupBy("ingest_month", "rule_name").agg(
+        F.sum("rows").alias("checked_rows"),
+        F.expr("sum(if(fails, rows, 0))").alias("failing_rows"),
+        F.expr("sum(if(fails AND alone, rows, 0))").alias("sole_cause_rows"),
+        dollars(F.expr("sum(cents) FILTER (WHERE fails AND alone)")).alias("sole_cause_amount"),
     )
 
 

@@ -10,7 +10,7 @@ from collections.abc import Container
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fareflow.functions.csv_fields import is_unreadable, split_fields, unquote
+from fareflow.functions.csv_fields import is_plain_line, is_unreadable, split_fields
 from fareflow.schema import BIGINT, INT, STRING, TRIP_SCHEMA, struct
 from fareflow.sources.landing import read_landed_lines
 from fareflow.sources.table import Layout, PartitionedTable
@@ -55,13 +55,17 @@ def quarantine_landed_month(spark: SparkSession, month: str, landing_path: str,
 
 
 def _judge(lines: DataFrame) -> DataFrame:
-    """Add `field_count`, `bad_column` and `reject_reason`, which is null for a line that is fine."""
-    expected, count = len(TRIP_SCHEMA), F.size("fields")
+    """Add `field_count`, `bad_column` and `reject_reason`, which is null for a line that is fine.
+
+    One pattern clears nearly all lines. Only the rest are taken apart field by field.
+    """
+    expected, count = len(TRIP_SCHEMA), F.array_size("fields")
+    doubtful_fields = F.when(~is_plain_line("line_text", TRIP_SCHEMA), split_fields("line_text"))
     # A generator's output is not inlined into later filters, so each line is split only once.
-    split = lines.withColumn("fields", F.explode(F.array(split_fields("line_text"))))
+    split = lines.withColumn("fields", F.explode(F.array(doubtful_fields)))
     first_unreadable = F.coalesce(
         *(
-            F.when(is_unreadable(unquote(F.expr(f"get(fields, {place})")), field.dataType), field.name)
+            F.when(is_unreadable(F.get("fields", place), field.dataType), field.name)
             for place, field in enumerate(TRIP_SCHEMA)
             if field.dataType != STRING
         )

@@ -46,7 +46,9 @@ def distribution_drift(silver: DataFrame) -> DataFrame:
     counts = values.groupBy(*keys, "value").count()
     # Every count serves twice: in its own month, and as the previous month of the next.
     paired = counts.withColumn("next_month", month_label(F.add_months(month_start("ingest_month"), 1))).selectExpr(
-        "measure_name", "value", "stack(2, ingest_month, count, 0L, next_month, 0L, count) AS (ingest_month, now, before)"
+        "measure_name",
+        "value",
+        "stack(2, ingest_month, count, 0L, next_month, 0L, count) AS (ingest_month, now, before)",
     )
     both = paired.groupBy(*keys, "value").agg(F.sum("now").alias("now"), F.sum("before").alias("before"))
     curves = cumulative_counts(both, keys, "value", ["now", "before"])

@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareflow.operators.cleaning import clean_trips, with_derived_columns
-from fareflow.operators.conform import conform_layout
 from fareflow.operators.metrics import daily_metrics, zone_metrics
 from fareflow.operators.versions import latest_delivery
-from fareflow.quality import audits, constraints, coverage, csv_lines, inspection, profiles
+from fareflow.quality import audits, changes, constraints, coverage, csv_lines, inspection, profiles, reconciliation
 from fareflow.sources import dataset, layers
 from fareflow.workspace import scratch_folder
 
@@ -48,10 +47,9 @@ def gold_latest_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold daily of the first deliveries against a Silver that has since had reissued and new months."""
     first = dataset.raw_trips(spark, data_dir)
-    new_months = conform_layout(dataset.table(spark, data_dir, "raw_trips_new"))
     current = latest_delivery(first, dataset.reissued_trips(spark, data_dir))
-    current = current.unionByName(new_months, allowMissingColumns=True)
-    return audits.reconcile_gold(clean_trips(current), daily_metrics(clean_trips(first)))
+    current = current.unionByName(dataset.new_trips(spark, data_dir), allowMissingColumns=True)
+    return reconciliation.reconcile_gold(clean_trips(current), daily_metrics(clean_trips(first)))
 
 
 def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,6 +69,26 @@ def monthly_distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.distribution_drift(dataset.silver(spark, data_dir))
 
 
+def landed_layout_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns in which each Parquet month departs from the declared layout, and the values that costs."""
+    old, usual, new = (
+        changes.layout_changes(dataset.table(spark, data_dir, name))
+        for name in ("raw_trips_old", "raw_trips", "raw_trips_new")
+    )
+    return old.union(usual).union(new)
+
+
+def zone_revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zones that the revised lookup adds, leaves out, moves or renames, with their trips and revenue."""
+    zones, revision = dataset.zones(spark, data_dir), dataset.revised_zones(spark, data_dir)
+    return changes.zone_changes(zones, revision, dataset.silver(spark, data_dir))
+
+
+def cleaning_rule_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows each cleaning rule fails per month, and the trips and revenue that it alone removes."""
+    return audits.rule_impact(dataset.raw_trips(spark, data_dir))
+
+
 def misdated_trips_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months that trips outside their delivery month claim to belong to."""
     return audits.misdated_trips(dataset.raw_trips(spark, data_dir))

@@ -1,31 +1,41 @@
-"""A Spark session with settings that suit these jobs.
+"""Spark sessions, and the settings that make these jobs fast.
 
-No result depends on them: every function also runs in a session of the caller's own, in any
+No result depends on a setting: every function also runs in a session of the caller's own, in any
 time zone, with or without ANSI mode.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Splits hot dates before a write and hot keys in a join.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # A task meets far more than the default 128 date and zone groups, beyond which an aggregate
-    # with a sketch in it sorts its whole input.
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "16384",
+    # A task with rows for only a few partitions need not sort them before it writes.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression dominates the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
+# Every table is written under these, in any session. Spark has no option to set them per write.
+WRITE_SETTINGS = {
+    # A task meets far more than the default 128 date and zone groups, beyond which an aggregate
+    # with a sketch in it sorts its whole input.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "16384",
+    # The JVM never compiles a longer method, so wide rows are quicker with their code in parts.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+
 
 def build_session(app_name: str = "fareflow", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory and shuffle width are left to `spark-submit`."""
-    return SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    return SparkSession.builder.appName(app_name).config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -37,3 +47,20 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
     }
     return build_session(settings={**local, **(settings or {})})
+
+
+@contextmanager
+def tuned(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply `settings` for the length of a block, except where the session has a value of its own.
+
+    Other threads of the session see them too. So this is only for settings that no plan is built
+    on, and that may therefore change between the planning and the running of a job.
+    """
+    added = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in added:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in added:
+            spark.conf.unset(key)

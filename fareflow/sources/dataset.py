@@ -8,8 +8,10 @@ The delivery tables hold the trip columns and `ingest_month`: `raw_trips` has fi
 from pyspark.sql import DataFrame, SparkSession
 
 from fareflow.operators.cleaning import clean_trips
+from fareflow.operators.conform import conform_layout
 from fareflow.operators.zones import zone_dimension
 from fareflow.schema import DELIVERY_SCHEMA, ZONE_SCHEMA
+from fareflow.sources.zone_csv import parse_zone_lines
 
 # A declared schema saves the Spark job that would infer it.
 _DECLARED = {"raw_trips": DELIVERY_SCHEMA, "raw_trips_reissued": DELIVERY_SCHEMA, "zone_lookup": ZONE_SCHEMA}
@@ -30,6 +32,11 @@ def reissued_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return table(spark, data_dir, "raw_trips_reissued")
 
 
+def new_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row of the months in the newer layout, uncleaned but in the declared types."""
+    return conform_layout(table(spark, data_dir, "raw_trips_new"))
+
+
 def silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean trips of the first deliveries."""
     return clean_trips(raw_trips(spark, data_dir))
@@ -38,3 +45,8 @@ def silver(spark: SparkSession, data_dir: str) -> DataFrame:
 def zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zone lookup with one row per id."""
     return zone_dimension(table(spark, data_dir, "zone_lookup"))
+
+
+def revised_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The revised edition of the lookup with one row per id."""
+    return parse_zone_lines(table(spark, data_dir, "zone_csv_lines").where("line_no != 1"))

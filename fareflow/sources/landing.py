@@ -30,12 +30,16 @@ def month_folder(landing_path: str, month: str) -> str:
     return f"{landing_path}/ingest_month={month}"
 
 
-def read_landed_month(
-    spark: SparkSession, landing_path: str, month: str, file_format: str = "parquet"
-) -> DataFrame:
+def read_landed_month(spark: SparkSession, landing_path: str, month: str, file_format: str = "parquet") -> DataFrame:
     """One month's rows in the declared types, with the folder's month as `ingest_month`."""
     folder = _folder_with_data(spark, landing_path, month, file_format)
-    rows = _read_parquet(spark, folder) if file_format == "parquet" else _read_csv(spark, folder)
+    rows = conform_layout(_read_parquet(spark, folder)) if file_format == "parquet" else _read_csv(spark, folder)
+    return rows.withColumn("ingest_month", F.lit(month))
+
+
+def read_as_landed(spark: SparkSession, landing_path: str, month: str) -> DataFrame:
+    """One month's Parquet rows with the columns and types that they came in, and `ingest_month`."""
+    rows = _read_parquet(spark, _folder_with_data(spark, landing_path, month, "parquet"))
     return rows.withColumn("ingest_month", F.lit(month))
 
 
@@ -71,7 +75,7 @@ def _read_parquet(spark: SparkSession, folder: str) -> DataFrame:
     # Empty downloads have no footer and must not stop schema discovery. The scan itself stays
     # strict: it passes over empty files, but fails on a damaged one.
     layout = _reader(spark, "parquet").load(folder, mergeSchema=True, ignoreCorruptFiles=True).schema
-    return conform_layout(_reader(spark, "parquet").load(folder, schema=layout, ignoreCorruptFiles=False))
+    return _reader(spark, "parquet").load(folder, schema=layout, ignoreCorruptFiles=False)
 
 
 def _read_csv(spark: SparkSession, folder: str) -> DataFrame:

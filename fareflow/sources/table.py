@@ -1,18 +1,19 @@
 """A Parquet table with one partition column, and the ways in which jobs write to it."""
 
 import secrets
-from collections.abc import Container
+from collections.abc import Container, Mapping
 from dataclasses import dataclass, replace
 from datetime import date
 from enum import Enum, auto
 from functools import cached_property
 from typing import Self
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fareflow.schema import DATE, INT, STRING
+from fareflow.schema import BIGINT, DATE, INSTANT, INT, STRING, struct
+from fareflow.session import WRITE_SETTINGS, tuned
 from fareflow.sources.files import Folder
 
 Partition = date | str | int
@@ -20,6 +21,7 @@ Partition = date | str | int
 _FROM_FOLDER_NAME = {DATE: date.fromisoformat, STRING: str, INT: int}
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _STREAM_LOG = "_spark_metadata"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 class Layout(Enum):
@@ -82,6 +84,23 @@ class PartitionedTable:
             return self.read().where(F.col(self.partition_column).isin(self.partitions(only)))
         return self._scan(self.paths(only))
 
+    def file_summary(self, only: Container[Partition] | None = None) -> DataFrame:
+        """`file_count`, `total_bytes` and `last_written` of each partition. No file is opened."""
+        listed = struct(StructType([self.schema[self.partition_column]]), length=BIGINT, modificationTime=INSTANT)
+        paths = self.paths(only)
+        files = (self._load(paths, format="binaryFile") if paths else self.empty()).to(listed)
+        return files.groupBy(self.partition_column).agg(
+            F.count("*").alias("file_count"),
+            F.sum("length").alias("total_bytes"),
+            F.max("modificationTime").alias("last_written"),
+        )
+
+    def behind(self, source: Self, only: Container[Partition] | None = None) -> set[Partition]:
+        """The partitions that `source` was written to after this table, or that only one of them has."""
+        own = self.file_summary(only).selectExpr(self.partition_column, "last_written AS own")
+        theirs = source.file_summary(only).selectExpr(self.partition_column, "last_written AS theirs")
+        return self.partitions_of(own.join(theirs, self.partition_column, "full").where("(own > theirs) IS NOT TRUE"))
+
     def empty(self) -> DataFrame:
         return self.spark.range(1).where("false").to(self.schema)
 
@@ -89,12 +108,11 @@ class PartitionedTable:
         """Add `rows` in new files, leaving all existing files as they are."""
         # Appends share one staging folder by default, from which a later one would also publish
         # what a crashed one left behind.
-        own_staging = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31)}
-        self._writer(rows).mode("append").options(**own_staging).parquet(self.path)
+        self._write(rows, "append", {"mapreduce.job.application.attempt.id": str(secrets.randbelow(2**31))})
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace each partition that `rows` has rows for, whole. All others keep their files."""
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        self._write(rows, "overwrite", {"partitionOverwriteMode": "dynamic"})
 
     def restate(self, rows: DataFrame, scope: Container[Partition] | None = None) -> None:
         """Make `rows` the only content of the partitions in `scope`, by default of the whole table.
@@ -134,14 +152,18 @@ class PartitionedTable:
     def _scan(self, paths: list[str]) -> DataFrame:
         if not paths:
             return self.empty()
-        reader = self.spark.read.option("basePath", self.path)
-        reader = reader.option("mergeSchema", True) if self.evolving else reader.schema(self.schema)
-        rows = reader.parquet(*paths)
+        rows = self._load(paths, format="parquet", schema=None if self.evolving else self.schema, mergeSchema=True)
         place = {name: index for index, name in enumerate(self.schema.names)}
         in_order = sorted(rows.columns, key=lambda name: place.get(name.lower(), len(place)))
         return rows.selectExpr(*(f"`{name}`" for name in in_order))
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _load(self, paths: list[str], **options: object) -> DataFrame:
+        # By default every folder is listed by a task of its own, which takes longer to start than to run.
+        with tuned(self.spark, {_LISTING_TASKS: str(self.spark.sparkContext.defaultParallelism)}):
+            return self.spark.read.load(paths, basePath=self.path, **options)
+
+    def _write(self, rows: DataFrame, mode: str, options: Mapping[str, str]) -> None:
         if self._root.exists(_STREAM_LOG):
             raise ValueError(f"{self.path} is written by a stream; readers would not see a batch write")
-        return self.arranged(rows).write.partitionBy(self.partition_column)
+        with tuned(rows.sparkSession, WRITE_SETTINGS):
+            self.arranged(rows).write.options(**options).parquet(self.path, mode, self.partition_column)

@@ -12,6 +12,15 @@ _TEXT_SCHEMA = struct(**dict.fromkeys(ZONE_SCHEMA.names, STRING))
 
 def read_zone_csv(spark: SparkSession, path: str) -> DataFrame:
     """The typed dimension, one row per id. Lines without a 32-bit id are dropped; empty names are null."""
-    fields = spark.read.options(header=True, **CSV_DIALECT).schema(_TEXT_SCHEMA).csv(path)
+    return _typed(spark.read.options(header=True, **CSV_DIALECT).schema(_TEXT_SCHEMA).csv(path))
+
+
+def parse_zone_lines(lines: DataFrame) -> DataFrame:
+    """The same dimension from a table that has the file's data lines as `line_text`."""
+    fields = F.from_csv("line_text", _TEXT_SCHEMA.simpleString(), CSV_DIALECT)
+    return _typed(lines.select(fields.alias("fields")).select("fields.*"))
+
+
+def _typed(fields: DataFrame) -> DataFrame:
     names = [parse_field(name, STRING).alias(name) for name in NAME_COLUMNS]
     return zone_dimension(fields.select(parse_field(F.trim("locationid"), INT).alias("locationid"), *names))

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from fareflow.operators.cleaning import clean_trips
-from fareflow.operators.joins import join_null_safe
 from fareflow.operators.lineage import DEFAULT_SOURCE_SYSTEM, with_audit_columns
 from fareflow.operators.metrics import zone_metrics
-from fareflow.schema import AUDIT_COLUMNS, PICKUP_NAMES, TRIP_COLUMNS
+from fareflow.operators.versions import unseen_rows
+from fareflow.schema import AUDIT_COLUMNS, PICKUP_NAMES
 from fareflow.sources.layers import bronze_table, gold_zone_table, silver_table
 from fareflow.streaming.runtime import StreamRun
 from fareflow.streaming.sinks import append_stream, upsert_stream
@@ -36,10 +36,10 @@ def stream_distinct_trips(bronze: DataFrame, output_path: str, run: StreamRun) -
     output = silver_table(bronze.sparkSession, output_path)
 
     def append_unseen(trips: DataFrame, _batch_id: int) -> None:
-        seen = output.read(output.partitions_of(trips), missing_ok=True).select(*TRIP_COLUMNS)
-        output.append(join_null_safe(trips.distinct(), seen, TRIP_COLUMNS, "left_anti"))
+        seen = output.read(output.partitions_of(trips), missing_ok=True)
+        output.append(unseen_rows(trips, seen))
 
-    return run.start(clean_trips(bronze.drop(*AUDIT_COLUMNS)).writeStream.foreachBatch(append_unseen))
+    return run.start(output.spark, clean_trips(bronze.drop(*AUDIT_COLUMNS)).writeStream.foreachBatch(append_unseen))
 
 
 def stream_to_gold_by_zone(bronze: DataFrame, zones: DataFrame, gold_path: str, run: StreamRun) -> StreamingQuery:

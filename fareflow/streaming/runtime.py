@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from fareflow.schema import AUDIT_SCHEMA, DELIVERY_SCHEMA, STRING, TRIP_SCHEMA, struct
+from fareflow.session import WRITE_SETTINGS, tuned
 from fareflow.slices import MONTH_PATTERN
 
 log = logging.getLogger(__name__)
@@ -24,9 +25,11 @@ class StreamRun:
     checkpoint_path: str
     interval: str | None = None
 
-    def start(self, writer: DataStreamWriter) -> StreamingQuery:
+    def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return writer.option("checkpointLocation", self.checkpoint_path).trigger(**trigger).start()
+        # A stream keeps the settings that it was started under.
+        with tuned(spark, WRITE_SETTINGS):
+            return writer.option("checkpointLocation", self.checkpoint_path).trigger(**trigger).start()
 
 
 def landing_stream(spark: SparkSession, landing_path: str, files_per_batch: int | None = None) -> DataFrame:

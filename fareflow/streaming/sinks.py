@@ -18,7 +18,7 @@ def append_stream(rows: DataFrame, table: PartitionedTable, run: StreamRun) -> S
     The table then belongs to this stream: batch jobs can read it, but refuse to write to it.
     """
     writer = table.arranged(rows).writeStream.format("parquet").partitionBy(table.partition_column)
-    return run.start(writer.option("path", table.path))
+    return run.start(table.spark, writer.option("path", table.path))
 
 
 def upsert_stream(groups: DataFrame, table: PartitionedTable, keys: Sequence[str], run: StreamRun) -> StreamingQuery:
@@ -33,7 +33,7 @@ def upsert_stream(groups: DataFrame, table: PartitionedTable, keys: Sequence[str
 
                 table.overwrite(write_ahead(merged, table, run, batch_id))
 
-    return run.start(groups.writeStream.outputMode("update").foreachBatch(upsert_batch))
+    return run.start(table.spark, groups.writeStream.outputMode("update").foreachBatch(upsert_batch))
 
 
 def write_ahead(

@@ -50,7 +50,8 @@ def stream_spells(bronze: DataFrame, spells_path: str, run: StreamRun, max_gap:
 
     def fold_in(trips: DataFrame, batch_id: int) -> None:
         with cached(spell_pieces(trips, max_gap)) as pieces:
-            reach = date_span(pieces.withColumn("from_date", (F.col("first_pickup") - max_gap).cast("date")), "from_date")
+            reached_back = (F.col("first_pickup") - max_gap).cast("date")
+            reach = date_span(pieces.withColumn("from_date", reached_back), "from_date")
             if reach.day_count():
                 affected = DateSlice(first=reach.first)
 
@@ -61,7 +62,7 @@ def stream_spells(bronze: DataFrame, spells_path: str, run: StreamRun, max_gap:
                 table.restate(write_ahead(merged, table, run, batch_id), affected)
 
     trips = clean_trips(bronze).select("pulocationid", PICKUP, "fare_amount")
-    return run.start(trips.writeStream.foreachBatch(fold_in))
+    return run.start(table.spark, trips.writeStream.foreachBatch(fold_in))
 
 
 def spell_pieces(trips: DataFrame, max_gap: timedelta = MAX_GAP) -> DataFrame:

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,11 +17,14 @@ def shared_folder(spark: SparkSession) -> str:
     Only a single-machine session may go without the setting; it gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if folder is None and context.master.partition("[")[0] != "local":
+    named, in_use = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+    if named:
+        if in_use is None or f"{urlparse(named).path.rstrip('/')}/" not in in_use:
+            context.setCheckpointDir(named)
+    elif in_use is None:
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="fareflow-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="fareflow-"))
     return context.getCheckpointDir()
 
 

@@ -12,8 +12,14 @@ from tests.rows import ZONE_CSV
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    # A zone whose clocks change within the test data, so that any reliance on it shows.
-    session = local_session(4, {"spark.sql.session.timeZone": "America/Denver", "spark.driver.memory": "3g"})
+    settings = {
+        # A zone whose clocks change within the test data, so that any reliance on it shows.
+        "spark.sql.session.timeZone": "America/Denver",
+        # Generated code that does not compile would otherwise only make a job slow.
+        "spark.sql.codegen.fallback": "false",
+        "spark.driver.memory": "3g",
+    }
+    session = local_session(4, settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -7,7 +7,17 @@ from pathlib import Path
 import pyarrow.parquet as pq
 from pyspark.sql.types import StructType
 
-from fareflow.schema import BIGINT, DELIVERY_SCHEMA, DOUBLE, PICKUP, STRING, TRIP_COLUMNS, WALL_CLOCK, ZONE_SCHEMA, struct
+from fareflow.schema import (
+    BIGINT,
+    DELIVERY_SCHEMA,
+    DOUBLE,
+    PICKUP,
+    STRING,
+    TRIP_COLUMNS,
+    WALL_CLOCK,
+    ZONE_SCHEMA,
+    struct,
+)
 from tests.rows import CSV_HEADER, arrow_table, csv_line, trip
 
 _TYPES = {field.name: field.dataType for field in DELIVERY_SCHEMA}

@@ -157,4 +157,7 @@ def test_a_month_is_pending_until_it_is_ingested(spark, lake):
     month_file(lake.landing, "2024-04", "trips.parquet.tmp").write_text("x")
     ingest_month(spark, "2024-01", lake.landing, lake.bronze)
     pending = months_to_ingest(list_landing(spark, lake.landing), read_bronze(spark, lake))
-    assert values(pending, "ingest_month", "file_format", "file_count") == [("2024-02", "parquet", 1), ("2024-03", "csv", 1)]
+    assert values(pending, "ingest_month", "file_format", "file_count") == [
+        ("2024-02", "parquet", 1),
+        ("2024-03", "csv", 1),
+    ]

@@ -3,8 +3,9 @@ import shlex
 import pytest
 
 from fareflow import cli
+from fareflow.schema import DOUBLE, TRIP_SCHEMA, struct
 from fareflow.sources.layers import gold_daily_table, silver_table
-from tests.rows import by_date, csv_line, land, land_csv, silver_of, trip, values
+from tests.rows import ZONE_CSV, by_date, csv_line, land, land_csv, silver_of, trip, values
 
 
 @pytest.fixture
@@ -33,7 +34,8 @@ def test_a_month_can_be_taken_through_the_layers_job_by_job(spark, fareflow, lak
     assert values(spark.read.parquet(f"{tmp_path}/lines"), "line_no") == [4]
     assert "distinct_count" in fareflow(f"check-bronze --bronze {lake.bronze}")
     assert "nonpositive_duration" in fareflow(f"check-silver --silver {lake.silver} --strict")
-    shown = fareflow(f"check-gold --gold-daily {lake.gold_daily} --gold-by-zone {lake.gold_by_zone} --silver {lake.silver}")
+    gold_tables = f"--gold-daily {lake.gold_daily} --gold-by-zone {lake.gold_by_zone}"
+    shown = fareflow(f"check-gold {gold_tables} --silver {lake.silver}")
     assert "Harbour" in shown
     assert "missing" in shown
 
@@ -46,6 +48,32 @@ def test_runs_and_upkeep(spark, fareflow, lake, tmp_path):
     assert by_date(gold_daily_table(spark, lake.gold_daily).read()) == {"2024-01-10": 1, "2024-02-01": 1}
     assert fareflow(f"merge-late --bronze {lake.bronze} --silver {lake.silver}").split() == ["2024-01-10"]
     assert fareflow(f"compact --silver {lake.silver}").split() == ["2024-01-10"]
+    assert fareflow(f"catch-up --root {tmp_path} --zones {lake.zones}").split() == ["2024-01-10"]
+    assert "|2024-01|1|2|1|2|2|26.0|" in fareflow(f"status --root {tmp_path}").replace(" ", "")
+
+    fareflow(f"upsert --silver {lake.silver} --trips {tmp_path}/trips --ingest-month 2024-01")
+    assert values(spark.read.parquet(f"{tmp_path}/trips"), "vendorid") == [1, 2]
+    fareflow(f"sketch --silver {lake.silver} --zones {lake.zones} --sketches {tmp_path}/sketches")
+    assert "North" in fareflow(f"roll-up --measure fares --sketches {tmp_path}/sketches")
+    assert "2024-01" in fareflow(f"audit --subject misdated --bronze {lake.bronze} --months 2024-02")
+    assert "2024-02-29" in fareflow(f"check-calendar --bronze {lake.bronze} --silver {lake.silver} --months 2024-02")
+
+
+def test_changes_can_be_looked_at_before_they_are_loaded(spark, fareflow, lake, tmp_path):
+    land(lake.landing, "2024-01", [trip()])
+    fareflow(f"run --root {tmp_path} --zones {lake.zones} --stop-after silver")
+
+    land(lake.landing, "2024-01", [trip()] * 2, schema=struct(TRIP_SCHEMA, center_fee=DOUBLE))
+    assert "center_fee" in fareflow(f"check-layout --month 2024-01 --landing {lake.landing}")
+    assert "recounted" in fareflow(f"check-reissue --month 2024-01 --landing {lake.landing} --bronze {lake.bronze}")
+
+    revision = tmp_path / "revision.csv"
+    revision.write_text(ZONE_CSV.replace("Harbour", "Docks"))
+    assert "renamed" in fareflow(f"check-revision --zones {lake.zones} --revision {revision} --silver {lake.silver}")
+
+    request = "1 AS request_id, '' AS event_date, '' AS start_date, '' AS end_date, '2024-1' AS ingest_month"
+    spark.sql(f"SELECT {request}").write.parquet(f"{tmp_path}/requests")
+    assert "invalid" in fareflow(f"check-requests --requests {tmp_path}/requests --silver {lake.silver}")
 
 
 def test_reports_models_and_streams(spark, fareflow, lake, tmp_path):

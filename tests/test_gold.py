@@ -3,7 +3,8 @@ from pathlib import Path
 import pytest
 
 from fareflow.operators.cleaning import with_derived_columns
-from fareflow.plans.gold import build_gold_by_borough, build_gold_by_zone, build_gold_daily, publish_if_valid
+from fareflow.plans.gate import offer_in_turn, publish_if_valid
+from fareflow.plans.gold import build_gold_by_borough, build_gold_by_zone, build_gold_daily, catch_up_gold
 from fareflow.plans.zone_store import read_zones, restate_zone_names, upsert_zones
 from fareflow.quality.constraints import ConstraintViolationError
 from fareflow.schema import PICKUP, MissingColumnsError
@@ -54,6 +55,32 @@ def test_vanished_zones_go_with_a_refresh_and_vanished_dates_with_a_restatement(
     assert values(gold.read(), "pu_zone") == ["Harbour"]
 
 
+def test_gold_catches_up_with_exactly_the_dates_that_changed(spark, lake):
+    def catch_up() -> list[str]:
+        return [str(day) for day in catch_up_gold(spark, lake)]
+
+    write_silver(spark, lake, [trip(day) for day in DATES[:3]])
+    assert catch_up() == DATES[:3]
+    assert catch_up() == []
+    unchanged = data_files(lake.gold_daily, f"*{DATES[0]}")
+
+    silver = silver_table(spark, lake.silver)
+    silver.append(silver_of(spark, [trip(DATES[1]), trip(DATES[3])]))
+    silver.restate(silver_of(spark, []), DateSlice.day(DATES[2]))
+    assert catch_up() == DATES[1:]
+    for gold in (gold_daily_table(spark, lake.gold_daily), gold_zone_table(spark, lake.gold_by_zone)):
+        assert by_date(gold.read()) == {DATES[0]: 1, DATES[1]: 2, DATES[3]: 1}
+    assert data_files(lake.gold_daily, f"*{DATES[0]}") == unchanged
+    assert catch_up() == []
+
+
+def test_gold_does_not_catch_up_with_a_silver_that_breaks_a_constraint(spark, lake):
+    silver_table(spark, lake.silver).overwrite(with_derived_columns(bronze_of(spark, [trip(fare_amount=-1.0)])))
+    with pytest.raises(ConstraintViolationError):
+        catch_up_gold(spark, lake)
+    assert not Path(lake.gold_daily).exists()
+
+
 def test_a_borough_averages_over_trips_and_not_over_zones(spark, lake, tmp_path):
     gold = gold_borough_table(spark, str(tmp_path / "boroughs"))
     write_silver(spark, lake, [*[trip(trip_distance=1.0)] * 3, trip(pulocationid=2, trip_distance=5.0)])
@@ -68,7 +95,8 @@ def test_missing_silver_columns_are_named_in_order(spark, lake):
 
 
 def test_silver_columns_may_be_spelled_in_any_case(spark, lake):
-    silver_table(spark, lake.silver).overwrite(silver_of(spark, [trip()]).withColumnRenamed("pulocationid", "PULocationID"))
+    respelled = silver_of(spark, [trip()]).withColumnRenamed("pulocationid", "PULocationID")
+    silver_table(spark, lake.silver).overwrite(respelled)
     build_gold_by_zone(spark, lake.silver, lake.zones, lake.gold_by_zone)
     assert values(gold_zone_table(spark, lake.gold_by_zone).read(), "pu_zone") == ["Harbour"]
 
@@ -90,6 +118,12 @@ def test_the_gate_names_its_cause_and_leaves_gold_untouched(spark, lake):
     assert data_files(lake.gold_daily) == published
 
 
+def test_a_refused_offer_does_not_stop_the_next(spark, lake):
+    good = silver_of(spark, [trip(), trip()])
+    offers = offer_in_turn(spark, {"narrow": good.drop("tip_amount"), "whole": good}, lake.gold_daily)
+    assert sorted(offers.collect()) == [("narrow", "tip_amount", None, False, 0), ("whole", "", 0, True, 2)]
+
+
 def test_a_revised_lookup_renames_and_merges_zones_in_gold(spark, lake, tmp_path):
     dimension, revision = str(tmp_path / "dimension"), Path(tmp_path, "revision.csv")
     revision.write_text("id,borough,zone,service\n2,North,Harbour,Core\n9,East,Docks,Outer\n")

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from fareflow.models import anomalies, duration, fare, queries, tips
-from fareflow.models.forecast import backtest_forecast
+from fareflow.models.forecast import backtest_forecast, forecast_ahead
 from fareflow.models.zone_types import cluster_zones
 from fareflow.sources import dataset
 from tests.compare import physical_plan, run_sql, sql_rows
@@ -92,7 +92,8 @@ def test_a_saved_model_answers_for_any_trip(spark, awkward_data, tmp_path, train
 
 
 def test_a_model_can_be_trained_on_columns_that_are_constant_or_all_null(spark, tmp_path):
-    trips = silver_of(spark, [trip(ratecodeid=None, trip_distance=miles, fare_amount=4 * miles) for miles in (2.0, 4.0) * 500])
+    rows = [trip(ratecodeid=None, trip_distance=miles, fare_amount=4 * miles) for miles in (2.0, 4.0) * 500]
+    trips = silver_of(spark, rows)
     fare.train_fare_model(trips, str(tmp_path / "model"))
     quotes = sorted(set(values(fare.quote_fares(trips, str(tmp_path / "model")), "predicted_fare")))
     assert quotes == pytest.approx([8, 16], rel=0.05)
@@ -113,10 +114,12 @@ def test_the_latest_month_is_held_out_whole(spark):
 def test_the_forecast_is_no_worse_than_the_weekly_mean(spark, medium_data):
     usual = run_sql(medium_data, WEEKLY_MEANS).to_pandas()
     result = queries.zone_demand_forecast(spark, medium_data).toArrow().to_pandas()
-    assert len(result) == len(result.drop_duplicates(["pulocationid", "hour_start"])) == 336 * usual.pulocationid.nunique()
+    assert len(result) == 336 * usual.pulocationid.nunique()
+    assert not result.duplicated(["pulocationid", "hour_start"]).any()
     both = result.assign(weekday=result.hour_start.dt.weekday, hour=result.hour_start.dt.hour).merge(usual, how="left")
     assert (both.predicted_trips >= 0).all()
-    assert ((both.predicted_trips - both.actual_trips) ** 2).sum() <= ((both.usual.fillna(0) - both.actual_trips) ** 2).sum()
+    error_of_the_mean = ((both.usual.fillna(0) - both.actual_trips) ** 2).sum()
+    assert ((both.predicted_trips - both.actual_trips) ** 2).sum() <= error_of_the_mean
 
 
 @pytest.mark.parametrize("training_days", [3, 21])
@@ -129,6 +132,14 @@ def test_held_out_trips_do_not_reach_the_forecast(spark, training_days):
     assert all(row.predicted_trips == pytest.approx(int(row.hour_start.hour == 8)) for row in forecast)
 
 
+def test_a_forecast_starts_on_the_day_after_the_last_trip(spark):
+    mornings = [datetime(2024, 2, 16, 8) + timedelta(days=day) for day in range(14)]
+    forecast = values(forecast_ahead(silver_of(spark, map(trip, mornings)), days=2), "hour_start", "predicted_trips")
+    assert forecast == [
+        (datetime(2024, 3, 1) + timedelta(hours=hour), pytest.approx(int(hour % 24 == 8))) for hour in range(48)
+    ]
+
+
 @pytest.mark.parametrize("data", ["small_data", "awkward_data"])
 def test_every_zone_is_nearest_to_its_own_centre(spark, request, data):
     data_dir = request.getfixturevalue(data)
@@ -158,7 +169,8 @@ def test_planted_faults_get_the_highest_scores_and_the_right_reason(spark, tmp_p
 
     def ordinary(miles: float, **changes) -> dict:
         miles = round(miles * rng.uniform(0.9, 1.1), 2)
-        readings = {"seconds": miles * rng.uniform(200, 400), "trip_distance": miles, "fare_amount": round(3 + 3 * miles)}
+        seconds = miles * rng.uniform(200, 400)
+        readings = {"seconds": seconds, "trip_distance": miles, "fare_amount": round(3 + 3 * miles)}
         return trip(**readings | changes)
 
     # Faults made up for this test. The first two would be ordinary readings on the long route.
@@ -191,6 +203,8 @@ def test_few_real_trips_are_anomalies_but_all_absurd_ones_are(spark, medium_data
     assert absurd.is_anomaly.all()
 
 
-@pytest.mark.parametrize("query", [queries.zone_demand_forecast, queries.zone_profile_clusters, queries.trip_anomaly_scores])
+@pytest.mark.parametrize(
+    "query", [queries.zone_demand_forecast, queries.zone_profile_clusters, queries.trip_anomaly_scores]
+)
 def test_no_trips_give_no_rows(spark, barren_data, query):
     assert query(spark, barren_data).isEmpty()

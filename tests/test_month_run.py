@@ -6,8 +6,8 @@ from fareflow.operators.cleaning import with_derived_columns
 from fareflow.plans import month_run, silver
 from fareflow.plans.bronze import ingest_month
 from fareflow.plans.month_run import Stage, run_month, run_months
-from fareflow.quality.audits import layer_totals
 from fareflow.quality.constraints import ConstraintViolationError
+from fareflow.quality.reconciliation import layer_totals
 from fareflow.sources.landing import MonthNotLandedError
 from tests.rows import csv_line, data_files, land, land_csv, month_file, trip
 
@@ -24,7 +24,8 @@ def totals(spark, lake) -> list[tuple]:
 
 
 def files_of_all_layers(lake, pattern: str = "*") -> set:
-    return set().union(*(data_files(p, pattern) for p in (lake.bronze, lake.silver, lake.gold_daily, lake.gold_by_zone)))
+    layers = (lake.bronze, lake.silver, lake.gold_daily, lake.gold_by_zone)
+    return {file for path in layers for file in data_files(path, pattern)}
 
 
 def test_a_run_fills_every_layer_and_a_second_one_does_nothing(spark, lake):

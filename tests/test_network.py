@@ -106,7 +106,8 @@ def greedy_modularity(matrix: np.ndarray) -> float:
 def test_communities_are_about_as_good_as_greedy_merging(spark, request, data):
     data_dir = request.getfixturevalue(data)
     zones, matrix = trip_matrix(sql_rows(data_dir, LINKS))
-    ids, communities, trips, modularity = map(np.array, zip(*sorted(zone_communities(spark, data_dir).collect()), strict=True))
+    found = sorted(zone_communities(spark, data_dir).collect())
+    ids, communities, trips, modularity = map(np.array, zip(*found, strict=True))
     assert list(ids) == zones
     assert list(trips) == list((matrix + matrix.T).sum(axis=1))
     assert all(community == ids[communities == community].min() for community in communities)

@@ -51,7 +51,8 @@ def test_quantiles_stay_exact_when_the_bands_cannot_be_broadcast(rows, groups, m
 
 def test_weights_count_like_repeated_rows(rows, groups):
     counted = discrete_quantiles(rows.groupBy("group", "value").count(), ["group"], "value", SHARES, weight="count")
-    assert {row[0]: row[1:] for row in counted.collect()} == {group: by_sorting(found) for group, found in groups.items()}
+    expected = {group: by_sorting(found) for group, found in groups.items()}
+    assert {row[0]: row[1:] for row in counted.collect()} == expected
 
 
 def test_a_share_outside_zero_to_one_is_refused(rows):

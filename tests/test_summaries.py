@@ -64,7 +64,10 @@ def test_storing_a_day_again_replaces_that_day_only(spark, tmp_path):
 
 def test_a_sketch_stays_small_however_many_trips_a_day_has(spark, tmp_path):
     trips = spark.range(500_000).selectExpr(
-        "DATE '2024-01-01' AS event_date", "1 AS pulocationid", "CAST(id AS INT) AS dolocationid", "id / 7 AS fare_per_mile"
+        "DATE '2024-01-01' AS event_date",
+        "1 AS pulocationid",
+        "CAST(id AS INT) AS dolocationid",
+        "id / 7 AS fare_per_mile",
     )
     summaries.store_route_sketches(trips, str(tmp_path / "routes"))
     summaries.store_fare_sketches(trips, zones_of(spark, []), str(tmp_path / "fares"))

@@ -83,6 +83,7 @@ def test_a_wrong_path_is_an_error_and_not_an_empty_table(spark, tmp_path):
 def test_a_hot_date_is_written_by_several_tasks(spark, lake):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "256k")
-    rows = session.range(200_000, numPartitions=8).selectExpr("xxhash64(id) AS noise", "DATE '2024-01-01' AS event_date")
+    numbers = session.range(200_000, numPartitions=8)
+    rows = numbers.selectExpr("xxhash64(id) AS noise", "DATE '2024-01-01' AS event_date")
     silver_table(session, lake.silver).overwrite(rows)
     assert len(data_files(lake.silver)) >= 4

@@ -4,23 +4,31 @@ from urllib.parse import urlparse
 
 import pytest
 
+from fareflow.session import tuned
 from fareflow.workspace import materialize, scratch_folder, shared_folder
 
 
-def session_on(master: str, settings: dict[str, str]) -> Mock:
-    """A stand-in for a session that has no checkpoint folder yet."""
+def session_on(master: str, settings: dict[str, str], folder_in_use: str | None = None) -> Mock:
+    """A stand-in for a session on a cluster."""
     session = Mock(conf=settings)
     session.sparkContext.master = master
-    session.sparkContext.getCheckpointDir.return_value = None
+    session.sparkContext.getCheckpointDir.return_value = folder_in_use
     return session
 
 
-def test_the_folder_named_by_the_cluster_is_used():
-    session = session_on("yarn", {"spark.checkpoint.dir": "hdfs:///shared"})
+@pytest.mark.parametrize("folder_in_use", [None, "file:/tmp/elsewhere/1"])
+def test_the_folder_named_by_the_cluster_is_used(folder_in_use):
+    session = session_on("yarn", {"spark.checkpoint.dir": "hdfs:///shared"}, folder_in_use)
     shared_folder(session)
     session.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared")
 
 
+def test_an_application_keeps_the_folder_it_already_has_there():
+    session = session_on("yarn", {"spark.checkpoint.dir": "hdfs:///shared/"}, "hdfs://node:8020/shared/1")
+    assert shared_folder(session) == "hdfs://node:8020/shared/1"
+    session.sparkContext.setCheckpointDir.assert_not_called()
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -39,3 +47,12 @@ def test_materialized_rows_lie_on_shared_storage(spark):
     rows = materialize(spark.range(5))
     assert set(folder.glob("rdd-*")) - before
     assert rows.count() == 5
+
+
+def test_tuning_yields_to_the_sessions_own_values_and_leaves_nothing_behind(spark):
+    own, unset = "spark.sql.shuffle.partitions", "spark.sql.codegen.hugeMethodLimit"
+    before = spark.conf.getAll
+    with pytest.raises(KeyError), tuned(spark, {own: "999", unset: "1234"}):
+        assert (spark.conf.get(own), spark.conf.get(unset)) == (before[own], "1234")
+        raise KeyError
+    assert spark.conf.getAll == before
