@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fareflow.functions.money import cents
 from fareflow.operators.joins import broadcast_if_small
-from fareflow.operators.quantiles import MEDIAN, continuous_quantiles, discrete_quantiles
+from fareflow.operators.quantiles import continuous_quantiles, discrete_quantiles
 from fareflow.operators.zones import with_zone_names
 from fareflow.schema import ROUTE, TRIP_KEY
 from fareflow.workspace import materialize

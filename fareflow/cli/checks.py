@@ -60,10 +60,12 @@ def check_bronze(spark: SparkSession, bronze: str, months: list[str] | None = No
 
 def check_silver(spark: SparkSession, silver: str, dates: Dates, strict: bool = False) -> None:
     """Show Silver's schema, constraint violations, ranges and latest trips."""
-    trips = silver_table(spark, silver).read(dates)
+    table = silver_table(spark, silver)
+    trips = table.read(dates)
     inspection.report_schema("Silver", trips)
-    for check in (constraints.constraint_report, inspection.summary_stats, inspection.latest_trips):
-        deliver(check(trips))
+    deliver(constraints.constraint_report(trips))
+    deliver(inspection.summary_stats(trips))
+    deliver(inspection.latest_trips(table.read_latest(inspection.LATEST_TRIPS, dates)))
     if strict:
         constraints.validate_silver(trips)
 

@@ -81,8 +81,8 @@ def continuous_quantiles(
 def cumulative_counts(counts: DataFrame, keys: Sequence[str], value: str, weights: Sequence[str]) -> DataFrame:
     """Add `<weight>_so_far`, through each value of a group, and the group's `<weight>_total`.
 
-    `counts` has one row per group and value. Every band of values is summed on its own and then
-    raised by the total of the bands below it, so that a group's work is spread over many tasks.
+    `counts` has one row per group and value, and is read twice. Every band of values is summed on
+    its own and then raised by the total of the bands below it, which spreads a group over many tasks.
     """
     band_keys = [*keys, "_band"]
     banded = counts.select("*", _band(value))

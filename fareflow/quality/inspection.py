@@ -11,6 +11,9 @@ from fareflow.schema import DROPOFF, GOLD_ZONE_SCHEMA, PICKUP, PICKUP_NAMES
 
 log = logging.getLogger(__name__)
 
+LATEST_TRIPS = 10
+LATEST_GOLD_ROWS = 20
+
 
 def report_schema(name: str, rows: DataFrame) -> str:
     """Log the table's schema as a tree, and return that text."""
@@ -19,7 +22,7 @@ def report_schema(name: str, rows: DataFrame) -> str:
     return text
 
 
-def latest_trips(silver: DataFrame, count: int = 10) -> DataFrame:
+def latest_trips(silver: DataFrame, count: int = LATEST_TRIPS) -> DataFrame:
     """The latest trips, with ties broken so that the same table always shows the same rows."""
     latest_first = map(F.desc, ("event_date", PICKUP, DROPOFF, "trip_distance", "fare_amount"))
     measures = ("trip_duration_minutes", "trip_distance", "fare_amount", "fare_per_mile")
@@ -27,7 +30,7 @@ def latest_trips(silver: DataFrame, count: int = 10) -> DataFrame:
     return shown.orderBy(*latest_first).limit(count)
 
 
-def latest_gold_rows(daily: DataFrame, by_zone: DataFrame, count: int = 20) -> DataFrame:
+def latest_gold_rows(daily: DataFrame, by_zone: DataFrame, count: int = LATEST_GOLD_ROWS) -> DataFrame:
     """The latest rows of both Gold tables, told apart by `gold_table`; daily rows have no names."""
     days = daily.orderBy(F.desc("event_date")).limit(count).withColumn("gold_table", F.lit("daily"))
     zones = by_zone.orderBy(F.desc("event_date"), *PICKUP_NAMES).limit(count).withColumn("gold_table", F.lit("zone"))

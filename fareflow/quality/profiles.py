@@ -7,6 +7,7 @@ from pyspark.sql.types import NumericType, StructField
 from fareflow.functions.clock import month_label, month_start
 from fareflow.operators.quantiles import cumulative_counts
 from fareflow.schema import STRING, TRIP_SCHEMA, WALL_CLOCK
+from fareflow.workspace import materialize
 
 DRIFT_MEASURES = ("fare_amount", "trip_distance", "trip_duration_minutes")
 
@@ -43,7 +44,7 @@ def distribution_drift(silver: DataFrame) -> DataFrame:
     """The exact Kolmogorov-Smirnov distance of each measure between a month and the month before."""
     keys = ["ingest_month", "measure_name"]
     values = silver.unpivot("ingest_month", list(DRIFT_MEASURES), "measure_name", "value")
-    counts = values.groupBy(*keys, "value").count()
+    counts = materialize(values.groupBy(*keys, "value").count())
     # Every count serves twice: in its own month, and as the previous month of the next.
     paired = counts.withColumn("next_month", month_label(F.add_months(month_start("ingest_month"), 1))).selectExpr(
         "measure_name",

@@ -1,7 +1,7 @@
 """Spark sessions, and the settings that make these jobs fast.
 
-No result depends on a setting: every function also runs in a session of the caller's own, in any
-time zone, with or without ANSI mode.
+Every function also runs in a session of the caller's own, with or without ANSI mode. Its time zone
+matters only for landed files that hold instants, which are read as that zone's wall-clock time.
 """
 
 from collections.abc import Iterator, Mapping
@@ -16,6 +16,11 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A task with rows for only a few partitions need not sort them before it writes.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # Keeps the sketches and windows that streams remember off the heap, and saves only what changed.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression dominates the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -84,6 +84,13 @@ class PartitionedTable:
             return self.read().where(F.col(self.partition_column).isin(self.partitions(only)))
         return self._scan(self.paths(only))
 
+    def read_latest(self, min_rows: int, only: Container[Partition] | None = None) -> DataFrame:
+        """Just the last few partitions, but enough of them to hold `min_rows` rows if there are so many."""
+        partitions, count = self.partitions(only), 1
+        while count < len(partitions) and self.read(partitions[-count:]).limit(min_rows).count() < min_rows:
+            count *= 8
+        return self.read(partitions[-count:])
+
     def file_summary(self, only: Container[Partition] | None = None) -> DataFrame:
         """`file_count`, `total_bytes` and `last_written` of each partition. No file is opened."""
         listed = struct(StructType([self.schema[self.partition_column]]), length=BIGINT, modificationTime=INSTANT)

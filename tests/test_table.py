@@ -65,6 +65,14 @@ def test_a_slice_does_not_touch_the_files_of_other_dates(table):
     assert list(by_date(table.read(JANUARY), "vendorid")) == ["2024-01-01", "2024-01-02"]
 
 
+def test_the_latest_rows_are_found_without_earlier_dates_and_past_emptied_ones(spark, table):
+    assert list(by_date(table.read_latest(1), "vendorid")) == ["2024-02-01"]
+    assert list(by_date(table.read_latest(1, JANUARY), "vendorid")) == ["2024-01-02"]
+    assert table.read_latest(99).count() == 3
+    table.restate(silver_of(spark, []), DateSlice.month("2024-02"))
+    assert "2024-01-02" in by_date(table.read_latest(1), "vendorid")
+
+
 def test_an_empty_table_or_slice_still_has_its_schema(spark, table, tmp_path):
     empty = silver_table(spark, str(tmp_path / "empty"))
     empty.overwrite(silver_of(spark, []))
