@@ -25,7 +25,7 @@ OPTIONS = {
     "gold": {"help": "Gold table"},
     "gold_daily": {"help": "Gold daily table"},
     "gold_by_zone": {"help": "Gold table by pickup zone"},
-    "zones": {"help": "CSV file of the zone lookup"},
+    "zones": {"help": "zone lookup: its CSV file, or the stored dimension"},
     "revision": {"help": "CSV file of the revised zone lookup"},
     "trips": {"help": "table with one row per trip"},
     "sketches": {"help": "folder of the daily sketches"},

@@ -11,7 +11,7 @@ from fareflow.quality import audits, changes, constraints, coverage, inspection,
 from fareflow.slices import Dates, checked_months, dates_of
 from fareflow.sources.landing import list_landing, read_as_landed, read_landed_month
 from fareflow.sources.layers import Lake, bronze_table, gold_daily_table, gold_zone_table, silver_table
-from fareflow.sources.zone_csv import read_zone_csv
+from fareflow.sources.zone_lookup import read_zones
 
 
 def status(spark: SparkSession, root: str) -> None:
@@ -41,7 +41,7 @@ def check_reissue(
 def check_revision(spark: SparkSession, zones: str, revision: str, silver: str, dates: Dates) -> None:
     """Show the zones that a revised lookup changes, with their trips and revenue."""
     trips = silver_table(spark, silver).read(dates)
-    deliver(changes.zone_changes(read_zone_csv(spark, zones), read_zone_csv(spark, revision), trips))
+    deliver(changes.zone_changes(read_zones(spark, zones), read_zones(spark, revision), trips))
 
 
 def check_requests(spark: SparkSession, requests: str, silver: str, output: str | None = None) -> None:
@@ -55,7 +55,7 @@ def check_bronze(spark: SparkSession, bronze: str, months: list[str] | None = No
     for check in (load_history, profiles.column_profile, audits.rule_impact):
         deliver(check(rows))
     if zones:
-        deliver(audits.unknown_zone_ids(rows, read_zone_csv(spark, zones)))
+        deliver(audits.unknown_zone_ids(rows, read_zones(spark, zones)))
 
 
 def check_silver(spark: SparkSession, silver: str, dates: Dates, strict: bool = False) -> None:

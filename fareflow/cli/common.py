@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fareflow.sources.zone_csv import read_zone_csv
+from fareflow.sources.zone_lookup import read_zones
 
 PREVIEW_ROWS = 100
 
@@ -19,4 +19,4 @@ def required_zones(spark: SparkSession, path: str | None) -> DataFrame:
     """The zone dimension, for a command that needs it only for some of its choices."""
     if path is None:
         raise ValueError("this needs the zone lookup; give --zones")
-    return read_zone_csv(spark, path)
+    return read_zones(spark, path)

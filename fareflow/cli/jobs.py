@@ -10,10 +10,11 @@ from fareflow.plans.gold import build_gold_by_borough, build_gold_by_zone, build
 from fareflow.plans.month_run import DEFAULT_MONTH, Stage, run_month, run_months
 from fareflow.plans.silver import clean_months, merge_late_trips
 from fareflow.plans.trip_table import upsert_trips
-from fareflow.plans.zone_store import restate_zone_names
+from fareflow.plans.zone_store import restate_zone_names, upsert_zones
 from fareflow.quality.csv_lines import quarantine_landed_month
 from fareflow.slices import Dates
 from fareflow.sources.layers import Lake, silver_table
+from fareflow.sources.zone_lookup import read_zones
 from fareflow.streaming.demand import stream_demand
 from fareflow.streaming.layers import stream_distinct_trips, stream_to_bronze, stream_to_gold_by_zone, stream_to_silver
 from fareflow.streaming.monitor import stream_outcomes
@@ -37,11 +38,13 @@ def run(
     zones: str,
     month: str = DEFAULT_MONTH,
     landing: str | None = None,
+    quarantine: str | None = None,
     stop_after: Stage | None = None,
     rebuild: bool = False,
 ) -> None:
     """Take one month from landed files to both Gold tables; safe to repeat."""
-    run_month(spark, Lake.under(root, landing=landing, zones=zones), month, stop_after=stop_after, rebuild=rebuild)
+    lake = Lake.under(root, landing=landing, zones=zones, quarantine=quarantine)
+    run_month(spark, lake, month, stop_after=stop_after, rebuild=rebuild)
 
 
 def backfill(
@@ -50,10 +53,11 @@ def backfill(
     zones: str,
     months: list[str] | None = None,
     landing: str | None = None,
+    quarantine: str | None = None,
     rebuild: bool = False,
 ) -> None:
     """Run many months at once, by default all that have landed."""
-    run_months(spark, Lake.under(root, landing=landing, zones=zones), months, rebuild=rebuild)
+    run_months(spark, Lake.under(root, landing=landing, zones=zones, quarantine=quarantine), months, rebuild=rebuild)
 
 
 def ingest(
@@ -126,6 +130,11 @@ def compact(spark: SparkSession, silver: str, dates: Dates) -> None:
     print(*compact_silver(spark, silver, dates), sep="\n")
 
 
+def store_zones(spark: SparkSession, zones: str, dimension: str) -> None:
+    """Upsert a lookup into the stored dimension, and leave Gold as it is."""
+    upsert_zones(read_zones(spark, zones), dimension)
+
+
 def restate_zones(spark: SparkSession, revision: str, dimension: str, silver: str, gold: str) -> None:
     """Upsert a revised lookup into the stored dimension and rebuild Gold by zone."""
     deliver(restate_zone_names(spark, revision, dimension, silver, gold).where("trip_count != previous_trip_count"))
@@ -160,6 +169,7 @@ COMMANDS = (
     merge_late,
     upsert,
     compact,
+    store_zones,
     restate_zones,
     stream,
 )

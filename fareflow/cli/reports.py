@@ -14,7 +14,7 @@ from fareflow.plans import summaries
 from fareflow.quality import audits, coverage, profiles
 from fareflow.slices import Dates, checked_months
 from fareflow.sources.layers import bronze_table, silver_table
-from fareflow.sources.zone_csv import read_zone_csv
+from fareflow.sources.zone_lookup import read_zones
 
 # Audits take Bronze.
 AUDITS = {
@@ -93,7 +93,7 @@ def sketch(spark: SparkSession, silver: str, zones: str, sketches: str, dates: D
     """Store daily sketches of routes and fares, for `roll-up` to answer from."""
     trips = silver_table(spark, silver).read(dates)
     summaries.store_route_sketches(trips, f"{sketches}/routes")
-    summaries.store_fare_sketches(trips, read_zone_csv(spark, zones), f"{sketches}/fares")
+    summaries.store_fare_sketches(trips, read_zones(spark, zones), f"{sketches}/fares")
 
 
 def roll_up(spark: SparkSession, measure: str, sketches: str, output: str | None = None) -> None:

@@ -9,7 +9,6 @@ table of `node` and `community`.
 """
 
 import itertools
-import math
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -70,20 +69,22 @@ def _move_nodes(graph: DataFrame, start: DataFrame, tolerance: float, seed: int)
     if not node_count:
         return split, 0.0
 
-    best, chance = -math.inf, _CHANCE_TO_MOVE
+    best, chance = None, _CHANCE_TO_MOVE
     # A link of no weight from each node to itself makes staying put one of its options.
     with held_by(graph.union(degrees.selectExpr("node", "node", "0L")), "node") as links:
         for sweep in itertools.count():
             weighed = materialize(_weigh_moves(links, split, node_count, total))
-            outcome = weighed.selectExpr("sum(modularity)", "sum(gain)", "max_by(node, (gain, node))").first()
-            if outcome[0] > best:
-                moves, (best, promised, keenest) = weighed, outcome
+            outcome = weighed.selectExpr(
+                "sum(modularity) AS modularity", "sum(gain) AS promised", "max_by(node, (gain, node)) AS keenest"
+            ).first()
+            if best is None or outcome.modularity > best.modularity:
+                moves, best = weighed, outcome
             else:
                 chance /= 2
-            if promised <= max(tolerance * abs(best), 1e-9):
-                return moves.select("node", "community", "degree"), best
+            if best.promised <= max(tolerance * abs(best.modularity), 1e-9):
+                return moves.select("node", "community", "degree"), best.modularity
             tossed = f"abs(xxhash64(node, {sweep}, {seed}) / power(2, 63)) < {chance}"
-            chosen = f"if({tossed} OR node = {keenest}, target, community)"
+            chosen = f"if({tossed} OR node = {best.keenest}, target, community)"
             split = moves.selectExpr("node", f"{chosen} AS community", "degree")
 
 

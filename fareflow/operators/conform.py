@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, StructField
 
 from fareflow.functions.csv_fields import parse_field
-from fareflow.schema import INT, STRING, TRIP_COLUMNS, TRIP_SCHEMA, struct
+from fareflow.schema import ADDED_SCHEMA, INT, STRING, TRIP_COLUMNS, TRIP_SCHEMA, struct
 
 TRIP_TEXT_SCHEMA = struct(**dict.fromkeys(TRIP_COLUMNS, STRING))
 
@@ -15,10 +15,12 @@ def conform_layout(rows: DataFrame) -> DataFrame:
 
     Publishers change spellings and number types between months, and Spark cannot read such files
     as one table. Columns are matched by name in any case and come out in lower case. An absent
-    column is null, and so is a number that its declared type cannot hold exactly.
+    trip column is null, and so is a number that its declared type cannot hold exactly. A column
+    that is not declared at all keeps the type it came in.
     """
     found = {field.name.lower(): field for field in rows.schema}
-    declared = [conform_column(found.pop(field.name, None), field) for field in TRIP_SCHEMA]
+    expected = [*TRIP_SCHEMA, *(field for field in ADDED_SCHEMA if field.name in found)]
+    declared = [conform_column(found.pop(field.name, None), field) for field in expected]
     further = [F.col(f"`{field.name}`").alias(name) for name, field in found.items()]
     return rows.select(*declared, *further)
 

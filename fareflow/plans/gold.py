@@ -1,7 +1,8 @@
 """Silver into the Gold tables, for all dates or for a slice of them.
 
 Each job reads only the slice's Silver dates and replaces each date it writes, whole. A date of the
-slice that has no trips any more keeps its old rows, unless `restate` is set.
+slice that has no trips any more keeps its old rows, unless `restate` is set. A `zones_path` names
+the lookup's CSV file or the stored dimension.
 """
 
 from datetime import date
@@ -13,7 +14,7 @@ from fareflow.quality.constraints import validate_silver
 from fareflow.slices import Dates
 from fareflow.sources.layers import Lake, gold_borough_table, gold_daily_table, gold_zone_table, silver_table
 from fareflow.sources.table import PartitionedTable
-from fareflow.sources.zone_csv import read_zone_csv
+from fareflow.sources.zone_lookup import read_zones
 
 
 def build_gold_daily(
@@ -33,9 +34,9 @@ def build_gold_by_zone(
     *,
     restate: bool = False,
 ) -> None:
-    """Write the metrics of each date and pickup zone, with names from the lookup's CSV file."""
+    """Write the metrics of each date and pickup zone."""
     trips = silver_table(spark, silver_path).read(dates)
-    metrics = zone_metrics(trips, read_zone_csv(spark, zones_path))
+    metrics = zone_metrics(trips, read_zones(spark, zones_path))
     _publish(gold_zone_table(spark, gold_path), metrics, dates, restate)
 
 
@@ -48,9 +49,9 @@ def build_gold_by_borough(
     *,
     restate: bool = False,
 ) -> None:
-    """Write the metrics of each date and pickup borough, with names from the lookup's CSV file."""
+    """Write the metrics of each date and pickup borough."""
     trips = silver_table(spark, silver_path).read(dates)
-    metrics = borough_metrics(trips, read_zone_csv(spark, zones_path))
+    metrics = borough_metrics(trips, read_zones(spark, zones_path))
     _publish(gold_borough_table(spark, gold_path), metrics, dates, restate)
 
 

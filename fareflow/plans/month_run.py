@@ -121,7 +121,7 @@ def _update_bronze(
 
 def _later_stages(spark: SparkSession, lake: Lake) -> dict[Stage, Callable[[list[str]], None]]:
     def silver(months: list[str]) -> None:
-        clean_months(spark, months, lake.bronze, lake.silver, restate=True)
+        clean_months(spark, months, lake.bronze, lake.silver, quarantine_path=lake.quarantine, restate=True)
 
     def validate(months: list[str]) -> None:
         validate_silver(silver_table(spark, lake.silver).read(dates_of(months)))

@@ -12,14 +12,15 @@ from fareflow.functions.clock import month_start
 from fareflow.functions.money import sum_money
 from fareflow.operators.cleaning import clean_trips
 from fareflow.operators.lineage import with_audit_columns
-from fareflow.operators.metrics import borough_metrics, daily_totals, zone_metrics
+from fareflow.operators.metrics import borough_metrics, daily_totals
 from fareflow.operators.versions import delivered_months
 from fareflow.plans import summaries
 from fareflow.plans.bronze import months_to_ingest
-from fareflow.plans.gold import build_gold_daily, catch_up_gold
+from fareflow.plans.gold import build_gold_by_zone, build_gold_daily, catch_up_gold
 from fareflow.plans.refresh_requests import request_coverage
 from fareflow.plans.silver import clean_months, merge_late_trips
 from fareflow.plans.trip_table import keyed_trip_table, load_trips, upsert_trips
+from fareflow.plans.zone_store import upsert_zones
 from fareflow.schema import AUDIT_COLUMNS
 from fareflow.slices import DateSlice, dates_of
 from fareflow.sources import dataset, layers
@@ -172,13 +173,13 @@ def gold_zone_refresh_range(
     spark: SparkSession, data_dir: str, start_date: str = "2024-02-12", end_date: str = "2024-02-25"
 ) -> DataFrame:
     """Gold by zone after Silver has taken in the reissued months and a range has been refreshed."""
-    lake = scratch_lake(spark)
-    silver, zones = load_silver(spark, data_dir, lake), dataset.zones(spark, data_dir)
-    gold = layers.gold_zone_table(spark, lake.gold_by_zone)
-    gold.overwrite(zone_metrics(silver.read(), zones))
+    lake = scratch_lake(spark, zones=scratch_folder(spark, "zones"))
+    silver = load_silver(spark, data_dir, lake)
+    upsert_zones(dataset.zones(spark, data_dir), lake.zones)
+    build_gold_by_zone(spark, lake.silver, lake.zones, lake.gold_by_zone)
     _restate_reissued_months(silver, data_dir)
-    gold.overwrite(zone_metrics(silver.read(DateSlice.between(start_date, end_date)), zones))
-    return gold.read()
+    build_gold_by_zone(spark, lake.silver, lake.zones, lake.gold_by_zone, DateSlice.between(start_date, end_date))
+    return layers.gold_zone_table(spark, lake.gold_by_zone).read()
 
 
 def refresh_request_slices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,32 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareflow.operators.joins import upsert
-from fareflow.operators.metrics import zone_metrics
-from fareflow.schema import INT, PICKUP_NAMES, ZONE_SCHEMA, struct
-from fareflow.sources.layers import gold_zone_table, silver_table
-from fareflow.sources.table import Layout, PartitionedTable
-from fareflow.sources.zone_csv import read_zone_csv
+from fareflow.plans.gold import build_gold_by_zone
+from fareflow.schema import PICKUP_NAMES
+from fareflow.sources.layers import gold_zone_table
+from fareflow.sources.zone_lookup import read_latest_edition, read_zone_csv, zone_editions
 from fareflow.workspace import materialize
 
 
-def _editions(spark: SparkSession, path: str) -> PartitionedTable:
-    return PartitionedTable(spark, path, struct(ZONE_SCHEMA, edition=INT), "edition", Layout.SUMMARY)
-
-
-def read_zones(spark: SparkSession, dimension_path: str) -> DataFrame:
-    """The latest edition of the stored dimension; empty before the first upsert."""
-    editions = _editions(spark, dimension_path)
-    return editions.read(editions.partitions()[-1:], missing_ok=True).drop("edition")
-
-
 def upsert_zones(revision: DataFrame, dimension_path: str) -> None:
     """Store a new edition, in which the revision's rows, one per id, replace or join the old ones.
 
     Earlier editions stay, so the names behind an older report can still be looked up.
     """
     spark = revision.sparkSession
-    editions = _editions(spark, dimension_path)
-    merged = upsert(read_zones(spark, dimension_path), revision, ["locationid"])
+    editions = zone_editions(spark, dimension_path)
+    merged = upsert(read_latest_edition(spark, dimension_path), revision, ["locationid"])
     editions.overwrite(merged.withColumn("edition", F.lit(max(editions.partitions(), default=0) + 1)))
 
 
@@ -46,6 +35,6 @@ def restate_zone_names(
     gold = gold_zone_table(spark, gold_path)
     before = materialize(gold.read().select(*key, F.col("trip_count").alias("previous_trip_count")))
     upsert_zones(read_zone_csv(spark, revision_path), dimension_path)
-    gold.restate(zone_metrics(silver_table(spark, silver_path).read(), read_zones(spark, dimension_path)))
+    build_gold_by_zone(spark, silver_path, dimension_path, gold_path, restate=True)
     after = gold.read().select(*key, "trip_count", "total_amount")
     return after.join(before, key, "left").fillna(0, ["previous_trip_count"])

@@ -46,6 +46,9 @@ TRIP_SCHEMA = struct(
     congestion_surcharge=DOUBLE,
     airport_fee=DOUBLE,
 )
+# Columns that only newer files have. Declare each new one here, so that all months store it alike.
+ADDED_SCHEMA = struct(center_fee=DOUBLE)
+
 AUDIT_SCHEMA = struct(_ingested_at=INSTANT, _source_file=STRING, _source_system=STRING)
 DELIVERY_SCHEMA = struct(TRIP_SCHEMA, ingest_month=STRING)
 BRONZE_SCHEMA = struct(DELIVERY_SCHEMA, AUDIT_SCHEMA)

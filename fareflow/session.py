@@ -31,8 +31,8 @@ SESSION_SETTINGS = {
 # Every table is written under these, in any session. Spark has no option to set them per write.
 WRITE_SETTINGS = {
     # A task meets far more than the default 128 date and zone groups, beyond which an aggregate
-    # with a sketch in it sorts its whole input.
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "16384",
+    # with a sketch in it sorts its whole input. The limit still bounds the sketches held in memory.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # The JVM never compiles a longer method, so wide rows are quicker with their code in parts.
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }

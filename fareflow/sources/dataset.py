@@ -11,7 +11,7 @@ from fareflow.operators.cleaning import clean_trips
 from fareflow.operators.conform import conform_layout
 from fareflow.operators.zones import zone_dimension
 from fareflow.schema import DELIVERY_SCHEMA, ZONE_SCHEMA
-from fareflow.sources.zone_csv import parse_zone_lines
+from fareflow.sources.zone_lookup import parse_zone_lines
 
 # A declared schema saves the Spark job that would infer it.
 _DECLARED = {"raw_trips": DELIVERY_SCHEMA, "raw_trips_reissued": DELIVERY_SCHEMA, "zone_lookup": ZONE_SCHEMA}

@@ -14,7 +14,11 @@ QUARANTINE_SCHEMA = schema.struct(schema.BRONZE_SCHEMA, reject_reason=schema.STR
 
 @dataclass(frozen=True)
 class Lake:
-    """The paths that a month run uses. Without `zones`, the lookup's CSV file, it stops at Gold daily."""
+    """The paths that a month run uses.
+
+    `zones` is the lookup's CSV file or the stored dimension; without it a run stops at Gold daily.
+    With `quarantine` a run also keeps the rows that cleaning rejects.
+    """
 
     landing: str
     bronze: str
@@ -23,10 +27,13 @@ class Lake:
     gold_by_zone: str
     run_log: str
     zones: str | None = None
+    quarantine: str | None = None
     source_system: str = DEFAULT_SOURCE_SYSTEM
 
     @classmethod
-    def under(cls, root: str, *, landing: str | None = None, zones: str | None = None) -> Self:
+    def under(
+        cls, root: str, *, landing: str | None = None, zones: str | None = None, quarantine: str | None = None
+    ) -> Self:
         """The conventional layout below one root folder."""
         return cls(
             landing=landing or f"{root}/landing",
@@ -36,6 +43,7 @@ class Lake:
             gold_by_zone=f"{root}/gold/by_pickup_zone",
             run_log=f"{root}/run_log",
             zones=zones,
+            quarantine=quarantine,
         )
 
 

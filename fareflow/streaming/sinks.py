@@ -24,8 +24,9 @@ def append_stream(rows: DataFrame, table: PartitionedTable, run: StreamRun) -> S
 def upsert_stream(groups: DataFrame, table: PartitionedTable, keys: Sequence[str], run: StreamRun) -> StreamingQuery:
     """After each batch, upsert the groups of a streaming aggregate that changed into their partitions."""
 
-    def upsert_batch(changes: DataFrame, batch_id: int) -> None:
-        with cached(changes):
+    def upsert_batch(batch: DataFrame, batch_id: int) -> None:
+        # A batch has as many parts as the state, however few groups changed; each would become a file.
+        with cached(batch.coalesce(table.spark.sparkContext.defaultParallelism)) as changes:
             if touched := table.partitions_of(changes):
 
                 def merged() -> DataFrame:

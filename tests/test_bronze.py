@@ -7,7 +7,7 @@ from py4j.protocol import Py4JJavaError
 from fareflow.operators.lineage import load_history
 from fareflow.plans.bronze import ingest_month, months_to_ingest
 from fareflow.quality.csv_lines import bad_line_table, quarantine_landed_month
-from fareflow.schema import BIGINT, BRONZE_SCHEMA, DOUBLE, PICKUP, TRIP_COLUMNS, struct
+from fareflow.schema import BIGINT, BRONZE_SCHEMA, DOUBLE, PICKUP, STRING, TRIP_COLUMNS, struct
 from fareflow.sources.landing import MonthNotLandedError, list_landing
 from fareflow.sources.layers import bronze_table
 from tests.rows import csv_line, data_files, land, land_csv, month_file, trip, values
@@ -83,6 +83,14 @@ def test_layouts_of_different_months_read_as_one_table(spark, lake, order):
     ]
 
 
+def test_an_added_column_may_change_its_type_and_an_undeclared_one_is_kept(spark, lake):
+    land(lake.landing, "2024-05", [{"center_fee": 1, "note": "x"}], schema=struct(center_fee=BIGINT, note=STRING))
+    land(lake.landing, "2024-06", [{"center_fee": 0.75}], schema=struct(center_fee=DOUBLE))
+    for month in ("2024-05", "2024-06"):
+        ingest_month(spark, month, lake.landing, lake.bronze)
+    assert values(read_bronze(spark, lake), "center_fee", "note") == [(0.75, None), (1.0, "x")]
+
+
 def test_unknown_formats_and_months_without_data_are_refused(spark, lake):
     for name, content in {"empty.parquet": "", "a.parquet.tmp": "x", "_a.parquet": "x", "a.csv": "x"}.items():
         month_file(lake.landing, "2024-01", name).write_text(content)

@@ -76,6 +76,22 @@ def test_changes_can_be_looked_at_before_they_are_loaded(spark, fareflow, lake,
     assert "invalid" in fareflow(f"check-requests --requests {tmp_path}/requests --silver {lake.silver}")
 
 
+def test_months_after_a_revision_get_the_same_names_as_the_restated_ones(spark, fareflow, lake, tmp_path):
+    dimension, revision = tmp_path / "dimension", tmp_path / "revision.csv"
+    run = f"run --root {tmp_path} --zones {dimension} --quarantine {tmp_path}/rejected"
+    land(lake.landing, "2024-01", [trip()])
+    fareflow(f"store-zones --zones {lake.zones} --dimension {dimension}")
+    fareflow(run)
+
+    revision.write_text("id,borough,zone,service\n1,North,Docks,Core\n")
+    tables = f"--dimension {dimension} --silver {lake.silver} --gold {lake.gold_by_zone}"
+    assert "Docks" in fareflow(f"restate-zones --revision {revision} {tables}")
+    land(lake.landing, "2024-02", [trip("2024-02-01"), trip("2024-02-01", pulocationid=2), trip()])
+    fareflow(f"{run} --month 2024-02")
+    assert values(spark.read.parquet(lake.gold_by_zone), "pu_zone") == ["Docks", "Docks", "Market"]
+    assert values(spark.read.parquet(f"{tmp_path}/rejected"), "reject_reason") == ["wrong_month"]
+
+
 def test_reports_models_and_streams(spark, fareflow, lake, tmp_path):
     land(lake.landing, "2024-01", [trip(), trip(pulocationid=3)])
     fareflow(f"stream --job bronze --source {lake.landing} --output {lake.bronze} --checkpoint {tmp_path}/first")

@@ -5,12 +5,12 @@ import pytest
 from fareflow.operators.cleaning import with_derived_columns
 from fareflow.plans.gate import offer_in_turn, publish_if_valid
 from fareflow.plans.gold import build_gold_by_borough, build_gold_by_zone, build_gold_daily, catch_up_gold
-from fareflow.plans.zone_store import read_zones, restate_zone_names, upsert_zones
+from fareflow.plans.zone_store import restate_zone_names, upsert_zones
 from fareflow.quality.constraints import ConstraintViolationError
 from fareflow.schema import PICKUP, MissingColumnsError
 from fareflow.slices import DateSlice
 from fareflow.sources.layers import gold_borough_table, gold_daily_table, gold_zone_table, silver_table
-from fareflow.sources.zone_csv import read_zone_csv
+from fareflow.sources.zone_lookup import read_zone_csv, read_zones
 from tests.rows import bronze_of, by_date, data_files, silver_of, trip, values
 
 DATES = ["2024-01-30", "2024-01-31", "2024-02-01", "2024-02-02"]

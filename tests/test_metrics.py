@@ -9,7 +9,7 @@ from fareflow.operators.metrics import borough_metrics, charge_components, daily
 from fareflow.operators.zones import with_zone_names
 from fareflow.schema import GOLD_DAILY_SCHEMA, METRICS_SCHEMA, PICKUP_NAMES, ZONE_SCHEMA
 from fareflow.sources import dataset
-from fareflow.sources.zone_csv import read_zone_csv
+from fareflow.sources.zone_lookup import read_zone_csv
 from tests.compare import physical_plan
 from tests.rows import by_date, silver_of, trip, values, zones_of
 

@@ -69,6 +69,53 @@ def test_tip_chances_rank_trips_and_are_calibrated(spark, small_data):
     assert scored.generous_probability.mean() == pytest.approx(scored.generous.mean(), abs=0.07)
 
 
+@pytest.fixture(scope="module")
+def town(spark):
+    """Training and held-out trips of a made-up town with a known tariff, and with faulty meters."""
+    rng = random.Random(11)
+
+    def ride(month: int) -> dict:
+        miles, zone, hour = round(rng.lognormvariate(1, 0.7), 2), rng.choice((1, 2, 3, None)), rng.choice((3, 8, 17))
+        charged = round(3 + 2.5 * miles, 2)
+        row = trip(
+            datetime(2024, month, rng.randint(1, 28), hour),
+            seconds=60 + miles * (120 if hour == 3 else 300) * rng.lognormvariate(0, 0.15),
+            trip_distance=miles,
+            pulocationid=zone,
+            fare_amount=charged,
+            tip_amount=round(charged / 4, 2) if rng.random() < (0.9 if zone == 1 else 0.2) else 0.0,
+        )
+        faults = ({"fare_amount": 90_000.0}, {"trip_distance": 80_000.0}, {"ratecodeid": None}, {"fare_amount": 0.0})
+        return row | rng.choice(faults) if rng.random() < 0.02 else row
+
+    rows = [ride(month) for month in (1, 2, 3) for _ in range(600)]
+    return queries.hold_out_latest_month(silver_of(spark, rows + rows[::50]))
+
+
+def test_a_known_tariff_is_learned_despite_faulty_meters(town, tmp_path):
+    (training, held_out), path = town, str(tmp_path / "model")
+    fare.train_fare_model(training, path)
+    scored = fare.quote_fares(held_out, path).toPandas()
+    assert median_error(scored.predicted_fare, scored.fare_amount) <= 0.1 * scored.fare_amount.median()
+
+
+def test_known_speeds_are_learned_despite_faulty_meters(town, tmp_path):
+    (training, held_out), path = town, str(tmp_path / "model")
+    duration.train_duration_model(training, path)
+    scored = duration.predict_durations(held_out, path).toPandas()
+    actual = scored.trip_duration_minutes
+    assert median_error(scored.predicted_minutes, actual) <= 0.15 * actual.median()
+    assert actual.between(scored.low_minutes, scored.high_minutes).mean() == pytest.approx(0.8, abs=0.06)
+
+
+def test_a_zone_that_tips_well_is_found_despite_faulty_meters(town, tmp_path):
+    (training, held_out), path = town, str(tmp_path / "model")
+    tips.train_tip_model(training, path)
+    scored = tips.predict_tips(tips.tipped_trips(held_out), path).toPandas()
+    chances = scored.groupby(scored.pulocationid == 1).generous_probability.mean()
+    assert chances.to_dict() == pytest.approx({False: 0.2, True: 0.9}, abs=0.1)
+
+
 def test_a_fifth_of_the_fare_is_generous_to_the_cent(spark):
     rows = [trip(fare_amount=2.85, tip_amount=tip) for tip in (0.56, 0.57, None)] + [trip(payment_type=2)]
     assert values(tips.tipped_trips(silver_of(spark, rows)), "tip_amount", "generous") == [(0.56, False), (0.57, True)]
