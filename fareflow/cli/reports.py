@@ -19,6 +19,7 @@ from fareflow.sources.zone_lookup import read_zones
 # Audits take Bronze.
 AUDITS = {
     "loads": load_history,
+    "files": audits.file_yield,
     "columns": profiles.column_profile,
     "rules": audits.rule_impact,
     "misdated": audits.misdated_trips,
@@ -39,6 +40,7 @@ REPORTS = {
     "daily-peaks": fleet.daily_peaks,
     "pickup-waits": fleet.wait_for_next_pickup,
     "distinct-trips": deduplicate_trips,
+    "repeats": audits.repeat_inflation,
     "feed-gaps": coverage.feed_gaps,
     "drift": profiles.distribution_drift,
     "zone-rank": rank.rank_zones,

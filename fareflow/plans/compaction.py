@@ -16,14 +16,17 @@ from fareflow.workspace import materialize
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
-# Rows move in runs of this length, which keeps neighbours together and so keeps files compressible.
-_RUN_LENGTH = 256
+# Rows move in runs of neighbours, which keeps files compressible and shuffle blocks large. A new
+# file is made of enough runs for chance to even out its size.
+_RUNS_PER_FILE = 200
+_BYTES_PER_TRIP = 20
+_MIN_RUN_LENGTH = 256
 
 
 def compact_silver(
     spark: SparkSession, silver_path: str, dates: Dates = None, target_bytes: int = TARGET_FILE_BYTES
 ) -> list[date]:
-    """Rewrite in place the dates that have more files than their size needs, and return them.
+    """Rewrite in place the dates that have at least twice the files their size needs, and return them.
 
     Every new file of a large date gets a task of its own, and small dates share one. A row's file
     follows from its position and not from its values: copies of one row are spread like any
@@ -31,7 +34,7 @@ def compact_silver(
     """
     silver = silver_table(spark, silver_path)
     sizes = silver.file_summary(dates).withColumn("needed", F.ceil(F.col("total_bytes") / target_bytes))
-    scattered = sorted(sizes.where("file_count > needed").select("event_date", "needed", "total_bytes").collect())
+    scattered = sorted(sizes.where("file_count >= 2 * needed").select("event_date", "needed", "total_bytes").collect())
     if not scattered:
         return []
 
@@ -39,9 +42,10 @@ def compact_silver(
     *first_files, file_count = accumulate(files, initial=0)
     tasks = min(file_count, max(sum(day_bytes) // target_bytes + 1, spark.sparkContext.defaultParallelism))
     plan = spark.createDataFrame(pa.table({"event_date": days, "_files": files, "_first_file": first_files}))
+    run_length = max(target_bytes // (_BYTES_PER_TRIP * _RUNS_PER_FILE), _MIN_RUN_LENGTH)
     spread = (
         silver.read(set(days))
-        .withColumn("_run", F.expr(f"xxhash64(_metadata.file_name, _metadata.row_index DIV {_RUN_LENGTH})"))
+        .withColumn("_run", F.expr(f"xxhash64(_metadata.file_name, _metadata.row_index DIV {run_length})"))
         .join(broadcast_if_few(plan, len(days)), "event_date")
         .repartitionById(tasks, F.expr(f"CAST((_first_file + pmod(_run, _files)) % {tasks} AS INT)"))
     )

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from fareflow.functions.clock import month_label, month_start
 from fareflow.functions.money import cents, dollars
-from fareflow.functions.rules import REQUIREMENTS
-from fareflow.schema import PICKUP
+from fareflow.functions.rules import REQUIREMENTS, is_clean
+from fareflow.schema import PICKUP, TRIP_KEY
 
 # The charges that a trip's total should be the sum of.
 ITEMISED_CHARGES = (
@@ -42,6 +42,39 @@ def rule_impact(bronze: DataFrame) -> DataFrame:
     )
 
 
+def file_yield(bronze: DataFrame) -> DataFrame:
+    """How many rows each source file brought and how many are clean, to trace bad data back to its file.
+
+    `first_pickup` and `last_pickup` are those of its clean trips: the Silver dates that it fed.
+    """
+    judged = bronze.withColumn("clean_pickup", F.when(is_clean(), F.col(PICKUP)))
+    return judged.groupBy("ingest_month", F.col("_source_file").alias("source_file")).agg(
+        F.count("*").alias("row_count"),
+        F.count("clean_pickup").alias("clean_rows"),
+        (F.count("clean_pickup") / F.count("*")).alias("clean_share"),
+        F.min("clean_pickup").alias("first_pickup"),
+        F.max("clean_pickup").alias("last_pickup"),
+    )
+
+
+def repeat_inflation(silver: DataFrame) -> DataFrame:
+    """By how many trips and how much revenue each Gold date is overstated, since repeated records count.
+
+    Of a trip that was sent more than once, the record with the greatest total is taken as the true one.
+    """
+    trips = silver.groupBy("event_date", *TRIP_KEY).agg(
+        F.count("*").alias("records"),
+        F.sum(cents("total_amount")).alias("published"),
+        F.max(cents("total_amount")).alias("charged"),
+    )
+    return trips.groupBy("event_date").agg(
+        F.sum("records").alias("trip_count"),
+        F.expr("sum(records - 1)").alias("surplus_trips"),
+        dollars(F.sum("published")).alias("total_amount"),
+        dollars(F.expr("sum(published - charged)")).alias("surplus_amount"),
+    )
+
+
 def misdated_trips(bronze: DataFrame) -> DataFrame:
     """The rows whose pickup lies outside their delivery month, by the month they claim to be from."""
     claimed = F.trunc(F.col(PICKUP).cast("date"), "month").alias("claimed")

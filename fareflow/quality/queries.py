@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareflow.operators.cleaning import clean_trips, with_derived_columns
+from fareflow.operators.lineage import with_audit_columns
 from fareflow.operators.metrics import daily_metrics, zone_metrics
 from fareflow.operators.versions import latest_delivery
 from fareflow.quality import audits, changes, constraints, coverage, csv_lines, inspection, profiles, reconciliation
@@ -89,6 +90,17 @@ def cleaning_rule_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.rule_impact(dataset.raw_trips(spark, data_dir))
 
 
+def source_file_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows and clean trips that each file of the first and second deliveries brought, per month."""
+    first, second = dataset.raw_trips(spark, data_dir), dataset.reissued_trips(spark, data_dir)
+    return audits.file_yield(with_audit_columns(first).union(with_audit_columns(second)))
+
+
+def gold_repeat_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far repeated and resent records overstate each day's published trips and revenue."""
+    return audits.repeat_inflation(dataset.silver(spark, data_dir))
+
+
 def misdated_trips_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months that trips outside their delivery month claim to belong to."""
     return audits.misdated_trips(dataset.raw_trips(spark, data_dir))

@@ -14,8 +14,8 @@ SESSION_SETTINGS = {
     # Splits hot dates before a write and hot keys in a join.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # A task with rows for only a few partitions need not sort them before it writes.
-    "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # A task with rows for a single partition, as nearly all of a large write have, need not sort them.
+    "spark.sql.maxConcurrentOutputFileWriters": "2",
     # Keeps the sketches and windows that streams remember off the heap, and saves only what changed.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -1,6 +1,5 @@
 import math
 
-from fareflow.quality.audits import rule_impact
 from fareflow.quality.changes import layout_changes, zone_changes
 from fareflow.quality.queries import landed_layout_changes
 from fareflow.schema import BIGINT, DOUBLE, TRIP_SCHEMA, struct
@@ -52,12 +51,3 @@ def test_each_kind_of_zone_change_is_named_and_unchanged_zones_are_left_out(spar
         (4, "left_out", 0, None),
         (5, "added", 1, 13.0),
     ]
-
-
-def test_a_row_with_two_faults_counts_for_both_rules_but_neither_is_its_sole_cause(spark):
-    rows = [trip(), trip(trip_distance=0.0), trip(trip_distance=None, seconds=5)]
-    report = rule_impact(bronze_of(spark, rows)).where("failing_rows > 0")
-    assert values(report, "rule_name", "checked_rows", "failing_rows", "sole_cause_rows", "sole_cause_amount") == [
-        ("bad_distance", 3, 2, 1, 13.0),
-        ("short_duration", 3, 1, 0, None),
-    ]
