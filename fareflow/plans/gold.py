@@ -59,7 +59,8 @@ def catch_up_gold(spark: SparkSession, lake: Lake, dates: Dates = None) -> list[
     """Validate and restate the dates on which the lake's Gold tables are behind Silver, and return them.
 
     This follows any change to Silver, such as late trips or a corrected delivery, without being
-    told which dates it touched. Silver must not be written to while Gold is being built.
+    told which dates it touched. Silver must not be written to while Gold is being built. A date
+    that Silver has no folder for is left alone, so Gold keeps its history when old trips expire.
     """
     silver = silver_table(spark, lake.silver)
     daily = gold_daily_table(spark, lake.gold_daily).behind(silver, dates)

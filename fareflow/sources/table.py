@@ -103,10 +103,10 @@ class PartitionedTable:
         )
 
     def behind(self, source: Self, only: Container[Partition] | None = None) -> set[Partition]:
-        """The partitions that `source` was written to after this table, or that only one of them has."""
+        """The partitions of `source` that this table lacks, or last wrote before `source` did."""
         own = self.file_summary(only).selectExpr(self.partition_column, "last_written AS own")
         theirs = source.file_summary(only).selectExpr(self.partition_column, "last_written AS theirs")
-        return self.partitions_of(own.join(theirs, self.partition_column, "full").where("(own > theirs) IS NOT TRUE"))
+        return self.partitions_of(theirs.join(own, self.partition_column, "left").where("(own > theirs) IS NOT TRUE"))
 
     def empty(self) -> DataFrame:
         return self.spark.range(1).where("false").to(self.schema)

@@ -74,6 +74,13 @@ def test_gold_catches_up_with_exactly_the_dates_that_changed(spark, lake):
     assert catch_up() == []
 
 
+def test_catching_up_keeps_the_history_that_silver_no_longer_has(spark, lake):
+    publish_if_valid(silver_of(spark, [trip("2019-06-01")]), lake.gold_daily)
+    write_silver(spark, lake, [trip(DATES[0])])
+    catch_up_gold(spark, lake)
+    assert by_date(gold_daily_table(spark, lake.gold_daily).read()) == {"2019-06-01": 1, DATES[0]: 1}
+
+
 def test_gold_does_not_catch_up_with_a_silver_that_breaks_a_constraint(spark, lake):
     silver_table(spark, lake.silver).overwrite(with_derived_columns(bronze_of(spark, [trip(fare_amount=-1.0)])))
     with pytest.raises(ConstraintViolationError):
