@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fareflow.operators.joins import broadcast_if_few
 from fareflow.operators.quantiles import MEDIAN, discrete_quantiles
+from fareflow.schema import TRIP_KEY
 
 
 @dataclass(frozen=True)
@@ -46,18 +47,27 @@ MIN_TRIPS = 30
 MIN_SPREAD = 0.1
 # The interquartile range of a normal distribution, in standard deviations.
 _NORMAL_IQR = 1.349
+# Estimating the trips per value spares them a shuffle, and the errors average out in the quartiles.
+_COUNT_ERROR = 0.15
 
 
 def train_anomaly_model(silver: DataFrame, model_path: str) -> None:
     """Save each signal's `centre` and `spread` per group of comparable trips, and with a null group for all.
 
+    Records of the same trip count once, or a meter that floods the feed would define what is normal.
     The model has a few rows per route, however many trips there are. The path must be new.
     """
     readings = ", ".join(
         f"'{name}', xxhash64({signal.among}), rint(({signal.value}) * 50) / 50" for name, signal in SIGNALS.items()
     )
-    values = silver.selectExpr(f"stack({len(SIGNALS)}, {readings}) AS (signal, peers, value)")
-    counts = values.groupBy(values.columns).count().withColumn("peers", F.expr("explode(array(peers, NULL))"))
+    values = silver.select(
+        F.xxhash64(*TRIP_KEY).alias("trip"), F.expr(f"stack({len(SIGNALS)}, {readings}) AS (signal, peers, value)")
+    )
+    counts = (
+        values.groupBy("signal", "peers", "value")
+        .agg(F.approx_count_distinct("trip", _COUNT_ERROR).alias("count"))
+        .withColumn("peers", F.expr("explode(array(peers, NULL))"))
+    )
     quartiles = {"lower": Fraction(1, 4), "centre": MEDIAN, "upper": Fraction(3, 4)}
     groups = discrete_quantiles(counts, ["signal", "peers"], "value", quartiles, weight="count")
     spread = F.greatest(F.expr("upper - lower") / _NORMAL_IQR, F.lit(MIN_SPREAD))

@@ -17,13 +17,16 @@ def train_duration_model(silver: DataFrame, model_path: str, coverage: float = 0
 
     Traffic stretches a trip by a factor, so the errors are taken as factors too. Their median
     corrects the prediction, and their quantiles give a range that holds the share `coverage`.
+    These are measured for each hour of the day and the middle one is used, so that a flood of
+    identical records cannot narrow the range for all other trips.
     """
     cells = linear.count_cells(silver, FEATURES)
     fitted = linear.fit(cells, FEATURES, LinearRegression())
     error = F.expr("rint((label - prediction) * 1000) / 1000").alias("error")
-    histogram = fitted.transform(cells).groupBy(error).agg(F.sum("weight").alias("trips"))
+    histogram = fitted.transform(cells).groupBy("hour_and_day_type", error).agg(F.sum("weight").alias("trips"))
     shares = [0.5, (1 - coverage) / 2, (1 + coverage) / 2]
-    (errors,) = histogram.agg(F.percentile("error", shares, F.col("trips"))).first()
+    by_hour = histogram.groupBy("hour_and_day_type").agg(F.percentile("error", shares, F.col("trips")).alias("errors"))
+    errors = by_hour.agg(*(F.median(F.col("errors")[place]) for place in range(len(shares)))).first()
     outputs = {name: f"exp(prediction + {error!r}D)" for name, error in zip(OUTPUTS, errors, strict=True)}
     linear.save(fitted, FEATURES, outputs, model_path)
 

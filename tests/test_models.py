@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from fareflow.models import anomalies, duration, fare, queries, tips
 from fareflow.models.forecast import backtest_forecast, forecast_ahead
@@ -99,9 +100,10 @@ def test_a_known_tariff_is_learned_despite_faulty_meters(town, tmp_path):
     assert median_error(scored.predicted_fare, scored.fare_amount) <= 0.1 * scored.fare_amount.median()
 
 
-def test_known_speeds_are_learned_despite_faulty_meters(town, tmp_path):
+@pytest.mark.parametrize("copies", [0, 1200])
+def test_known_speeds_are_learned_despite_faulty_meters(spark, town, tmp_path, copies):
     (training, held_out), path = town, str(tmp_path / "model")
-    duration.train_duration_model(training, path)
+    duration.train_duration_model(training.union(silver_of(spark, [trip(seconds=660)] * copies)), path)
     scored = duration.predict_durations(held_out, path).toPandas()
     actual = scored.trip_duration_minutes
     assert median_error(scored.predicted_minutes, actual) <= 0.15 * actual.median()
@@ -250,6 +252,13 @@ def test_few_real_trips_are_anomalies_but_all_absurd_ones_are(spark, medium_data
     assert absurd.is_anomaly.all()
 
 
+def test_a_flood_of_one_trip_does_not_make_the_others_look_odd(spark, small_data, tmp_path):
+    trips, path = dataset.silver(spark, small_data), str(tmp_path / "model")
+    flood = silver_of(spark, [trip()]).withColumn("copy", F.expr("explode(sequence(1, 10000))")).drop("copy")
+    anomalies.train_anomaly_model(trips.union(flood), path)
+    assert anomalies.score_anomalies(trips, path).where("is_anomaly").count() < 0.02 * trips.count()
+
+
 @pytest.mark.parametrize(
     "query", [queries.zone_demand_forecast, queries.zone_profile_clusters, queries.trip_anomaly_scores]
 )
