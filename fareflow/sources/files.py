@@ -1,6 +1,7 @@
 """The few file operations that Spark's readers lack, on any storage that Spark can reach."""
 
 from collections.abc import Iterator
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -13,6 +14,10 @@ class Folder:
         self._path = self._new_path(path)
         self._storage = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def uri(self) -> str:
+        """The folder with its scheme, as tools other than Spark need it."""
+        return self._storage.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self, name: str = ".") -> bool:
         """Whether the folder, or the named entry below it, exists."""
         return self._storage.exists(self._below(name))
@@ -21,6 +26,11 @@ class Folder:
         """Create an empty marker file, unless there is one."""
         self._storage.createNewFile(self._below(name))
 
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Create a small file, which must not exist yet."""
+        with closing(self._storage.create(self._below(name), False)) as stream:
+            stream.write(content)
+
     def names(self) -> list[str]:
         return [entry.getPath().getName() for entry in self._entries(".")]
 
