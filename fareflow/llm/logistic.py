@@ -1,0 +1,67 @@
+"""Sparse logistic regression with weights that are never negative, and a penalty on paired logits."""
+
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+
+# For each pair of examples: the features that only the second has, those that only the first has, and a cost.
+Pairs = Sequence[tuple[Sequence[int], Sequence[int], float]]
+
+_MAX_SWEEPS = 200
+_TOLERANCE = 1e-3
+
+
+def sigmoid(logits: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -logits))
+
+
+def fit_paired_logistic(
+    features: pa.ListArray, labels: np.ndarray, counts: np.ndarray, pairs: Pairs, width: int, sparsity: float
+) -> tuple[float, np.ndarray]:
+    """The bias and `width` weights for examples that have the listed features and occur `counts` times.
+
+    They minimise the log loss, plus `sparsity` times the sum of the weights, plus each pair's cost times
+    the squared difference of its logits. Coordinates are visited in order, so of two features that say
+    the same the earlier one takes the weight.
+    """
+    # One imagined example without features, a quarter positive, keeps the bias finite on any labels.
+    labels, counts = np.append(labels.astype(float), 0.25), np.append(counts, 1.0)
+    rows_of = _rows_by_feature(features.value_parent_indices().to_numpy(), features.flatten().to_numpy(), width)
+    signs_of = [{} for _ in range(width)]
+    for number, (gained, lost, _) in enumerate(pairs):
+        for sign, changed in ((1.0, gained), (-1.0, lost)):
+            for feature in changed:
+                signs_of[feature][number] = sign
+    costs = np.array([cost for *_, cost in pairs])
+    logits, gaps = np.zeros(len(labels)), np.zeros(len(pairs))
+
+    def descend(value: float, rows: np.ndarray, signs: dict[int, float], slope: float, floor: float) -> float:
+        """Damped Newton steps along one coordinate."""
+        paired, directions = np.fromiter(signs, int), np.fromiter(signs.values(), float)
+        for _ in range(12):
+            chances = sigmoid(logits[rows])
+            gradient = counts[rows] @ (chances - labels[rows]) + 2 * costs[paired] @ (gaps[paired] * directions) + slope
+            curvature = counts[rows] @ (chances * (1 - chances)) + 2 * costs[paired].sum() + 1e-9
+            step = max(min(-gradient / curvature, 1.0), -1.0, floor - value)
+            value += step
+            logits[rows] += step
+            gaps[paired] += step * directions
+            if abs(step) < 0.1:
+                break
+        return value
+
+    bias, weights = 0.0, np.zeros(width)
+    for sweep in range(_MAX_SWEEPS):
+        before, all_features = weights.copy(), sweep % 10 == 0
+        bias = descend(bias, np.arange(len(labels)), {}, 0.0, -np.inf)
+        for feature in range(width) if all_features else np.flatnonzero(weights):
+            weights[feature] = descend(weights[feature], rows_of[feature], signs_of[feature], sparsity, 0.0)
+        if all_features and np.abs(weights - before).max(initial=0) < _TOLERANCE:
+            break
+    return float(bias), weights
+
+
+def _rows_by_feature(rows: np.ndarray, features: np.ndarray, width: int) -> list[np.ndarray]:
+    order = np.argsort(features, kind="stable")
+    return np.split(rows[order], features[order].searchsorted(np.arange(1, width)))
