@@ -4,16 +4,17 @@ Groups that are often attacked are mostly named in toxic texts, so a plain class
 their names. Here each labelled sentence with an identity term is paired with the same sentence about
 other groups, and every difference between their scores is penalised (counterfactual logit pairing).
 
-The model is a logistic regression on which words and word stems a text contains. No weight is
-negative, so harmless text around an insult cannot hide it, however long the document.
+The model is a noisy-or of the words and word stems that a text contains, and of those that it uses
+again and again. Any one of them can make it toxic, so harmless text around an insult cannot hide it.
 """
 
 import json
 import re
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict, dataclass
 from functools import lru_cache
+from itertools import chain
 from typing import Self
 
 import numpy as np
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareflow.llm.corpus import ids_and_texts, or_empty
-from fareflow.llm.logistic import Pairs, fit_paired_logistic, sigmoid
+from fareflow.llm.noisy_or import Pairs, fit_noisy_or, probability
 from fareflow.llm.tasks import Batches, Columns, map_partitions, sliced, supply_package
 from fareflow.llm.words import ID_LISTS, WordCache, split_words
 from fareflow.workspace import materialize
@@ -42,9 +43,12 @@ IDENTITY_TERMS = (
 )
 THRESHOLD = 0.5
 
-_LETTERS = re.compile(r"[^\W\d_]+")
+_LETTERS = re.compile(r"([^\W\d_]+)")
 _SENTENCE_END = re.compile(r"[.!?\n]+")
 _STEM_LENGTHS = range(3, 11)
+# A term recurs in a text that has it twice or more, and at least once in so many words.
+_RECURS_WITHIN = 150
+_RECURRING = "+"
 
 
 @dataclass(frozen=True)
@@ -53,21 +57,22 @@ class Training:
 
     It learns from at most `max_documents` labelled documents, chosen by a hash of their ids, and from
     the `max_terms` terms that say most about their labels. The two bound what the fit holds in memory.
-    `sparsity` is the cost of a unit of weight, and `pairing` that of a squared change of a sentence's logit.
+    Every term is treated as if `doubt` more clean texts had it. `pairing` is the cost of the squared
+    change in a sentence's evidence when an identity term is swapped.
     """
 
     max_documents: int = 30_000
     max_terms: int = 2_000
-    sparsity: float = 0.3
-    pairing: float = 1.0
+    doubt: float = 2.0
+    pairing: float = 100.0
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The logit of a text is `bias` plus the weight of each distinct term in it. A stem ends in `*`."""
+    """A text's evidence is `base` plus the weight of each of its terms. `*` marks a stem, `+` a recurring term."""
 
-    bias: float
+    base: float
     weights: dict[str, float]
 
     def to_json(self) -> str:
@@ -102,17 +107,17 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
 
     described = map_partitions(examples, describe, "toxic boolean, terms array<int>")
     table = described.groupBy("toxic", "terms").count().toArrow()
-    bias, weights = fit_paired_logistic(
+    base, weights = fit_noisy_or(
         table["terms"].combine_chunks(),
         table["toxic"].to_numpy(),
         table["count"].to_numpy(),
         _counterfactual_pairs(examples, numbers, training),
         len(terms),
-        training.sparsity,
+        training.doubt,
     )
     # Rounding removes what the order of the collected rows does to the last bits.
     rounded = zip(terms, weights.round(6).tolist(), strict=True)
-    return ToxicityModel(round(bias, 6), {term: weight for term, weight in rounded if weight})
+    return ToxicityModel(round(base, 6), {term: weight for term, weight in rounded if weight})
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
@@ -130,7 +135,7 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
         for column in columns:
             for batch in sliced([pa.record_batch({"text": column})]):
                 rows, found = finder.find(batch["text"])
-                yield pa.array(sigmoid(model.bias + np.bincount(rows, weights[found], len(batch))))
+                yield pa.array(probability(model.base + np.bincount(rows, weights[found], len(batch))))
 
     scored = docs.withColumn("score", score(or_empty(text)))
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
@@ -148,17 +153,39 @@ def _terms(word: str) -> list[str]:
     return runs + [run[:length] + "*" for run in runs for length in _STEM_LENGTHS if length <= len(run)]
 
 
+def _recurs(uses: np.ndarray | int, words: np.ndarray | int) -> np.ndarray | bool:
+    return (uses > 1) & (uses * _RECURS_WITHIN >= words)
+
+
+def _text_terms(text: str, terms_of: Callable[[str], list[str]] = _terms) -> list[str]:
+    words = text.split()
+    uses = Counter(chain.from_iterable(map(terms_of, words)))
+    return [*uses, *(term + _RECURRING for term, count in uses.items() if count > 1 and _recurs(count, len(words)))]
+
+
 class _TermFinder:
+    """`_text_terms` for a batch of texts and the terms in `numbers` alone."""
+
     def __init__(self, numbers: dict[str, int]):
-        def known_terms(words: list[str]) -> pa.ListArray:
-            return pa.array([[numbers[term] for term in _terms(word) if term in numbers] for word in words], ID_LISTS)
+        sought = {term: place for place, term in enumerate({term.removesuffix(_RECURRING) for term in numbers})}
+        self._present, self._recurring = (
+            np.array([numbers.get(term + mark, -1) for term in sought], int) for mark in ("", _RECURRING)
+        )
+
+        def sought_terms(words: list[str]) -> pa.ListArray:
+            return pa.array([[sought[term] for term in _terms(word) if term in sought] for word in words], ID_LISTS)
 
-        self._cache = WordCache(known_terms)
+        self._cache = WordCache(sought_terms)
 
     def find(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each known term of each text once: the number of the text, ascending, and that of the term."""
-        offsets, terms = self._cache.encode(split_words(texts))
-        return np.divmod(np.unique(np.repeat(np.arange(len(texts)), np.diff(offsets)) << 32 | terms), 2**32)
+        """Each known term of each text once: the number of the text and that of the term, in ascending order."""
+        words = split_words(texts)
+        offsets, places = self._cache.encode(words)
+        keys, uses = np.unique(np.repeat(np.arange(len(texts)), np.diff(offsets)) << 32 | places, return_counts=True)
+        rows, places = np.divmod(keys, 2**32)
+        recurring = np.where(_recurs(uses, words.value_lengths().to_numpy()[rows]), self._recurring[places], -1)
+        keys = rows << 32 | np.array([self._present[places], recurring])
+        return np.divmod(np.sort(keys[keys >= 0]), 2**32)
 
 
 def _telling_terms(examples: DataFrame, limit: int) -> list[str]:
@@ -169,7 +196,7 @@ def _telling_terms(examples: DataFrame, limit: int) -> list[str]:
         for batch in sliced(batches):
             texts, toxic = Counter(), Counter()
             for text, is_toxic in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist(), strict=True):
-                terms = set().union(*map(terms_of, set(text.split())))
+                terms = _text_terms(text, terms_of)
                 texts.update(terms)
                 toxic.update(terms if is_toxic else ())
             yield {"term": list(texts), "texts": list(texts.values()), "toxic": [toxic.get(term, 0) for term in texts]}
@@ -188,21 +215,22 @@ def _telling_terms(examples: DataFrame, limit: int) -> list[str]:
 def _counterfactual_pairs(examples: DataFrame, numbers: dict[str, int], training: Training) -> Pairs:
     """The terms that labelled sentences gain and lose when one identity term is swapped for another.
 
-    Equal changes are added up, so their number depends on the list of identity terms and not on the corpus.
+    Equal changes are added up before they are collected, which leaves a few for each pair of identity terms.
     """
     swaps = {term: [other for other in group if other != term] for group in training.identity_terms for term in group}
 
-    def known_terms(words: set[str]) -> set[int]:
-        return {numbers[term] for word in words for term in _terms(word) if term in numbers}
+    def known_terms(sentence: str) -> set[int]:
+        # Said twice, so that a term cannot escape the penalty by counting only where it recurs.
+        return {numbers[term] for term in _text_terms(f"{sentence} {sentence}") if term in numbers}
 
     def changes(text: str) -> Iterator[tuple[list[int], list[int], float]]:
         for sentence in _SENTENCE_END.split(text.casefold()):
-            words = set(_LETTERS.findall(sentence))
-            for term in swaps.keys() & words:
-                context = known_terms(words - {term})
-                before = context | known_terms({term})
+            parts = _LETTERS.split(sentence)
+            for term in swaps.keys() & parts:
+                before = known_terms(sentence)
                 for other in swaps[term]:
-                    if (after := context | known_terms({other})) != before:
+                    after = known_terms("".join(other if part == term else part for part in parts))
+                    if after != before:
                         yield sorted(after - before), sorted(before - after), training.pairing / len(swaps[term])
 
     def swap(batches: Batches) -> Iterator[Columns]:
