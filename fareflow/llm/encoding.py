@@ -1,9 +1,10 @@
 """Token ids of whole documents, by a vocabulary file of the `tokenizers` library."""
 
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import batched
+from itertools import accumulate, batched, chain
 from pathlib import Path
 
 import numpy as np
@@ -11,13 +12,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from fareflow.llm.arrays import TOKEN_ID, as_binary
+from fareflow.llm.arrays import TOKEN_ID, as_binary, as_lists
 from fareflow.llm.corpus import ids_and_texts
 from fareflow.llm.tasks import Batches, Columns, map_partitions, sliced
 from fareflow.llm.words import ID_LISTS, WordCache, split_words
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
+_WORDS_PER_CALL = 24
 # Every kind of ASCII white space, between every kind of character.
 _SPACING_PROBE = " One two,\tthree\n\n4 5  's\r\n. .\x0b\u00e9 \u0301x\x0c\u4e2d \u6587 of the "
 
@@ -60,18 +62,30 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        by_word = self._encode_each([_SPACING_PROBE]).values == self._encode_each(_SPACING_PROBE.split()).values
-        self._cache = WordCache(self._encode_each) if by_word else None
+        by_word = self._ids(_SPACING_PROBE) == list(chain.from_iterable(map(self._ids, _SPACING_PROBE.split())))
+        self._cache = WordCache(self._encode_words) if by_word else None
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if self._cache:
             return self._cache.encode(split_words(texts))
-        ids = self._encode_each(texts.to_pylist())
+        ids = pa.array(map(self._ids, texts.to_pylist()), ID_LISTS)
         return ids.offsets.to_numpy(), ids.values.to_numpy().astype(TOKEN_ID, copy=False)
 
-    def _encode_each(self, texts: list[str]) -> pa.ListArray:
-        groups = (self._tokenizer.encode_batch_fast(group, add_special_tokens=False) for group in batched(texts, 256))
-        return pa.array([encoding.ids for group in groups for encoding in group], ID_LISTS)
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _encode_words(self, words: list[str]) -> pa.ListArray:
+        """A call costs the library as much as a word does, so it gets a line of words and says where each begins."""
+        ids, offsets = array("I"), array("q")
+        for group in batched(words, _WORDS_PER_CALL):
+            line = self._tokenizer.encode(" ".join(group), add_special_tokens=False)
+            firsts = list(map(line.char_to_token, accumulate([len(word) + 1 for word in group[:-1]], initial=0)))
+            # Where the first character of a word leaves no token, the words are encoded one by one.
+            parts = [([0], self._ids(word)) for word in group] if None in firsts else [(firsts, line.ids)]
+            for starts, own in parts:
+                offsets.fromlist([len(ids) + start for start in starts])
+                ids.fromlist(own)
+        return as_lists(np.append(offsets, len(ids)), np.array(ids, TOKEN_ID))
 
 
 @lru_cache(maxsize=1)
