@@ -3,11 +3,13 @@
 import contextlib
 import io
 import math
+from collections.abc import Callable
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from fareflow.sqltext import fill_fragments
 
@@ -48,3 +50,20 @@ def physical_plan(rows: DataFrame, mode: str = "simple") -> str:
     with contextlib.redirect_stdout(io.StringIO()) as printed:
         rows.explain(mode)
     return printed.getvalue()
+
+
+class Work(NamedTuple):
+    jobs: int
+    shuffled_rows: int
+
+
+def work_of(spark: SparkSession, action: Callable[[], object]) -> Work:
+    """What Spark does for `action`, in whichever session and thread."""
+    context = spark.sparkContext._jsc.sc()
+    scheduler = context.dagScheduler()
+    first_job, first_stage = scheduler.nextJobId(), scheduler.nextStageId()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    started = filter(spark.sparkContext.statusTracker().getStageInfo, range(first_stage, scheduler.nextStageId()))
+    stages = map(context.statusStore().lastStageAttempt, started)
+    return Work(scheduler.nextJobId() - first_job, sum(stage.shuffleWriteRecords() for stage in stages))
