@@ -1,10 +1,18 @@
 """The few file operations that Spark's readers lack, on any storage that Spark can reach."""
 
+import re
 from collections.abc import Iterator
 from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+_HIDDEN = (".", "_")
+
+
+def literal_path(path: str) -> str:
+    """The path in a form that Spark's readers do not take for a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
 
 class Folder:
     """A folder on local disk, HDFS or an object store. It need not exist yet."""
@@ -31,16 +39,31 @@ class Folder:
         with closing(self._storage.create(self._below(name), False)) as stream:
             stream.write(content)
 
-    def names(self) -> list[str]:
-        return [entry.getPath().getName() for entry in self._entries(".")]
+    def read_bytes(self, name: str) -> bytes:
+        with closing(self._storage.open(self._below(name))) as stream:
+            return bytes(stream.readAllBytes())
+
+    def publish(self, staged: str, name: str) -> None:
+        """Give a finished file its final name, which must not exist yet."""
+        self._storage.mkdirs(self._below(name).getParent())
+        if self.exists(name) or not self._storage.rename(self._below(staged), self._below(name)):
+            raise OSError(f"could not publish {staged} as {name} in {self._path.toString()}")
+
+    def names(self, subfolder: str = ".") -> list[str]:
+        return [entry.getPath().getName() for entry in self._entries(subfolder)]
 
     def data_files(self, subfolder: str = ".") -> Iterator[str]:
         """Lazily, the names of the files that Spark would read: those neither hidden nor empty."""
         for entry in self._entries(subfolder):
             name = entry.getPath().getName()
-            if not name.startswith((".", "_")) and entry.isFile() and entry.getLen() > 0:
+            if not name.startswith(_HIDDEN) and entry.isFile() and entry.getLen() > 0:
                 yield name
 
+    def subfolders(self, subfolder: str = ".") -> list[str]:
+        """The names of the folders that are not hidden."""
+        names = (entry.getPath().getName() for entry in self._entries(subfolder) if entry.isDirectory())
+        return [name for name in names if not name.startswith(_HIDDEN)]
+
     def _below(self, name: str):
         return self._new_path(self._path, name)
 

@@ -1,7 +1,9 @@
 """A Parquet table with one partition column, and the ways in which jobs write to it."""
 
+import hashlib
+import json
 import secrets
-from collections.abc import Container, Mapping
+from collections.abc import Container, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 from enum import Enum, auto
@@ -14,13 +16,18 @@ from pyspark.sql.types import StructType
 
 from fareflow.schema import BIGINT, DATE, INSTANT, INT, STRING, struct
 from fareflow.session import WRITE_SETTINGS, tuned
-from fareflow.sources.files import Folder
+from fareflow.sources.files import Folder, literal_path
 
 Partition = date | str | int
 
 _FROM_FOLDER_NAME = {DATE: date.fromisoformat, STRING: str, INT: int}
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Hidden folders of a table: the log of Spark's file sink, a marker for each partition that was ever
+# emptied, the schema of each layout that was written, and batches on their way in.
 _STREAM_LOG = "_spark_metadata"
+_EMPTIED = "_emptied"
+_SCHEMAS = "_schemas"
+_STAGED = "_staged"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
@@ -43,8 +50,8 @@ class PartitionedTable:
     leaves the old rows, and a job may overwrite the partitions it reads. The swap goes folder by
     folder and is not atomic across partitions. A partition takes one writer at a time.
 
-    An `evolving` table is read with the columns that its files really have, which may be more or
-    fewer than `schema` declares.
+    An `evolving` table is read with all the columns that were written to it, which may be more or
+    fewer than `schema` declares. It keeps a note of them, so that a read need not open every file first.
     """
 
     spark: SparkSession
@@ -55,12 +62,21 @@ class PartitionedTable:
     evolving: bool = False
 
     def partitions(self, only: Container[Partition] | None = None) -> list[Partition]:
-        """The non-null partition values that have a folder, in order."""
+        """The non-null partition values that the table holds, in order."""
         prefix = self._folder_name("")
-        parse = _FROM_FOLDER_NAME[self.schema[self.partition_column].dataType]
         labels = (name.removeprefix(prefix) for name in self._root.names() if name.startswith(prefix))
-        values = sorted(parse(label) for label in labels if label != _NULL_PARTITION)
-        return [value for value in values if only is None or value in only]
+        return sorted(self._values(labels, only) - self.emptied(only))
+
+    def emptied(self, only: Container[Partition] | None = None) -> set[Partition]:
+        """The former partitions that a restatement has left without rows."""
+        return {value for value in self._values(self._root.names(_EMPTIED), only) if not any(self.files(value))}
+
+    def files(self, partition: Partition) -> Iterator[str]:
+        """Lazily, the names of a partition's data files. Every write gives its files new names."""
+        return self._root.data_files(self._folder_name(partition))
+
+    def has_file(self, partition: Partition, name: str) -> bool:
+        return self._root.exists(f"{self._folder_name(partition)}/{name}")
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions that `rows` belong to. Their number is bounded by the calendar."""
@@ -77,13 +93,17 @@ class PartitionedTable:
                 return self.empty()
             raise FileNotFoundError(f"no table at {self.path}")
         if only is None:
-            written = any(name.startswith(self._folder_name("")) for name in self._root.names())
+            written = self.partitions() or self._root.exists(self._folder_name(_NULL_PARTITION))
             return self._scan([self.path] if written else [])
         if self._root.exists(_STREAM_LOG):
             # Only a read from the root consults the log of the files that a stream has committed.
             return self.read().where(F.col(self.partition_column).isin(self.partitions(only)))
         return self._scan(self.paths(only))
 
+    def read_files(self, paths: Sequence[str]) -> DataFrame:
+        """The rows of some of the table's files, with the columns of the table."""
+        return self._scan([literal_path(path) for path in paths])
+
     def read_latest(self, min_rows: int, only: Container[Partition] | None = None) -> DataFrame:
         """Just the last few partitions, but enough of them to hold `min_rows` rows if there are so many."""
         partitions, count = self.partitions(only), 1
@@ -103,10 +123,11 @@ class PartitionedTable:
         )
 
     def behind(self, source: Self, only: Container[Partition] | None = None) -> set[Partition]:
-        """The partitions of `source` that this table lacks, or last wrote before `source` did."""
+        """The partitions that this table lacks, last wrote before `source` did, or holds although it emptied them."""
         own = self.file_summary(only).selectExpr(self.partition_column, "last_written AS own")
         theirs = source.file_summary(only).selectExpr(self.partition_column, "last_written AS theirs")
-        return self.partitions_of(theirs.join(own, self.partition_column, "left").where("(own > theirs) IS NOT TRUE"))
+        stale = self.partitions_of(theirs.join(own, self.partition_column, "left").where("(own > theirs) IS NOT TRUE"))
+        return stale.union(self.partitions(source.emptied(only)))
 
     def empty(self) -> DataFrame:
         return self.spark.range(1).where("false").to(self.schema)
@@ -115,26 +136,40 @@ class PartitionedTable:
         """Add `rows` in new files, leaving all existing files as they are."""
         # Appends share one staging folder by default, from which a later one would also publish
         # what a crashed one left behind.
-        self._write(rows, "append", {"mapreduce.job.application.attempt.id": str(secrets.randbelow(2**31))})
+        self._write(rows, self.path, "append", {"mapreduce.job.application.attempt.id": str(secrets.randbelow(2**31))})
+
+    def append_once(self, rows: DataFrame, writer: str, batch_id: int) -> None:
+        """Append the next batch of `writer`. Called again for that batch, it only finishes what is left to do.
+
+        The batch is written to a hidden folder and marked as complete. Then its files take their places.
+        """
+        stage = f"{_STAGED}/{writer}"
+        if not self._root.exists(complete := f"{stage}/_batch_{batch_id}"):
+            self._write(rows, f"{self.path}/{stage}", "overwrite", {"partitionOverwriteMode": "static"})
+            self._root.touch(complete)
+        for folder in self._root.subfolders(stage):
+            for name in list(self._root.data_files(f"{stage}/{folder}")):
+                self._root.publish(f"{stage}/{folder}/{name}", f"{folder}/{name}")
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace each partition that `rows` has rows for, whole. All others keep their files."""
-        self._write(rows, "overwrite", {"partitionOverwriteMode": "dynamic"})
+        self._write(rows, self.path, "overwrite", {"partitionOverwriteMode": "dynamic"})
 
     def restate(self, rows: DataFrame, scope: Container[Partition] | None = None) -> None:
         """Make `rows` the only content of the partitions in `scope`, by default of the whole table.
 
-        This goes beyond `overwrite` where `rows` has nothing for a partition: once the new rows
-        are in place, that partition is rewritten with no rows. Such partitions are recognised by
-        still holding one of their old files, which costs no second pass over `rows`.
+        This goes beyond `overwrite` where `rows` has nothing for a partition: once the new rows are
+        in place, that one is overwritten with nothing. Its folder stays, but without a data file it is
+        no partition to any reader. Such partitions are recognised by still holding one of their old
+        files, which costs no second pass over `rows`.
         """
-        folders = map(self._folder_name, self.partitions(scope))
-        old_files = {folder: next(self._root.data_files(folder), None) for folder in folders}
+        old_files = {value: next(self.files(value), None) for value in self.partitions(scope)}
         self.overwrite(rows)
-        for folder, old_file in old_files.items():
-            if old_file and self._root.exists(f"{folder}/{old_file}"):
-                no_rows = rows.drop(self.partition_column).where("false")
-                no_rows.write.mode("overwrite").parquet(f"{self.path}/{folder}")
+        for value, old_file in old_files.items():
+            if old_file and self.has_file(value, old_file):
+                self._root.touch(f"{_EMPTIED}/{value}")
+                nothing = self.empty().write.option("partitionOverwriteMode", "static")
+                nothing.parquet(f"{self.path}/{self._folder_name(value)}", "overwrite", self.partition_column)
 
     def with_layout(self, layout: Layout) -> Self:
         return replace(self, layout=layout)
@@ -156,10 +191,16 @@ class PartitionedTable:
     def _folder_name(self, value: Partition) -> str:
         return f"{self.partition_column}={value}"
 
+    def _values(self, labels: Iterable[str], only: Container[Partition] | None) -> set[Partition]:
+        parse = _FROM_FOLDER_NAME[self.schema[self.partition_column].dataType]
+        values = (parse(label) for label in labels if label != _NULL_PARTITION)
+        return {value for value in values if only is None or value in only}
+
     def _scan(self, paths: list[str]) -> DataFrame:
         if not paths:
             return self.empty()
-        rows = self._load(paths, format="parquet", schema=None if self.evolving else self.schema, mergeSchema=True)
+        schema = self._noted_schema() if self.evolving else self.schema
+        rows = self._load(paths, format="parquet", schema=schema, mergeSchema=True)
         place = {name: index for index, name in enumerate(self.schema.names)}
         in_order = sorted(rows.columns, key=lambda name: place.get(name.lower(), len(place)))
         return rows.selectExpr(*(f"`{name}`" for name in in_order))
@@ -169,8 +210,27 @@ class PartitionedTable:
         with tuned(self.spark, {_LISTING_TASKS: str(self.spark.sparkContext.defaultParallelism)}):
             return self.spark.read.load(paths, basePath=self.path, **options)
 
-    def _write(self, rows: DataFrame, mode: str, options: Mapping[str, str]) -> None:
+    def _noted_schema(self) -> StructType | None:
+        """All columns that were written. None leaves it to the files: there is no note, or the notes disagree."""
+        fields = {}
+        for name in sorted(self._root.data_files(_SCHEMAS)):
+            for field in StructType.fromJson(json.loads(self._root.read_bytes(f"{_SCHEMAS}/{name}"))):
+                if fields.setdefault(field.name.lower(), field).dataType != field.dataType:
+                    return None
+        return StructType(list(fields.values())) if fields else None
+
+    def _note_schema(self, schema: StructType) -> None:
+        """Notes are complete only if they begin with the first write, so a table with older files gets none."""
+        note = schema.toNullable().json().encode()
+        name = f"{_SCHEMAS}/{hashlib.sha256(note).hexdigest()[:24]}.json"
+        if not self._root.exists(name) and (self._root.exists(_SCHEMAS) or not self.partitions()):
+            self._root.write_bytes(draft := f"{_SCHEMAS}/_{secrets.token_hex(8)}", note)
+            self._root.publish(draft, name)
+
+    def _write(self, rows: DataFrame, path: str, mode: str, options: Mapping[str, str]) -> None:
         if self._root.exists(_STREAM_LOG):
             raise ValueError(f"{self.path} is written by a stream; readers would not see a batch write")
+        if self.evolving:
+            self._note_schema(rows.schema)
         with tuned(rows.sparkSession, WRITE_SETTINGS):
-            self.arranged(rows).write.options(**options).parquet(self.path, mode, self.partition_column)
+            self.arranged(rows).write.options(**options).parquet(path, mode, self.partition_column)

@@ -10,7 +10,8 @@ from fareflow.schema import SILVER_SCHEMA
 from fareflow.slices import DateSlice
 from fareflow.sources.layers import silver_table
 from fareflow.sources.table import PartitionedTable
-from tests.rows import by_date, data_files, silver_of, trip
+from tests.compare import work_of
+from tests.rows import by_date, data_files, silver_of, trip, values
 
 JANUARY = DateSlice.month("2024-01")
 
@@ -34,6 +35,8 @@ def test_restate_also_empties_vanished_dates_for_any_reader(spark, table):
     table.restate(silver_of(spark, [trip("2024-01-01", vendorid=9)]), JANUARY)
     assert by_date(spark.read.parquet(table.path), "vendorid") == {"2024-01-01": 9, "2024-02-01": 1}
     assert february == data_files(table.path, "*02-01")
+    assert table.partitions() == [date(2024, 1, 1), date(2024, 2, 1)]
+    assert not data_files(table.path, "*01-02")
 
 
 def test_restate_with_no_rows_empties_the_whole_scope_and_it_can_be_filled_again(spark, table):
@@ -43,6 +46,25 @@ def test_restate_with_no_rows_empties_the_whole_scope_and_it_can_be_filled_again
     assert list(by_date(table.read(), "vendorid")) == ["2024-01-02", "2024-02-01"]
 
 
+def test_a_table_whose_dates_have_all_vanished_reads_as_empty(spark, table):
+    table.restate(silver_of(spark, []))
+    assert table.partitions() == []
+    assert table.read().isEmpty()
+
+
+def test_the_columns_of_all_writes_are_known_without_opening_a_file(spark, table):
+    table.append(silver_of(spark, [trip("2024-03-01")]).withColumn("note", F.lit("x")))
+    assert work_of(spark, table.read).jobs == 0
+    assert values(table.read(), "note") == [None, None, None, "x"]
+
+
+def test_the_columns_of_a_table_that_another_tool_began_are_kept(spark, lake):
+    silver_of(spark, [trip()]).withColumn("note", F.lit("x")).write.parquet(lake.silver, partitionBy="event_date")
+    table = silver_table(spark, lake.silver)
+    table.append(silver_of(spark, [trip()]))
+    assert values(table.read(), "note") == [None, "x"]
+
+
 def test_a_failed_write_leaves_every_old_file(table):
     before = data_files(table.path)
     failing = table.read({date(2024, 1, 1)}).withColumn("vendorid", F.raise_error("boom").cast("int"))
