@@ -1,5 +1,8 @@
 """Brings landed rows of any layout into the declared trip schema, without losing a row."""
 
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, StructField
@@ -25,6 +28,11 @@ def conform_layout(rows: DataFrame) -> DataFrame:
     return rows.select(*declared, *further)
 
 
+def union_layouts(tables: Iterable[DataFrame]) -> DataFrame:
+    """The rows of one or more conformed tables. A column is null in the rows of those that lack it."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), tables)
+
+
 def conform_column(found: StructField | None, declared: StructField) -> Column:
     """A landed column, or None for an absent one, under its declared name and type."""
     value = f"try_cast({found.name if found else 'NULL'} AS {declared.dataType.simpleString()})"

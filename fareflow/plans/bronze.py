@@ -5,8 +5,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fareflow.operators.conform import union_layouts
 from fareflow.operators.lineage import DEFAULT_SOURCE_SYSTEM, with_audit_columns
-from fareflow.sources.landing import deliveries, read_landed_month
+from fareflow.sources.landing import deliveries, landed_files, scan_files
 from fareflow.sources.layers import bronze_table
 
 
@@ -23,7 +24,7 @@ def ingest_month(
     """Append one month's landed files to Bronze; with `replace`, put them in place of that month.
 
     Appending keeps every delivery, so a month ingested twice holds its rows twice. A month without
-    files in the given format is an error.
+    files in the given format is an error, and a warning names any visible file that is not read.
     """
     formats = {month: file_format}
     ingest_months(spark, formats, landing_path, bronze_path, source_system=source_system, replace=replace)
@@ -41,21 +42,26 @@ def ingest_months(
 ) -> None:
     """Ingest the months that `formats` maps to their file format, as one Spark write without a shuffle.
 
-    Each month is read in its own layout. Columns beyond the declared ones are kept, and read as
+    Each file is read in its own layout. Columns beyond the declared ones are kept, and read as
     null in the months that lack them.
     """
     bronze = bronze_table(spark, bronze_path)
-    rows = bronze.empty()
-    for month, file_format in formats.items():
-        landed = read_landed_month(spark, landing_path, month, file_format)
-        rows = rows.unionByName(with_audit_columns(landed, source_system, loaded_at), allowMissingColumns=True)
+    scans = [
+        with_audit_columns(scan, source_system, loaded_at)
+        for month, file_format in formats.items()
+        for scan in scan_files(spark, landed_files(spark, landing_path, month, file_format), month, file_format)
+    ]
+    rows = union_layouts([bronze.empty(), *scans])
     if replace:
         bronze.restate(rows, formats)
     else:
         bronze.append(rows)
 
 
-def months_to_ingest(listing: DataFrame, bronze: DataFrame) -> DataFrame:
-    """The months of a landing listing that Bronze has no row of, with the format to ingest them in."""
-    pending = deliveries(listing).join(bronze.select("ingest_month").distinct(), "ingest_month", "left_anti")
-    return pending.drop("fingerprint")
+def months_to_ingest(listing: DataFrame, bronze: DataFrame, *, any_ending: bool = False) -> DataFrame:
+    """The months of a landing listing that Bronze has no row of, with the format to ingest them in.
+
+    Only files ending in `.parquet` or `.csv` count, or with `any_ending` all that ingest would read.
+    """
+    landed = deliveries(listing, any_ending=any_ending).drop("fingerprint")
+    return landed.join(bronze.select("ingest_month").distinct(), "ingest_month", "left_anti")

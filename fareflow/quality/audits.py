@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareflow.functions.clock import month_label, month_start
-from fareflow.functions.money import cents, dollars
+from fareflow.functions.money import cents, dollars, sum_money
 from fareflow.functions.rules import REQUIREMENTS, is_clean
 from fareflow.schema import PICKUP, TRIP_KEY
 
@@ -57,6 +57,24 @@ def file_yield(bronze: DataFrame) -> DataFrame:
     )
 
 
+def rows_by_file_ending(bronze: DataFrame) -> DataFrame:
+    """What each month holds from files with each ending, such as `.csv` or `.csv.gz`, to see that none is missing."""
+    files = bronze.groupBy("ingest_month", "_source_file").agg(
+        F.count("*").alias("row_count"),
+        sum_money("total_amount").alias("total_amount"),
+        F.min(PICKUP).alias("first_pickup"),
+        F.max(PICKUP).alias("last_pickup"),
+    )
+    ending = F.regexp_extract("_source_file", r"\.[^./]+(\.(gz|bz2|zst|lz4|snappy|deflate))?\z", 0)
+    return files.groupBy("ingest_month", ending.alias("file_ending")).agg(
+        F.count("*").alias("file_count"),
+        F.sum("row_count").alias("row_count"),
+        sum_money("total_amount").alias("total_amount"),
+        F.min("first_pickup").alias("first_pickup"),
+        F.max("last_pickup").alias("last_pickup"),
+    )
+
+
 def repeat_inflation(silver: DataFrame) -> DataFrame:
     """By how many trips and how much revenue each Gold date is overstated, since repeated records count.
 

@@ -1,21 +1,30 @@
 """The landing area: one folder `ingest_month=YYYY-MM` per month, holding Parquet or CSV files.
 
-Empty, hidden and unfinished files are no data, neither for reading nor for finding new months.
+Empty and hidden files are no data. A file ending in `.parquet` is Parquet. Any other is CSV, plain or
+compressed and whatever its ending, unless it is an unfinished download or an archive that Spark cannot open.
 """
 
-from collections.abc import Iterable
+import logging
+import re
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareflow.functions.csv_fields import CSV_DIALECT
-from fareflow.operators.conform import TRIP_TEXT_SCHEMA, conform_layout, parse_text_columns
+from fareflow.operators.conform import TRIP_TEXT_SCHEMA, conform_layout, parse_text_columns, union_layouts
 from fareflow.slices import MONTH_PATTERN, parse_month
-from fareflow.sources.files import Folder
+from fareflow.sources.files import Folder, literal_path
+
+log = logging.getLogger(__name__)
 
 FILE_FORMATS = ("parquet", "csv")
 
-_DATA_FILE = rf"(?:\A|/)ingest_month=({MONTH_PATTERN})/[^/._][^/]*\.({'|'.join(FILE_FORMATS)})\z"
+# Endings of files that are not read as CSV: Parquet, unfinished downloads, archives and checksums.
+_NOT_CSV = r"(?i)\.(parquet|tmp|part|partial|crdownload|_copying_|zip|7z|xz|tar|tar\.gz|tgz|crc|md5|sha1|sha256)$"
+_IN_MONTH_FOLDER = rf"(?:\A|/)ingest_month=({MONTH_PATTERN})/[^/._][^/]*\z"
+_FORMAT_ENDING = rf"\.({'|'.join(FILE_FORMATS)})\z"
 
 # Spark fails a job on a line with more fields than this; its default is within reach of line noise.
 _MAX_CSV_FIELDS = 1_000_000
@@ -30,17 +39,35 @@ def month_folder(landing_path: str, month: str) -> str:
     return f"{landing_path}/ingest_month={month}"
 
 
+def landed_files(spark: SparkSession, landing_path: str, month: str, file_format: str) -> list[str]:
+    """The paths of a month's files in one format. A warning names whatever else lies visibly in its folder."""
+    if file_format not in FILE_FORMATS:
+        raise ValueError(f"unsupported format {file_format!r}; expected one of {', '.join(FILE_FORMATS)}")
+    path = month_folder(landing_path, month)
+    folder = Folder(spark, path)
+    formats = {name: _format_of(name) for name in sorted(folder.data_files())}
+    if passed_over := [name for name, found in formats.items() if found != file_format] + folder.subfolders():
+        log.warning("not read as %s in %s: %s", file_format, path, ", ".join(passed_over))
+    if file_format not in formats.values():
+        raise MonthNotLandedError(f"no {file_format} files in {path}")
+    return [f"{path}/{name}" for name, found in formats.items() if found == file_format]
+
+
+def scan_files(spark: SparkSession, paths: Sequence[str], month: str, file_format: str = "parquet") -> list[DataFrame]:
+    """A month's files in the declared types and with `ingest_month`, as one scan for each layout among them."""
+    scans = map(conform_layout, _parquet_scans(spark, paths)) if file_format == "parquet" else [_csv_scan(spark, paths)]
+    return [scan.withColumn("ingest_month", F.lit(month)) for scan in scans]
+
+
 def read_landed_month(spark: SparkSession, landing_path: str, month: str, file_format: str = "parquet") -> DataFrame:
     """One month's rows in the declared types, with the folder's month as `ingest_month`."""
-    folder = _folder_with_data(spark, landing_path, month, file_format)
-    rows = conform_layout(_read_parquet(spark, folder)) if file_format == "parquet" else _read_csv(spark, folder)
-    return rows.withColumn("ingest_month", F.lit(month))
+    return union_layouts(scan_files(spark, landed_files(spark, landing_path, month, file_format), month, file_format))
 
 
-def read_as_landed(spark: SparkSession, landing_path: str, month: str) -> DataFrame:
-    """One month's Parquet rows with the columns and types that they came in, and `ingest_month`."""
-    rows = _read_parquet(spark, _folder_with_data(spark, landing_path, month, "parquet"))
-    return rows.withColumn("ingest_month", F.lit(month))
+def read_as_landed(spark: SparkSession, landing_path: str, month: str) -> list[DataFrame]:
+    """One month's Parquet rows with `ingest_month`, as one table for each layout that they came in."""
+    scans = _parquet_scans(spark, landed_files(spark, landing_path, month, "parquet"))
+    return [scan.withColumn("ingest_month", F.lit(month)) for scan in scans]
 
 
 def read_landed_lines(spark: SparkSession, landing_path: str, month: str) -> DataFrame:
@@ -49,7 +76,7 @@ def read_landed_lines(spark: SparkSession, landing_path: str, month: str) -> Dat
     A file is read in parts. `part` is the byte at which a line's part starts, and `position` counts
     up by one from line to line within a part.
     """
-    lines = spark.read.text(_folder_with_data(spark, landing_path, month, "csv"), pathGlobFilter="*.csv")
+    lines = spark.read.text([literal_path(path) for path in landed_files(spark, landing_path, month, "csv")])
     return lines.selectExpr(
         "_metadata.file_name",
         "_metadata.file_block_start AS part",
@@ -58,29 +85,26 @@ def read_landed_lines(spark: SparkSession, landing_path: str, month: str) -> Dat
     ).withColumn("ingest_month", F.lit(month))
 
 
-def _folder_with_data(spark: SparkSession, landing_path: str, month: str, file_format: str) -> str:
-    if file_format not in FILE_FORMATS:
-        raise ValueError(f"unsupported format {file_format!r}; expected one of {', '.join(FILE_FORMATS)}")
-    folder = month_folder(landing_path, month)
-    if not any(name.endswith(f".{file_format}") for name in Folder(spark, folder).data_files()):
-        raise MonthNotLandedError(f"no {file_format} files in {folder}")
-    return folder
-
-
-def _reader(spark: SparkSession, file_format: str) -> DataFrameReader:
-    return spark.read.format(file_format).option("pathGlobFilter", f"*.{file_format}")
+def _format_of(name: str) -> str | None:
+    if name.endswith(".parquet"):
+        return "parquet"
+    return None if re.search(_NOT_CSV, name) else "csv"
 
 
-def _read_parquet(spark: SparkSession, folder: str) -> DataFrame:
-    # Empty downloads have no footer and must not stop schema discovery. The scan itself stays
-    # strict: it passes over empty files, but fails on a damaged one.
-    layout = _reader(spark, "parquet").load(folder, mergeSchema=True, ignoreCorruptFiles=True).schema
-    return _reader(spark, "parquet").load(folder, schema=layout, ignoreCorruptFiles=False)
+def _parquet_scans(spark: SparkSession, paths: Sequence[str]) -> list[DataFrame]:
+    """Files that give a column different types cannot share a scan, so they are halved until they agree."""
+    try:
+        return [spark.read.parquet(*map(literal_path, paths), mergeSchema=True)]
+    except Py4JJavaError as error:
+        if len(paths) == 1 or "CANNOT_MERGE" not in str(error):
+            raise
+    half = len(paths) // 2
+    return _parquet_scans(spark, paths[:half]) + _parquet_scans(spark, paths[half:])
 
 
-def _read_csv(spark: SparkSession, folder: str) -> DataFrame:
-    reader = _reader(spark, "csv").options(header=True, maxColumns=_MAX_CSV_FIELDS, **CSV_DIALECT)
-    return parse_text_columns(reader.load(folder, schema=TRIP_TEXT_SCHEMA))
+def _csv_scan(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    reader = spark.read.options(header=True, maxColumns=_MAX_CSV_FIELDS, **CSV_DIALECT)
+    return parse_text_columns(reader.csv([literal_path(path) for path in paths], TRIP_TEXT_SCHEMA))
 
 
 def list_landing(spark: SparkSession, landing_path: str, months: Iterable[str] | None = None) -> DataFrame:
@@ -92,20 +116,24 @@ def list_landing(spark: SparkSession, landing_path: str, months: Iterable[str] |
     return files.selectExpr("path AS file_path", "length AS size_bytes", "modificationTime AS modified_at")
 
 
-def deliveries(listing: DataFrame) -> DataFrame:
+def deliveries(listing: DataFrame, *, any_ending: bool = True) -> DataFrame:
     """One row per month with data files: `file_format`, `file_count`, `total_bytes`, `fingerprint`.
 
-    Parquet is preferred where a month came in both formats. The fingerprint changes whenever a
-    file of that format is added, taken away or rewritten.
+    These are the files that ingest reads, or without `any_ending` just those ending in `.parquet` or
+    `.csv`. Parquet is preferred where a month came in both formats. The fingerprint changes whenever
+    a file of that format is added, taken away or rewritten.
     """
-    data_files = listing.where((F.col("size_bytes") > 0) & F.col("file_path").rlike(_DATA_FILE))
+    path = F.col("file_path")
+    file_format = F.nullif(F.regexp_extract(path, _FORMAT_ENDING, 1), F.lit(""))
+    if any_ending:
+        file_format = F.coalesce(file_format, F.when(~path.rlike(_NOT_CSV), "csv"))
+    data_files = listing.where((F.col("size_bytes") > 0) & path.rlike(_IN_MONTH_FOLDER) & file_format.isNotNull())
     by_format = data_files.groupBy(
-        F.regexp_extract("file_path", _DATA_FILE, 1).alias("ingest_month"),
-        F.regexp_extract("file_path", _DATA_FILE, 2).alias("file_format"),
+        F.regexp_extract(path, _IN_MONTH_FOLDER, 1).alias("ingest_month"), file_format.alias("file_format")
     ).agg(
         F.count("*").alias("file_count"),
         F.sum("size_bytes").alias("total_bytes"),
-        F.hex(F.bit_xor(F.xxhash64("file_path", "size_bytes", "modified_at"))).alias("fingerprint"),
+        F.hex(F.bit_xor(F.xxhash64(path, "size_bytes", "modified_at"))).alias("fingerprint"),
     )
     delivery = F.struct("file_format", "file_count", "total_bytes", "fingerprint")
     preferred = F.max_by(delivery, F.col("file_format") == "parquet").alias("delivery")

@@ -1,3 +1,5 @@
+import bz2
+import gzip
 import math
 from datetime import datetime
 
@@ -6,11 +8,12 @@ from py4j.protocol import Py4JJavaError
 
 from fareflow.operators.lineage import load_history
 from fareflow.plans.bronze import ingest_month, months_to_ingest
+from fareflow.quality.audits import rows_by_file_ending
 from fareflow.quality.csv_lines import bad_line_table, quarantine_landed_month
 from fareflow.schema import BIGINT, BRONZE_SCHEMA, DOUBLE, PICKUP, STRING, TRIP_COLUMNS, struct
 from fareflow.sources.landing import MonthNotLandedError, list_landing
 from fareflow.sources.layers import bronze_table
-from tests.rows import csv_line, data_files, land, land_csv, month_file, trip, values
+from tests.rows import CSV_HEADER, csv_line, data_files, land, land_csv, month_file, trip, values
 
 # Fields damaged on purpose for these tests; none is a value of its column's type.
 UNREADABLE = [
@@ -113,6 +116,19 @@ def test_stray_files_are_passed_over_but_a_damaged_one_fails_the_load(spark, lak
     assert read_bronze(spark, lake).count() == 1
 
 
+def test_every_csv_file_is_read_whatever_its_form_and_the_rest_is_reported(spark, lake, caplog):
+    text = f"{CSV_HEADER}\n{csv_line()}\n".encode()
+    plain = ("a.csv", "d.txt", "e", "f.csv.tmp", "g.parquet", "h.zip", ".hidden.csv", "_hidden.csv")
+    others = {"b [1].csv.gz": gzip.compress(text), "c.csv.bz2": bz2.compress(text), "empty.csv": b""}
+    for name, content in (dict.fromkeys(plain, text) | others).items():
+        month_file(lake.landing, "2024-01", name).write_bytes(content)
+    month_file(lake.landing, "2024-01", "older").mkdir()
+    ingest_month(spark, "2024-01", lake.landing, lake.bronze, "csv")
+    found = values(rows_by_file_ending(read_bronze(spark, lake)), "file_ending", "row_count", "total_amount")
+    assert found == [(ending, 1, 13.0) for ending in ("", ".csv", ".csv.bz2", ".csv.gz", ".txt")]
+    assert caplog.messages[-1].endswith(": f.csv.tmp, g.parquet, h.zip, older")
+
+
 def test_an_unreadable_csv_field_is_null_and_the_rest_of_its_line_stays(spark, lake):
     rows = [trip(passenger_count=number) for number in range(len(UNREADABLE))]
     damage = list(zip(rows, UNREADABLE, strict=True))

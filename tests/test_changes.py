@@ -19,7 +19,7 @@ def test_absent_new_and_retyped_columns_are_reported_with_the_values_they_cost(s
     layout = struct(**types | {"passenger_count": DOUBLE}, VendorID=BIGINT, Center_Fee=DOUBLE)
     rows = [trip(passenger_count=count, VendorID=1) for count in (1.0, 1.5, math.nan, None)]
     land(lake.landing, "2024-01", [*rows, trip(VendorID=2**40, Center_Fee=0.75)], schema=layout)
-    assert sorted(layout_changes(read_as_landed(spark, lake.landing, "2024-01")).collect()) == [
+    assert sorted(layout_changes(*read_as_landed(spark, lake.landing, "2024-01")).collect()) == [
         ("2024-01", "airport_fee", "absent", None, "double", 0, 0, 5),
         ("2024-01", "center_fee", "new", "double", None, 1, 0, 5),
         ("2024-01", "passenger_count", "retyped", "double", "int", 4, 2, 5),
