@@ -4,16 +4,15 @@ A run brings its months up to date with what has landed, whatever state it finds
 rule covers the monthly load, a backfill, a restart after a failure, and a republished month, which
 is replaced in every layer. Other months are never touched.
 
-Progress is kept as empty marker files, `<run_log>/<month>/<load>/<marker>`, where `<load>` is the
-`_ingested_at` of the month's Bronze rows. Markers are looked up through the load that Bronze really
-holds, so a new load voids all older ones. The marker that names the delivery is written before
-Bronze is: the Bronze write itself then makes it count, and no crash can fall between the two.
+A stage runs again when what it read or where it writes has changed: a revised zone lookup rebuilds
+Gold by zone alone, and a new quarantine path has the month cleaned again. Otherwise it writes nothing.
 """
 
 import logging
 from collections.abc import Callable, Iterable
 from datetime import UTC, datetime, timedelta
 from enum import StrEnum
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -23,9 +22,11 @@ from fareflow.plans.gold import build_gold_by_zone, build_gold_daily
 from fareflow.plans.silver import clean_months
 from fareflow.quality.constraints import validate_silver
 from fareflow.slices import checked_months, dates_of
-from fareflow.sources.files import Folder
 from fareflow.sources.landing import MonthNotLandedError, deliveries, list_landing
 from fareflow.sources.layers import Lake, bronze_table, silver_table
+from fareflow.sources.run_log import RunLog
+from fareflow.sources.table import PartitionedTable
+from fareflow.sources.zone_lookup import read_zones
 
 log = logging.getLogger(__name__)
 
@@ -46,6 +47,12 @@ class Stage(StrEnum):
 Work = dict[Stage, list[str]]
 
 
+class _Job(NamedTuple):
+    run: Callable[[list[str]], None]
+    # Gives all that the result depends on, apart from the month's trips.
+    settings: Callable[[], object]
+
+
 def run_month(
     spark: SparkSession,
     lake: Lake,
@@ -72,25 +79,35 @@ def run_months(
     A stage that fails raises, so the later ones do not run; the next run takes up from there.
     With `rebuild`, earlier progress is disregarded, as is needed after a change of rules.
     """
-    run_log = Folder(spark, lake.run_log)
+    run_log = RunLog(spark, lake.run_log)
     loads, ingested = _update_bronze(spark, lake, run_log, months, rebuild)
-    work = {Stage.BRONZE: ingested} if ingested else {}
-    finished = Stage.BRONZE
+    work = {Stage.BRONZE: ingested}
     for stage, job in _later_stages(spark, lake).items():
-        if finished == stop_after:
+        if stop_after in work:
             break
-        if due := [month for month, load in loads.items() if not run_log.exists(_marker(month, load, stage))]:
-            log.info("%s: %s", stage, ", ".join(due))
-            job(due)
-            for month in due:
-                run_log.touch(_marker(month, loads[month], stage))
-            work[stage] = due
-        finished = stage
-    return work
+        work[stage] = _update_stage(stage, job, loads, run_log)
+    return {stage: done for stage, done in work.items() if done}
+
+
+def _update_stage(stage: Stage, job: _Job, loads: dict[str, int], run_log: RunLog) -> list[str]:
+    """Run a stage for the months that it has not finished with today's inputs, and return them."""
+    settings = job.settings()
+    inputs = {
+        month: (settings, stage != Stage.SILVER and run_log.entries(month, load, Stage.SILVER)[-1])
+        for month, load in loads.items()
+    }
+    if due := [month for month, load in loads.items() if not run_log.is_current(month, load, stage, inputs[month])]:
+        log.info("%s: %s", stage, ", ".join(due))
+        for month in due:
+            run_log.note_stage(month, loads[month], stage, "started")
+        job.run(due)
+        for month in due:
+            run_log.note_stage(month, loads[month], stage, inputs[month])
+    return due
 
 
 def _update_bronze(
-    spark: SparkSession, lake: Lake, run_log: Folder, months: Iterable[str] | None, rebuild: bool
+    spark: SparkSession, lake: Lake, run_log: RunLog, months: Iterable[str] | None, rebuild: bool
 ) -> tuple[dict[str, int], list[str]]:
     """Ingest the deliveries that Bronze does not hold. Returns each month's load, and the new months."""
     wanted = None if months is None else checked_months(months)
@@ -98,28 +115,39 @@ def _update_bronze(
     if absent := [month for month in wanted or [] if month not in landed]:
         raise MonthNotLandedError(f"no data files for {', '.join(absent)} in {lake.landing}")
 
-    stored = bronze_table(spark, lake.bronze).read(landed, missing_ok=True)
-    loads = dict(stored.groupBy("ingest_month").agg(F.unix_micros(F.max("_ingested_at"))).collect())
-
-    def delivery_marker(month: str) -> str:
-        return _marker(month, loads[month], f"delivery-{landed[month].fingerprint}")
-
-    held = [] if rebuild else [month for month in loads if run_log.exists(delivery_marker(month))]
-    new = sorted(landed.keys() - held)
-    if new:
+    bronze = bronze_table(spark, lake.bronze)
+    delivery = {month: (row.fingerprint, lake.source_system) for month, row in landed.items()}
+    loads = {} if rebuild else _stored_loads(bronze, run_log, landed.keys())
+    held = {month for month, load in loads.items() if run_log.has_delivery(month, load, delivery[month])}
+    if new := sorted(landed.keys() - held):
         log.info("%s: %s", Stage.BRONZE, ", ".join(new))
         now = datetime.now(UTC)
+        # Noted beforehand: the Bronze write itself then makes it count, and no crash can fall between the two.
         for month in new:
             loads[month] = (now - _EPOCH) // timedelta(microseconds=1)
-            run_log.touch(delivery_marker(month))
+            run_log.note_delivery(month, loads[month], delivery[month])
         formats = {month: landed[month].file_format for month in new}
         ingest_months(
             spark, formats, lake.landing, lake.bronze, source_system=lake.source_system, replace=True, loaded_at=now
         )
+        for month in new:
+            run_log.note_files(month, loads[month], bronze.files(month))
     return dict(sorted(loads.items())), new
 
 
-def _later_stages(spark: SparkSession, lake: Lake) -> dict[Stage, Callable[[list[str]], None]]:
+def _stored_loads(bronze: PartitionedTable, run_log: RunLog, months: Iterable[str]) -> dict[str, int]:
+    """The latest load of each month. Only a month whose files no run has seen before is scanned for it."""
+    files = {month: list(bronze.files(month)) for month in bronze.partitions(set(months))}
+    loads = {month: load for month, names in files.items() if (load := run_log.load_in(month, names))}
+    if unknown := files.keys() - loads:
+        latest = bronze.read(unknown).groupBy("ingest_month").agg(F.unix_micros(F.max("_ingested_at")))
+        for month, load in latest.dropna().collect():
+            loads[month] = load
+            run_log.note_files(month, load, files[month])
+    return loads
+
+
+def _later_stages(spark: SparkSession, lake: Lake) -> dict[Stage, _Job]:
     def silver(months: list[str]) -> None:
         clean_months(spark, months, lake.bronze, lake.silver, quarantine_path=lake.quarantine, restate=True)
 
@@ -132,9 +160,14 @@ def _later_stages(spark: SparkSession, lake: Lake) -> dict[Stage, Callable[[list
     def gold_by_zone(months: list[str]) -> None:
         build_gold_by_zone(spark, lake.silver, lake.zones, lake.gold_by_zone, dates_of(months), restate=True)
 
-    stages = {Stage.SILVER: silver, Stage.VALIDATE: validate, Stage.GOLD_DAILY: gold_daily}
-    return stages | {Stage.GOLD_BY_ZONE: gold_by_zone} if lake.zones else stages
-
-
-def _marker(month: str, load: int, name: str) -> str:
-    return f"{month}/{load}/{name}"
+    def lookup_fingerprint() -> int | None:
+        return read_zones(spark, lake.zones).selectExpr("bit_xor(xxhash64(to_json(struct(*))))").first()[0]
+
+    stages = {
+        Stage.SILVER: _Job(silver, lambda: (lake.silver, lake.quarantine)),
+        Stage.VALIDATE: _Job(validate, lambda: None),
+        Stage.GOLD_DAILY: _Job(gold_daily, lambda: lake.gold_daily),
+    }
+    if lake.zones:
+        stages[Stage.GOLD_BY_ZONE] = _Job(gold_by_zone, lambda: (lake.gold_by_zone, lookup_fingerprint()))
+    return stages

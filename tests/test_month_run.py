@@ -1,3 +1,5 @@
+import gzip
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -9,7 +11,8 @@ from fareflow.plans.month_run import Stage, run_month, run_months
 from fareflow.quality.constraints import ConstraintViolationError
 from fareflow.quality.reconciliation import layer_totals
 from fareflow.sources.landing import MonthNotLandedError
-from tests.rows import csv_line, data_files, land, land_csv, month_file, trip
+from fareflow.sources.layers import gold_daily_table, gold_zone_table, silver_table
+from tests.rows import CSV_HEADER, ZONE_CSV, csv_line, data_files, land, land_csv, month_file, trip, values
 
 JANUARY = [trip(), trip(pulocationid=2), trip("2024-01-20"), trip(fare_amount=-10.0)]
 JANUARY_TOTALS = ("2024-01", 4, 3, 2, 3, 3, 39.0)
@@ -39,6 +42,44 @@ def test_a_run_fills_every_layer_and_a_second_one_does_nothing(spark, lake):
     assert files_of_all_layers(lake) == written
 
 
+def test_a_run_with_nothing_to_do_reads_no_trip(spark, lake):
+    land(lake.landing, "2024-01", JANUARY)
+    run_month(spark, lake)
+    for file, _ in files_of_all_layers(lake):
+        file.write_text("damaged on purpose for this test")
+    assert run_month(spark, lake) == {}
+
+
+def test_a_changed_lookup_rebuilds_only_gold_by_zone_even_when_it_changes_back(spark, lake):
+    land(lake.landing, "2024-01", [trip()])
+    land(lake.landing, "2024-02", [trip("2024-02-01")])
+    run_months(spark, lake)
+    untouched = files_of_all_layers(lake) - data_files(lake.gold_by_zone, "*2024-01*")
+    for name in ("Docks", "Harbour"):
+        Path(lake.zones).write_text(ZONE_CSV.replace("Harbour", name))
+        assert run_month(spark, lake) == {Stage.GOLD_BY_ZONE: ["2024-01"]}
+        assert values(gold_zone_table(spark, lake.gold_by_zone).read(), "pu_zone") == [name, "Harbour"]
+    assert untouched < files_of_all_layers(lake)
+
+
+def test_new_output_paths_are_filled(spark, lake, tmp_path):
+    land(lake.landing, "2024-01", JANUARY)
+    run_month(spark, lake)
+    lake = replace(lake, gold_daily=str(tmp_path / "moved"))
+    assert run_month(spark, lake) == {Stage.GOLD_DAILY: ["2024-01"]}
+    lake = replace(lake, quarantine=str(tmp_path / "rejected"))
+    assert Stage.BRONZE not in run_month(spark, lake)
+    assert values(spark.read.parquet(lake.quarantine), "reject_reason") == ["bad_fare"]
+    assert totals(spark, lake) == [JANUARY_TOTALS]
+
+
+def test_a_compressed_file_that_lands_later_is_a_new_delivery(spark, lake):
+    for count, name in enumerate(("a.csv.gz", "b.csv.gz"), 1):
+        month_file(lake.landing, "2024-01", name).write_bytes(gzip.compress(f"{CSV_HEADER}\n{csv_line()}\n".encode()))
+        run_month(spark, lake, stop_after=Stage.SILVER)
+        assert silver_table(spark, lake.silver).read().count() == count
+
+
 def test_a_stopped_run_goes_on_with_the_next_stage(spark, lake):
     land(lake.landing, "2024-01", JANUARY)
     assert list(run_month(spark, lake, stop_after=Stage.BRONZE)) == [Stage.BRONZE]
@@ -97,6 +138,8 @@ def test_a_backfill_takes_all_formats_and_a_republished_month_is_replaced_alone(
     assert run_months(spark, lake) == {stage: ["2024-01"] for stage in Stage}
     assert totals(spark, lake) == [december, ("2024-01", 1, 1, 1, 1, 1, 7.0)]
     assert files_of_all_layers(lake, "*2023-12*") == december_files
+    for table in (silver_table(spark, lake.silver), gold_daily_table(spark, lake.gold_daily)):
+        assert list(map(str, table.partitions())) == ["2023-12-05", "2024-01-10"]
 
 
 def test_a_month_that_was_appended_twice_by_hand_is_put_right(spark, lake):
