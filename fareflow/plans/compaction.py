@@ -15,6 +15,7 @@ from fareflow.sources.table import Layout
 from fareflow.workspace import materialize
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
+MIN_SCATTER = 2.0
 
 # Rows move in runs of neighbours, which keeps files compressible and shuffle blocks large. A new
 # file is made of enough runs for chance to even out its size.
@@ -24,9 +25,16 @@ _MIN_RUN_LENGTH = 256
 
 
 def compact_silver(
-    spark: SparkSession, silver_path: str, dates: Dates = None, target_bytes: int = TARGET_FILE_BYTES
+    spark: SparkSession,
+    silver_path: str,
+    dates: Dates = None,
+    target_bytes: int = TARGET_FILE_BYTES,
+    min_scatter: float = MIN_SCATTER,
 ) -> list[date]:
-    """Rewrite in place the dates that have at least twice the files their size needs, and return them.
+    """Rewrite in place the dates that have more files than their size needs, and return them.
+
+    A date with fewer than `min_scatter` times the files it needs is left as it is, because rewriting
+    all its rows would gain little. With 1, a single surplus file is reason enough.
 
     Every new file of a large date gets a task of its own, and small dates share one. A row's file
     follows from its position and not from its values: copies of one row are spread like any
@@ -34,7 +42,8 @@ def compact_silver(
     """
     silver = silver_table(spark, silver_path)
     sizes = silver.file_summary(dates).withColumn("needed", F.ceil(F.col("total_bytes") / target_bytes))
-    scattered = sorted(sizes.where("file_count >= 2 * needed").select("event_date", "needed", "total_bytes").collect())
+    is_scattered = (F.col("file_count") > F.col("needed")) & (F.col("file_count") >= min_scatter * F.col("needed"))
+    scattered = sorted(sizes.where(is_scattered).select("event_date", "needed", "total_bytes").collect())
     if not scattered:
         return []
 

@@ -34,18 +34,22 @@ def constraint_report(trips: DataFrame) -> DataFrame:
 
 
 def validate_silver(silver: DataFrame) -> None:
-    """Raise unless `silver` is fit to publish from. Columns are checked before any row is read."""
-    require_columns(silver, (*GOLD_INPUTS, PICKUP, DROPOFF), "Silver")
-    counts = _count_violations(silver).first()
+    """Raise unless `silver` is fit to publish from. Columns are checked before any row is read.
+
+    Gold does not need the pickup and dropoff times, so they are checked only where `silver` has them.
+    """
+    require_columns(silver, GOLD_INPUTS, "Silver")
+    absent = {PICKUP, DROPOFF} - {name.lower() for name in silver.columns}
+    checks = {name: condition for name, condition in VIOLATIONS.items() if absent.isdisjoint(condition.split())}
+    counts = _count_violations(silver, checks).first()
     if counts.violating_rows:
-        broken = {name: counts[name] for name in VIOLATIONS if counts[name]}
-        raise ConstraintViolationError(counts.violating_rows, broken)
+        raise ConstraintViolationError(counts.violating_rows, {name: counts[name] for name in checks if counts[name]})
 
 
-def _count_violations(trips: DataFrame) -> DataFrame:
+def _count_violations(trips: DataFrame, checks: dict[str, str] = VIOLATIONS) -> DataFrame:
     """All counts in one row, from one scan."""
     return trips.agg(
         F.count("*").alias("checked_rows"),
-        F.count_if(F.expr(" OR ".join(VIOLATIONS.values()))).alias("violating_rows"),
-        *(F.count_if(F.expr(condition)).alias(name) for name, condition in VIOLATIONS.items()),
+        F.count_if(F.expr(" OR ".join(checks.values()))).alias("violating_rows"),
+        *(F.count_if(F.expr(condition)).alias(name) for name, condition in checks.items()),
     )

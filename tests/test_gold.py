@@ -3,6 +3,7 @@ from pathlib import Path
 import pytest
 
 from fareflow.operators.cleaning import with_derived_columns
+from fareflow.operators.metrics import GOLD_INPUTS
 from fareflow.plans.gate import offer_in_turn, publish_if_valid
 from fareflow.plans.gold import build_gold_by_borough, build_gold_by_zone, build_gold_daily, catch_up_gold
 from fareflow.plans.zone_store import restate_zone_names, upsert_zones
@@ -74,6 +75,13 @@ def test_gold_catches_up_with_exactly_the_dates_that_changed(spark, lake):
     assert catch_up() == []
 
 
+def test_a_date_that_vanished_before_gold_had_it_is_not_behind(spark, lake):
+    write_silver(spark, lake, [trip(day) for day in DATES[:2]])
+    write_silver(spark, lake, [trip(DATES[0])])
+    assert list(map(str, catch_up_gold(spark, lake))) == DATES[:1]
+    assert catch_up_gold(spark, lake) == []
+
+
 def test_catching_up_keeps_the_history_that_silver_no_longer_has(spark, lake):
     publish_if_valid(silver_of(spark, [trip("2019-06-01")]), lake.gold_daily)
     write_silver(spark, lake, [trip(DATES[0])])
@@ -125,6 +133,11 @@ def test_the_gate_names_its_cause_and_leaves_gold_untouched(spark, lake):
     assert data_files(lake.gold_daily) == published
 
 
+def test_the_gate_asks_only_for_the_columns_that_gold_needs(spark, lake):
+    publish_if_valid(silver_of(spark, [trip()]).select(*GOLD_INPUTS), lake.gold_daily)
+    assert values(gold_daily_table(spark, lake.gold_daily).read(), "trip_count") == [1]
+
+
 def test_a_refused_offer_does_not_stop_the_next(spark, lake):
     good = silver_of(spark, [trip(), trip()])
     offers = offer_in_turn(spark, {"narrow": good.drop("tip_amount"), "whole": good}, lake.gold_daily)
