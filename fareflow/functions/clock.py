@@ -47,7 +47,7 @@ def floor_micros(micros: Column | str, length: int) -> Column:
 
 
 def to_event_time(time: str) -> Column:
-    """A wall-clock column as the instant it would be in UTC; watermarks accept only instants."""
+    """A wall-clock column as the instant it would be in UTC; time windows then follow the wall clock."""
     return F.timestamp_micros(to_micros(time))
 
 

@@ -1,13 +1,17 @@
 """Trips that are sent more than once: repeats, corrections, refunds and whole reissued months.
 
-Everything here is an aggregation and not a window or a self-join, so copies collapse in the task
-that reads them and a trip with millions of copies never gathers in one place.
+Versions are compared by aggregation and not by a window or a self-join, so copies collapse in
+the task that reads them and a trip with millions of copies never gathers in one place.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fareflow.functions.money import cents, dollars
+from fareflow.operators.joins import broadcast_if_small, join_null_safe
 from fareflow.schema import DELIVERY_SCHEMA, PICKUP, TRIP_KEY
 
 # What a resent trip may change. The version that is greatest in this order wins, null being smallest.
@@ -26,11 +30,18 @@ def deduplicate_trips(trips: DataFrame) -> DataFrame:
     return per_trip.select(*TRIP_KEY, *(f"winner.{name}" for name in VERSION_COLUMNS), "copies", "versions")
 
 
-def unseen_rows(rows: DataFrame, seen: DataFrame) -> DataFrame:
-    """Once each, the rows that `seen` has no equal of, in one shuffle; a column that it lacks is null."""
-    known = seen.to(rows.schema.toNullable()).withColumn("_seen", F.lit(True))
-    both = rows.withColumn("_seen", F.lit(False)).union(known)
-    return both.groupBy(rows.columns).agg(F.bool_or("_seen").alias("_seen")).where("NOT _seen").drop("_seen")
+def unseen_rows(rows: DataFrame, seen: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """The rows that `seen` has no equal of in `columns`, by default in all; a column that it lacks is null.
+
+    An anti join would shuffle all of `seen`. It is first narrowed to the hashes of `rows`, which needs
+    no shuffle while those fit a broadcast, at 8 bytes a row. `rows` is read three times.
+    """
+    columns = columns or rows.columns
+    row_hash = F.xxhash64(*(f"`{name}`" for name in columns))
+    sought = broadcast_if_small(rows.select(row_hash.alias("_sought")))
+    comparable = seen.to(StructType([rows.schema[name] for name in columns]).toNullable())
+    present = comparable.join(sought, row_hash == F.col("_sought"), "left_semi").distinct()
+    return join_null_safe(rows, present, columns, "left_anti")
 
 
 def merge_trips(target: DataFrame, source: DataFrame) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from fareflow.operators.cleaning import clean_trips, late_trips, rejected_trips, with_derived_columns
-from fareflow.operators.joins import broadcast_if_small, join_null_safe
 from fareflow.operators.lineage import latest_loads
+from fareflow.operators.versions import unseen_rows
 from fareflow.schema import AUDIT_COLUMNS, PICKUP, TRIP_COLUMNS
 from fareflow.slices import DateSlice, checked_months, dates_of
 from fareflow.sources.layers import bronze_table, quarantine_table, silver_table
@@ -37,7 +37,7 @@ def clean_months(
     months = checked_months(months)
     dates = dates_of(months)
     source = bronze_table(spark, bronze_path)
-    if absent := sorted(set(months) - set(source.partitions())):
+    if absent := sorted(set(months) - set(source.partitions()) - source.emptied()):
         raise FileNotFoundError(f"{bronze_path} has no month {', '.join(absent)}")
     bronze = latest_loads(source.read(months)) if latest_load_only else source.read(months)
     trips = clean_trips(bronze)
@@ -70,11 +70,6 @@ def merge_late_trips(
     candidates = late.groupBy(*TRIP_COLUMNS).agg(earliest).select(*TRIP_COLUMNS, "earliest.*")
     candidates = materialize(with_derived_columns(candidates))
 
-    # An anti join would shuffle all of Silver. Narrowing Silver to the candidates first needs no
-    # shuffle while they fit a broadcast.
     dates = silver.partitions_of(candidates)
-    stored = silver.read(dates).select(*TRIP_COLUMNS)
-    sought = broadcast_if_small(candidates.select(*TRIP_COLUMNS))
-    present = join_null_safe(stored, sought, TRIP_COLUMNS, "left_semi").distinct()
-    silver.append(join_null_safe(candidates, present, TRIP_COLUMNS, "left_anti"))
+    silver.append(unseen_rows(candidates, silver.read(dates), TRIP_COLUMNS))
     return dates

@@ -9,8 +9,10 @@ from fareflow.functions.money import sum_money
 from fareflow.operators.cleaning import clean_trips
 from fareflow.schema import BIGINT, DATE, DOUBLE, INT, PICKUP, WALL_CLOCK, struct
 from fareflow.sources.table import Layout, PartitionedTable
+from fareflow.streaming.feeds import Feed
 from fareflow.streaming.runtime import StreamRun
-from fareflow.streaming.sinks import upsert_stream
+from fareflow.streaming.sinks import write_ahead
+from fareflow.workspace import materialize
 
 WINDOW_SCHEMA = struct(
     pulocationid=INT,
@@ -21,34 +23,42 @@ WINDOW_SCHEMA = struct(
     window_date=DATE,
 )
 
-# Months arrive in order but their rows in any, so a trip is never a whole month behind the latest.
-LATENESS = "32 days"
-
 
 def demand_table(spark: SparkSession, path: str) -> PartitionedTable:
     return PartitionedTable(spark, path, WINDOW_SCHEMA, "window_date", Layout.SUMMARY)
 
 
 def stream_demand(
-    bronze: DataFrame,
-    demand_path: str,
-    run: StreamRun,
-    length: str = "60 minutes",
-    slide: str = "15 minutes",
-    lateness: str = LATENESS,
+    bronze: Feed, demand_path: str, run: StreamRun, length: str = "60 minutes", slide: str = "15 minutes"
 ) -> StreamingQuery:
     """Keep a table of every zone's windows, open ones included, each as of the latest batch.
 
-    The watermark only frees the state of windows older than `lateness`. It is taken after cleaning,
-    so that a meter whose clock is years ahead cannot close them early.
+    The table is the state: a batch's sums are added to those stored for its dates. So no window is
+    ever closed, and a trip counts however late it arrives.
     """
-    trips = clean_trips(bronze).where("pulocationid IS NOT NULL").withColumn("picked_up", to_event_time(PICKUP))
-    windows = (
-        trips.withWatermark("picked_up", lateness)
-        .groupBy("pulocationid", F.window("picked_up", length, slide))
+    table = demand_table(bronze.spark, demand_path)
+
+    def add_batch(trips: DataFrame, batch_id: int) -> None:
+        added = materialize(window_sums(trips, length, slide))
+
+        def merged() -> DataFrame:
+            both = added.unionByName(table.read(table.partitions_of(added), missing_ok=True))
+            return both.groupBy("pulocationid", "window_start", "window_end", "window_date").agg(
+                F.sum("trip_count").alias("trip_count"), sum_money("total_fare_amount").alias("total_fare_amount")
+            )
+
+        table.overwrite(write_ahead(merged, table, run, batch_id))
+
+    return bronze.follow_rows(clean_trips(bronze.rows()).select("pulocationid", PICKUP, "fare_amount"), run, add_batch)
+
+
+def window_sums(trips: DataFrame, length: str, slide: str) -> DataFrame:
+    """The trips and fares of each zone in each window of wall-clock time that has any."""
+    return (
+        trips.where("pulocationid IS NOT NULL")
+        .groupBy("pulocationid", F.window(to_event_time(PICKUP), length, slide))
         .agg(F.count("*").alias("trip_count"), sum_money("fare_amount").alias("total_fare_amount"))
         .withColumns({"window_start": from_event_time("window.start"), "window_end": from_event_time("window.end")})
         .withColumn("window_date", F.col("window_start").cast("date"))
         .drop("window")
     )
-    return upsert_stream(windows, demand_table(bronze.sparkSession, demand_path), ["pulocationid", "window_start"], run)

@@ -1,52 +1,93 @@
 """Bronze, Silver and Gold, kept up to date by streams that use the operators of the batch jobs."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+from posixpath import basename
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from fareflow.operators.cleaning import clean_trips
+from fareflow.operators.conform import union_layouts
 from fareflow.operators.lineage import DEFAULT_SOURCE_SYSTEM, with_audit_columns
 from fareflow.operators.metrics import zone_metrics
 from fareflow.operators.versions import unseen_rows
 from fareflow.schema import AUDIT_COLUMNS, PICKUP_NAMES
+from fareflow.slices import dates_of
+from fareflow.sources.landing import scan_files
 from fareflow.sources.layers import bronze_table, gold_zone_table, silver_table
+from fareflow.sources.table import PartitionedTable
+from fareflow.streaming.feeds import Feed, Files, ReplacementWatch
 from fareflow.streaming.runtime import StreamRun
-from fareflow.streaming.sinks import append_stream, upsert_stream
+from fareflow.streaming.sinks import upsert_into
+from fareflow.workspace import materialize
 
 
 def stream_to_bronze(
-    landed: DataFrame, bronze_path: str, run: StreamRun, source_system: str = DEFAULT_SOURCE_SYSTEM
+    landing: Feed, bronze_path: str, run: StreamRun, source_system: str = DEFAULT_SOURCE_SYSTEM
 ) -> StreamingQuery:
-    """Ingest each file of a `landing_stream` exactly once."""
-    return append_stream(with_audit_columns(landed, source_system), bronze_table(landed.sparkSession, bronze_path), run)
+    """Ingest each landed Parquet file exactly once, in whatever layout it has. New columns are kept."""
+
+    def ingest(spark: SparkSession, files: Files, batch_id: int) -> None:
+        if scans := [scan for month, paths in files.items() for scan in scan_files(spark, paths, month)]:
+            rows = union_layouts(with_audit_columns(scan, source_system) for scan in scans)
+            bronze_table(spark, bronze_path).append_once(rows, run.stream_id(spark), batch_id)
+
+    return landing.follow_files(run, ingest)
 
 
-def stream_to_silver(bronze: DataFrame, silver_path: str, run: StreamRun) -> StreamingQuery:
-    """Append the clean trips to their dates, however late they come. No state is kept."""
-    return append_stream(clean_trips(bronze), silver_table(bronze.sparkSession, silver_path), run)
+def stream_to_silver(bronze: Feed, silver_path: str, run: StreamRun) -> StreamingQuery:
+    """Append the clean trips to their dates, however late they come and with every column that Bronze has.
+
+    When a month is replaced in Bronze, its first new files replace it in Silver, and the others are appended.
+    """
+    watch = ReplacementWatch(bronze, run)
+
+    def clean(spark: SparkSession, listed: Files, batch_id: int) -> None:
+        source, silver = bronze_table(spark, bronze.path), silver_table(spark, silver_path)
+        files = _still_in(source, listed)
 
+        def trips_of(months: Iterable[str]) -> DataFrame:
+            return clean_trips(source.read_files([path for month in months for path in files.get(month, [])]))
 
-def stream_distinct_trips(bronze: DataFrame, output_path: str, run: StreamRun) -> StreamingQuery:
+        if replaced := watch.replaced(files):
+            silver.restate(trips_of(replaced), dates_of(replaced))
+        # This comes before the new witnesses: a replay that sees them must find the batch appended already.
+        silver.append_once(trips_of(files.keys() - replaced), run.stream_id(spark), batch_id)
+        for month, paths in files.items():
+            watch.remember(month, map(basename, paths))
+
+    return bronze.follow_files(run, clean)
+
+
+def stream_distinct_trips(bronze: Feed, output_path: str, run: StreamRun) -> StreamingQuery:
     """Append each clean trip the first time it is seen, to a table laid out like Silver.
 
-    The table is its own memory: a batch is held against the dates it has trips for. A state store
+    The table is its own memory: a batch is looked up in the dates it has trips for. A state store
     would have to carry a month of whole trips, forget them after that, and take in every copy of a
     trip in one task. This way copies collapse before the shuffle, a file may come again at any
     time, and a replayed batch finds its rows already there.
     """
-    output = silver_table(bronze.sparkSession, output_path)
 
-    def append_unseen(trips: DataFrame, _batch_id: int) -> None:
-        seen = output.read(output.partitions_of(trips), missing_ok=True)
-        output.append(unseen_rows(trips, seen))
+    def append_unseen(spark: SparkSession, listed: Files, _batch_id: int) -> None:
+        source, output = bronze_table(spark, bronze.path), silver_table(spark, output_path)
+        rows = source.read_files([path for paths in _still_in(source, listed).values() for path in paths])
+        trips = materialize(clean_trips(rows.drop(*AUDIT_COLUMNS)).distinct())
+        output.append(unseen_rows(trips, output.read(output.partitions_of(trips), missing_ok=True)))
 
-    return run.start(output.spark, clean_trips(bronze.drop(*AUDIT_COLUMNS)).writeStream.foreachBatch(append_unseen))
+    return bronze.follow_files(run, append_unseen)
 
 
-def stream_to_gold_by_zone(bronze: DataFrame, zones: DataFrame, gold_path: str, run: StreamRun) -> StreamingQuery:
+def stream_to_gold_by_zone(bronze: Feed, zones: DataFrame, gold_path: str, run: StreamRun) -> StreamingQuery:
     """Upsert the dates and zones that each batch changes into Gold by pickup zone.
 
     There is no watermark, so a trip counts however late it is. The state is a few sums and one
     bounded sketch per date and zone; it grows with the calendar and not with the trips.
     """
-    gold = gold_zone_table(bronze.sparkSession, gold_path)
-    return upsert_stream(zone_metrics(clean_trips(bronze), zones), gold, ["event_date", *PICKUP_NAMES], run)
+    upsert = upsert_into(gold_zone_table(bronze.spark, gold_path), ["event_date", *PICKUP_NAMES], run)
+    return bronze.follow_rows(zone_metrics(clean_trips(bronze.rows()), zones), run, upsert)
+
+
+def _still_in(bronze: PartitionedTable, listed: Files) -> Files:
+    """Without the files that were replaced after a batch listed them; their successors come in a later one."""
+    kept = {month: [path for path in paths if bronze.has_file(month, basename(path))] for month, paths in listed.items()}
+    return {month: paths for month, paths in kept.items() if paths}

@@ -1,14 +1,15 @@
 """Running counts of what cleaning accepts and rejects, to notice a failing vendor while it happens."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fareflow.functions.rules import REQUIREMENTS, reject_reason
 from fareflow.schema import BIGINT, DOUBLE, INT, STRING, struct
 from fareflow.sources.table import Layout, PartitionedTable
+from fareflow.streaming.feeds import Feed
 from fareflow.streaming.runtime import StreamRun
-from fareflow.streaming.sinks import upsert_stream
+from fareflow.streaming.sinks import upsert_into
 
 ACCEPTED = "accepted"
 OUTCOMES = (*REQUIREMENTS, ACCEPTED)
@@ -20,17 +21,18 @@ def outcome_table(spark: SparkSession, path: str) -> PartitionedTable:
     return PartitionedTable(spark, path, OUTCOME_SCHEMA, "ingest_month", Layout.SUMMARY)
 
 
-def stream_outcomes(bronze: DataFrame, monitor_path: str, run: StreamRun) -> StreamingQuery:
+def stream_outcomes(bronze: Feed, monitor_path: str, run: StreamRun) -> StreamingQuery:
     """Keep the count and share of each outcome per delivery month and vendor.
 
     A month and vendor keep all their counts in one row of state. A new row changes every share of
     its group, and this way the whole group is sent on together.
     """
     keys = ["ingest_month", "vendorid"]
-    judged = bronze.withColumn("outcome", F.coalesce(reject_reason(), F.lit(ACCEPTED)))
+    judged = bronze.rows().withColumn("outcome", F.coalesce(reject_reason(), F.lit(ACCEPTED)))
     counts = judged.groupBy(*keys).agg(
         F.count("*").alias("all_rows"), *(F.count_if(F.col("outcome") == name).alias(name) for name in OUTCOMES)
     )
     outcomes = counts.unpivot([*keys, "all_rows"], list(OUTCOMES), "outcome", "row_count").where("row_count > 0")
     shares = outcomes.withColumn("row_share", F.col("row_count") / F.col("all_rows")).drop("all_rows")
-    return upsert_stream(shares, outcome_table(bronze.sparkSession, monitor_path), [*keys, "outcome"], run)
+    upsert = upsert_into(outcome_table(bronze.spark, monitor_path), [*keys, "outcome"], run)
+    return bronze.follow_rows(shares, run, upsert)

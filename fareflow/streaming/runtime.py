@@ -1,17 +1,17 @@
-"""How streams are read, started and waited for."""
+"""How streams are started and waited for."""
 
-import logging
+import json
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming import StreamingQuery
 
-from fareflow.schema import AUDIT_SCHEMA, DELIVERY_SCHEMA, STRING, TRIP_SCHEMA, struct
 from fareflow.session import WRITE_SETTINGS, tuned
-from fareflow.slices import MONTH_PATTERN
+from fareflow.sources.files import Folder
 
-log = logging.getLogger(__name__)
+# Takes a batch and its number. After a failure it is called again with the same two.
+BatchJob = Callable[[DataFrame, int], None]
 
 
 @dataclass(frozen=True)
@@ -25,35 +25,22 @@ class StreamRun:
     checkpoint_path: str
     interval: str | None = None
 
-    def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    def start(self, rows: DataFrame, job: BatchJob) -> StreamingQuery:
+        """Hand `job` the new rows of each batch, or for an aggregate the groups that changed."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        writer = rows.writeStream.outputMode("update").foreachBatch(job).trigger(**trigger)
         # A stream keeps the settings that it was started under.
-        with tuned(spark, WRITE_SETTINGS):
-            return writer.option("checkpointLocation", self.checkpoint_path).trigger(**trigger).start()
+        with tuned(rows.sparkSession, WRITE_SETTINGS):
+            return writer.option("checkpointLocation", self.checkpoint_path).start()
 
-
-def landing_stream(spark: SparkSession, landing_path: str, files_per_batch: int | None = None) -> DataFrame:
-    """Landed Parquet files in the declared layout as they appear; misnamed folders are passed over."""
-    reader = spark.readStream.schema(DELIVERY_SCHEMA).options(basePath=landing_path, pathGlobFilter="*.parquet")
-    landed = reader.options(**_batch_limit(files_per_batch)).parquet(f"{landing_path}/ingest_month=????-??")
-    return landed.where(f"ingest_month RLIKE '^{MONTH_PATTERN}$'")
-
-
-def bronze_stream(
-    spark: SparkSession, bronze_path: str, files_per_batch: int | None = None, columns: StructType = TRIP_SCHEMA
-) -> DataFrame:
-    """Rows as they are appended to Bronze. Pass `columns` to follow more than the declared ones."""
-    reader = spark.readStream.schema(struct(columns, AUDIT_SCHEMA, ingest_month=STRING))
-    return reader.options(**_batch_limit(files_per_batch)).parquet(bronze_path)
+    def stream_id(self, spark: SparkSession) -> str:
+        """What Spark calls the started stream. It lasts across restarts, as long as the checkpoint does."""
+        return json.loads(Folder(spark, self.checkpoint_path).read_bytes("metadata"))["id"]
 
 
 def wait_for(query: StreamingQuery) -> None:
-    """Wait until the stream ends, raising its error if it failed, and warn of rows that came too late."""
-    query.awaitTermination()
-    states = [state for progress in query.recentProgress for state in progress.stateOperators]
-    if dropped := sum(state.numRowsDroppedByWatermark for state in states):
-        log.warning("%d groups of rows arrived behind the watermark and were left out", dropped)
-
-
-def _batch_limit(files_per_batch: int | None) -> dict[str, int]:
-    return {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    """Wait until the stream ends, raising its error if it failed. An interrupted wait stops the stream."""
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()

@@ -3,26 +3,16 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
 from fareflow.operators.joins import upsert
 from fareflow.sources.files import Folder
 from fareflow.sources.table import PartitionedTable
-from fareflow.streaming.runtime import StreamRun
+from fareflow.streaming.runtime import BatchJob, StreamRun
 from fareflow.workspace import cached
 
 
-def append_stream(rows: DataFrame, table: PartitionedTable, run: StreamRun) -> StreamingQuery:
-    """Append through Spark's file sink, whose log of committed files makes each batch count once.
-
-    The table then belongs to this stream: batch jobs can read it, but refuse to write to it.
-    """
-    writer = table.arranged(rows).writeStream.format("parquet").partitionBy(table.partition_column)
-    return run.start(table.spark, writer.option("path", table.path))
-
-
-def upsert_stream(groups: DataFrame, table: PartitionedTable, keys: Sequence[str], run: StreamRun) -> StreamingQuery:
-    """After each batch, upsert the groups of a streaming aggregate that changed into their partitions."""
+def upsert_into(table: PartitionedTable, keys: Sequence[str], run: StreamRun) -> BatchJob:
+    """The job that upserts the changed groups of a streaming aggregate into their partitions."""
 
     def upsert_batch(batch: DataFrame, batch_id: int) -> None:
         # A batch has as many parts as the state, however few groups changed; each would become a file.
@@ -34,7 +24,7 @@ def upsert_stream(groups: DataFrame, table: PartitionedTable, keys: Sequence[str
 
                 table.overwrite(write_ahead(merged, table, run, batch_id))
 
-    return run.start(table.spark, groups.writeStream.outputMode("update").foreachBatch(upsert_batch))
+    return upsert_batch
 
 
 def write_ahead(

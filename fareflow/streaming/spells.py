@@ -18,6 +18,7 @@ from fareflow.operators.span import date_span
 from fareflow.schema import BIGINT, DATE, DOUBLE, INT, PICKUP, WALL_CLOCK, struct
 from fareflow.slices import DateSlice
 from fareflow.sources.table import Layout, PartitionedTable
+from fareflow.streaming.feeds import Feed
 from fareflow.streaming.runtime import StreamRun
 from fareflow.streaming.sinks import write_ahead
 from fareflow.workspace import cached
@@ -44,25 +45,27 @@ def read_busy_spells(spark: SparkSession, spells_path: str, min_trips: int = 3)
     return spells.where(F.col("trip_count") >= min_trips).drop("end_date")
 
 
-def stream_spells(bronze: DataFrame, spells_path: str, run: StreamRun, max_gap: timedelta = MAX_GAP) -> StreamingQuery:
+def stream_spells(bronze: Feed, spells_path: str, run: StreamRun, max_gap: timedelta = MAX_GAP) -> StreamingQuery:
     """Keep the table of spells; a pause of more than `max_gap` between two pickups ends one."""
-    table = spell_table(bronze.sparkSession, spells_path)
+    table = spell_table(bronze.spark, spells_path)
 
     def fold_in(trips: DataFrame, batch_id: int) -> None:
         with cached(spell_pieces(trips, max_gap)) as pieces:
-            reached_back = (F.col("first_pickup") - max_gap).cast("date")
-            reach = date_span(pieces.withColumn("from_date", reached_back), "from_date")
-            if reach.day_count():
-                affected = DateSlice(first=reach.first)
+            ends = F.array(F.col("first_pickup") - max_gap, F.col("last_pickup") + max_gap).cast("array<date>")
+            reach = date_span(pieces.select(F.explode(ends).alias("reached")), "reached")
 
-                def merged() -> DataFrame:
-                    stored = table.read(affected, missing_ok=True).drop("end_date")
-                    return join_pieces(stored.unionByName(pieces), max_gap)
+            def merged() -> DataFrame:
+                # A spell that the batch reaches may end on a later date. The dates after that stay as they are.
+                onward = table.read(DateSlice(first=reach.first), missing_ok=True)
+                begun = onward.where(DateSlice(last=reach.last).covers_time("first_pickup"))
+                stored = onward.where(F.col("end_date") <= max(reach.last, date_span(begun, "end_date").last))
+                return join_pieces(stored.drop("end_date").unionByName(pieces), max_gap)
 
-                table.restate(write_ahead(merged, table, run, batch_id), affected)
+            if reach.day_count():
+                spells = write_ahead(merged, table, run, batch_id)
+                table.restate(spells, DateSlice(reach.first, date_span(spells, "end_date").last))
 
-    trips = clean_trips(bronze).select("pulocationid", PICKUP, "fare_amount")
-    return run.start(table.spark, trips.writeStream.foreachBatch(fold_in))
+    return bronze.follow_rows(clean_trips(bronze.rows()).select("pulocationid", PICKUP, "fare_amount"), run, fold_in)
 
 
 def spell_pieces(trips: DataFrame, max_gap: timedelta = MAX_GAP) -> DataFrame:

@@ -7,8 +7,9 @@ from fareflow.analytics import queries as analytics
 from fareflow.quality import queries as quality
 from fareflow.sqltext import load_sql
 from fareflow.streaming import sinks
+from fareflow.streaming.feeds import Feed
 from fareflow.streaming.monitor import outcome_table, stream_outcomes
-from fareflow.streaming.runtime import StreamRun, bronze_stream, wait_for
+from fareflow.streaming.runtime import StreamRun, wait_for
 from tests.compare import assert_matches_sql
 from tests.rows import land, trip, values
 
@@ -41,5 +42,5 @@ def test_a_batch_that_is_computed_again_still_counts_once(spark, lake, tmp_path,
     outcomes, run = outcome_table(spark, str(tmp_path / "outcomes")), StreamRun(str(tmp_path / "checkpoint"))
     for name in ("first.parquet", "second.parquet"):
         land(lake.bronze, "2024-01", [trip(), trip(), trip(seconds=5)], name)
-        wait_for(stream_outcomes(bronze_stream(spark, lake.bronze), outcomes.path, run))
+        wait_for(stream_outcomes(Feed(spark, lake.bronze), outcomes.path, run))
     assert values(outcomes.read(), "outcome", "row_count") == [("accepted", 4), ("short_duration", 2)]
