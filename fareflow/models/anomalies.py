@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from fareflow.operators.joins import broadcast_if_few
 from fareflow.operators.quantiles import MEDIAN, discrete_quantiles
 from fareflow.schema import TRIP_KEY
+from fareflow.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -41,38 +42,40 @@ SIGNALS = {
     "tip": Signal("log1p(tip_amount / (fare_amount + 5))", "payment_type", "negative_tip", "inflated_tip"),
 }
 
-# A group with fewer trips than this says too little, and its trips are judged among all trips.
-MIN_TRIPS = 30
+# The norm of a group with this many trips lies halfway between its own and that of all trips.
+PRIOR_TRIPS = 10
 # Where nearly all trips are alike, a difference of 10% still counts as only one spread.
 MIN_SPREAD = 0.1
 # The interquartile range of a normal distribution, in standard deviations.
 _NORMAL_IQR = 1.349
-# Estimating the trips per value spares them a shuffle, and the errors average out in the quartiles.
-_COUNT_ERROR = 0.15
 
 
-def train_anomaly_model(silver: DataFrame, model_path: str) -> None:
+def train_anomaly_model(silver: DataFrame, model_path: str, prior_trips: float = PRIOR_TRIPS) -> None:
     """Save each signal's `centre` and `spread` per group of comparable trips, and with a null group for all.
 
     Records of the same trip count once, or a meter that floods the feed would define what is normal.
+    A group's norm is blended with that of all trips, which weighs as much as `prior_trips` of its own.
     The model has a few rows per route, however many trips there are. The path must be new.
     """
-    readings = ", ".join(
-        f"'{name}', xxhash64({signal.among}), rint(({signal.value}) * 50) / 50" for name, signal in SIGNALS.items()
-    )
-    values = silver.select(
-        F.xxhash64(*TRIP_KEY).alias("trip"), F.expr(f"stack({len(SIGNALS)}, {readings}) AS (signal, peers, value)")
-    )
+    peers = [f"xxhash64({signal.among}) AS {name}_peers" for name, signal in SIGNALS.items()]
+    values = [f"rint(({signal.value}) * 50) / 50 AS {name}_value" for name, signal in SIGNALS.items()]
+    readings = ", ".join(f"'{name}', {name}_peers, {name}_value" for name in SIGNALS)
     counts = (
-        values.groupBy("signal", "peers", "value")
-        .agg(F.approx_count_distinct("trip", _COUNT_ERROR).alias("count"))
+        silver.selectExpr(*TRIP_KEY, *peers, *values)
+        .distinct()
+        .selectExpr(f"stack({len(SIGNALS)}, {readings}) AS (signal, peers, value)")
+        .groupBy("signal", "peers", "value")
+        .count()
         .withColumn("peers", F.expr("explode(array(peers, NULL))"))
     )
     quartiles = {"lower": Fraction(1, 4), "centre": MEDIAN, "upper": Fraction(3, 4)}
     groups = discrete_quantiles(counts, ["signal", "peers"], "value", quartiles, weight="count")
-    spread = F.greatest(F.expr("upper - lower") / _NORMAL_IQR, F.lit(MIN_SPREAD))
-    norms = groups.where(f"row_count >= {MIN_TRIPS} OR peers IS NULL")
-    norms.select("signal", "peers", "centre", spread.alias("spread")).write.parquet(model_path)
+    own = materialize(groups.withColumn("spread", F.greatest(F.expr("upper - lower") / _NORMAL_IQR, F.lit(MIN_SPREAD))))
+    overall = own.where("peers IS NULL").selectExpr("signal", "centre AS all_centre", "spread AS all_spread")
+    trust = F.col("row_count") / (F.col("row_count") + prior_trips)
+    blended = ((trust * F.col(name) + (1 - trust) * F.col(f"all_{name}")).alias(name) for name in ("centre", "spread"))
+    norms = own.join(broadcast_if_few(overall, len(SIGNALS)), "signal")
+    norms.select("signal", "peers", *blended).write.parquet(model_path)
 
 
 def score_anomalies(silver: DataFrame, model_path: str, threshold: float = 6.0) -> DataFrame:

@@ -1,6 +1,5 @@
 """Predicts how long a trip will take, with a range that most trips fall in."""
 
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,21 +11,17 @@ FEATURES = linear.Features(
 OUTPUTS = ("predicted_minutes", "low_minutes", "high_minutes")
 
 
-def train_duration_model(silver: DataFrame, model_path: str, coverage: float = 0.8) -> None:
+def train_duration_model(
+    silver: DataFrame, model_path: str, coverage: float = 0.8, doubtful_mph: float = linear.DOUBTFUL_MPH
+) -> None:
     """Learn durations from distance, zones and time of pickup, and save the model.
 
     Traffic stretches a trip by a factor, so the errors are taken as factors too. Their median
     corrects the prediction, and their quantiles give a range that holds the share `coverage`.
-    These are measured for each hour of the day and the middle one is used, so that a flood of
-    identical records cannot narrow the range for all other trips.
     """
-    cells = linear.count_cells(silver, FEATURES)
-    fitted = linear.fit(cells, FEATURES, LinearRegression())
-    error = F.expr("rint((label - prediction) * 1000) / 1000").alias("error")
-    histogram = fitted.transform(cells).groupBy("hour_and_day_type", error).agg(F.sum("weight").alias("trips"))
-    shares = [0.5, (1 - coverage) / 2, (1 + coverage) / 2]
-    by_hour = histogram.groupBy("hour_and_day_type").agg(F.percentile("error", shares, F.col("trips")).alias("errors"))
-    errors = by_hour.agg(*(F.median(F.col("errors")[place]) for place in range(len(shares)))).first()
+    with linear.examples(silver, FEATURES, doubtful_mph) as rows:
+        fitted = linear.fit_robust_regression(rows, FEATURES)
+        errors = _error_quantiles(fitted.transform(rows), [0.5, (1 - coverage) / 2, (1 + coverage) / 2])
     outputs = {name: f"exp(prediction + {error!r}D)" for name, error in zip(OUTPUTS, errors, strict=True)}
     linear.save(fitted, FEATURES, outputs, model_path)
 
@@ -34,3 +29,10 @@ def train_duration_model(silver: DataFrame, model_path: str, coverage: float = 0
 def predict_durations(trips: DataFrame, model_path: str) -> DataFrame:
     """Add `predicted_minutes`, `low_minutes` and `high_minutes`, from the saved model."""
     return linear.apply_saved(trips, model_path).select(*trips.columns, *OUTPUTS)
+
+
+def _error_quantiles(scored: DataFrame, shares: list[float]) -> list[float]:
+    """From the weight of the errors in steps of 0.2%, which is all that tasks send on."""
+    error = F.expr("rint((label - prediction) * 500) / 500").alias("error")
+    histogram = scored.groupBy(error).agg(F.round(100 * F.sum("weight")).cast("long").alias("hundredths"))
+    return histogram.agg(F.percentile("error", shares, F.col("hundredths"))).first()[0]

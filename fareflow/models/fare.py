@@ -1,6 +1,5 @@
 """Quotes a trip's fare from what is known before it starts."""
 
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 
 from fareflow.models import linear
@@ -9,7 +8,7 @@ from fareflow.schema import FLAT_AIRPORT_RATE
 # On a logarithmic scale, the odd fare of thousands of dollars hardly pulls on the fit.
 # Distance counts only where the meter runs.
 FEATURES = linear.Features(
-    label="rint(log1p(fare_amount) * 100) / 100",
+    label="log1p(fare_amount)",
     categories={**linear.WHERE_AND_WHEN, "rate": "ratecodeid"},
     numbers={
         name: f"if(ratecodeid = {FLAT_AIRPORT_RATE}, 0, {term})" for name, term in linear.DISTANCE_CURVE.items()
@@ -17,9 +16,10 @@ FEATURES = linear.Features(
 )
 
 
-def train_fare_model(silver: DataFrame, model_path: str) -> None:
+def train_fare_model(silver: DataFrame, model_path: str, doubtful_mph: float = linear.DOUBTFUL_MPH) -> None:
     """Learn fares from distance, rate code, zones and time of pickup, and save the model."""
-    fitted = linear.fit(linear.count_cells(silver, FEATURES), FEATURES, LinearRegression())
+    with linear.examples(silver, FEATURES, doubtful_mph) as rows:
+        fitted = linear.fit_robust_regression(rows, FEATURES)
     linear.save(fitted, FEATURES, {"predicted_fare": "greatest(expm1(prediction), 0)"}, model_path)
 
 

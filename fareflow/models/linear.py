@@ -1,30 +1,38 @@
-"""What the fare, duration and tip models share: a linear model on a few coarse features.
+"""What the fare, duration and tip models share: a linear model on a few features of each trip.
 
-Features and label are put on a grid, and the trips are counted per grid cell in one scan. The model
-is fitted to those cells with the counts as weights. Every trip counts, yet the fit handles a table
-that stops growing, however many trips there are.
+Models are fitted where the trips are read. Tasks send on only the categories that they have seen and
+sums over their trips, so no trip is shuffled. No input is capped, and every trip takes part; a reading
+that no cab could have produced just weighs next to nothing.
 
 A saved model is a whole MLlib pipeline from trip columns to prediction, so any Spark job can load it.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fareflow.schema import PICKUP
-from fareflow.workspace import materialize
+from fareflow.schema import PICKUP, TRIP_KEY
+from fareflow.workspace import cached
 
 # A category seen in this many trips gets about half of the effect that they suggest.
 SHRINKAGE_TRIPS = 10
 
-# The logarithm of the distance in steps of 2%. Anything beyond 150 miles is a meter fault.
-LOG_MILES = "rint(ln(least(trip_distance, 150)) * 50) / 50"
+# A trip at this speed weighs half, and one twice as fast a seventeenth. Faulty distances lie so far out
+# that at full weight they would bend the curve, and no look at the errors of the fit would reveal them.
+DOUBTFUL_MPH = 100.0
+# A trip whose label, a logarithm, is off by this much also weighs half.
+DOUBTFUL_ERROR = 1.0
+# However often a meter sends one trip, its records together weigh no more than this share of all records.
+FLOOD_SHARE = 0.01
+
+LOG_MILES = "ln(trip_distance)"
 
 # A curve in the distance, as lines that join at about 0.4, 1, 3, 7, 20 and 55 miles.
 DISTANCE_CURVE = {"log_miles": LOG_MILES} | {
@@ -51,16 +59,30 @@ class Features:
         return categories + [f"{term} AS {name}" for name, term in self.numbers.items()]
 
 
-def count_cells(trips: DataFrame, features: Features) -> DataFrame:
-    """One row per combination of features and `label`, with the number of trips as its `weight`."""
-    cells = trips.selectExpr(*features.columns(), f"CAST({features.label} AS DOUBLE) AS label")
-    return materialize(cells.groupBy(cells.columns).agg(F.count("*").alias("weight")))
+@contextmanager
+def examples(trips: DataFrame, features: Features, doubtful_mph: float = DOUBTFUL_MPH) -> Iterator[DataFrame]:
+    """Each trip's features, `label` and `weight`, cached for the passes of a fit. A reading of NaN teaches nothing."""
+    mph = "trip_distance * 60 / (trip_duration_minutes + 0.5D)"
+    rows = trips.selectExpr(
+        *features.columns(),
+        f"CAST({features.label} AS DOUBLE) AS label",
+        f"1 / (1 + power({mph} / {doubtful_mph!r}D, 4)) AS weight",
+        f"xxhash64({', '.join(TRIP_KEY)}) AS trip",
+    )
+    with cached(rows.dropna().where("weight > 0")) as rows:
+        yield rows.withColumn("weight", F.col("weight") * _flood_damping(rows))
+
+
+def _flood_damping(rows: DataFrame) -> Column:
+    """The factor that brings a flooding trip down to its allowed share. A sketch finds the few trips to count."""
+    suspects, allowed = rows.freqItems(["trip"], FLOOD_SHARE).first()[0], max(FLOOD_SHARE * rows.count(), 1)
+    floods = rows.where(F.col("trip").isin(suspects)).groupBy("trip").count().where(F.col("count") > allowed)
+    return F.coalesce(*(F.when(F.col("trip") == trip, allowed / count) for trip, count in floods.collect()), F.lit(1.0))
 
 
-def fit(cells: DataFrame, features: Features, estimator: LinearRegression | LogisticRegression) -> PipelineModel:
+def fit(rows: DataFrame, features: Features, estimator: LinearRegression | LogisticRegression) -> PipelineModel:
     """Fit with one shrunken effect per category. Null is a category too; an unseen one has no effect."""
-    (trips,) = cells.agg(F.sum("weight")).first()
-    if not trips:
+    if not (trips := rows.count()):
         raise ValueError("there are no trips to train on")
     names = list(features.categories)
     indexes, indicators = [f"{name}_index" for name in names], [f"{name}_indicators" for name in names]
@@ -70,7 +92,17 @@ def fit(cells: DataFrame, features: Features, estimator: LinearRegression | Logi
         VectorAssembler(inputCols=[*indicators, *features.numbers], outputCol="features"),
         estimator.setParams(weightCol="weight", regParam=SHRINKAGE_TRIPS / trips, standardization=False),
     ]
-    return Pipeline(stages=stages).fit(cells)
+    return Pipeline(stages=stages).fit(rows)
+
+
+def fit_robust_regression(rows: DataFrame, features: Features) -> PipelineModel:
+    """Fit twice. The second time a trip weighs less the further it was off, so faulty labels hardly pull."""
+    first = fit(rows, features, LinearRegression())
+    *encoders, line = first.stages
+    closeness = 1 / (1 + F.pow((F.col("label") - F.col("prediction")) / DOUBTFUL_ERROR, 2))
+    reweighted = first.transform(rows).select("features", "label", (F.col("weight") * closeness).alias("weight"))
+    estimator = LinearRegression(weightCol="weight", regParam=line.getRegParam(), standardization=False)
+    return PipelineModel([*encoders, estimator.fit(reweighted)])
 
 
 def save(fitted: PipelineModel, features: Features, outputs: Mapping[str, str], model_path: str) -> None:

@@ -17,10 +17,7 @@ FEATURES = linear.Features(
         "rate": "ratecodeid",
         "party": "passenger_count",
     },
-    numbers={
-        "log_fare": "rint(log1p(least(fare_amount, 500)) * 4) / 4",
-        "log_miles": "rint(ln(least(trip_distance, 150)) * 2) / 2",
-    },
+    numbers={"log_fare": "log1p(fare_amount)", "log_miles": linear.LOG_MILES},
 )
 
 
@@ -30,10 +27,11 @@ def tipped_trips(silver: DataFrame) -> DataFrame:
     return known.withColumn("generous", cents("tip_amount") * 5 >= cents("fare_amount"))
 
 
-def train_tip_model(silver: DataFrame, model_path: str) -> None:
+def train_tip_model(silver: DataFrame, model_path: str, doubtful_mph: float = linear.DOUBTFUL_MPH) -> None:
     """Learn the chance of a generous tip from what the meter knows before payment, and save the model."""
-    cells = linear.count_cells(tipped_trips(silver), FEATURES)
-    linear.save(linear.fit(cells, FEATURES, LogisticRegression(tol=1e-4)), FEATURES, {}, model_path)
+    with linear.examples(tipped_trips(silver), FEATURES, doubtful_mph) as rows:
+        fitted = linear.fit(rows, FEATURES, LogisticRegression(tol=1e-4))
+    linear.save(fitted, FEATURES, {}, model_path)
 
 
 def predict_tips(trips: DataFrame, model_path: str) -> DataFrame:

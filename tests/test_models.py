@@ -11,7 +11,7 @@ from fareflow.models import anomalies, duration, fare, queries, tips
 from fareflow.models.forecast import backtest_forecast, forecast_ahead
 from fareflow.models.zone_types import cluster_zones
 from fareflow.sources import dataset
-from tests.compare import physical_plan, run_sql, sql_rows
+from tests.compare import physical_plan, run_sql, sql_rows, work_of
 from tests.rows import silver_of, trip, values
 
 TRAINING_MEDIANS = """
@@ -99,6 +99,16 @@ def test_a_known_tariff_is_learned_despite_faulty_meters(town, tmp_path):
     scored = fare.quote_fares(held_out, path).toPandas()
     assert median_error(scored.predicted_fare, scored.fare_amount) <= 0.1 * scored.fare_amount.median()
 
+    far = silver_of(training.sparkSession, [trip(trip_distance=miles) for miles in (150.0, 300.0)])
+    shorter, longer = values(fare.quote_fares(far, path), "predicted_fare")
+    assert longer > 1.7 * shorter > 1.7 * 250
+
+
+@pytest.mark.parametrize("train", [fare.train_fare_model, duration.train_duration_model, tips.train_tip_model])
+def test_training_shuffles_no_trips(spark, medium_data, tmp_path, train):
+    trips = dataset.silver(spark, medium_data)
+    assert work_of(spark, lambda: train(trips, str(tmp_path / "model"))).shuffled_rows < 0.25 * trips.count()
+
 
 @pytest.mark.parametrize("copies", [0, 1200])
 def test_known_speeds_are_learned_despite_faulty_meters(spark, town, tmp_path, copies):
@@ -243,6 +253,15 @@ def test_planted_faults_get_the_highest_scores_and_the_right_reason(spark, tmp_p
     assert flagged == sorted([(reason, reason) for reason in faults] * 35)
 
 
+def test_a_small_groups_norm_moves_smoothly_with_its_exact_number_of_trips(spark, tmp_path):
+    sizes, near, far = (1, 9, 29, 30, 31), math.expm1(1), math.expm1(2)
+    rows = [trip(vendorid=number, trip_distance=near) for number in range(500)]
+    rows += [trip(vendorid=n, dolocationid=-size, trip_distance=far) for size in sizes for n in range(size)] * 2
+    anomalies.train_anomaly_model(silver_of(spark, rows), str(tmp_path / "model"), prior_trips=10)
+    centres = values(spark.read.parquet(str(tmp_path / "model")).where("signal = 'length'"), "centre")
+    assert centres == pytest.approx([1, 1, *(1 + size / (size + 10) for size in sizes)])
+
+
 def test_few_real_trips_are_anomalies_but_all_absurd_ones_are(spark, medium_data):
     scored = queries.trip_anomaly_scores(spark, medium_data).toArrow().to_pandas()
     assert len(scored) == dataset.silver(spark, medium_data).count()
