@@ -13,9 +13,8 @@ import itertools
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fareflow.network.graph import held_by, trip_links
-from fareflow.operators.joins import broadcast_if_few
-from fareflow.workspace import materialize
+from fareflow.network.graph import materialize_measured, moved_to, trip_links
+from fareflow.workspace import cached, materialize
 
 # Neighbours that all move at once may only swap places, so each stays put now and then.
 _CHANCE_TO_MOVE = 0.8
@@ -39,12 +38,13 @@ def find_communities(silver: DataFrame, seed: int = 0) -> DataFrame:
         split = materialize(renamed.selectExpr("node", "merged AS community"))
 
     split, modularity = _move_nodes(zone_graph, split, _FINAL_TOLERANCE, seed)
-    return split.select(
+    communities = split.select(
         F.col("node").alias("locationid"),
         F.min("node").over(Window.partitionBy("community")).alias("community_id"),
         F.col("degree").alias("zone_trips"),
         F.lit(modularity).alias("modularity"),
     )
+    return moved_to(silver.sparkSession, communities)
 
 
 def _singletons(graph: DataFrame) -> DataFrame:
@@ -64,35 +64,38 @@ def _move_nodes(graph: DataFrame, start: DataFrame, tolerance: float, seed: int)
     best move is always made, and alone it is sure to gain, so the search ends.
     """
     degrees = graph.groupBy("node").agg(F.sum("weight").alias("degree"))
-    node_count, total = degrees.selectExpr("count(*)", "sum(degree)").first()
+    (total,) = graph.selectExpr("sum(weight)").first()
     split = start.join(degrees, "node")
-    if not node_count:
+    if not total:
         return split, 0.0
 
     best, chance = None, _CHANCE_TO_MOVE
     # A link of no weight from each node to itself makes staying put one of its options.
-    with held_by(graph.union(degrees.selectExpr("node", "node", "0L")), "node") as links:
+    with cached(graph.union(degrees.selectExpr("node", "node", "0L")).repartition("other")) as links:
         for sweep in itertools.count():
-            weighed = materialize(_weigh_moves(links, split, node_count, total))
-            outcome = weighed.selectExpr(
-                "sum(modularity) AS modularity", "sum(gain) AS promised", "max_by(node, (gain, node)) AS keenest"
-            ).first()
-            if best is None or outcome.modularity > best.modularity:
+            weighed, outcome = materialize_measured(
+                _weigh_moves(links, split, total),
+                modularity="sum(modularity)",
+                promised="sum(gain)",
+                keenest="max_by(node, (gain, node))",
+            )
+            if best is None or outcome["modularity"] > best["modularity"]:
                 moves, best = weighed, outcome
             else:
                 chance /= 2
-            if best.promised <= max(tolerance * abs(best.modularity), 1e-9):
-                return moves.select("node", "community", "degree"), best.modularity
+            if best["promised"] <= max(tolerance * abs(best["modularity"]), 1e-9):
+                return moves.select("node", "community", "degree"), best["modularity"]
             tossed = f"abs(xxhash64(node, {sweep}, {seed}) / power(2, 63)) < {chance}"
-            chosen = f"if({tossed} OR node = {best.keenest}, target, community)"
+            chosen = f"if({tossed} OR node = {best['keenest']}, target, community)"
             split = moves.selectExpr("node", f"{chosen} AS community", "degree")
 
 
-def _weigh_moves(links: DataFrame, split: DataFrame, node_count: int, total: int) -> DataFrame:
+def _weigh_moves(links: DataFrame, split: DataFrame, total: int) -> DataFrame:
     """Per node: its part of the split's `modularity`, its best `target`, and the `gain` of moving there."""
     others = split.selectExpr("node AS other", "community", "sum(degree) OVER (PARTITION BY community) AS volume")
     options = (
-        links.join(broadcast_if_few(others, node_count), "other")
+        links.join(others.hint("shuffle_hash"), "other")
+        .repartition("node")
         .groupBy("node", "community", "volume")
         .agg(
             F.expr("sum(if(node != other, weight, 0)) AS shared"),

@@ -1,15 +1,9 @@
-"""Links between zones, laid out for iteration."""
+"""Links between zones, and what iterating over them needs."""
 
-import math
-from collections.abc import Iterator
-from contextlib import contextmanager
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from fareflow.workspace import cached, materialize
-
-LINKS_PER_TASK = 50_000
+from fareflow.workspace import materialize, scratch_folder
 
 
 def between_zones(silver: DataFrame) -> DataFrame:
@@ -19,14 +13,28 @@ def between_zones(silver: DataFrame) -> DataFrame:
 
 
 def trip_links(silver: DataFrame) -> DataFrame:
-    """The number of `trips` from each zone to each other, checkpointed."""
-    return materialize(between_zones(silver).groupBy("from_zone", "to_zone").agg(F.count("*").alias("trips")))
-
-
-@contextmanager
-def held_by(links: DataFrame, key: str) -> Iterator[DataFrame]:
-    """Keep `links` cached and partitioned by `key`, so that no step has to shuffle them to group by it."""
-    stored = materialize(links)
-    tasks = max(math.ceil(stored.count() / LINKS_PER_TASK), 1)
-    with cached(stored.repartition(tasks, key)) as held:
-        yield held
+    """The number of `trips` from each zone to each other, in a session that is set up for iteration.
+
+    There every shuffle has one task per core and nothing is broadcast, so links and scores stay
+    partitioned alike. Without adaptive execution, any number of steps runs as a single job. No zone has
+    more links than there are zones, so there is no hot key for it to split.
+    """
+    session = silver.sparkSession.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.shuffle.partitions", session.sparkContext.defaultParallelism)
+    return moved_to(session, between_zones(silver).groupBy("from_zone", "to_zone").agg(F.count("*").alias("trips")))
+
+
+def moved_to(session: SparkSession, rows: DataFrame) -> DataFrame:
+    """The same rows in another session, by way of shared storage."""
+    path = scratch_folder(rows.sparkSession, "graph")
+    rows.write.parquet(path)
+    return session.read.schema(rows.schema).parquet(path)
+
+
+def materialize_measured(rows: DataFrame, **measures: str) -> tuple[DataFrame, dict]:
+    """Checkpoint `rows`, and take the named SQL aggregates over them in the same job."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, *(F.expr(term).alias(name) for name, term in measures.items())))
+    return stored, observation.get

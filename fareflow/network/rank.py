@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareflow.network.graph import held_by, trip_links
-from fareflow.operators.joins import broadcast_if_few
-from fareflow.workspace import materialize
+from fareflow.network.graph import materialize_measured, moved_to, trip_links
+from fareflow.workspace import cached
 
 _STEPS_PER_CHECKPOINT = 6
 
@@ -20,34 +19,36 @@ def rank_zones(silver: DataFrame, damping: float = 0.85, tolerance: float = 1e-1
     links = trip_links(silver)
     ends = links.selectExpr("stack(2, from_zone, trips, 0L, to_zone, 0L, trips) AS (locationid, trips_out, trips_in)")
     zones = ends.groupBy("locationid").agg(*(F.sum(name).alias(name) for name in ("trips_out", "trips_in")))
-    zones = materialize(zones)
-    zone_count = zones.count()
+    zones, counted = materialize_measured(zones, zones="count(*)")
     scores = zones.select("locationid", F.lit(1.0).alias("score"))
-    if not zone_count:
-        return scores.join(zones, "locationid")
-
-    with_totals = links.join(broadcast_if_few(zones, zone_count), F.expr("from_zone = locationid"))
-    moves = with_totals.select("from_zone", "to_zone", (F.expr("trips / trips_out") * damping).alias("chance"))
-    # A link of no weight from each zone to itself keeps the zones that no trip enters.
-    with held_by(moves.union(zones.selectExpr("locationid", "locationid", "0D")), "to_zone") as moves:
-        jumps = 1 - damping
-        while True:
-            for _ in range(_STEPS_PER_CHECKPOINT):
-                scores = _step(moves, broadcast_if_few(scores, zone_count), jumps)
-            scores = materialize(scores)
-            progress = scores.selectExpr("sum(score)", "sum(before - score)", "sum(abs(before - score))")
-            total, lost, moved = progress.first()
-            # A step shrinks the error by the factor `damping`; dividing by the total can double it.
-            if 2 * moved / total * damping / (1 - damping) <= tolerance:
-                return scores.select("locationid", (F.col("score") / total).alias("score")).join(zones, "locationid")
-            # Jumps reach all zones alike, so their amount only scales the limit. Matching it to what
-            # drains away in zones without outgoing trips just gets there sooner.
-            jumps += lost / zone_count
+    if counted["zones"]:
+        with_totals = links.join(zones, F.expr("from_zone = locationid"))
+        moves = with_totals.select("from_zone", "to_zone", (F.expr("trips / trips_out") * damping).alias("chance"))
+        # A link of no weight from each zone to itself keeps the zones that no trip enters.
+        with cached(moves.union(zones.selectExpr("locationid", "locationid", "0D")).repartition("from_zone")) as moves:
+            scores = _converge(moves, scores, damping, tolerance)
+    return moved_to(silver.sparkSession, scores.join(zones, "locationid"))
+
+
+def _converge(moves: DataFrame, scores: DataFrame, damping: float, tolerance: float) -> DataFrame:
+    jumps = 1 - damping
+    while True:
+        for _ in range(_STEPS_PER_CHECKPOINT):
+            scores = _step(moves, scores, jumps)
+        scores, progress = materialize_measured(
+            scores, total="sum(score)", drained="avg(before - score)", moved="sum(abs(before - score))"
+        )
+        # A step shrinks the error by the factor `damping`; dividing by the total can double it.
+        if 2 * progress["moved"] / progress["total"] * damping / (1 - damping) <= tolerance:
+            return scores.select("locationid", (F.col("score") / progress["total"]).alias("score"))
+        # Jumps reach all zones alike, so their amount only scales the limit. Matching it to what
+        # drains away in zones without outgoing trips just gets there sooner.
+        jumps += progress["drained"]
 
 
 def _step(moves: DataFrame, scores: DataFrame, jumps: float) -> DataFrame:
-    """Every zone's next `score`, beside the one `before` it."""
-    arriving = moves.join(scores, F.expr("from_zone = locationid"))
+    """Every zone's next `score`, beside the one `before` it. Only each task's sums per zone are shuffled."""
+    arriving = moves.join(scores.hint("shuffle_hash"), F.expr("from_zone = locationid"))
     return arriving.groupBy(F.expr("to_zone AS locationid")).agg(
         F.expr(f"sum(chance * score) + {jumps!r}D AS score"), F.expr("max(if(from_zone = to_zone, score, 0)) AS before")
     )

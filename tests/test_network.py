@@ -10,7 +10,7 @@ from fareflow.network.communities import find_communities
 from fareflow.network.queries import zone_communities, zone_flow_rank, zone_travel_times
 from fareflow.network.rank import rank_zones
 from fareflow.network.travel_times import shortest_travel_times
-from tests.compare import sql_rows
+from tests.compare import sql_rows, work_of
 from tests.rows import silver_of, trip, values
 
 DATASETS = ["small_data", "awkward_data"]
@@ -123,6 +123,11 @@ def test_two_triangles_with_a_bridge_are_two_communities(spark):
     assert found.first().modularity == pytest.approx(5 / 14)
 
 
+@pytest.mark.parametrize(("query", "most_jobs"), [(zone_flow_rank, 30), (zone_communities, 70)])
+def test_a_step_is_no_job_of_its_own(spark, small_data, query, most_jobs):
+    assert work_of(spark, lambda: query(spark, small_data).collect()).jobs <= most_jobs
+
+
 def test_no_trips_give_no_zones(spark, barren_data):
     assert zone_flow_rank(spark, barren_data).isEmpty()
     assert zone_communities(spark, barren_data).isEmpty()
