@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareflow.functions.money import cents, dollars, exact_mean, sum_money
+from fareflow.operators.editions import with_pickup_names_as_of
 from fareflow.operators.zones import with_zone_names
 from fareflow.schema import PICKUP_NAMES, require_columns
 
@@ -68,6 +69,12 @@ def zone_metrics(
     return trip_metrics(with_zone_names(silver, zones), keys, accuracy)
 
 
+def zone_metrics_as_of(silver: DataFrame, editions: DataFrame, accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+    """The metrics of each date and pickup zone, under the names of the edition in force on that date."""
+    require_columns(silver, GOLD_INPUTS, "Silver")
+    return trip_metrics(with_pickup_names_as_of(silver, editions), ["event_date", *PICKUP_NAMES], accuracy)
+
+
 def borough_metrics(silver: DataFrame, zones: DataFrame, accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
     """The metrics of each date and pickup borough, from trips: zones' percentiles do not add up."""
     require_columns(silver, GOLD_INPUTS, "Silver")

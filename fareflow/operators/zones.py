@@ -1,5 +1,7 @@
 """The zone dimension, and zone names for trips."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,15 +13,15 @@ NAME_COLUMNS = ("borough", "zone_name", "service_zone")
 UNKNOWN = "UNKNOWN"
 
 
-def zone_dimension(lookup: DataFrame) -> DataFrame:
-    """One row per non-null id, so that a join can never multiply trips.
+def zone_dimension(lookup: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """One row per non-null id, or per id and the columns `within`, so that a join can never multiply trips.
 
     Of a repeated id the row with the smallest names survives, nulls last, so the result does not
     depend on the order of the lookup.
     """
-    smallest_first = Window.partitionBy("locationid").orderBy(*map(F.asc_nulls_last, NAME_COLUMNS))
+    smallest_first = Window.partitionBy(*within, "locationid").orderBy(*map(F.asc_nulls_last, NAME_COLUMNS))
     ranked = lookup.where("locationid IS NOT NULL").withColumn("place", F.row_number().over(smallest_first))
-    return ranked.where("place = 1").select("locationid", *NAME_COLUMNS)
+    return ranked.where("place = 1").select(*within, "locationid", *NAME_COLUMNS)
 
 
 def with_zone_names(trips: DataFrame, zones: DataFrame, ends: tuple[str, ...] = ("pu",)) -> DataFrame:

@@ -9,7 +9,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fareflow.operators.metrics import borough_metrics, daily_metrics, zone_metrics
+from fareflow.operators.metrics import borough_metrics, daily_metrics, zone_metrics, zone_metrics_as_of
 from fareflow.quality.constraints import validate_silver
 from fareflow.slices import Dates
 from fareflow.sources.layers import Lake, gold_borough_table, gold_daily_table, gold_zone_table, silver_table
@@ -40,6 +40,21 @@ def build_gold_by_zone(
     _publish(gold_zone_table(spark, gold_path), metrics, dates, restate)
 
 
+def build_gold_by_zone_as_of(
+    spark: SparkSession,
+    silver_path: str,
+    editions_path: str,
+    gold_path: str,
+    dates: Dates = None,
+    *,
+    restate: bool = False,
+) -> None:
+    """Write Gold by zone from a Parquet table of dated lookups, so that a revision changes no earlier date."""
+    trips = silver_table(spark, silver_path).read(dates)
+    metrics = zone_metrics_as_of(trips, spark.read.parquet(editions_path))
+    _publish(gold_zone_table(spark, gold_path), metrics, dates, restate)
+
+
 def build_gold_by_borough(
     spark: SparkSession,
     silver_path: str,
@@ -60,7 +75,8 @@ def catch_up_gold(spark: SparkSession, lake: Lake, dates: Dates = None) -> list[
 
     This follows any change to Silver, such as late trips or a corrected delivery, without being
     told which dates it touched. Silver must not be written to while Gold is being built. A date
-    that Silver has no folder for is left alone, so Gold keeps its history when old trips expire.
+    that a restatement took out of Silver leaves Gold too. One whose folder has merely expired is left
+    alone, so Gold keeps its history.
     """
     silver = silver_table(spark, lake.silver)
     daily = gold_daily_table(spark, lake.gold_daily).behind(silver, dates)

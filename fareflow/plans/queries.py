@@ -11,22 +11,32 @@ from pyspark.sql import functions as F
 from fareflow.functions.clock import month_start
 from fareflow.functions.money import sum_money
 from fareflow.operators.cleaning import clean_trips
+from fareflow.operators.editions import edition_dates
 from fareflow.operators.lineage import with_audit_columns
-from fareflow.operators.metrics import borough_metrics, daily_totals
+from fareflow.operators.metrics import daily_totals
 from fareflow.operators.versions import delivered_months
 from fareflow.plans import summaries
 from fareflow.plans.bronze import months_to_ingest
-from fareflow.plans.gold import build_gold_by_zone, build_gold_daily, catch_up_gold
+from fareflow.plans.gold import (
+    build_gold_by_borough,
+    build_gold_by_zone,
+    build_gold_by_zone_as_of,
+    build_gold_daily,
+    catch_up_gold,
+)
 from fareflow.plans.refresh_requests import request_coverage
+from fareflow.plans.retraction import retract_vendor
 from fareflow.plans.silver import clean_months, merge_late_trips
 from fareflow.plans.trip_table import keyed_trip_table, load_trips, upsert_trips
+from fareflow.plans.zone_history import merge_editions, read_zone_history
 from fareflow.plans.zone_store import upsert_zones
+from fareflow.quality.reconciliation import partition_totals
 from fareflow.schema import AUDIT_COLUMNS
 from fareflow.slices import DateSlice, dates_of
 from fareflow.sources import dataset, layers
 from fareflow.sources.layers import Lake
 from fareflow.sources.table import PartitionedTable
-from fareflow.workspace import scratch_folder
+from fareflow.workspace import materialize, scratch_folder
 
 
 def scratch_lake(spark: SparkSession, zones: str | None = None) -> Lake:
@@ -139,9 +149,41 @@ def gold_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_daily_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Gold table of daily metrics per pickup borough."""
-    gold = layers.gold_borough_table(spark, scratch_folder(spark, "gold_by_borough"))
-    gold.overwrite(borough_metrics(dataset.silver(spark, data_dir), dataset.zones(spark, data_dir)))
-    return gold.read()
+    lake, gold_path = scratch_lake(spark, zones=scratch_folder(spark, "zones")), scratch_folder(spark, "by_borough")
+    load_silver(spark, data_dir, lake)
+    upsert_zones(dataset.zones(spark, data_dir), lake.zones)
+    build_gold_by_borough(spark, lake.silver, lake.zones, gold_path)
+    return layers.gold_borough_table(spark, gold_path).read()
+
+
+def gold_zone_names_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold by pickup zone, with each date named by the edition of the lookup that was in force on it."""
+    lake = scratch_lake(spark)
+    load_silver(spark, data_dir, lake)
+    build_gold_by_zone_as_of(spark, lake.silver, f"{data_dir}/zone_editions.parquet", lake.gold_by_zone)
+    return layers.gold_zone_table(spark, lake.gold_by_zone).read()
+
+
+def zone_dimension_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each zone's names and when they held, after the latest edition is merged twice into the stored history."""
+    path, editions = scratch_folder(spark, "zone_history"), dataset.table(spark, data_dir, "zone_editions")
+    is_latest = F.col("valid_from").isin(edition_dates(editions)[-1:])
+    for arriving in (~is_latest, is_latest, is_latest):
+        merge_editions(editions.where(arriving), path)
+    return read_zone_history(spark, path)
+
+
+def vendor_retraction(
+    spark: SparkSession, data_dir: str, vendor: int = 4, start_date: str = "2024-01-25", end_date: str = "2024-02-07"
+) -> DataFrame:
+    """What each partition of each layer holds before and after a vendor withdraws its records of a period."""
+    lake, key = scratch_lake(spark), ["layer", "partition_value"]
+    clean_months(spark, load_bronze(spark, data_dir, lake), lake.bronze, lake.silver)
+    build_gold_daily(spark, lake.silver, lake.gold_daily)
+    before = materialize(partition_totals(spark, lake).selectExpr(*key, "trips AS trips_before"))
+    retract_vendor(spark, lake, vendor, DateSlice.between(start_date, end_date))
+    both = before.join(partition_totals(spark, lake), key, "left")
+    return both.selectExpr(*before.columns, "zeroifnull(trips) AS trips_after", "total_amount AS amount_after")
 
 
 def gold_refresh_date(spark: SparkSession, data_dir: str, event_date: str = "2024-02-14") -> DataFrame:

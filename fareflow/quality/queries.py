@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareflow.operators.cleaning import clean_trips, with_derived_columns
-from fareflow.operators.lineage import with_audit_columns
+from fareflow.operators.conform import union_layouts
 from fareflow.operators.metrics import daily_metrics, zone_metrics
 from fareflow.operators.versions import latest_delivery
 from fareflow.quality import audits, changes, constraints, coverage, csv_lines, inspection, profiles, reconciliation
+from fareflow.quality.clock_changes import CITY_TIME_ZONE, trips_across_clock_changes
+from fareflow.schema import BIGINT, DOUBLE, DROPOFF, PICKUP, ROUTE, STRING, WALL_CLOCK, struct
 from fareflow.sources import dataset, layers
 from fareflow.workspace import scratch_folder
 
@@ -90,10 +92,14 @@ def cleaning_rule_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.rule_impact(dataset.raw_trips(spark, data_dir))
 
 
-def source_file_yield(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows and clean trips that each file of the first and second deliveries brought, per month."""
-    first, second = dataset.raw_trips(spark, data_dir), dataset.reissued_trips(spark, data_dir)
-    return audits.file_yield(with_audit_columns(first).union(with_audit_columns(second)))
+def clock_change_trips(spark: SparkSession, data_dir: str, time_zone: str = CITY_TIME_ZONE) -> DataFrame:
+    """The delivered rows of all feeds during which the clocks changed, with their shown and true duration."""
+    ids = dict.fromkeys(ROUTE, BIGINT)
+    times = dict.fromkeys((PICKUP, DROPOFF), WALL_CLOCK)
+    shown = struct(vendorid=BIGINT, **times, **ids, trip_distance=DOUBLE, fare_amount=DOUBLE, ingest_month=STRING)
+    feeds = ("raw_trips", "raw_trips_old", "raw_trips_new", "raw_trips_clock")
+    rows = union_layouts(dataset.table(spark, data_dir, name).to(shown) for name in feeds)
+    return trips_across_clock_changes(rows, time_zone)
 
 
 def gold_repeat_inflation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,3 +57,17 @@ def with_zone_totals(gold_daily: DataFrame, gold_by_zone: DataFrame) -> DataFram
         F.count("*").alias("zone_rows"), F.sum("trip_count").alias("zone_trip_count")
     )
     return gold_daily.join(zone_totals, "event_date", "left").fillna(0, ["zone_rows", "zone_trip_count"])
+
+
+def partition_totals(spark: SparkSession, lake: layers.Lake) -> DataFrame:
+    """The `trips` and `total_amount` in each partition of Bronze, Silver and Gold daily."""
+
+    def totals(layer: str, table: PartitionedTable, trips: Column) -> DataFrame:
+        keys = F.lit(layer).alias("layer"), F.col(table.partition_column).cast("string").alias("partition_value")
+        return table.read().groupBy(*keys).agg(trips.alias("trips"), sum_money("total_amount").alias("total_amount"))
+
+    return (
+        totals("bronze", layers.bronze_table(spark, lake.bronze), F.count("*"))
+        .union(totals("silver", layers.silver_table(spark, lake.silver), F.count("*")))
+        .union(totals("gold", layers.gold_daily_table(spark, lake.gold_daily), F.sum("trip_count")))
+    )

@@ -1,8 +1,9 @@
 """A dataset folder: deliveries and lookups exported as `<table>.parquet`, for the named queries.
 
 The delivery tables hold the trip columns and `ingest_month`: `raw_trips` has first deliveries,
-`raw_trips_reissued` complete second deliveries of some months, and `raw_trips_old` and
-`raw_trips_new` months in other layouts.
+`raw_trips_reissued` complete second deliveries of some months, `raw_trips_old` and `raw_trips_new`
+months in other layouts, and `raw_trips_clock` a separate feed for the weekends when the clocks changed.
+`zone_lookup` is the lookup in use, and `zone_editions` has its dated editions.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -1,7 +1,7 @@
 """Whole dataset folders of made-up, deliberately damaged rows, to test the named queries at their edges."""
 
 import random
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from fareflow.schema import (
     BIGINT,
+    DATE,
     DELIVERY_SCHEMA,
     DOUBLE,
     PICKUP,
@@ -28,8 +29,10 @@ SCHEMAS: dict[str, StructType] = {
     "raw_trips_reissued": DELIVERY_SCHEMA,
     "raw_trips_old": struct(**{name: kind for name, kind in _OLD_TYPES.items() if name != "airport_fee"}),
     "raw_trips_new": struct(**_TYPES | {"passenger_count": BIGINT}, center_fee=DOUBLE),
+    "raw_trips_clock": struct(**_TYPES | {"vendorid": BIGINT, "pulocationid": BIGINT, "dolocationid": BIGINT}),
     "trip_csv_lines": struct(file_name=STRING, line_no=BIGINT, line_text=STRING, ingest_month=STRING),
     "zone_lookup": ZONE_SCHEMA,
+    "zone_editions": struct(valid_from=DATE, locationid=BIGINT, borough=STRING, zone_name=STRING, service_zone=STRING),
     "zone_csv_lines": struct(line_no=BIGINT, line_text=STRING),
     "landing_files": struct(file_path=STRING, size_bytes=BIGINT, modified_at=WALL_CLOCK),
     "refresh_requests": struct(
@@ -57,6 +60,25 @@ _ZONES = (
     (8, "Ünder", "Abbey", "Air Terminal"),
     (None, "North", "Nowhere", "Air Terminal"),
 )
+# A draft, a one-day edition, one that changes nothing, one without any zone, and one after the last trip.
+_EDITIONS = {
+    None: [(1, "Draft", "Draft", "Draft")],
+    date(2024, 1, 2): _ZONES,
+    date(2024, 1, 31): [(1, "North", "Airfield ", "Air Terminal"), (2**32 + 2, "Far", "Off", None), *_ZONES[4:]],
+    date(2024, 2, 1): _ZONES,
+    date(2024, 2, 13): _ZONES[::-1],
+    date(2024, 2, 20): _ZONES[-1:],
+    date(2024, 3, 1): _ZONES,
+    date(2025, 1, 1): [(5, None, None, None), (3, None, "North", "Market"), (9, "New", "Quay", "Core"), *_ZONES[:2]],
+}
+# Times around both changes of the clocks.
+_CLOCK_TIMES = [
+    *(f"2024-03-10 {time}" for time in ("01:00", "01:59:59.999999", "02:00", "02:30", "03:00", "03:00:59.999999")),
+    *(f"2024-11-03 {time}" for time in ("00:59:59.999999", "01:00", "01:10:00.5", "01:10:30", "01:50", "02:00")),
+    "2023-07-01 12:00",
+    "2002-04-07 01:30",
+    "2088-11-07 01:30",
+]
 _REVISION = (
     '"LocationID","Borough","Zone","service_zone"',
     ' 2 ,"North","Market, Upper","Core"',
@@ -165,14 +187,26 @@ def write_awkward(folder: Path) -> str:
     ]
     new = [row | {"center_fee": 0.75} for row in awkward_trips(rng, ["2024-06-01"], 20)]
     september = trip("2023-09-05 10:00")
-    lines = [CSV_HEADER, "", "   ", ",", csv_line(september)[:20], *(csv_line(september, **bad) for bad in _BAD_FIELDS)]
+    lines = ["", "   ", ",", csv_line(september)[:20], *(csv_line(september, **bad) for bad in _BAD_FIELDS)]
     lines += map(csv_line, awkward_trips(rng, ["2023-09-01", "2023-09-30"], 30))
+    csv_files = [("a.csv", "2023-09", lines), ("b.csv", "2023-09", lines[-9:]), ("_c", "2023-09", lines[:20])]
+    csv_files += [("a.csv", "2023-10", [csv_line(trip("2023-10-01"))]), ("b.csv", "2023-10", [])]
     tables = {
         "raw_trips": first,
         "raw_trips_reissued": reissued + awkward_trips(rng, ["2024-02-15"], 20),
         "raw_trips_old": old,
         "raw_trips_new": new,
-        "trip_csv_lines": [("a.csv", number, line, "2023-09") for number, line in enumerate(lines, 1)],
+        "raw_trips_clock": [
+            trip(pickup, tpep_dropoff_datetime=datetime.fromisoformat(dropoff), vendorid=2**40)
+            for pickup in _CLOCK_TIMES
+            for dropoff in _CLOCK_TIMES * 2
+        ],
+        "trip_csv_lines": [
+            (name, number, line, month)
+            for name, month, own in csv_files
+            for number, line in enumerate([CSV_HEADER, *own], 1)
+        ],
+        "zone_editions": [(day, *zone) for day, zones in _EDITIONS.items() for zone in zones],
         "zone_lookup": _ZONES,
         "zone_csv_lines": list(enumerate(_REVISION, 1)),
         "landing_files": [(*file, datetime(2024, 6, 1)) for file in _LANDED],

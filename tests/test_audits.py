@@ -1,20 +1,11 @@
 from datetime import datetime
 
-import pytest
-
 from fareflow.plans.bronze import ingest_month
 from fareflow.quality.audits import file_yield, repeat_inflation, rule_impact
-from fareflow.quality.queries import source_file_yield
 from fareflow.schema import PICKUP
 from fareflow.sources.layers import bronze_table
-from tests.compare import sql_rows
 from tests.rows import bronze_of, land, silver_of, trip, values
 
-DELIVERED_AND_CLEAN = """
-    SELECT ingest_month, count(*), count(*) FILTER ({{is_clean}})
-    FROM (FROM raw_trips UNION ALL FROM raw_trips_reissued) GROUP BY ALL ORDER BY ALL
-"""
-
 
 def test_a_row_with_two_faults_counts_for_both_rules_but_neither_is_its_sole_cause(spark):
     rows = [trip(), trip(trip_distance=0.0), trip(trip_distance=None, seconds=5)]
@@ -36,13 +27,6 @@ def test_bad_rows_are_traced_to_their_file(spark, lake):
     }
 
 
-@pytest.mark.parametrize("data", ["small_data", "awkward_data", "barren_data"])
-def test_the_files_together_account_for_every_row(spark, request, data):
-    data_dir = request.getfixturevalue(data)
-    months = source_file_yield(spark, data_dir).groupBy("ingest_month").sum("row_count", "clean_rows")
-    assert sorted(months.collect()) == sql_rows(data_dir, DELIVERED_AND_CLEAN)
-
-
 def test_all_records_of_a_trip_but_its_dearest_are_surplus(spark):
     rows = [trip(vendorid=None, total_amount=total) for total in (13.0, 13.0, 15.5, None)] + [trip()]
     report = repeat_inflation(silver_of(spark, rows))
