@@ -27,6 +27,8 @@ OPTIONS = {
     "gold_by_zone": {"help": "Gold table by pickup zone"},
     "zones": {"help": "zone lookup: its CSV file, or the stored dimension"},
     "revision": {"help": "CSV file of the revised zone lookup"},
+    "editions": {"help": "Parquet table of whole zone lookups, each with the date valid_from"},
+    "history": {"help": "stored history of the zones"},
     "trips": {"help": "table with one row per trip"},
     "sketches": {"help": "folder of the daily sketches"},
     "requests": {"help": "Parquet table with request_id, event_date, start_date, end_date and ingest_month"},
@@ -34,12 +36,16 @@ OPTIONS = {
     "quarantine": {"help": "table for what is rejected"},
     "model_path": {"help": "folder of the saved model"},
     "source": {"help": "landing area for the stream 'bronze', Bronze table for the others"},
-    "output": {"help": "folder to write to"},
+    "output": {"help": "folder to write the whole result to"},
     "checkpoint": {"help": "folder on shared storage for the stream's progress"},
     "interval": {"help": "time between batches, such as '1 minute'; without it, catch up and end"},
     "files_per_batch": {"type": int, "help": "most files to take in one batch"},
     "month": {"help": "YYYY-MM"},
     "months": {"nargs": "+", "help": "one or more of YYYY-MM"},
+    "start_date": {"help": "from this date, YYYY-MM-DD"},
+    "end_date": {"help": "through this date"},
+    "vendor": {"type": int, "help": "id of the meter vendor"},
+    "min_scatter": {"type": float, "help": "skip dates with fewer than so many times the files they need"},
     "file_format": {"choices": FILE_FORMATS, "help": "format of the landed files"},
     "source_system": {"help": "value of the audit column _source_system"},
     "replace": {"action": "store_true", "help": "replace the month instead of appending to it"},

@@ -1,8 +1,9 @@
-"""Commands that look at the lake and change nothing in it."""
+"""Commands that look at the lake and change nothing in it. With `output`, each writes its whole result."""
 
 from pyspark.sql import SparkSession
 
-from fareflow.cli.common import deliver
+from fareflow.cli.common import deliver, deliver_each
+from fareflow.operators.conform import union_layouts
 from fareflow.operators.lineage import load_history
 from fareflow.operators.versions import delivery_diff
 from fareflow.plans.bronze import months_to_ingest
@@ -14,20 +15,20 @@ from fareflow.sources.layers import Lake, bronze_table, gold_daily_table, gold_z
 from fareflow.sources.zone_lookup import read_zones
 
 
-def status(spark: SparkSession, root: str) -> None:
+def status(spark: SparkSession, root: str, output: str | None = None) -> None:
     """Show what every layer holds of each month."""
-    deliver(reconciliation.layer_totals(spark, Lake.under(root)).orderBy("ingest_month"))
+    deliver(reconciliation.layer_totals(spark, Lake.under(root)).orderBy("ingest_month"), output)
 
 
-def pending(spark: SparkSession, landing: str, bronze: str) -> None:
+def pending(spark: SparkSession, landing: str, bronze: str, output: str | None = None) -> None:
     """List the months that have landed but are not in Bronze."""
     stored = bronze_table(spark, bronze).read(missing_ok=True)
-    deliver(months_to_ingest(list_landing(spark, landing), stored).orderBy("ingest_month"))
+    deliver(months_to_ingest(list_landing(spark, landing), stored, any_ending=True).orderBy("ingest_month"), output)
 
 
-def check_layout(spark: SparkSession, month: str, landing: str) -> None:
+def check_layout(spark: SparkSession, month: str, landing: str, output: str | None = None) -> None:
     """Show where a landed Parquet month departs from the declared layout, and what ingest would lose."""
-    deliver(changes.layout_changes(read_as_landed(spark, landing, month)))
+    deliver(union_layouts(map(changes.layout_changes, read_as_landed(spark, landing, month))), output)
 
 
 def check_reissue(
@@ -38,10 +39,12 @@ def check_reissue(
     deliver(delivery_diff(bronze_table(spark, bronze).read([month]), landed), output)
 
 
-def check_revision(spark: SparkSession, zones: str, revision: str, silver: str, dates: Dates) -> None:
+def check_revision(
+    spark: SparkSession, zones: str, revision: str, silver: str, dates: Dates, output: str | None = None
+) -> None:
     """Show the zones that a revised lookup changes, with their trips and revenue."""
     trips = silver_table(spark, silver).read(dates)
-    deliver(changes.zone_changes(read_zones(spark, zones), read_zones(spark, revision), trips))
+    deliver(changes.zone_changes(read_zones(spark, zones), read_zones(spark, revision), trips), output)
 
 
 def check_requests(spark: SparkSession, requests: str, silver: str, output: str | None = None) -> None:
@@ -49,44 +52,63 @@ def check_requests(spark: SparkSession, requests: str, silver: str, output: str
     deliver(request_coverage(spark.read.parquet(requests), silver_table(spark, silver).read()), output)
 
 
-def check_bronze(spark: SparkSession, bronze: str, months: list[str] | None = None, zones: str | None = None) -> None:
+def check_bronze(
+    spark: SparkSession,
+    bronze: str,
+    months: list[str] | None = None,
+    zones: str | None = None,
+    output: str | None = None,
+) -> None:
     """Show Bronze's loads, its column profile and what cleaning drops; with a lookup, also unknown zone ids."""
     rows = bronze_table(spark, bronze).read(months and checked_months(months))
-    for check in (load_history, profiles.column_profile, audits.rule_impact):
-        deliver(check(rows))
+    results = {"loads": load_history(rows), "columns": profiles.column_profile(rows), "rules": audits.rule_impact(rows)}
     if zones:
-        deliver(audits.unknown_zone_ids(rows, read_zones(spark, zones)))
+        results["unknown_zones"] = audits.unknown_zone_ids(rows, read_zones(spark, zones))
+    deliver_each(results, output)
 
 
-def check_silver(spark: SparkSession, silver: str, dates: Dates, strict: bool = False) -> None:
+def check_silver(
+    spark: SparkSession, silver: str, dates: Dates, strict: bool = False, output: str | None = None
+) -> None:
     """Show Silver's schema, constraint violations, ranges and latest trips."""
     table = silver_table(spark, silver)
     trips = table.read(dates)
     inspection.report_schema("Silver", trips)
-    deliver(constraints.constraint_report(trips))
-    deliver(inspection.summary_stats(trips))
-    deliver(inspection.latest_trips(table.read_latest(inspection.LATEST_TRIPS, dates)))
+    results = {
+        "constraints": constraints.constraint_report(trips),
+        "ranges": inspection.summary_stats(trips),
+        "latest": inspection.latest_trips(table.read_latest(inspection.LATEST_TRIPS, dates)),
+    }
+    deliver_each(results, output)
     if strict:
         constraints.validate_silver(trips)
 
 
-def check_calendar(spark: SparkSession, bronze: str, silver: str, months: list[str] | None = None) -> None:
+def check_calendar(
+    spark: SparkSession, bronze: str, silver: str, months: list[str] | None = None, output: str | None = None
+) -> None:
     """Show the dates of the loaded months that have hours without a Silver trip."""
     delivered = bronze_table(spark, bronze).read(months)
     trips = silver_table(spark, silver).read(months and dates_of(months))
-    deliver(coverage.hours_without_trips(delivered, trips).where("empty_hours > 0").orderBy("event_date"))
+    deliver(coverage.hours_without_trips(delivered, trips).where("empty_hours > 0").orderBy("event_date"), output)
 
 
-def check_gold(spark: SparkSession, gold_daily: str, gold_by_zone: str, silver: str | None = None) -> None:
+def check_gold(
+    spark: SparkSession, gold_daily: str, gold_by_zone: str, silver: str | None = None, output: str | None = None
+) -> None:
     """Show both Gold tables' schema and latest rows, and where they disagree with each other or with Silver."""
     daily, by_zone = gold_daily_table(spark, gold_daily).read(), gold_zone_table(spark, gold_by_zone).read()
     inspection.report_schema("Gold daily", daily)
     inspection.report_schema("Gold by pickup zone", by_zone)
-    deliver(inspection.latest_gold_rows(daily, by_zone))
     counts = reconciliation.with_zone_totals(daily.select("event_date", "trip_count"), by_zone)
-    deliver(counts.where("trip_count != zone_trip_count"))
+    results = {
+        "latest": inspection.latest_gold_rows(daily, by_zone),
+        "against_zones": counts.where("trip_count != zone_trip_count"),
+    }
     if silver:
-        deliver(reconciliation.reconcile_gold(silver_table(spark, silver).read(), daily).where("status != 'ok'"))
+        compared = reconciliation.reconcile_gold(silver_table(spark, silver).read(), daily)
+        results["against_silver"] = compared.where("status != 'ok'")
+    deliver_each(results, output)
 
 
 def smoke(spark: SparkSession) -> None:

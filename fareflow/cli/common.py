@@ -1,5 +1,7 @@
 """What the commands share."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fareflow.sources.zone_lookup import read_zones
@@ -15,6 +17,13 @@ def deliver(rows: DataFrame, output: str | None = None) -> None:
         rows.show(PREVIEW_ROWS, truncate=False)
 
 
+def deliver_each(results: Mapping[str, DataFrame], output: str | None = None) -> None:
+    """Deliver several results, each to the subfolder with its name."""
+    for name, rows in results.items():
+        print(name)
+        deliver(rows, output and f"{output}/{name}")
+
+
 def required_zones(spark: SparkSession, path: str | None) -> DataFrame:
     """The zone dimension, for a command that needs it only for some of its choices."""
     if path is None:

@@ -5,20 +5,29 @@ from pyspark.sql import SparkSession
 from fareflow.cli.common import deliver, required_zones
 from fareflow.operators.lineage import DEFAULT_SOURCE_SYSTEM
 from fareflow.plans.bronze import ingest_month
-from fareflow.plans.compaction import compact_silver
-from fareflow.plans.gold import build_gold_by_borough, build_gold_by_zone, build_gold_daily, catch_up_gold
+from fareflow.plans.compaction import MIN_SCATTER, compact_silver
+from fareflow.plans.gold import (
+    build_gold_by_borough,
+    build_gold_by_zone,
+    build_gold_by_zone_as_of,
+    build_gold_daily,
+    catch_up_gold,
+)
 from fareflow.plans.month_run import DEFAULT_MONTH, Stage, run_month, run_months
+from fareflow.plans.retraction import retract_vendor
 from fareflow.plans.silver import clean_months, merge_late_trips
 from fareflow.plans.trip_table import upsert_trips
+from fareflow.plans.zone_history import merge_editions, read_zone_history
 from fareflow.plans.zone_store import restate_zone_names, upsert_zones
 from fareflow.quality.csv_lines import quarantine_landed_month
-from fareflow.slices import Dates
+from fareflow.slices import Dates, DateSlice
 from fareflow.sources.layers import Lake, silver_table
 from fareflow.sources.zone_lookup import read_zones
 from fareflow.streaming.demand import stream_demand
+from fareflow.streaming.feeds import FILES_PER_BATCH, Feed
 from fareflow.streaming.layers import stream_distinct_trips, stream_to_bronze, stream_to_gold_by_zone, stream_to_silver
 from fareflow.streaming.monitor import stream_outcomes
-from fareflow.streaming.runtime import StreamRun, bronze_stream, landing_stream, wait_for
+from fareflow.streaming.runtime import StreamRun, wait_for
 from fareflow.streaming.spells import stream_spells
 
 STREAMS = {
@@ -103,6 +112,13 @@ def gold_by_zone(spark: SparkSession, silver: str, zones: str, gold: str, dates:
     build_gold_by_zone(spark, silver, zones, gold, dates, restate=restate)
 
 
+def gold_by_zone_as_of(
+    spark: SparkSession, silver: str, editions: str, gold: str, dates: Dates, restate: bool = False
+) -> None:
+    """Build or refresh the daily metrics per pickup zone, under the names in force on each date."""
+    build_gold_by_zone_as_of(spark, silver, editions, gold, dates, restate=restate)
+
+
 def gold_by_borough(
     spark: SparkSession, silver: str, zones: str, gold: str, dates: Dates, restate: bool = False
 ) -> None:
@@ -120,14 +136,28 @@ def merge_late(spark: SparkSession, bronze: str, silver: str, months: list[str]
     print(*sorted(merge_late_trips(spark, bronze, silver, months)), sep="\n")
 
 
+def retract(
+    spark: SparkSession,
+    root: str,
+    zones: str,
+    vendor: int,
+    start_date: str,
+    end_date: str,
+    quarantine: str | None = None,
+) -> None:
+    """Take a vendor's records of a period out of every layer, and list the Gold dates that changed."""
+    lake = Lake.under(root, zones=zones, quarantine=quarantine)
+    print(*retract_vendor(spark, lake, vendor, DateSlice.between(start_date, end_date)), sep="\n")
+
+
 def upsert(spark: SparkSession, silver: str, trips: str, dates: Dates) -> None:
     """Upsert Silver's trips into a table with one row per trip."""
     upsert_trips(silver_table(spark, silver).read(dates), trips)
 
 
-def compact(spark: SparkSession, silver: str, dates: Dates) -> None:
+def compact(spark: SparkSession, silver: str, dates: Dates, min_scatter: float = MIN_SCATTER) -> None:
     """Rewrite Silver dates of many small files, and list them."""
-    print(*compact_silver(spark, silver, dates), sep="\n")
+    print(*compact_silver(spark, silver, dates, min_scatter=min_scatter), sep="\n")
 
 
 def store_zones(spark: SparkSession, zones: str, dimension: str) -> None:
@@ -135,9 +165,18 @@ def store_zones(spark: SparkSession, zones: str, dimension: str) -> None:
     upsert_zones(read_zones(spark, zones), dimension)
 
 
-def restate_zones(spark: SparkSession, revision: str, dimension: str, silver: str, gold: str) -> None:
-    """Upsert a revised lookup into the stored dimension and rebuild Gold by zone."""
-    deliver(restate_zone_names(spark, revision, dimension, silver, gold).where("trip_count != previous_trip_count"))
+def restate_zones(
+    spark: SparkSession, revision: str, dimension: str, silver: str, gold: str, output: str | None = None
+) -> None:
+    """Upsert a revised lookup into the stored dimension, rebuild Gold by zone, and show the rows that changed."""
+    restated = restate_zone_names(spark, revision, dimension, silver, gold)
+    deliver(restated.where("trip_count != previous_trip_count"), output)
+
+
+def zone_history(spark: SparkSession, editions: str, history: str, output: str | None = None) -> None:
+    """Merge dated editions of the lookup into the stored history of the zones, and show it."""
+    merge_editions(spark.read.parquet(editions), history)
+    deliver(read_zone_history(spark, history).orderBy("locationid", "version_no"), output)
 
 
 def stream(
@@ -148,11 +187,11 @@ def stream(
     checkpoint: str,
     zones: str | None = None,
     interval: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> None:
     """Keep a table up to date as files arrive."""
-    rows = (landing_stream if job == "bronze" else bronze_stream)(spark, source, files_per_batch)
-    inputs = [rows, required_zones(spark, zones)] if job == "gold-by-zone" else [rows]
+    feed = Feed(spark, source, files_per_batch)
+    inputs = [feed, required_zones(spark, zones)] if job == "gold-by-zone" else [feed]
     wait_for(STREAMS[job](*inputs, output, StreamRun(checkpoint, interval)))
 
 
@@ -164,12 +203,15 @@ COMMANDS = (
     clean,
     gold_daily,
     gold_by_zone,
+    gold_by_zone_as_of,
     gold_by_borough,
     catch_up,
     merge_late,
+    retract,
     upsert,
     compact,
     store_zones,
     restate_zones,
+    zone_history,
     stream,
 )

@@ -11,7 +11,7 @@ from fareflow.operators.metrics import charge_components, daily_metrics
 from fareflow.operators.versions import deduplicate_trips, net_refunds
 from fareflow.operators.zones import with_zone_names
 from fareflow.plans import summaries
-from fareflow.quality import audits, coverage, profiles
+from fareflow.quality import audits, clock_changes, coverage, profiles
 from fareflow.slices import Dates, checked_months
 from fareflow.sources.layers import bronze_table, silver_table
 from fareflow.sources.zone_lookup import read_zones
@@ -25,6 +25,8 @@ AUDITS = {
     "misdated": audits.misdated_trips,
     "totals": audits.total_amount_gaps,
     "refunds": net_refunds,
+    "endings": audits.rows_by_file_ending,
+    "clock-changes": clock_changes.trips_across_clock_changes,
 }
 
 # Reports take Silver, and some the zone dimension as well.

@@ -1,10 +1,13 @@
+import inspect
 import shlex
 
 import pytest
 
 from fareflow import cli
+from fareflow.plans.month_run import Stage, run_months
 from fareflow.schema import DOUBLE, TRIP_SCHEMA, struct
 from fareflow.sources.layers import gold_daily_table, silver_table
+from fareflow.sources.zone_lookup import read_zones
 from tests.rows import ZONE_CSV, by_date, csv_line, land, land_csv, silver_of, trip, values
 
 
@@ -103,6 +106,28 @@ def test_reports_models_and_streams(spark, fareflow, lake, tmp_path):
     assert "counted 5 rows" in fareflow("smoke")
 
 
+def test_every_check_can_write_its_whole_result(spark, fareflow, lake, tmp_path):
+    checks = set(cli.checks.COMMANDS) - {cli.checks.smoke}
+    assert all("output" in inspect.signature(check).parameters for check in (*checks, cli.jobs.restate_zones))
+    for month in range(1, 8):
+        land(lake.landing, f"2024-0{month}", [trip()])
+    run_months(spark, lake, stop_after=Stage.BRONZE)
+    fareflow(f"check-bronze --bronze {lake.bronze} --output {tmp_path}/checked")
+    assert spark.read.parquet(f"{tmp_path}/checked/columns").count() == 7 * len(TRIP_SCHEMA)
+
+
+def test_editions_and_retractions(spark, fareflow, lake, tmp_path):
+    land(lake.landing, "2024-01", [trip(), trip(vendorid=4)])
+    fareflow(f"run --root {tmp_path} --zones {lake.zones}")
+    period = "--start-date 2024-01-01 --end-date 2024-01-31"
+    assert fareflow(f"retract --root {tmp_path} --zones {lake.zones} --vendor 4 {period}").split() == ["2024-01-10"]
+
+    read_zones(spark, lake.zones).selectExpr("*", "DATE '2024-01-05' AS valid_from").write.parquet(f"{tmp_path}/dated")
+    assert "2024-01-05" in fareflow(f"zone-history --editions {tmp_path}/dated --history {tmp_path}/history")
+    fareflow(f"gold-by-zone-as-of --silver {lake.silver} --editions {tmp_path}/dated --gold {tmp_path}/as_of {period}")
+    assert values(spark.read.parquet(f"{tmp_path}/as_of"), "pu_zone", "trip_count") == [("Harbour", 1)]
+
+
 def test_refused_input_gives_a_message_and_a_failing_exit_code(spark, fareflow, lake):
     gold_daily = f"gold-daily --silver {lake.silver} --gold {lake.gold_daily}"
     assert "no table at" in fareflow(gold_daily, exit_code=1)
