@@ -45,6 +45,8 @@ def sliced(batches: Batches, column: str = "text", max_bytes: int = SLICE_BYTES)
     for batch in batches:
         for rows in bounded_slices(pc.binary_length(batch[column]).fill_null(0).to_numpy(), max_bytes):
             yield batch[rows]
+            # Arrow's allocator would otherwise keep several times the memory that a slice needs.
+            pa.default_memory_pool().release_unused()
 
 
 def supply_package(spark: SparkSession) -> None:
