@@ -2,7 +2,7 @@
 
 import os
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import accumulate, batched, chain
 from pathlib import Path
@@ -38,7 +38,12 @@ def vocabulary_size(tokenizer_path: str) -> int:
 
 
 def encode_documents(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
-    """`doc_id` and `ids` of every row, in the order of the rows: the ids of its whole text, then `end_id`.
+    """`doc_id` and `ids` of every row, in the order of the rows: the ids of its whole text, then `end_id`."""
+    return map_partitions(ids_and_texts(docs), encoding_step(tokenizer_path, end_id), "doc_id long, ids binary")
+
+
+def encoding_step(tokenizer_path: str, end_id: int) -> Callable[[Batches], Iterator[Columns]]:
+    """`encode_documents` within a task, for work that goes on with the ids there.
 
     The file is read here and travels with the job, so executors need no copy of it.
     """
@@ -50,7 +55,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataF
             ended = as_binary(offsets + np.arange(len(offsets)), np.insert(ids, offsets[1:], end_id))
             yield {"doc_id": batch["doc_id"], "ids": ended}
 
-    return map_partitions(ids_and_texts(docs), encode, "doc_id long, ids binary")
+    return encode
 
 
 class _Encoder:

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from fareflow.llm.arrays import TOKEN_ID, as_binary, bounded_slices, from_binary
 from fareflow.llm.corpus import ids_and_texts, shuffle_width
-from fareflow.llm.encoding import encode_documents, vocabulary_size
-from fareflow.llm.tasks import SLICE_BYTES, Batches, Columns, map_partitions, sliced
+from fareflow.llm.encoding import encoding_step, vocabulary_size
+from fareflow.llm.tasks import SLICE_BYTES, Batches, Columns, map_partitions
 from fareflow.llm.token_format import TokenFileReader, TokenFileWriter, bits_for
 from fareflow.sources.files import Folder
 
@@ -45,10 +45,11 @@ def write_token_files(
     if folder.exists("manifest"):
         raise FileExistsError(f"{path} already holds a token dataset")
     uri, bits = folder.uri(), bits_for(max(vocabulary_size(tokenizer_path), end_id + 1))
+    encode = encoding_step(tokenizer_path, end_id)
 
     def write(batches: Batches) -> Iterator[Columns]:
         storage, root = FileSystem.from_uri(uri)
-        task, pending = TaskContext.get().partitionId(), sliced(batches, "ids")
+        task, pending = TaskContext.get().partitionId(), encode(batches)
         for number, first in enumerate(pending):
             name = f"tokens-{task:06d}-{number:04d}-{uuid.uuid4().hex}.bin"
             storage.create_dir(root)
@@ -72,7 +73,7 @@ def write_token_files(
     # Texts are sorted rather than ids: they are smaller, and the sort samples its input in a pass of its own.
     by_id = F.asc_nulls_last("doc_id")
     in_order = ids_and_texts(docs).repartitionByRange(by_id).sortWithinPartitions(by_id, "text")
-    files = map_partitions(encode_documents(in_order, tokenizer_path, end_id), write, _FILES)
+    files = map_partitions(in_order, write, _FILES)
     # One task numbers the files; it sees one row for each.
     start = F.sum("n_tokens").over(Window.orderBy("task", "number")) - F.col("n_tokens")
     manifest = files.select("file", start.alias("start"), "n_tokens", "n_docs", "first_doc_id", "last_doc_id")
