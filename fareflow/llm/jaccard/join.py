@@ -7,6 +7,7 @@ the one with the most shingles counts, and of those the first text. Rows with a
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
 from itertools import batched, groupby
 from typing import NamedTuple
 
@@ -27,10 +28,6 @@ from fareflow.llm.tasks import Batches, Columns, map_partitions, sliced
 from fareflow.operators.joins import broadcast_if_small
 from fareflow.workspace import materialize
 
-# Counters for the frequencies of shingles. One byte of each is broadcast; more of them shorten the index lists.
-COUNTERS = 2**20
-BUNDLE_DOCS = 128
-
 _BUNDLE_TOKENS = 2**19
 # All members of a bundle can reach the document `anchor`, unless it is null.
 _BUNDLES = f"""
@@ -39,14 +36,25 @@ _BUNDLES = f"""
 _OWN_LABEL = "xxhash64(bundle.doc_ids[0], 'bundle')"
 
 
+@dataclass(frozen=True)
+class Tuning:
+    """How the work is divided, which never changes the result.
+
+    `max_counters` bounds the table of shingle frequencies, which is broadcast at one byte per counter.
+    More counters keep the index lists shorter. `bundle_docs` is the most sets that share a pivot.
+    """
+
+    max_counters: int = 2**26
+    bundle_docs: int = 128
+
+
 def similarity_components(
-    docs: DataFrame, similarity: Similarity = Similarity(), *, counters: int = COUNTERS, bundle_docs: int = BUNDLE_DOCS
+    docs: DataFrame, similarity: Similarity = Similarity(), tuning: Tuning = Tuning()
 ) -> DataFrame:
     """One row per `doc_id`: `n_shingles`, and `component_id`, the smallest id that it reaches through links.
 
     Documents that are known to reach each other are not compared, so a huge group of copies or near
-    copies costs time in proportion to its size. `counters` and `bundle_docs` never change the result.
-    Further columns of `docs` are ignored.
+    copies costs time in proportion to its size. Further columns of `docs` are ignored.
     """
 
     def joining_links(left: Bundle, right: Bundle) -> np.ndarray:
@@ -54,7 +62,7 @@ def similarity_components(
         links = np.column_stack([np.concatenate([left.roots, right.roots]), np.concatenate(reached)])
         return np.unique(links[links[:, 0] != links[:, 1]], axis=0)
 
-    sizes, bundles, crowded = _bundle_corpus(docs, similarity, counters, bundle_docs)
+    sizes, bundles, crowded = _bundle_corpus(docs, similarity, tuning)
     bundles = _anchor_crowds(bundles, similarity, crowded)
     labelled = bundles.withColumn("label", F.expr(f"nvl2(anchor, xxhash64(anchor), {_OWN_LABEL})"))
     between = _compare_bundles(labelled, similarity, crowded, joining_links).toDF("left", "right")
@@ -67,9 +75,7 @@ def similarity_components(
     return every.selectExpr("doc_id", "n_shingles", "coalesce(reached, doc_id) AS component_id")
 
 
-def link_counts(
-    docs: DataFrame, similarity: Similarity = Similarity(), *, counters: int = COUNTERS, bundle_docs: int = BUNDLE_DOCS
-) -> DataFrame:
+def link_counts(docs: DataFrame, similarity: Similarity = Similarity(), tuning: Tuning = Tuning()) -> DataFrame:
     """One row per `doc_id`: `n_shingles`, and `n_links`, the number of other documents that it links with.
 
     No row is made for a pair of documents, but every two bundles of a group of near copies are compared.
@@ -80,7 +86,7 @@ def link_counts(
         counts = np.concatenate([links.sum(axis=1), links.sum(axis=0)])
         return np.column_stack([np.concatenate([left.doc_ids, right.doc_ids]), counts])[counts > 0]
 
-    sizes, bundles, crowded = _bundle_corpus(docs, similarity, counters, bundle_docs)
+    sizes, bundles, crowded = _bundle_corpus(docs, similarity, tuning)
     between = _compare_bundles(bundles.withColumn("label", F.expr(_OWN_LABEL)), similarity, crowded, counted_links)
     within = bundles.selectExpr("inline(arrays_zip(bundle.doc_ids, bundle.inner_links)) AS (doc_id, links)")
     totals = within.union(between).groupBy("doc_id").agg(F.sum("links").alias("links"))
@@ -100,27 +106,26 @@ class _Member(NamedTuple):
     tokens: np.ndarray
 
 
-def _bundle_corpus(
-    docs: DataFrame, similarity: Similarity, counters: int, bundle_docs: int
-) -> tuple[DataFrame, DataFrame, int]:
+def _bundle_corpus(docs: DataFrame, similarity: Similarity, tuning: Tuning) -> tuple[DataFrame, DataFrame, int]:
     """The set size of every document, the bundles of those that may have a link, and the first crowded token.
 
     Texts are read three times, since their sets would take twice the room that they do.
     """
     docs = ids_and_texts(docs).where("doc_id IS NOT NULL")
-    order = docs.sparkSession.sparkContext.broadcast(ShingleOrder.of_corpus(docs, similarity.shingle_words, counters))
+    context = docs.sparkSession.sparkContext
+    order = context.broadcast(ShingleOrder.of_corpus(docs, similarity.shingle_words, tuning.max_counters))
     screened = materialize(screen_documents(docs, order, similarity))
 
     # A large family is dealt out in shares that mostly fit into one bundle.
     candidates = screened.where("family IS NOT NULL")
-    shares = candidates.groupBy("family").agg(F.ceil(F.count("*") / (0.75 * bundle_docs)).alias("shares"))
+    shares = candidates.groupBy("family").agg(F.ceil(F.count("*") / (0.75 * tuning.bundle_docs)).alias("shares"))
     dealt = candidates.join(broadcast_if_small(materialize(shares.where("shares > 1"))), "family", "left").selectExpr(
         "doc_id", "xxhash64(family, pmod(xxhash64(doc_id), shares)) AS share"
     )
     texts = docs.join(broadcast_if_small(dealt), "doc_id").repartition("share")
 
     def build(batches: Batches) -> Iterator[Columns]:
-        groups = _bounded_groups(_members(batches, order), bundle_docs)
+        groups = _bounded_groups(_members(batches, order), tuning.bundle_docs)
         return _as_columns(_bundle_row([m.doc_id for m in own], [m.tokens for m in own], similarity) for own in groups)
 
     bundles = map_partitions(texts.sortWithinPartitions("share", "doc_id", "text"), build, _BUNDLES)

@@ -11,13 +11,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from xxhash import xxh3_64_intdigest
 
-from fareflow.llm.arrays import as_binary, offsets_of, run_starts, spread
+from fareflow.llm.arrays import as_binary, from_binary, offsets_of, run_starts, spread
 from fareflow.llm.tasks import Batches, Columns, map_partitions, sliced
 from fareflow.llm.words import split_words
 
 _HASH_BITS = 56
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_SEGMENTS = 64
+# Counters come in segments, within which two bytes name one. Their number grows with the corpus up to a limit.
+SEGMENT_COUNTERS = 2**16
+_COUNTERS_PER_DOC = 4
+_SHINGLES_PER_TALLY = 2**22
 _STEPS_PER_DOUBLING = 3
 # A shingle is crowded if its counter lies at least this far above what chance would put there.
 _CROWD = 256
@@ -51,7 +54,7 @@ def hash_shingles(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.n
 class ShingleOrder:
     """Turns shingles into tokens: the hash, below a level that grows with the shingle's frequency.
 
-    Frequencies come from a fixed number of counters that all shingles share by hash. Any order gives
+    Frequencies come from a bounded number of counters that all shingles share by hash. Any order gives
     the same links; this one makes the first tokens of a set rare, which keeps the index lists short.
     Tokens from `crowded` upwards may be in so many documents that no one task should get them all.
     """
@@ -61,35 +64,27 @@ class ShingleOrder:
     crowded: int
 
     @classmethod
-    def of_corpus(cls, docs: DataFrame, shingle_words: int, counters: int) -> Self:
-        """Count every shingle of `docs`. Tasks add up their counters in segments, and only the sums are collected."""
-        if counters < 1 or counters % _SEGMENTS:
-            raise ValueError(f"the number of counters must be a multiple of {_SEGMENTS}")
-        bounds = np.arange(0, counters + 1, counters // _SEGMENTS)
+    def of_corpus(cls, docs: DataFrame, shingle_words: int, max_counters: int) -> Self:
+        """Count every shingle of `docs`. Each segment is summed by one task, and one byte per counter is collected."""
+        segments = max(min(_COUNTERS_PER_DOC * docs.count(), max_counters) // SEGMENT_COUNTERS, 1)
 
         def count(batches: Batches) -> Iterator[Columns]:
-            counts = np.zeros(counters, np.int64)
+            hit = []
             for batch in sliced(batches):
-                np.add.at(counts, hash_shingles(batch["text"], shingle_words)[1] % counters, 1)
-            if counts.any():
-                narrow = counts.astype(np.min_scalar_type(counts.max()))
-                yield {"segment": range(_SEGMENTS), "counts": as_binary(bounds, narrow)}
-
-        def add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = np.zeros(bounds[1], np.uint64)
-            for batch in batches:
-                for counts in batch["counts"].to_pylist():
-                    total += np.frombuffer(counts, f"u{len(counts) // len(total)}")
-            yield pa.record_batch({"segment": pa.array([key[0]]), "counts": [total.tobytes()]})
-
-        schema = "segment int, counts binary"
-        sums = map_partitions(docs.select("text"), count, schema).groupBy("segment").applyInArrow(add_up, schema)
-        counts = np.zeros((_SEGMENTS, bounds[1]))
-        for segment, total in sums.collect():
-            counts[segment] = np.frombuffer(total, np.uint64)
-        low, middle = np.percentile(counts, [1, 50])
-        crowd = middle - low + max(_CROWD, 4 * (middle - low))
-        return cls(shingle_words, _level(counts.ravel() - low), int(_level(crowd)) << _HASH_BITS)
+                _, hashes = hash_shingles(batch["text"], shingle_words)
+                hit.append((hashes % (segments * SEGMENT_COUNTERS)).astype(np.uint32))
+                if sum(map(len, hit)) >= _SHINGLES_PER_TALLY:
+                    yield _tally(np.concatenate(hit), segments)
+                    hit = []
+            if hit:
+                yield _tally(np.concatenate(hit), segments)
+
+        tallies = map_partitions(docs.select("text"), count, "segment long, counters binary, counts binary")
+        summed = tallies.groupBy("segment").applyInArrow(_segment_levels, "segment long, levels binary, crowded long")
+        levels, crowded = np.zeros((segments, SEGMENT_COUNTERS), np.int8), 1
+        for row in summed.collect():
+            levels[row.segment], crowded = np.frombuffer(row.levels, np.int8), max(crowded, row.crowded)
+        return cls(shingle_words, levels.ravel(), crowded << _HASH_BITS)
 
     def sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The offsets of the texts, and the distinct tokens of each in ascending order."""
@@ -102,5 +97,26 @@ class ShingleOrder:
         return offsets_of(distinct)[offsets], tokens[distinct]
 
 
+def _tally(hit: np.ndarray, segments: int) -> Columns:
+    """For each segment, the counters that were hit and how often. A count beyond a byte takes several entries."""
+    counters, counts = np.unique(hit, return_counts=True)
+    entries, earlier = spread(0, -(-counts // 255))
+    counters, counts = counters[entries], np.minimum(counts[entries] - 255 * earlier, 255).astype(np.uint8)
+    bounds = counters.searchsorted(np.arange(segments + 1) * SEGMENT_COUNTERS)
+    within = (counters % SEGMENT_COUNTERS).astype(np.uint16)
+    return {"segment": range(segments), "counters": as_binary(bounds, within), "counts": as_binary(bounds, counts)}
+
+
+def _segment_levels(key: tuple[pa.Scalar, ...], tallies: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Most counters hold only rare shingles, so their spread shows what chance puts into one."""
+    totals = np.zeros(SEGMENT_COUNTERS)
+    for batch in sliced(tallies, "counters"):
+        _, counters = from_binary(batch["counters"], np.dtype(np.uint16))
+        totals += np.bincount(counters, from_binary(batch["counts"], np.dtype(np.uint8))[1], SEGMENT_COUNTERS)
+    low, middle = np.percentile(totals, [1, 50])
+    crowded = int(_level(middle - low + max(_CROWD, 4 * (middle - low))))
+    yield pa.record_batch({"segment": [key[0]], "levels": [_level(totals - low).tobytes()], "crowded": [crowded]})
+
+
 def _level(excess: np.ndarray) -> np.ndarray:
     return np.minimum(_STEPS_PER_DOUBLING * np.log2(1 + np.maximum(excess, 0)), 127).astype(np.int8)

@@ -6,6 +6,7 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -16,7 +17,8 @@ from fareflow.llm.jaccard import join
 from fareflow.llm.jaccard.bounds import Similarity
 from fareflow.llm.jaccard.bundles import Bundle, index_entries
 from fareflow.llm.jaccard.index import candidate_pairs
-from fareflow.llm.jaccard.join import drop_near_copies, link_counts, similarity_components
+from fareflow.llm.jaccard.join import Tuning, drop_near_copies, link_counts, similarity_components
+from fareflow.llm.jaccard.shingles import SEGMENT_COUNTERS, ShingleOrder
 from fareflow.sqltext import load_sql
 from tests.compare import assert_matches_sql
 from tests.llm.texts import CLASHING, Doc, bag, docs_of, edited, odd_docs, prose
@@ -85,15 +87,15 @@ def test_the_query_matches_its_sql(spark, medium_data):
 @pytest.mark.parametrize(
     ("similarity", "tuning"),
     [
-        (Similarity(4, 85), {}),
-        (Similarity(5, 80), {"bundle_docs": 7}),
-        (Similarity(2, 50), {"bundle_docs": 16, "counters": 64}),
-        (Similarity(1, 100), {"bundle_docs": 1}),
+        (Similarity(4, 85), Tuning()),
+        (Similarity(5, 80), Tuning(bundle_docs=7)),
+        (Similarity(2, 50), Tuning(bundle_docs=16)),
+        (Similarity(1, 100), Tuning(bundle_docs=1)),
     ],
 )
 def test_components_are_exact_however_the_work_is_divided(spark, similarity, tuning):
     docs = tangled_corpus()
-    assert bag(similarity_components(docs_of(spark, docs), similarity, **tuning)) == expected_components(docs, similarity)
+    assert bag(similarity_components(docs_of(spark, docs), similarity, tuning)) == expected_components(docs, similarity)
 
 
 def test_every_link_is_counted_once(spark):
@@ -101,7 +103,7 @@ def test_every_link_is_counted_once(spark):
     sets = shingle_sets(docs, 5)
     degrees = Counter(doc_id for link in all_links(sets, 80) for doc_id in link)
     expected = Counter((doc_id, len(shingles), degrees[doc_id]) for doc_id, shingles in sets.items())
-    assert bag(link_counts(docs_of(spark, docs), bundle_docs=16)) == expected
+    assert bag(link_counts(docs_of(spark, docs), tuning=Tuning(bundle_docs=16))) == expected
 
 
 def test_near_copies_that_link_only_through_their_original_are_not_compared_in_pairs(spark, monkeypatch):
@@ -119,7 +121,8 @@ def test_near_copies_that_link_only_through_their_original_are_not_compared_in_p
 
     monkeypatch.setattr(join, "candidate_pairs", counting)
     docs = numbered(rng, [" ".join(words), *map(near_copy, range(3000))])
-    assert bag(similarity_components(docs_of(spark, docs), bundle_docs=16), "component_id") == {(min(docs)[0],): 3001}
+    components = similarity_components(docs_of(spark, docs), tuning=Tuning(bundle_docs=16))
+    assert bag(components, "component_id") == {(min(docs)[0],): 3001}
     assert compared[0] < 300
 
 
@@ -138,6 +141,14 @@ def test_a_corpus_without_shingles_has_no_links(spark, docs):
     assert bag(similarity_components(docs_of(spark, docs))) == expected_components(docs, Similarity())
 
 
+def test_counters_grow_with_the_corpus_up_to_their_limit_and_put_common_shingles_last(spark):
+    words = "concat_ws(' ', id, if(id % 3 = 0, 'common', NULL), if(id % 1000 = 0, 'uncommon', NULL)) AS text"
+    order = ShingleOrder.of_corpus(spark.range(100_000).selectExpr(words), 1, max_counters=3 * SEGMENT_COUNTERS)
+    assert len(order.levels) == 3 * SEGMENT_COUNTERS
+    rare, uncommon, common = order.sets(pa.array(["77", "uncommon", "common"]))[1]
+    assert rare < uncommon < order.crowded <= common
+
+
 @settings(max_examples=200, deadline=None)
 @given(SETS, SETS)
 def test_overlaps_derived_from_the_pivots_are_the_true_ones(lefts, rights):
