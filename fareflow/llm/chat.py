@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareflow.llm.corpus import or_empty
+from fareflow.operators.joins import broadcast_if_small, join_null_safe
+from fareflow.workspace import materialize
 
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>\n"
 # A line break ends the role, so one inside a role is written like this.
@@ -39,27 +41,27 @@ def format_conversations(turns: DataFrame, loss_role: str = "assistant", part_tu
     Returns `conv_id`, `part`, `formatted` and `loss_spans`: `start` and `end` (code points, end
     exclusive) of each text of `loss_role`, without any control string.
 
-    A conversation whose turns count from 0 and stay below `part_turns` is one row. A longer one is cut
-    by turn number into parts of at most so many turns, which different tasks format. Each part is
-    well-formed by itself, and sorting by `part` puts them in order.
+    A conversation of up to `part_turns` turns is one row, with a null `part`. A longer one is cut into
+    parts of at most so many turns, which different tasks format. Each part is well-formed by itself, and
+    sorting by `part` puts them in order.
 
     Turns are ordered by `turn`, nulls last, and then by role and text. A null role or text is empty.
     Repeated rows stay, rows with a null `conv_id` form one conversation, and further columns are ignored.
     """
     if part_turns < 1:
         raise ValueError("a part holds at least one turn")
-    number = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
-    rows = turns.select("conv_id", number.alias("turn"), or_empty("role").alias("role"), or_empty().alias("text"))
-    rows = rows.withColumn("stretch", F.expr(f"turn DIV {part_turns}"))
-    # Turn numbers may repeat, so a stretch of them may still need more than one part.
-    place = F.row_number().over(Window.partitionBy("conv_id", "stretch").orderBy("turn", "role", "text")) - 1
-    parts = (
-        rows.withColumn("overflow", F.floor(place / part_turns))
-        .groupBy("conv_id", "stretch", "overflow")
-        .agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
+    sizes = turns.groupBy("conv_id").agg(
+        F.count("*").alias("rows"), F.min("turn").cast("double").alias("first"), F.max("turn").alias("last")
     )
-    segments = F.flatten(F.transform(_messages(F.col("turns")), lambda message: _segments(message, loss_role)))
-    return parts.select("conv_id", F.struct("stretch", "overflow").alias("part"), segments.alias("segments")).select(
+    number = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
+    turn = F.struct(number.alias("number"), or_empty("role").alias("role"), or_empty().alias("text"))
+    long_ones = broadcast_if_small(materialize(sizes.where(F.col("rows") > part_turns)))
+    rows = join_null_safe(turns.select("conv_id", turn.alias("turn")), long_ones, ["conv_id"], "left")
+
+    wholes = rows.where("rows IS NULL").groupBy("conv_id").agg(F.collect_list("turn").alias("turns"))
+    parts = wholes.unionByName(_in_parts(rows.where("rows IS NOT NULL"), part_turns), allowMissingColumns=True)
+    segments = F.flatten(F.transform(_messages(F.sort_array("turns")), lambda message: _segments(message, loss_role)))
+    return parts.select("conv_id", "part", segments.alias("segments")).select(
         "conv_id",
         "part",
         F.array_join("segments.text", "").alias("formatted"),
@@ -89,6 +91,23 @@ def masked_texts(formatted: Column, loss_spans: Column) -> Column:
     return F.transform(loss_spans, lambda span: unescape(text_of(span)))
 
 
+def _in_parts(rows: DataFrame, part_turns: int) -> DataFrame:
+    """Cut long conversations into equal stretches of turn numbers, and those that are too full into several parts.
+
+    Copies of a turn travel as one row with their count, and are only written out within each part.
+    """
+    stretch = F.expr(f"floor((turn.number - first) * rows / (last - first + 1) / {part_turns}) AS stretch")
+    distinct = rows.groupBy("conv_id", stretch, "turn").agg(F.count("*").alias("copies"))
+    placed = distinct.withColumn("stop", F.sum("copies").over(Window.partitionBy("conv_id", "stretch").orderBy("turn")))
+    overflows = f"explode(sequence((stop - copies) DIV {part_turns}, (stop - 1) DIV {part_turns})) AS overflow"
+    share = f"least(stop, (overflow + 1) * {part_turns}) - greatest(stop - copies, overflow * {part_turns})"
+    shares = placed.selectExpr("*", overflows).selectExpr(
+        "conv_id", "struct(stretch, overflow) AS part", "turn", f"int({share}) AS share"
+    )
+    written_out = F.flatten(F.collect_list(F.array_repeat("turn", F.col("share"))))
+    return shares.repartition("conv_id", "part").groupBy("conv_id", "part").agg(written_out.alias("turns"))
+
+
 def _messages(turns: Column) -> Column:
     """Fold sorted turns into messages: a role and the texts of its adjacent turns."""
 

@@ -36,11 +36,15 @@ def read_back_digests(parts: DataFrame) -> DataFrame:
         "binary(loss) AS loss",
         "formatted_chars",
     )
-    return map_partitions(spelled.repartition("conv_id").sortWithinPartitions("conv_id", "part"), _digests, _DIGESTS)
+    wholes = spelled.where("part IS NULL").select(
+        "conv_id", "n_turns", F.sha2("turns", 256), "loss_chars", F.sha2("loss", 256), "formatted_chars"
+    )
+    in_order = spelled.where("part IS NOT NULL").repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return map_partitions(in_order, _digests, _DIGESTS).union(wholes)
 
 
 def _digests(batches: Batches) -> Iterator[Columns]:
-    """SHA-256 cannot be merged, so the parts of a conversation stream through it in order, a few at a time."""
+    """SHA-256 cannot be merged, so the parts of a long conversation stream through it in order, a few at a time."""
 
     def digest(conv_id: int | None, parts: Iterator[dict]) -> dict:
         totals = dict.fromkeys(("n_turns", "loss_chars", "formatted_chars"), 0)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fareflow.llm.chat import END, SEPARATOR, START, format_conversations, parse_turns
 from fareflow.llm.chat_audit import read_back_digests
-from tests.compare import physical_plan
+from tests.compare import physical_plan, work_of
 from tests.llm.texts import bag
 
 TURNS = "conv_id long, turn long, role string, text string"
@@ -32,9 +32,7 @@ def expected_digests(rows: list[tuple]) -> Counter:
 def test_adjacent_turns_of_a_role_merge_and_only_answers_bear_loss(spark):
     rows = [(1, 3, "assistant", "\U0001f600"), (1, 0, "user", "Hi"), (1, 2, "assistant", "a<|b"), (1, 1, "user", None)]
     result = format_conversations(spark.createDataFrame(rows, TURNS))
-    plan = physical_plan(result)
-    assert plan.count("Exchange") == 1
-    assert not re.search("Python|Pandas|Arrow", plan)
+    assert not re.search("Python|Pandas|Arrow", physical_plan(result))
     (row,) = result.collect()
     assert row.formatted == f"{START}user\nHi{SEPARATOR}{END}{START}assistant\na<\\|b{SEPARATOR}\U0001f600{END}"
     assert [row.formatted[start:end] for start, end in row.loss_spans] == ["a<\\|b", "\U0001f600"]
@@ -59,8 +57,9 @@ def test_hostile_texts_and_odd_rows_are_read_back_exactly(spark, part_turns):
     assert bag(digests.drop("formatted_chars")) == expected_digests(rows)
 
 
-def test_no_row_gathers_a_whole_long_conversation_even_if_its_turn_numbers_repeat(spark):
+def test_no_row_gathers_a_whole_long_conversation_even_if_its_turns_or_their_numbers_repeat(spark):
     rows = [(1, min(turn, 600), ("user", "assistant")[turn % 2], str(turn)) for turn in range(1500)]
+    rows += rows[300:301] * 700
     parts = format_conversations(spark.createDataFrame(rows, TURNS))
     assert parts.select(F.max(F.size(parse_turns(F.col("formatted"))))).first()[0] == 256
     (digest,) = read_back_digests(parts).collect()
@@ -68,5 +67,12 @@ def test_no_row_gathers_a_whole_long_conversation_even_if_its_turn_numbers_repea
     assert digest.formatted_chars == sum(len(row.formatted) for row in parts.collect())
 
 
+def test_a_short_conversation_is_one_row_and_is_shuffled_once_whatever_its_turn_numbers(spark):
+    rows = [(conv_id, turn, "user", "x") for conv_id in range(200) for turn in (-(2**63), 7, 2**62, None)]
+    parts = format_conversations(spark.createDataFrame(rows, TURNS).coalesce(2))
+    assert bag(parts, "part") == {(None,): 200}
+    assert work_of(spark, read_back_digests(parts).collect).shuffled_rows <= 201
+
+
 def test_no_turns_give_no_conversations(spark):
     assert read_back_digests(format_conversations(spark.createDataFrame([], TURNS))).isEmpty()
