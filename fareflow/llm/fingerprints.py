@@ -97,8 +97,8 @@ def fingerprint_documents(docs: DataFrame, sketches: BottomK = BottomK()) -> Dat
 def merge_by(parts: DataFrame, keys: Sequence[str], sketches: BottomK = BottomK()) -> DataFrame:
     """`keys` and the merged `sketch` of each group, such as the pages of a book or the documents of a source.
 
-    Null keys form a group, and null sketches add nothing. Spark applies the limit on the rank before
-    the shuffle as well, so however large a group is, each task passes on only its k smallest hashes.
+    Null keys form a group, and null sketches add nothing. Hashes are made distinct all over the cluster,
+    and each task then passes on only its k smallest of a group, however large the group is.
     """
     hashes = parts.select(F.struct(*keys).alias("key"), F.explode_outer("sketch").alias("hash"))
     rank = F.row_number().over(Window.partitionBy("key").orderBy(F.asc_nulls_last("hash")))
