@@ -10,6 +10,7 @@ from fareflow.llm.encoding import tokenizer_file
 from fareflow.llm.exact_dedup import mark_exact_copies
 from fareflow.llm.jaccard.bounds import Similarity
 from fareflow.llm.jaccard.join import similarity_components
+from fareflow.llm.labels import is_held_out, training_labels
 from fareflow.llm.packing import list_pieces, pack_documents
 from fareflow.llm.sharding import assign_shards, regular_tree, shard_of
 from fareflow.llm.token_counts import count_by_section
@@ -49,7 +50,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, by a model that has not seen the labels of those marked `held_out`."""
     docs = table(spark, data_dir, "documents")
     scored = with_toxicity(docs, train_toxicity(docs, training_labels(spark, data_dir)))
-    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", "predicted")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,14 +75,5 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return mark_exact_copies(table(spark, data_dir, "documents"))
 
 
-def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labels that models may learn from. A fifth, chosen by a checksum of the id, is held out for testing."""
-    return table(spark, data_dir, "labels").where(~_is_held_out())
-
-
-def _is_held_out() -> Column:
-    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-
-
 def _n_tokens() -> Column:
     return F.expr(f"length(ids) DIV {TOKEN_ID.itemsize}").alias("n_tokens")

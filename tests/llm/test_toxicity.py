@@ -7,7 +7,8 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 
-from fareflow.llm.queries import toxicity_scores, training_labels
+from fareflow.llm.labels import training_labels
+from fareflow.llm.queries import toxicity_scores
 from fareflow.llm.toxicity import ToxicityModel, Training, drop_toxic, train_toxicity, with_toxicity
 from tests.llm.texts import CLASHING, bag, docs_of, odd_docs, prose
 
