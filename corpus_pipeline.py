@@ -10,8 +10,9 @@ from fareflow.llm.encoding import tokenizer_file
 from fareflow.llm.exact_dedup import drop_exact_copies
 from fareflow.llm.jaccard.bounds import Similarity
 from fareflow.llm.jaccard.join import drop_near_copies
+from fareflow.llm.labels import training_labels
 from fareflow.llm.packing import list_pieces, pack_documents
-from fareflow.llm.queries import WORD_TOKENIZER, training_labels
+from fareflow.llm.queries import WORD_TOKENIZER
 from fareflow.llm.toxicity import drop_toxic, train_toxicity
 from fareflow.sources.dataset import table
 from fareflow.workspace import scratch_folder
