@@ -1,3 +1,3 @@
 """Cab-trip data on Spark: landed files to Bronze, Silver and Gold, with checks, reports and models."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
