@@ -58,21 +58,26 @@ def shard_of(key: Column, shards: Sequence[Shard]) -> Column:
     return node
 
 
-def assign_shards(rows: DataFrame, shards: Sequence[Shard], key: str = "doc_id") -> DataFrame:
-    """Add `shard`, and `slot`, which counts a shard's rows from 0 in a repeatable, shuffled order.
+def assign_shards(rows: DataFrame, shards: Sequence[Shard], key: str = "doc_id", row_id: str = "doc_id") -> DataFrame:
+    """Add `shard`, by `key`, and `slot`, which counts a shard's rows from 0 in the order of a hash of `row_id`.
 
-    Columns with those names are replaced and all others kept. Rows with equal or null keys share a
-    shard and get a slot each. No task numbers a whole shard, or all rows of a key: rows are spread over
-    stripes by their content, and each stripe starts where the counts of those before it end.
+    Columns with those two names are replaced and all others kept. Rows with equal or null keys share a
+    shard. Those with equal or null ids get a slot each, in the order of a hash of their content.
+
+    No task numbers a whole shard, or all rows of a hot key: a shard's rows are spread over stripes by
+    their ids, and each stripe starts where the counts of those before it end.
     """
     stripes = shuffle_width(rows)
-    row = F.struct(*rows.drop("shard", "slot")).alias("row")
-    placed = rows.select(row, shard_of(F.col(key), shards).alias("shard"))
-    placed = placed.withColumn("draw", F.xxhash64(F.to_json("row"))).withColumn("stripe", F.pmod("draw", stripes))
-
+    placed = rows.select(
+        F.struct("*").dropFields("shard", "slot").alias("row"),
+        shard_of(F.col(key), shards).alias("shard"),
+        F.xxhash64(row_id).alias("draw"),
+        F.pmod(F.xxhash64(row_id), stripes).alias("stripe"),
+    )
     earlier = F.sum("count").over(Window.partitionBy("shard").orderBy("stripe")) - F.col("count")
     starts = placed.groupBy("shard", "stripe").count().select("shard", "stripe", earlier.alias("first_slot"))
-    place = F.row_number().over(Window.partitionBy("shard", "stripe").orderBy("draw")) - 1
+    in_stripe = Window.partitionBy("shard", "stripe").orderBy("draw", F.xxhash64(F.to_json("row")))
+    place = F.row_number().over(in_stripe) - 1
     numbered = placed.join(broadcast_if_few(starts, len(shards) * stripes), ["shard", "stripe"])
     return numbered.select("row", "shard", (F.col("first_slot") + place).alias("slot")).select("row.*", "shard", "slot")
 
