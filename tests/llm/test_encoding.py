@@ -3,7 +3,7 @@ from collections import Counter
 
 import pyarrow as pa
 import pytest
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
 from fareflow.llm.encoding import FOLDER_VARIABLE, encode_documents, tokenizer_file
 from fareflow.llm.tasks import sliced
@@ -21,6 +21,15 @@ def test_ids_are_those_of_the_whole_text_whether_or_not_spaces_count(spark, name
     )
 
 
+def test_words_that_the_tokenizer_shortens_or_drops_leave_their_neighbours_alone(spark, tokenizer_path, tmp_path):
+    tokenizer = Tokenizer.from_file(tokenizer_path)
+    tokenizer.normalizer = normalizers.Replace("#", "")
+    tokenizer.save(str(tmp_path / "tokenizer.json"))
+    docs = list(enumerate(["one #two ### three", "one", "###", "three #two"]))
+    encoded = encode_documents(docs_of(spark, docs, partitions=1), str(tmp_path / "tokenizer.json"), end_id=7)
+    assert bag(encoded) == Counter((doc_id, as_bytes([*tokenizer.encode(text).ids, 7])) for doc_id, text in docs)
+
+
 def test_a_full_cache_forgets_rare_words_and_stays_right():
     asked = Counter()
 
@@ -39,7 +48,8 @@ def test_a_full_cache_forgets_rare_words_and_stays_right():
 
 def test_a_text_longer_than_a_slice_comes_whole():
     batch = pa.record_batch({"text": ["ab", None, "cd", "e" * 99, "f"]})
-    assert [part["text"].to_pylist() for part in sliced([batch], max_bytes=4)] == [["ab", None, "cd"], ["e" * 99], ["f"]]
+    parts = [part["text"].to_pylist() for part in sliced([batch], max_bytes=4)]
+    assert parts == [["ab", None, "cd"], ["e" * 99], ["f"]]
 
 
 def test_a_missing_folder_is_explained(monkeypatch):

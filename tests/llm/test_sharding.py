@@ -13,7 +13,7 @@ KEYS = 60_000
 
 
 def moves(spark, before: list[Shard], after: list[Shard]) -> Counter:
-    rows = spark.range(KEYS).select(shard_of(F.col("id"), before).alias("old"), shard_of(F.col("id"), after).alias("new"))
+    rows = spark.range(KEYS).select(*(shard_of(F.col("id"), tree) for tree in (before, after))).toDF("old", "new")
     return Counter({(old, new): count for old, new, count in rows.groupBy("old", "new").count().collect()})
 
 
@@ -36,13 +36,15 @@ def test_every_document_has_a_slot_and_a_new_shard_takes_rows_only_into_itself(s
 
 
 def test_shards_get_rows_by_their_weight_whatever_the_order_of_the_tree(spark):
-    tree = [Shard("a", "1", 0, 3), Shard("a", "1", 1), Shard("a", "2", 2, 2), Shard("b", "1", 7, 4), Shard("c", "1", 4, 0)]
+    tree = [Shard("a", "1", 0, 3), Shard("a", "1", 1), Shard("a", "2", 2, 2)]
+    tree += [Shard("b", "1", 7, 4), Shard("c", "1", 4, 0)]
     shares = {pair: count / KEYS for pair, count in moves(spark, tree, tree[::-1]).items()}
     assert shares == pytest.approx({(0, 0): 0.3, (1, 1): 0.1, (2, 2): 0.2, (7, 7): 0.4}, abs=0.008)
 
 
 def test_a_new_region_takes_just_its_fair_share(spark):
-    moved = {pair: count for pair, count in moves(spark, regular_tree(16), regular_tree(17)).items() if len(set(pair)) > 1}
+    grown = moves(spark, regular_tree(16), regular_tree(17))
+    moved = {(old, new): count for (old, new), count in grown.items() if old != new}
     assert moved.keys() == {(old, 16) for old in range(16)}
     assert sum(moved.values()) / KEYS == pytest.approx(1 / 17, abs=0.004)
 

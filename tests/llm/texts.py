@@ -56,7 +56,8 @@ def odd_docs() -> list[Doc]:
 def docs_of(spark: SparkSession, docs: Iterable[Doc], partitions: int = 3) -> DataFrame:
     """The documents, with further columns of clashing names that hold their own name."""
     docs = list(docs)
-    columns = {"doc_id": pa.array([d for d, _ in docs], pa.int64()), "text": pa.array([t for _, t in docs], pa.string())}
+    doc_ids, texts = [doc_id for doc_id, _ in docs], [text for _, text in docs]
+    columns = {"doc_id": pa.array(doc_ids, pa.int64()), "text": pa.array(texts, pa.string())}
     further = {name: pa.array([name] * len(docs), pa.string()) for name in CLASHING}
     return spark.createDataFrame(pa.table(columns | further)).repartition(partitions)
 
