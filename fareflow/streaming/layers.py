@@ -89,5 +89,5 @@ def stream_to_gold_by_zone(bronze: Feed, zones: DataFrame, gold_path: str, run:
 
 def _still_in(bronze: PartitionedTable, listed: Files) -> Files:
     """Without the files that were replaced after a batch listed them; their successors come in a later one."""
-    kept = {month: [path for path in paths if bronze.has_file(month, basename(path))] for month, paths in listed.items()}
+    kept = {month: [path for path in own if bronze.has_file(month, basename(path))] for month, own in listed.items()}
     return {month: paths for month, paths in kept.items() if paths}
