@@ -1,7 +1,7 @@
 """How the text of a CSV field becomes a typed value.
 
 Spark's typed CSV reader takes `NaN` and `1d` for numbers, and can fail a whole job on one
-truncated time. So fields are read as text and converted here. Ingest and the CSV quarantine share
+truncated time. So lines are read as text and converted here. Ingest and the CSV quarantine share
 these expressions, so the quarantine reports exactly the fields that ingest turns into null.
 """
 
@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from fareflow.functions import as_column
-from fareflow.schema import DOUBLE, INT, STRING, WALL_CLOCK
+from fareflow.schema import DOUBLE, INT, STRING, WALL_CLOCK, struct
 
 # A quote inside a quoted field is doubled, and a backslash is an ordinary character.
 CSV_DIALECT = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
+# Spark fails a job on a line with more fields than this; its default is within reach of line noise.
+_MAX_FIELDS = 1_000_000
+
 _NOTATION = {
     INT: r"[+-]?[0-9]+",
     DOUBLE: r"[+-]?([0-9]{1,200}(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]{1,2})?",
@@ -36,10 +39,22 @@ _FIELD = r',((?:"[^"]*+(?:""[^"]*+)*+"?+)?+[^,]*+)'
 
 def parse_field(field: Column | str, kind: DataType) -> Column:
     """The field's value in the given type; null if it is empty or no value of that type."""
-    text = as_column(field)
-    if kind == STRING:
-        return F.when(text != "", text)
-    return F.when(text.rlike(rf"\A{_NOTATION[kind]}\z"), text.try_cast(kind.simpleString()))
+    return _well_formed(as_column(field), kind).try_cast(kind.simpleString())
+
+
+def castable_fields(line: Column | str, schema: StructType) -> Column:
+    """One text per column of `schema`, which is empty or null unless it has the notation of that column's type.
+
+    One pattern clears nearly all lines, which are then just split. Only the rest are parsed field by field.
+    """
+
+    def checked(fields: Column) -> Column:
+        return F.array(*(_well_formed(fields[field.name], field.dataType) for field in schema))
+
+    texts = struct(**dict.fromkeys(schema.names, STRING)).simpleString()
+    parsed = F.from_csv(line, texts, CSV_DIALECT | {"maxColumns": str(_MAX_FIELDS)})
+    split = F.split(F.replace(as_column(line), F.lit('"')), ",")
+    return F.when(is_plain_line(line, schema), split).otherwise(F.transform(F.array(parsed), checked)[0])
 
 
 def is_unreadable(field: Column, kind: DataType) -> Column:
@@ -49,7 +64,8 @@ def is_unreadable(field: Column, kind: DataType) -> Column:
 
 def is_plain_line(line: Column | str, schema: StructType) -> Column:
     """True for a line whose form alone shows that it fits `schema`. Other lines may or may not fit."""
-    fields = ",".join(f"(?:{_PLAIN_NOTATION[field.dataType]})?+" for field in schema)
+    notations = (_PLAIN_NOTATION[field.dataType] for field in schema)
+    fields = ",".join(f'(?:{notation}|"(?:{notation})?+")?+' for notation in notations)
     return as_column(line).rlike(rf"\A{fields}\z")
 
 
@@ -57,3 +73,7 @@ def split_fields(line: Column | str) -> Column:
     """The fields of a line, empty trailing ones included, without the quotes that enclose them."""
     written = F.regexp_extract_all(F.concat(F.lit(","), as_column(line)), F.lit(_FIELD), 1)
     return F.transform(written, lambda field: F.regexp_replace(field, r'(?s)\A"(.*)"\z', "$1"))
+
+
+def _well_formed(text: Column, kind: DataType) -> Column:
+    return F.when(text != "" if kind == STRING else text.rlike(rf"\A{_NOTATION[kind]}\z"), text)

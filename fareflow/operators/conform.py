@@ -7,10 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, StructField
 
-from fareflow.functions.csv_fields import parse_field
-from fareflow.schema import ADDED_SCHEMA, INT, STRING, TRIP_COLUMNS, TRIP_SCHEMA, struct
-
-TRIP_TEXT_SCHEMA = struct(**dict.fromkeys(TRIP_COLUMNS, STRING))
+from fareflow.functions.csv_fields import castable_fields
+from fareflow.schema import ADDED_SCHEMA, INT, TRIP_SCHEMA
 
 
 def conform_layout(rows: DataFrame) -> DataFrame:
@@ -41,6 +39,10 @@ def conform_column(found: StructField | None, declared: StructField) -> Column:
     return F.expr(value).alias(declared.name)
 
 
-def parse_text_columns(fields: DataFrame) -> DataFrame:
-    """The trip columns, converted from CSV text. An unreadable field is null; its row stays."""
-    return fields.select(*(parse_field(f.name, f.dataType).alias(f.name) for f in TRIP_SCHEMA))
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """The trip columns, converted from the CSV in `line_text`. An unreadable field is null; its row stays."""
+    values = (
+        f"if(fields[{place}] = '', NULL, try_cast(fields[{place}] AS {field.dataType.simpleString()})) AS {field.name}"
+        for place, field in enumerate(TRIP_SCHEMA)
+    )
+    return lines.select(castable_fields("line_text", TRIP_SCHEMA).alias("fields")).selectExpr(*values)

@@ -12,8 +12,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareflow.functions.csv_fields import CSV_DIALECT
-from fareflow.operators.conform import TRIP_TEXT_SCHEMA, conform_layout, parse_text_columns, union_layouts
+from fareflow.operators.conform import conform_layout, parse_lines, union_layouts
 from fareflow.slices import MONTH_PATTERN, parse_month
 from fareflow.sources.files import Folder, literal_path
 
@@ -26,8 +25,8 @@ _NOT_CSV = r"(?i)\.(parquet|tmp|part|partial|crdownload|_copying_|zip|7z|xz|tar|
 _IN_MONTH_FOLDER = rf"(?:\A|/)ingest_month=({MONTH_PATTERN})/[^/._][^/]*\z"
 _FORMAT_ENDING = rf"\.({'|'.join(FILE_FORMATS)})\z"
 
-# Spark fails a job on a line with more fields than this; its default is within reach of line noise.
-_MAX_CSV_FIELDS = 1_000_000
+# Makes the CSV reader skip headers and blank lines, but leave lines whole: no text holds these noncharacters.
+_WHOLE_LINES = {"header": True, "sep": "\uffff\ufffe\uffff", "quote": "", "escape": ""}
 
 
 class MonthNotLandedError(FileNotFoundError):
@@ -103,8 +102,7 @@ def _parquet_scans(spark: SparkSession, paths: Sequence[str]) -> list[DataFrame]
 
 
 def _csv_scan(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    reader = spark.read.options(header=True, maxColumns=_MAX_CSV_FIELDS, **CSV_DIALECT)
-    return parse_text_columns(reader.csv([literal_path(path) for path in paths], TRIP_TEXT_SCHEMA))
+    return parse_lines(spark.read.csv([literal_path(path) for path in paths], "line_text string", **_WHOLE_LINES))
 
 
 def list_landing(spark: SparkSession, landing_path: str, months: Iterable[str] | None = None) -> DataFrame:
