@@ -1,12 +1,18 @@
 """Weighted PageRank of zones."""
 
+from itertools import combinations_with_replacement
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareflow.network.graph import materialize_measured, moved_to, trip_links
 from fareflow.workspace import cached
 
-_STEPS_PER_CHECKPOINT = 6
+# The steps between two checkpoints. Step n leaves the column `change_n`.
+_STEPS = range(7)
+_PRODUCTS = {f"{a}_{b}": f"sum(change_{a} * change_{b})" for a, b in combinations_with_replacement(_STEPS, 2)}
+_SUMS = {"total": "sum(score)", "moved": f"sum(abs(change_{_STEPS[-1]}))", **_PRODUCTS}
 
 
 def rank_zones(silver: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
@@ -31,24 +37,34 @@ def rank_zones(silver: DataFrame, damping: float = 0.85, tolerance: float = 1e-1
 
 
 def _converge(moves: DataFrame, scores: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    jumps = 1 - damping
+    assured = np.inf
     while True:
-        for _ in range(_STEPS_PER_CHECKPOINT):
-            scores = _step(moves, scores, jumps)
-        scores, progress = materialize_measured(
-            scores, total="sum(score)", drained="avg(before - score)", moved="sum(abs(before - score))"
-        )
+        for step in _STEPS:
+            scores = _step(moves, scores, step, 1 - damping)
+        scores, sums = materialize_measured(scores, **_SUMS)
         # A step shrinks the error by the factor `damping`; dividing by the total can double it.
-        if 2 * progress["moved"] / progress["total"] * damping / (1 - damping) <= tolerance:
-            return scores.select("locationid", (F.col("score") / progress["total"]).alias("score"))
-        # Jumps reach all zones alike, so their amount only scales the limit. Matching it to what
-        # drains away in zones without outgoing trips just gets there sooner.
-        jumps += progress["drained"]
+        if 2 * sums["moved"] * damping / (1 - damping) <= tolerance * sums["total"]:
+            # Jumps reach all zones alike, so what drains away in zones without outgoing trips only scales the limit.
+            return scores.select("locationid", (F.col("score") / sums["total"]).alias("score"))
+        # Leaping ahead is given up as soon as it does worse than plain steps are sure to do.
+        assured = sums["moved"] * damping ** len(_STEPS) if sums["moved"] <= assured else 0
+        scores = _extrapolated(scores, sums) if assured else scores
 
 
-def _step(moves: DataFrame, scores: DataFrame, jumps: float) -> DataFrame:
-    """Every zone's next `score`, beside the one `before` it. Only each task's sums per zone are shuffled."""
+def _step(moves: DataFrame, scores: DataFrame, step: int, jumps: float) -> DataFrame:
+    """Every zone's next `score`, and its changes since the checkpoint. Only each task's sums per zone are shuffled."""
+    earlier = [f"change_{number}" for number in range(step)]
+    own = (F.expr(f"max(if(from_zone = to_zone, {name}, NULL)) AS {name}") for name in ("score", *earlier))
     arriving = moves.join(scores.hint("shuffle_hash"), F.expr("from_zone = locationid"))
-    return arriving.groupBy(F.expr("to_zone AS locationid")).agg(
-        F.expr(f"sum(chance * score) + {jumps!r}D AS score"), F.expr("max(if(from_zone = to_zone, score, 0)) AS before")
-    )
+    summed = arriving.groupBy("to_zone").agg(F.expr(f"sum(chance * score) + {jumps!r}D AS next"), *own)
+    return summed.selectExpr("to_zone AS locationid", "next AS score", *earlier, f"next - score AS change_{step}")
+
+
+def _extrapolated(scores: DataFrame, sums: dict[str, float]) -> DataFrame:
+    """The blend of the last steps' scores whose change is smallest (reduced rank extrapolation)."""
+    products = np.array([[sums[f"{min(a, b)}_{max(a, b)}"] for a in _STEPS] for b in _STEPS])
+    scale = products.diagonal() ** -0.5
+    blend = scale * np.linalg.solve(products * np.outer(scale, scale) + 1e-13 * np.eye(len(_STEPS)), scale)
+    undone = (np.cumsum(blend) - blend) / blend.sum()
+    correction = " + ".join(f"{share!r}D * change_{step}" for step, share in enumerate(undone.tolist()))
+    return scores.selectExpr("locationid", f"score - ({correction}) AS score")
