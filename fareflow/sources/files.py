@@ -44,9 +44,9 @@ class Folder:
             return bytes(stream.readAllBytes())
 
     def publish(self, staged: str, name: str) -> None:
-        """Give a finished file its final name, which must not exist yet."""
+        """Give a finished file its final name. One that has the name already is taken to be the same."""
         self._storage.mkdirs(self._below(name).getParent())
-        if self.exists(name) or not self._storage.rename(self._below(staged), self._below(name)):
+        if not self.exists(name) and not self._storage.rename(self._below(staged), self._below(name)):
             raise OSError(f"could not publish {staged} as {name} in {self._path.toString()}")
 
     def names(self, subfolder: str = ".") -> list[str]:

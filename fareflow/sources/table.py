@@ -68,8 +68,9 @@ class PartitionedTable:
         return sorted(self._values(labels, only) - self.emptied(only))
 
     def emptied(self, only: Container[Partition] | None = None) -> set[Partition]:
-        """The former partitions that a restatement has left without rows."""
-        return {value for value in self._values(self._root.names(_EMPTIED), only) if not any(self.files(value))}
+        """The former partitions that a restatement has left without rows. An expired folder is none of them."""
+        marked = self._values(self._root.names(_EMPTIED), only)
+        return {value for value in marked if self._root.exists(self._folder_name(value)) and not any(self.files(value))}
 
     def files(self, partition: Partition) -> Iterator[str]:
         """Lazily, the names of a partition's data files. Every write gives its files new names."""

@@ -1,3 +1,5 @@
+import shutil
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -89,6 +91,14 @@ def test_catching_up_keeps_the_history_that_silver_no_longer_has(spark, lake):
     assert by_date(gold_daily_table(spark, lake.gold_daily).read()) == {"2019-06-01": 1, DATES[0]: 1}
 
 
+def test_a_date_that_was_once_emptied_keeps_its_history_when_it_expires_later(spark, lake, tmp_path):
+    for days in (DATES[:2], DATES[1:2], DATES[:2]):
+        write_silver(spark, lake, [trip(day) for day in days])
+    catch_up_gold(spark, lake)
+    expired = shutil.copytree(lake.silver, tmp_path / "later", ignore=shutil.ignore_patterns(f"*={DATES[0]}"))
+    assert catch_up_gold(spark, replace(lake, silver=str(expired))) == []
+
+
 def test_gold_does_not_catch_up_with_a_silver_that_breaks_a_constraint(spark, lake):
     silver_table(spark, lake.silver).overwrite(with_derived_columns(bronze_of(spark, [trip(fare_amount=-1.0)])))
     with pytest.raises(ConstraintViolationError):
