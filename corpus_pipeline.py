@@ -19,8 +19,8 @@ from fareflow.workspace import scratch_folder
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Train on the dataset's labels and drop what the model rejects. Null and empty texts get the lowest score."""
-    return drop_toxic(docs, train_toxicity(docs, training_labels(spark, sf_dir)))
+    """Drop what a model of the dataset's labelled documents rejects. Null and empty texts get the lowest score."""
+    return drop_toxic(docs, train_toxicity(table(spark, sf_dir, "documents"), training_labels(spark, sf_dir)))
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
