@@ -8,7 +8,7 @@ of one thing thus draws examples that need little of it.
 Each task packs its own rows, a bounded pool at a time, so nothing is shuffled and no key can be hot.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import astuple, dataclass
 from typing import NamedTuple, Self
 
@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareflow.llm.arrays import TOKEN_ID, as_binary, as_lists, bounded_slices, from_binary, offsets_of
-from fareflow.llm.encoding import encode_documents
+from fareflow.llm.corpus import ids_and_texts
+from fareflow.llm.encoding import encoding_step
 from fareflow.llm.tasks import Batches, Columns, map_partitions
 
 _SEQUENCES = """
@@ -86,27 +87,23 @@ def pack_examples(
     """
     prompt = F.lit(0) if prompt_tokens is None else F.coalesce(prompt_tokens, F.lit(0))
     rows = examples.select(F.col("doc_id").cast("long"), "ids", prompt.cast("long").alias("prompt_tokens"))
-
-    def pack(batches: Batches) -> Iterator[Columns]:
-        pool_tokens = _POOL_SEQUENCES * limits.tokens
-        for batch in batches:
-            lengths = np.diff(from_binary(batch["ids"])[0])
-            for pool in bounded_slices(np.maximum(lengths, pool_tokens // _POOL_EXAMPLES), pool_tokens):
-                if lengths[pool].any():
-                    yield _pack_pool(batch[pool], limits, max_gap, pad_id)
-
-    sequences = map_partitions(rows.sortWithinPartitions(*rows.columns), pack, _SEQUENCES)
-    return sequences.select(F.monotonically_increasing_id().alias("sequence_id"), "*")
+    return _pack(rows, iter, limits, max_gap, pad_id)
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer_path: str, end_id: int, limits: Limits = Limits(), max_gap: int = 4
+    docs: DataFrame, tokenizer_path: str, end_id: int, limits: Limits = Limits(), max_gap: int = 4, pad_id: int = 0
 ) -> DataFrame:
     """Encode plain documents and pack them as `pack_examples` does, cutting them where that saves padding.
 
     Each document ends with `end_id`, so a null or empty text is a segment of one token.
     """
-    return pack_examples(encode_documents(docs, tokenizer_path, end_id), limits, max_gap=max_gap)
+    encode = encoding_step(tokenizer_path, end_id)
+
+    def as_examples(batches: Batches) -> Batches:
+        for encoded in encode(batches):
+            yield pa.record_batch({**encoded, "prompt_tokens": np.zeros(len(encoded["ids"]), np.int64)})
+
+    return _pack(ids_and_texts(docs), as_examples, limits, max_gap, pad_id)
 
 
 def list_pieces(sequences: DataFrame) -> DataFrame:
@@ -120,6 +117,22 @@ def list_pieces(sequences: DataFrame) -> DataFrame:
     return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
+def _pack(
+    rows: DataFrame, as_examples: Callable[[Batches], Batches], limits: Limits, max_gap: int | None, pad_id: int
+) -> DataFrame:
+    def pack(batches: Batches) -> Iterator[Columns]:
+        pool_tokens = _POOL_SEQUENCES * limits.tokens
+        for batch in as_examples(batches):
+            lengths = np.diff(from_binary(batch["ids"])[0])
+            for pool in bounded_slices(np.maximum(lengths, pool_tokens // _POOL_EXAMPLES), pool_tokens):
+                if lengths[pool].any():
+                    yield _pack_pool(batch[pool], limits, max_gap, pad_id)
+
+    # Sorted, so that a task that runs again packs its rows in the same way.
+    sequences = map_partitions(rows.sortWithinPartitions(*rows.columns), pack, _SEQUENCES)
+    return sequences.select(F.monotonically_increasing_id().alias("sequence_id"), "*")
+
+
 def _pack_pool(pool: pa.RecordBatch, limits: Limits, max_gap: int | None, pad_id: int) -> Columns:
     id_offsets, ids = from_binary(pool["ids"])
     doc_tokens = np.diff(id_offsets)

@@ -49,6 +49,8 @@ _STEM_LENGTHS = range(3, 11)
 # A term recurs in a text that has it twice or more, and at least once in so many words.
 _RECURS_WITHIN = 150
 _RECURRING = "+"
+# All terms of this much text are held as Python objects at a time.
+_TALLY_BYTES = 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -192,8 +194,8 @@ def _telling_terms(examples: DataFrame, limit: int) -> list[str]:
     """The terms that are most clearly commoner in toxic texts, by their likelihood ratio; longer ones first on ties."""
 
     def count(batches: Batches) -> Iterator[Columns]:
-        terms_of = lru_cache(maxsize=2**15)(_terms)
-        for batch in sliced(batches):
+        terms_of = lru_cache(maxsize=2**14)(_terms)
+        for batch in sliced(batches, max_bytes=_TALLY_BYTES):
             texts, toxic = Counter(), Counter()
             for text, is_toxic in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist(), strict=True):
                 terms = _text_terms(text, terms_of)
