@@ -29,6 +29,8 @@ from fareflow.operators.joins import broadcast_if_small
 from fareflow.workspace import materialize
 
 _BUNDLE_TOKENS = 2**19
+# In a crowd, this many bundles are sorted anew at a time, into bundles of up to half their joint size.
+_REGROUPED = 16
 # All members of a bundle can reach the document `anchor`, unless it is null.
 _BUNDLES = f"""
     anchor long, bundle {BUNDLE_TYPE}, entries struct<token array<long>, size array<long>, position array<long>>
@@ -63,13 +65,15 @@ def similarity_components(
         return np.unique(links[links[:, 0] != links[:, 1]], axis=0)
 
     sizes, bundles, crowded = _bundle_corpus(docs, similarity, tuning)
-    bundles = _anchor_crowds(bundles, similarity, crowded)
+    bundles = _anchor_crowds(bundles, similarity, crowded, tuning)
     labelled = bundles.withColumn("label", F.expr(f"nvl2(anchor, xxhash64(anchor), {_OWN_LABEL})"))
     between = _compare_bundles(labelled, similarity, crowded, joining_links).toDF("left", "right")
-    to_anchors = bundles.selectExpr("explode(array_distinct(bundle.roots)) AS left", "anchor AS right")
-    merged = smallest_reachable(between.union(to_anchors.where("left != right")))
-
     members = bundles.selectExpr("inline(arrays_zip(bundle.doc_ids, bundle.roots)) AS (doc_id, node)")
+    to_anchors = bundles.selectExpr("anchor", "explode(array_distinct(bundle.roots)) AS node").where("anchor != node")
+    # An anchor need not be the root of its own bundle.
+    of_anchors = members.join(to_anchors.select("anchor").distinct(), F.expr("doc_id = anchor"), "left_semi")
+    merged = smallest_reachable(between.union(to_anchors).union(of_anchors))
+
     reached = members.join(merged, "node", "left").selectExpr("doc_id", "coalesce(smallest, node) AS reached")
     every = sizes.join(reached, "doc_id", "left")
     return every.selectExpr("doc_id", "n_shingles", "coalesce(reached, doc_id) AS component_id")
@@ -101,9 +105,9 @@ def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
 
 
 class _Member(NamedTuple):
-    share: int
     doc_id: int
     tokens: np.ndarray
+    share: int | None = None
 
 
 def _bundle_corpus(docs: DataFrame, similarity: Similarity, tuning: Tuning) -> tuple[DataFrame, DataFrame, int]:
@@ -126,7 +130,7 @@ def _bundle_corpus(docs: DataFrame, similarity: Similarity, tuning: Tuning) -> t
 
     def build(batches: Batches) -> Iterator[Columns]:
         groups = _bounded_groups(_members(batches, order), tuning.bundle_docs)
-        return _as_columns(_bundle_row([m.doc_id for m in own], [m.tokens for m in own], similarity) for own in groups)
+        return _as_columns(_bundle_row(members, similarity) for members in groups)
 
     bundles = map_partitions(texts.sortWithinPartitions("share", "doc_id", "text"), build, _BUNDLES)
     return screened.drop("family"), materialize(bundles), order.value.crowded
@@ -136,7 +140,7 @@ def _members(batches: Batches, order: Broadcast[ShingleOrder]) -> Iterator[_Memb
     for batch in sliced(batches):
         offsets, tokens = order.value.sets(batch["text"])
         sets = np.split(tokens, offsets[1:-1])
-        yield from map(_Member, batch["share"].to_pylist(), batch["doc_id"].to_pylist(), sets)
+        yield from map(_Member, batch["doc_id"].to_pylist(), sets, batch["share"].to_pylist())
 
 
 def _bounded_groups(members: Iterable[_Member], bundle_docs: int) -> Iterator[list[_Member]]:
@@ -152,17 +156,16 @@ def _bounded_groups(members: Iterable[_Member], bundle_docs: int) -> Iterator[li
         yield group
 
 
-def _bundle_row(
-    doc_ids: Sequence[int], sets: Sequence[np.ndarray], similarity: Similarity, anchor: int | None = None
-) -> dict:
-    bundle = Bundle.of_sets(np.asarray(doc_ids, np.int64), sets, similarity)
+def _bundle_row(members: Sequence[_Member], similarity: Similarity, anchor: int | None = None) -> dict:
+    doc_ids, sets, _ = zip(*members, strict=True)
+    bundle = Bundle.of_sets(np.array(doc_ids, np.int64), sets, similarity)
     if anchor is None and (bundle.roots == bundle.roots[0]).all():
         anchor = bundle.roots[0]
     return {"anchor": anchor, "bundle": vars(bundle), "entries": index_entries(sets, similarity)}
 
 
 def _as_columns(rows: Iterable[dict]) -> Iterator[Columns]:
-    for some in batched(rows, 32):
+    for some in batched(rows, 16):
         yield {name: [row[name] for row in some] for name in some[0]}
 
 
@@ -171,23 +174,27 @@ def _entries(bundles: DataFrame) -> DataFrame:
     return bundles.selectExpr("label", zipped)
 
 
-def _anchor_crowds(bundles: DataFrame, similarity: Similarity, crowded: int) -> DataFrame:
+def _anchor_crowds(bundles: DataFrame, similarity: Similarity, crowded: int, tuning: Tuning) -> DataFrame:
     """Give the bundles of a large group one anchor, so that they need not be compared with each other.
 
     The anchor comes from the bundle with the set that has the fewest tokens of its own before the
-    crowded ones. Members that do not reach it move to a bundle of their own, which is compared as usual.
+    crowded ones. Members that do not reach it go to bundles of their own, which are compared as usual.
+    Both kinds are made large, because every comparison ships its two bundles.
     """
 
-    def split(batches: Batches) -> Iterator[dict]:
-        for batch in batches:
-            for stored, anchor, tokens in zip(batch["bundle"], batch["root"].to_pylist(), batch["pivot"], strict=True):
-                bundle = Bundle.from_arrow(stored)
-                centre = Bundle.of_sets(np.array([anchor]), [tokens.values.to_numpy()], similarity)
+    def regroup(batches: Batches) -> Iterator[dict]:
+        rows = (row for batch in batches for row in batch.to_struct_array())
+        for (anchor, _), stored in groupby(rows, lambda row: (row["root"].as_py(), row["share"].as_py())):
+            members = {anchor: [], None: []}
+            for row in stored:
+                bundle = Bundle.from_arrow(row["bundle"])
+                centre = Bundle.of_sets(np.array([anchor]), [row["pivot"].values.to_numpy()], similarity)
                 reaches = np.isin(bundle.roots, bundle.roots[bundle.links(centre, similarity)[:, 0]])
-                sets = bundle.sets()
-                for chosen, reached in ((np.flatnonzero(reaches), anchor), (np.flatnonzero(~reaches), None)):
-                    if len(chosen):
-                        yield _bundle_row(bundle.doc_ids[chosen], [sets[n] for n in chosen], similarity, reached)
+                for member, reached in zip(map(_Member, bundle.doc_ids, bundle.sets()), reaches, strict=True):
+                    members[anchor if reached else None].append(member)
+            for reached, own in members.items():
+                for group in _bounded_groups(own, _REGROUPED * tuning.bundle_docs // 2):
+                    yield _bundle_row(group, similarity, reached)
 
     in_crowd = F.element_at("entries.token", -1) >= crowded
     crowd = bundles.where(in_crowd).withColumn("label", F.col("bundle.doc_ids")[0])
@@ -195,9 +202,17 @@ def _anchor_crowds(bundles: DataFrame, similarity: Similarity, crowded: int) ->
     entries = entries.groupBy("token", "label").agg(F.min("position").alias("position"))
     earliest = entries.groupBy("token").agg(F.min(F.struct("position", "label")).alias("holder"))
     centres = entries.join(earliest, "token").groupBy("label").agg(F.min("holder")["label"].alias("centre"))
-    pivots = crowd.selectExpr("label AS centre", "bundle.roots[0] AS root", "bundle.pivot")
-    paired = crowd.join(centres, "label").join(pivots, "centre").select("bundle", "root", "pivot")
-    anchored = map_partitions(paired, lambda batches: _as_columns(split(batches)), _BUNDLES)
+    centres = materialize(centres)
+    shares = centres.groupBy("centre").agg(F.ceil(F.count("*") / _REGROUPED).alias("shares"))
+    pivots = crowd.selectExpr("label AS centre", "bundle.roots[0] AS root", "bundle.pivot").join(shares, "centre")
+    dealt = (
+        crowd.join(centres, "label")
+        .join(pivots, "centre")
+        .selectExpr("root", "pmod(xxhash64(label), shares) AS share", "label", "bundle", "pivot")
+        .repartition("root", "share")
+        .sortWithinPartitions("root", "share", "label")
+    )
+    anchored = map_partitions(dealt, lambda batches: _as_columns(regroup(batches)), _BUNDLES)
     return bundles.where(~in_crowd).union(materialize(anchored))
 
 

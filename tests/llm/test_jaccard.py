@@ -98,6 +98,15 @@ def test_components_are_exact_however_the_work_is_divided(spark, similarity, tun
     assert bag(similarity_components(docs_of(spark, docs), similarity, tuning)) == expected_components(docs, similarity)
 
 
+def test_crowds_that_overlap_and_hold_together_only_in_part_are_told_apart(spark):
+    rng = random.Random(11)
+    words = prose(rng, 110).split()
+    originals = [" ".join(words[start : start + 70]) for start in (0, 5, 12, 30, 40)]
+    docs = numbered(rng, [edited(rng, text, rng.randint(1, 2)) for text in originals for _ in range(300)])
+    found = similarity_components(docs_of(spark, docs), tuning=Tuning(bundle_docs=4))
+    assert bag(found) == expected_components(docs, Similarity())
+
+
 def test_every_link_is_counted_once(spark):
     docs = tangled_corpus()
     sets = shingle_sets(docs, 5)
