@@ -17,8 +17,9 @@ from fareflow.llm.words import split_words
 
 _HASH_BITS = 56
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-# Counters come in segments, within which two bytes name one. Their number grows with the corpus up to a limit.
-SEGMENT_COUNTERS = 2**16
+# Counters come in segments, small enough to keep many tasks busy. Their number grows with the corpus up to a limit.
+SEGMENT_COUNTERS = 2**12
+_MIN_COUNTERS = 2**16
 _COUNTERS_PER_DOC = 4
 _SHINGLES_PER_TALLY = 2**22
 _STEPS_PER_DOUBLING = 3
@@ -66,7 +67,8 @@ class ShingleOrder:
     @classmethod
     def of_corpus(cls, docs: DataFrame, shingle_words: int, max_counters: int) -> Self:
         """Count every shingle of `docs`. Each segment is summed by one task, and one byte per counter is collected."""
-        segments = max(min(_COUNTERS_PER_DOC * docs.count(), max_counters) // SEGMENT_COUNTERS, 1)
+        wanted = max(_COUNTERS_PER_DOC * docs.count(), _MIN_COUNTERS)
+        segments = max(min(wanted, max_counters, 2**32) // SEGMENT_COUNTERS, 1)
 
         def count(batches: Batches) -> Iterator[Columns]:
             hit = []
@@ -79,7 +81,7 @@ class ShingleOrder:
             if hit:
                 yield _tally(np.concatenate(hit), segments)
 
-        tallies = map_partitions(docs.select("text"), count, "segment long, counters binary, counts binary")
+        tallies = map_partitions(docs.select("text"), count, "segment long, gaps binary, counts binary")
         summed = tallies.groupBy("segment").applyInArrow(_segment_levels, "segment long, levels binary, crowded long")
         levels, crowded = np.zeros((segments, SEGMENT_COUNTERS), np.int8), 1
         for row in summed.collect():
@@ -98,20 +100,22 @@ class ShingleOrder:
 
 
 def _tally(hit: np.ndarray, segments: int) -> Columns:
-    """For each segment, the counters that were hit and how often. A count beyond a byte takes several entries."""
+    """Per segment, the gaps between the counters that were hit, and their counts. Large counts are split."""
     counters, counts = np.unique(hit, return_counts=True)
     entries, earlier = spread(0, -(-counts // 255))
     counters, counts = counters[entries], np.minimum(counts[entries] - 255 * earlier, 255).astype(np.uint8)
     bounds = counters.searchsorted(np.arange(segments + 1) * SEGMENT_COUNTERS)
-    within = (counters % SEGMENT_COUNTERS).astype(np.uint16)
-    return {"segment": range(segments), "counters": as_binary(bounds, within), "counts": as_binary(bounds, counts)}
+    gaps = np.minimum(np.diff(counters, prepend=0), counters % SEGMENT_COUNTERS).astype(np.uint16)
+    return {"segment": range(segments), "gaps": as_binary(bounds, gaps), "counts": as_binary(bounds, counts)}
 
 
 def _segment_levels(key: tuple[pa.Scalar, ...], tallies: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Most counters hold only rare shingles, so their spread shows what chance puts into one."""
     totals = np.zeros(SEGMENT_COUNTERS)
-    for batch in sliced(tallies, "counters"):
-        _, counters = from_binary(batch["counters"], np.dtype(np.uint16))
+    for batch in sliced(tallies, "gaps"):
+        offsets, gaps = from_binary(batch["gaps"], np.dtype(np.uint16))
+        walked = offsets_of(gaps)
+        counters = walked[1:] - np.repeat(walked[offsets[:-1]], np.diff(offsets))
         totals += np.bincount(counters, from_binary(batch["counts"], np.dtype(np.uint8))[1], SEGMENT_COUNTERS)
     low, middle = np.percentile(totals, [1, 50])
     crowded = int(_level(middle - low + max(_CROWD, 4 * (middle - low))))
