@@ -71,7 +71,8 @@ def similarity_components(
     members = bundles.selectExpr("inline(arrays_zip(bundle.doc_ids, bundle.roots)) AS (doc_id, node)")
     to_anchors = bundles.selectExpr("anchor", "explode(array_distinct(bundle.roots)) AS node").where("anchor != node")
     # An anchor need not be the root of its own bundle.
-    of_anchors = members.join(to_anchors.select("anchor").distinct(), F.expr("doc_id = anchor"), "left_semi")
+    anchors = broadcast_if_small(materialize(to_anchors.select("anchor").distinct()))
+    of_anchors = members.join(anchors, F.expr("doc_id = anchor"), "left_semi")
     merged = smallest_reachable(between.union(to_anchors).union(of_anchors))
 
     reached = members.join(merged, "node", "left").selectExpr("doc_id", "coalesce(smallest, node) AS reached")
