@@ -17,6 +17,8 @@ def spark() -> Iterator[SparkSession]:
         "spark.sql.session.timeZone": "America/Denver",
         # Generated code that does not compile would otherwise only make a job slow.
         "spark.sql.codegen.fallback": "false",
+        # Tests read the figures of finished stages, which must not be tidied away meanwhile.
+        "spark.appStateStore.asyncTracking.enable": "false",
         "spark.driver.memory": "3g",
     }
     session = local_session(4, settings)
