@@ -204,12 +204,17 @@ def _anchor_crowds(bundles: DataFrame, similarity: Similarity, crowded: int, tun
     earliest = entries.groupBy("token").agg(F.min(F.struct("position", "label")).alias("holder"))
     centres = entries.join(earliest, "token").groupBy("label").agg(F.min("holder")["label"].alias("centre"))
     centres = materialize(centres)
-    shares = centres.groupBy("centre").agg(F.ceil(F.count("*") / _REGROUPED).alias("shares"))
-    pivots = crowd.selectExpr("label AS centre", "bundle.roots[0] AS root", "bundle.pivot").join(shares, "centre")
+    shares = materialize(centres.groupBy("centre").agg(F.ceil(F.count("*") / _REGROUPED).alias("shares")))
+    shares = broadcast_if_small(shares)
+    # Each share of a crowd gets its own copy of the centre, so that the crowd never meets in one task.
+    salted = centres.join(shares, "centre").selectExpr("label", "centre", "pmod(xxhash64(label), shares) AS share")
+    pivots = crowd.join(shares, F.expr("label = centre")).selectExpr(
+        "centre", "explode(sequence(0L, shares - 1)) AS share", "bundle.roots[0] AS root", "bundle.pivot"
+    )
     dealt = (
-        crowd.join(centres, "label")
-        .join(pivots, "centre")
-        .selectExpr("root", "pmod(xxhash64(label), shares) AS share", "label", "bundle", "pivot")
+        crowd.join(salted, "label")
+        .join(pivots, ["centre", "share"])
+        .select("root", "share", "label", "bundle", "pivot")
         .repartition("root", "share")
         .sortWithinPartitions("root", "share", "label")
     )
