@@ -7,6 +7,7 @@ Nothing is shuffled.
 """
 
 import base64
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
@@ -62,12 +63,17 @@ def with_decoded(rows: DataFrame, ranks_path: str, ids: Column | str = "ids") ->
 
 
 class BytePairCodec:
-    """Encodes and decodes a batch of texts. The pieces that it has not seen before are merged side by side."""
+    """Encodes and decodes a batch of texts.
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
+    Pieces that it has not seen before are merged side by side where `min_side_by_side` are of like length.
+    Fewer do not repay the cost of a numpy step, and are merged one by one. The ids are the same either way.
+    """
+
+    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, min_side_by_side: int = 16):
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a rank for each of the 256 bytes")
         self._ranks = ranks
+        self._min_side_by_side = min_side_by_side
         self._split = regex.compile(pattern).findall
         self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)])
         by_rank = {rank: token for token, rank in ranks.items()}
@@ -103,10 +109,42 @@ class BytePairCodec:
         for width in np.unique(widths[widths > 0]).tolist():
             places = np.flatnonzero(widths == width)
             for some in bounded_slices(widths[places], _MAX_LEAVES):
-                parts.append(self._merge([pieces[place] for place in places[some].tolist()], width))
+                group = [pieces[place] for place in places[some].tolist()]
+                if len(group) >= self._min_side_by_side:
+                    parts.append(self._merge_side_by_side(group, width))
+                else:
+                    parts.append(pa.array([self._merge_alone(piece, width) for piece in group], ID_LISTS))
         return pa.concat_arrays(parts).take(np.argsort(order))
 
-    def _merge(self, pieces: list[bytes], width: int) -> pa.ListArray:
+    def _merge_alone(self, piece: bytes, width: int) -> list[int]:
+        """Merge a piece shorter than `width`. A live token reaches from its position to the one `after` it."""
+        size, ranks = len(piece), self._ranks
+        before, after = array("q", range(-1, size)), array("q", range(1, size + 2))
+
+        def pair_key(left: int) -> int:
+            end = after[after[left]]
+            rank = ranks.get(piece[left:end]) if end <= size else None
+            return _NO_PAIR if rank is None else rank << 32 | left
+
+        leaves = np.full(width, _NO_PAIR)
+        leaves[:size] = np.fromiter(map(pair_key, range(size)), np.int64, size)
+        tree = _MinTree(leaves)
+        while (best := tree.minimum()) != _NO_PAIR:
+            left = best & _LOW_HALF
+            right = after[left]
+            after[left] = after[right]
+            before[after[left]] = left
+            tree.update(right, _NO_PAIR)
+            if left:
+                tree.update(before[left], pair_key(before[left]))
+            tree.update(left, pair_key(left))
+        ids, left = [], 0
+        while left < size:
+            ids.append(ranks[piece[left : after[left]]])
+            left = after[left]
+        return ids
+
+    def _merge_side_by_side(self, pieces: list[bytes], width: int) -> pa.ListArray:
         """Merge pieces shorter than `width`. Each step makes one merge in every piece that has a pair left.
 
         Piece p owns the slots from p * width. A live token lies in the slot of its first byte, and
@@ -139,19 +177,44 @@ class BytePairCodec:
         return as_lists(offsets_of(live.reshape(-1, width).sum(axis=1)), tokens[live].astype(TOKEN_ID))
 
 
-class _MinTrees:
-    """Segment trees of one width, a power of two. Node 1 is the root; node n has the children 2n and 2n + 1.
+def _build_trees(leaves: np.ndarray) -> np.ndarray:
+    """A segment tree per row of leaves, whose number is a power of two. Node 1 is the root, and n has 2n and 2n + 1.
 
     A key holds a pair's rank above its position, so the least key is the leftmost pair of the lowest rank.
     """
+    level, nodes = leaves.shape[1], np.hstack([leaves, leaves])
+    while level := level // 2:
+        children = nodes[:, 2 * level : 4 * level]
+        nodes[:, level : 2 * level] = np.minimum(children[:, ::2], children[:, 1::2])
+    return nodes.ravel()
+
+
+class _MinTree:
+    """One segment tree, read and written in plain integers."""
+
+    def __init__(self, leaves: np.ndarray):
+        self._width = len(leaves)
+        self._nodes = memoryview(_build_trees(leaves[None]))
+
+    def minimum(self) -> int:
+        return self._nodes[1]
+
+    def update(self, leaf: int, key: int) -> None:
+        """Set a leaf, and its path to the root as far as that changes."""
+        nodes, node = self._nodes, self._width + leaf
+        while node and nodes[node] != key:
+            nodes[node] = key
+            if (sibling := nodes[node ^ 1]) < key:
+                key = sibling
+            node >>= 1
+
+
+class _MinTrees:
+    """Segment trees of one width, which are updated together."""
 
     def __init__(self, leaves: np.ndarray):
-        self._width = level = leaves.shape[1]
-        nodes = np.hstack([leaves, leaves])
-        while level := level // 2:
-            children = nodes[:, 2 * level : 4 * level]
-            nodes[:, level : 2 * level] = np.minimum(children[:, ::2], children[:, 1::2])
-        self._nodes = nodes.ravel()
+        self._width = leaves.shape[1]
+        self._nodes = _build_trees(leaves)
         self._levels = np.arange(self._width.bit_length())[:, None]
 
     def minima(self, trees: np.ndarray) -> np.ndarray:

@@ -1,4 +1,5 @@
 import hashlib
+import random
 from collections import Counter
 from pathlib import Path
 
@@ -47,12 +48,21 @@ def test_any_batch_of_texts_is_encoded_as_by_tiktoken(ranks_path, byte_bpe, text
     assert encode(codec, texts) == [byte_bpe.encode_ordinary(text) for text in texts]
 
 
+@pytest.mark.parametrize("min_side_by_side", [1, 1000], ids=["side by side", "one by one"])
 @settings(max_examples=150, deadline=None)
 @given(st.lists(st.text("ab", min_size=2, max_size=5), unique=True), st.lists(st.text("ab", max_size=40), min_size=1))
-def test_ties_and_ranks_in_any_order_are_resolved_as_by_tiktoken(tokens, texts):
+def test_ties_and_ranks_in_any_order_are_resolved_as_by_tiktoken(min_side_by_side, tokens, texts):
     ranks = BYTES | {token.encode(): 256 + 2 * number for number, token in enumerate(tokens)}
     expected = tiktoken.Encoding("made up", pat_str=".+", mergeable_ranks=ranks, special_tokens={})
-    assert encode(BytePairCodec(ranks, ".+"), texts) == [expected.encode_ordinary(text) for text in texts]
+    codec = BytePairCodec(ranks, ".+", min_side_by_side)
+    assert encode(codec, texts) == [expected.encode_ordinary(text) for text in texts]
+
+
+@pytest.mark.parametrize("alphabet", ["acgt", "=", "中文字"])
+def test_a_very_long_unbroken_piece_is_encoded_as_by_tiktoken(ranks_path, byte_bpe, alphabet):
+    text = "".join(random.Random(4).choices(alphabet, k=2**15))
+    codec = load_codec(Path(ranks_path).read_bytes(), SPLIT_PATTERN)
+    assert encode(codec, [text]) == [byte_bpe.encode_ordinary(text)]
 
 
 def test_null_ids_decode_to_nothing_and_a_column_of_the_same_name_is_replaced(spark, ranks_path):
