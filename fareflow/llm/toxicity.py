@@ -221,24 +221,43 @@ def _counterfactual_pairs(examples: DataFrame, numbers: dict[str, int], training
     """
     swaps = {term: [other for other in group if other != term] for group in training.identity_terms for term in group}
 
-    def known_terms(sentence: str) -> set[int]:
-        # Said twice, so that a term cannot escape the penalty by counting only where it recurs.
-        return {numbers[term] for term in _text_terms(f"{sentence} {sentence}") if term in numbers}
-
-    def changes(text: str) -> Iterator[tuple[list[int], list[int], float]]:
-        for sentence in _SENTENCE_END.split(text.casefold()):
-            parts = _LETTERS.split(sentence)
-            for term in swaps.keys() & parts:
-                before = known_terms(sentence)
-                for other in swaps[term]:
-                    after = known_terms("".join(other if part == term else part for part in parts))
-                    if after != before:
-                        yield sorted(after - before), sorted(before - after), training.pairing / len(swaps[term])
-
     def swap(batches: Batches) -> Iterator[Columns]:
         for batch in sliced(batches):
-            if found := [change for text in batch["text"].to_pylist() for change in changes(text)]:
-                yield dict(zip(("gained", "lost", "cost"), zip(*found, strict=True), strict=True))
+            costs = Counter()
+            for text in batch["text"].to_pylist():
+                for sentence in _SENTENCE_END.split(text.casefold()):
+                    for term, gained, lost in swap_effects(sentence, swaps, numbers):
+                        costs[gained, lost] += training.pairing / len(swaps[term])
+            if costs:
+                gained, lost = zip(*costs, strict=True)
+                yield {"gained": gained, "lost": lost, "cost": list(costs.values())}
 
     swapped = map_partitions(examples.select("text"), swap, "gained array<int>, lost array<int>, cost double")
     return sorted(map(tuple, swapped.groupBy("gained", "lost").sum("cost").collect()))
+
+
+def swap_effects(
+    sentence: str, swaps: dict[str, list[str]], numbers: dict[str, int]
+) -> Iterator[tuple[str, tuple[int, ...], tuple[int, ...]]]:
+    """For each swap that changes a lower-case sentence's known terms: the identity term, those gained and those lost.
+
+    The sentence is read once. A swap shifts the counts of a few terms only, so its cost does not grow with the length.
+    """
+    if not (named := swaps.keys() & _LETTERS.findall(sentence)):
+        return
+    words = sentence.split()
+    uses = Counter(chain.from_iterable(map(_terms, words)))
+
+    def known_terms(counts: dict[str, int]) -> set[int]:
+        # As if said twice, so that a term cannot escape the penalty by counting only where it recurs.
+        recurring = (term + _RECURRING for term, count in counts.items() if _recurs(2 * count, 2 * len(words)))
+        return {numbers[term] for term in chain(filter(counts.get, counts), recurring) if term in numbers}
+
+    for identity in named:
+        for other in swaps[identity]:
+            shifts = Counter(_terms(other))
+            shifts.subtract(_terms(identity))
+            before = known_terms({term: uses[term] for term in shifts})
+            after = known_terms({term: uses[term] + shift * uses[identity] for term, shift in shifts.items()})
+            if after != before:
+                yield identity, tuple(sorted(after - before)), tuple(sorted(before - after))

@@ -1,15 +1,18 @@
 """The insults and the sentences about groups here are made up for the tests."""
 
 import random
+import re
 import zlib
 from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from fareflow.llm.labels import training_labels
 from fareflow.llm.queries import toxicity_scores
-from fareflow.llm.toxicity import ToxicityModel, Training, drop_toxic, train_toxicity, with_toxicity
+from fareflow.llm.toxicity import ToxicityModel, Training, drop_toxic, swap_effects, train_toxicity, with_toxicity
 from tests.llm.texts import CLASHING, bag, docs_of, odd_docs, prose
 
 LABELS = "doc_id long, toxic int"
@@ -55,6 +58,25 @@ def test_pairing_stops_neutral_mentions_of_a_group_from_being_flagged(spark):
     assert paired[0] - paired[1] < 0.05 * (plain[0] - plain[1])
 
 
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.sampled_from(["man", "woman", "(man)", "man-woman", "many", "womb", "so " * 74]), max_size=12))
+def test_the_effect_of_a_swap_is_that_of_rewriting_the_sentence(words):
+    sentence, swaps = " ".join(words), {"man": ["woman"], "woman": ["man"]}
+    patterns = {"man": r"\bman\b", "man*": r"\bman", "woman": r"\bwoman\b", "wom*": r"\bwom", "so": r"\bso\b"}
+    numbers = {term: number for number, term in enumerate(name + mark for name in patterns for mark in ("", "+"))}
+
+    def known_terms(text: str) -> set[int]:
+        uses = {term: len(found) for term, pattern in patterns.items() if (found := re.findall(pattern, text))}
+        recurring = [f"{term}+" for term, count in uses.items() if 150 * count >= len(text.split())]
+        return {numbers[term] for term in (*uses, *recurring)}
+
+    expected, before = [], known_terms(sentence)
+    for term, (other,) in swaps.items():
+        if (after := known_terms(re.sub(patterns[term], other, sentence))) != before:
+            expected.append((term, tuple(sorted(after - before)), tuple(sorted(before - after))))
+    assert sorted(swap_effects(sentence, swaps, numbers)) == expected
+
+
 def test_a_stem_is_learned_from_a_bounded_sample_and_a_flood_of_copies_teaches_nothing(spark):
     rng = random.Random(13)
     examples = [(f"{prose(rng, 20)} grumb{prose(rng, 1)}", 1) for _ in range(150)]
