@@ -21,6 +21,17 @@ def spread(starts: np.ndarray | int, lengths: np.ndarray) -> tuple[np.ndarray, n
     return owners, np.arange(len(owners)) + (starts - offsets_of(lengths)[:-1])[owners]
 
 
+def span_bounds(spans: pa.ListArray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For lists of `start` and `end` within rows of `lengths`: each span's row, and its bounds among all rows.
+
+    A span is cut to its row. One with a null bound does not end after its start, and so holds nothing.
+    """
+    owners = np.repeat(np.arange(len(spans)), spans.value_lengths().to_numpy())
+    flat, base = spans.flatten(), offsets_of(lengths)[owners]
+    starts, ends = flat.field("start").fill_null(2**62).to_numpy(), flat.field("end").fill_null(0).to_numpy()
+    return owners, base + np.clip(starts, 0, lengths[owners]), base + np.clip(ends, 0, lengths[owners])
+
+
 def run_starts(*columns: np.ndarray) -> np.ndarray:
     """True at each row that differs from the row before it in any column."""
     starts = np.ones(len(columns[0]), bool)

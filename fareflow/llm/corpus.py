@@ -13,6 +13,13 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), or_empty().alias("text"))
 
 
+def typed_spans(spans: Column | str, *labels: str) -> Column:
+    """An array, never null, of just the string fields `labels` and a long `start` and `end` of each span."""
+    types = dict.fromkeys(labels, "string") | {"start": "long", "end": "long"}
+    typed = F.transform(spans, lambda span: F.struct(*(span[name].cast(types[name]).alias(name) for name in types)))
+    return F.coalesce(typed, F.array())
+
+
 def shuffle_width(rows: DataFrame) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -17,13 +17,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fareflow.llm.arrays import TOKEN_ID, as_binary, as_lists, bounded_slices, from_binary, offsets_of
-from fareflow.llm.corpus import ids_and_texts
+from fareflow.llm.arrays import TOKEN_ID, as_binary, as_lists, bounded_slices, from_binary, offsets_of, span_bounds
+from fareflow.llm.corpus import ids_and_texts, typed_spans
 from fareflow.llm.encoding import encoding_step
 from fareflow.llm.tasks import Batches, Columns, map_partitions
 
 _SEQUENCES = """
-    ids binary, n_tokens long,
+    ids binary, loss_mask binary, n_tokens long,
     segments array<struct<doc_id long, start long, length long, loss_tokens long, offset long, doc_tokens long>>
 """
 # A pool fills about this many sequences, of which only the last may stay part empty for lack of examples.
@@ -45,18 +45,23 @@ class Limits:
 
 
 class _Piece(NamedTuple):
-    """A stretch of an example's ids, of which the last `loss_tokens` bear loss."""
+    """A stretch of an example's ids, of which `loss_tokens` bear loss. `start` counts the ids of the whole pool."""
 
     example: int
     start: int
     length: int
     loss_tokens: int
 
-    def cut(self, tokens: int, loss_tokens: int) -> tuple[Self, Self]:
-        """The longest head that has no more than so many tokens of each kind, and the rest."""
-        prompt = self.length - self.loss_tokens
-        length = min(self.length, tokens, prompt + loss_tokens)
-        loss = max(length - prompt, 0)
+    def cut(self, tokens: int, loss_tokens: int, loss_before: np.ndarray) -> tuple[Self, Self]:
+        """The longest head that has no more than so many tokens of each kind, and the rest.
+
+        `loss_before` counts the loss-bearing tokens before each place of the pool.
+        """
+        length, loss = self.length, self.loss_tokens
+        if length > tokens or loss > loss_tokens:
+            counts = loss_before[self.start : self.start + min(length, tokens) + 1]
+            length = int(counts.searchsorted(counts[0] + loss_tokens, "right")) - 1
+            loss = int(counts[length] - counts[0])
         rest = _Piece(self.example, self.start + length, self.length - length, self.loss_tokens - loss)
         return _Piece(self.example, self.start, length, loss), rest
 
@@ -69,24 +74,33 @@ def pack_examples(
     limits: Limits = Limits(),
     *,
     prompt_tokens: Column | None = None,
+    loss_spans: Column | str | None = None,
     max_gap: int | None = None,
     pad_id: int = 0,
 ) -> DataFrame:
-    """Pack rows of `doc_id` and `ids`. The ids after the first `prompt_tokens` bear loss, by default all.
+    """Pack rows of `doc_id` and `ids`.
+
+    All ids bear loss, or those after the first `prompt_tokens`, or, for examples with several answers, those
+    within `loss_spans`: an array of `start` and `end` (places among the ids, end exclusive) that may overlap.
 
     An example is cut only if no sequence could hold it, or, with `max_gap`, to fill a sequence that
     would otherwise have more free tokens than that. Every id lies in exactly one segment.
 
-    Returns one row per sequence: a unique `sequence_id`, `n_tokens`, `ids`, and `segments` with
-    `doc_id`, `start` (in the example), `length`, `loss_tokens` (its last), `offset` (in the sequence)
-    and `doc_tokens`. `ids` is padded to the limit, unless its length is a power of two already.
+    Returns one row per sequence: a unique `sequence_id`, `n_tokens`, `ids`, `loss_mask` (a byte per id,
+    1 where it bears loss), and `segments` with `doc_id`, `start` (in the example), `length`, `loss_tokens`,
+    `offset` (in the sequence) and `doc_tokens`. `ids` is padded to the limit, unless its length is a
+    power of two already. Padding bears no loss.
 
     Ties go to the smaller `doc_id`, and the same partitions always give the same sequences. Repeated
     rows and those with a null id are packed like any other. Null or empty `ids` give no segment, a
-    null `prompt_tokens` counts as 0, and further columns are ignored.
+    null `prompt_tokens` counts as 0, null or reversed spans hold nothing, and further columns are ignored.
     """
-    prompt = F.lit(0) if prompt_tokens is None else F.coalesce(prompt_tokens, F.lit(0))
-    rows = examples.select(F.col("doc_id").cast("long"), "ids", prompt.cast("long").alias("prompt_tokens"))
+    if loss_spans is None:
+        prompt = F.lit(0) if prompt_tokens is None else F.coalesce(prompt_tokens, F.lit(0))
+        loss_spans = F.array(F.struct(prompt.alias("start"), (F.length("ids") / TOKEN_ID.itemsize).alias("end")))
+    elif prompt_tokens is not None:
+        raise ValueError("give prompt_tokens or loss_spans, not both")
+    rows = examples.select(F.col("doc_id").cast("long"), "ids", typed_spans(loss_spans).alias("loss_spans"))
     return _pack(rows, iter, limits, max_gap, pad_id)
 
 
@@ -100,8 +114,7 @@ def pack_documents(
     encode = encoding_step(tokenizer_path, end_id)
 
     def as_examples(batches: Batches) -> Batches:
-        for encoded in encode(batches):
-            yield pa.record_batch({**encoded, "prompt_tokens": np.zeros(len(encoded["ids"]), np.int64)})
+        return map(pa.record_batch, encode(batches))
 
     return _pack(ids_and_texts(docs), as_examples, limits, max_gap, pad_id)
 
@@ -133,39 +146,57 @@ def _pack(
     return sequences.select(F.monotonically_increasing_id().alias("sequence_id"), "*")
 
 
+def _loss_mask(pool: pa.RecordBatch, doc_tokens: np.ndarray) -> np.ndarray:
+    """Whether each id of the pool bears loss. All do if it has no `loss_spans`."""
+    if "loss_spans" not in pool.column_names:
+        return np.ones(doc_tokens.sum(), bool)
+    mask = np.zeros(doc_tokens.sum(), bool)
+    _, starts, ends = span_bounds(pool["loss_spans"], doc_tokens)
+    for start, end in zip(starts.tolist(), ends.tolist(), strict=True):
+        mask[start:end] = True
+    return mask
+
+
 def _pack_pool(pool: pa.RecordBatch, limits: Limits, max_gap: int | None, pad_id: int) -> Columns:
     id_offsets, ids = from_binary(pool["ids"])
     doc_tokens = np.diff(id_offsets)
-    loss_tokens = doc_tokens - np.clip(pool["prompt_tokens"].to_numpy(), 0, doc_tokens)
+    bears_loss = _loss_mask(pool, doc_tokens)
+    loss_before = offsets_of(bears_loss)
+    wholes = np.column_stack([np.arange(len(pool)), id_offsets[:-1], doc_tokens, np.diff(loss_before[id_offsets])])
     pieces = []
-    for example, sizes in enumerate(zip(doc_tokens.tolist(), loss_tokens.tolist(), strict=True)):
-        rest = _Piece(example, 0, *sizes)
+    for rest in map(_Piece._make, wholes.tolist()):
         while rest.length:
-            head, rest = rest.cut(limits.tokens, limits.loss_tokens)
+            head, rest = rest.cut(limits.tokens, limits.loss_tokens, loss_before)
             pieces.append(head)
 
-    sequences = list(_fill_sequences(pieces, limits, max_gap))
+    sequences = list(_fill_sequences(pieces, loss_before, limits, max_gap))
     n_tokens = np.array([sum(piece.length for piece in sequence) for sequence in sequences])
     bounds = offsets_of(np.where(np.bitwise_count(n_tokens) == 1, n_tokens, limits.tokens))
-    packed, placed = np.full(bounds[-1], pad_id, TOKEN_ID), []
-    for sequence, target in zip(sequences, np.split(packed, bounds[1:-1]), strict=True):
-        offset = 0
+    packed, loss_mask, placed = np.full(bounds[-1], pad_id, TOKEN_ID), np.zeros(bounds[-1], np.uint8), []
+    for sequence, first in zip(sequences, bounds[:-1].tolist(), strict=True):
+        place = first
         for piece in sequence:
-            source = id_offsets[piece.example] + piece.start
-            target[offset : offset + piece.length] = ids[source : source + piece.length]
-            placed.append((*piece, offset))
-            offset += piece.length
+            source, target = slice(piece.start, piece.start + piece.length), slice(place, place + piece.length)
+            packed[target], loss_mask[target] = ids[source], bears_loss[source]
+            placed.append((*piece, place - first))
+            place = target.stop
 
-    examples, *places = np.array(placed).T
+    examples, starts, *places = np.array(placed).T
     segments = pa.StructArray.from_arrays(
-        [pool["doc_id"].take(examples), *places, doc_tokens[examples]],
+        [pool["doc_id"].take(examples), starts - id_offsets[examples], *places, doc_tokens[examples]],
         ["doc_id", "start", "length", "loss_tokens", "offset", "doc_tokens"],
     )
-    segment_offsets = offsets_of([len(sequence) for sequence in sequences])
-    return {"ids": as_binary(bounds, packed), "n_tokens": n_tokens, "segments": as_lists(segment_offsets, segments)}
+    return {
+        "ids": as_binary(bounds, packed),
+        "loss_mask": as_binary(bounds, loss_mask),
+        "n_tokens": n_tokens,
+        "segments": as_lists(offsets_of([len(sequence) for sequence in sequences]), segments),
+    }
 
 
-def _fill_sequences(pieces: list[_Piece], limits: Limits, max_gap: int | None) -> Iterator[list[_Piece]]:
+def _fill_sequences(
+    pieces: list[_Piece], loss_before: np.ndarray, limits: Limits, max_gap: int | None
+) -> Iterator[list[_Piece]]:
     """The dot-product heuristic, over pieces that each fit into an empty sequence."""
     capacity = np.array(astuple(limits), float)
     scale = capacity**-2
@@ -179,7 +210,7 @@ def _fill_sequences(pieces: list[_Piece], limits: Limits, max_gap: int | None) -
             if not fitting[chosen := fitting.argmax()]:
                 if max_gap is None or room[0] <= max_gap or not scores[chosen := scores.argmax()]:
                     break
-            head, rest = pieces[chosen].cut(int(room[0]), int(room[2]))
+            head, rest = pieces[chosen].cut(int(room[0]), int(room[2]), loss_before)
             if not head.length:
                 break
             sequence.append(head)

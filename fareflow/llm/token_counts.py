@@ -4,7 +4,7 @@ Encoding each section by itself gives other tokens than encoding the whole. So a
 once, each token is mapped to the characters it covers, and those spans are joined to the spans of
 the sections. Both lie in the same row, so nothing is shuffled.
 
-Every function returns one row per input row, null ids and repeats included:
+Every count returns one row per input row, null ids and repeats included:
 
 - `doc_id` and `n_tokens`;
 - `sections`: `name`, `start` and `end` (code points, end exclusive), `tokens` allocated to it, and
@@ -26,9 +26,9 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fareflow.llm.arrays import as_lists, from_binary, offsets_of, spread
+from fareflow.llm.arrays import as_binary, as_lists, from_binary, offsets_of, span_bounds, spread
 from fareflow.llm.bpe import SPLIT_PATTERN, load_codec
-from fareflow.llm.corpus import ids_and_texts, or_empty
+from fareflow.llm.corpus import ids_and_texts, or_empty, typed_spans
 from fareflow.llm.tasks import Batches, Columns, map_partitions, sliced
 
 # Sections that cover a whole text. Each takes the white space or line break that ends it.
@@ -40,6 +40,7 @@ _COUNTS = """
     doc_id long, n_tokens long, unattributed_tokens double,
     sections array<struct<name string, start long, end long, tokens double, crossing_tokens long>>
 """
+_ENCODED = "doc_id long, ids binary, token_spans array<struct<start long, end long>>"
 _JOIN_BYTES = 256 * 1024
 
 
@@ -85,14 +86,32 @@ def count_by_span(docs: DataFrame, ranks_path: str, spans: Column | str, rule: R
 
     A span holds nothing beyond the text, and nothing at all if it is reversed or has a null bound.
     """
+    return _count(_with_spans(docs, typed_spans(spans, "name")), lambda batch: batch["spans"], ranks_path, rule)
 
-    def typed(span: Column) -> Column:
-        bounds = (span[bound].cast("long").alias(bound) for bound in ("start", "end"))
-        return F.struct(span["name"].cast("string").alias("name"), *bounds)
 
-    given = F.coalesce(F.transform(spans, typed), F.array()).alias("spans")
-    rows = docs.select(F.col("doc_id").cast("long"), or_empty().alias("text"), given)
-    return _count(rows, lambda batch: batch["spans"], ranks_path, rule)
+def encode_with_spans(docs: DataFrame, ranks_path: str, spans: Column | str) -> DataFrame:
+    """`doc_id`, `ids`, and `token_spans`: for each span of characters, `start` and `end` of its tokens among the ids.
+
+    A token belongs to every span that holds any of its characters. Rows and spans are read as by `count_by_span`.
+    """
+    rank_file = Path(ranks_path).read_bytes()
+
+    def encode(batches: Batches) -> Iterator[Columns]:
+        for batch in sliced(batches):
+            codec, texts = load_codec(rank_file, SPLIT_PATTERN), batch["text"]
+            offsets, ids = codec.encode(texts.to_pylist())
+            owners, low, high = span_bounds(batch["spans"], pc.utf8_length(texts).to_numpy())
+            first, counts = _overlapping(*_token_spans(texts, codec.token_lengths[ids]), low, high)
+            first -= offsets[owners]
+            found = pa.StructArray.from_arrays([first, first + counts], ["start", "end"])
+            token_spans = as_lists(offsets_of(batch["spans"].value_lengths().to_numpy()), found)
+            yield {"doc_id": batch["doc_id"], "ids": as_binary(offsets, ids), "token_spans": token_spans}
+
+    return map_partitions(_with_spans(docs, typed_spans(spans)), encode, _ENCODED)
+
+
+def _with_spans(docs: DataFrame, spans: Column) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long"), or_empty().alias("text"), spans.alias("spans"))
 
 
 def _count(
@@ -120,19 +139,19 @@ def _token_spans(texts: pa.Array, token_bytes: np.ndarray) -> tuple[np.ndarray,
     return characters_begun[edges[:-1]] - 1, characters_begun[edges[1:] - 1]
 
 
+def _overlapping(starts: np.ndarray, ends: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, ...]:
+    """For each span from `low` to `high`: the first of the tokens that overlap it, and their number."""
+    first = ends.searchsorted(low, "right")
+    return first, np.where(low < high, starts.searchsorted(high) - first, 0)
+
+
 def _allocate(
     texts: pa.Array, offsets: np.ndarray, starts: np.ndarray, ends: np.ndarray, spans: pa.ListArray, rule: Rule
 ) -> Columns:
     """Join the tokens, which cover `starts` to `ends`, with the spans they overlap, and share them out."""
     sections, section_counts = spans.flatten(), spans.value_lengths().to_numpy()
-    lengths = pc.utf8_length(texts).to_numpy()
-    owners = np.repeat(np.arange(len(texts)), section_counts)
-    base = offsets_of(lengths)[owners]
-    low = base + np.clip(sections.field("start").fill_null(2**62).to_numpy(), 0, lengths[owners])
-    high = base + np.clip(sections.field("end").fill_null(0).to_numpy(), 0, lengths[owners])
-
-    first = ends.searchsorted(low, "right")
-    section, token = spread(first, np.where(low < high, starts.searchsorted(high) - first, 0))
+    _, low, high = span_bounds(spans, pc.utf8_length(texts).to_numpy())
+    section, token = spread(*_overlapping(starts, ends, low, high))
     cut_before = np.maximum(low[section] - starts[token], 0)
     cut_after = np.maximum(ends[token] - high[section], 0)
     if rule is Rule.PROPORTIONAL:
