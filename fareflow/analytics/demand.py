@@ -84,16 +84,19 @@ def volume_anomalies(silver: DataFrame, weeks: int = 4, threshold: float = 3.0)
 
 def weekly_rhythm(silver: DataFrame, zones: DataFrame) -> DataFrame:
     """Trips per day and exact median speed by borough, weekday (1 is Monday) and hour."""
-    occurrences = Counter(day.isoweekday() for day in date_span(silver).days())
-    days_of_kind = F.element_at(F.lit([occurrences[weekday] for weekday in range(1, 8)]), F.col("pickup_weekday"))
     keys = ["pu_borough", "pickup_weekday", "pickup_hour"]
     speeds = with_zone_names(silver, zones).select(
         "pu_borough",
+        "event_date",
         (F.weekday("event_date") + 1).alias("pickup_weekday"),
         F.hour(PICKUP).alias("pickup_hour"),
         F.try_divide("trip_distance", elapsed_micros(PICKUP, DROPOFF) / HOUR).alias("mph"),
     )
-    return continuous_quantiles(speeds, keys, "mph", {"median_mph": MEDIAN}).select(
+    medians = materialize(continuous_quantiles(speeds, keys, "mph", {"median_mph": MEDIAN}, ["event_date"]))
+    span = date_span(medians.selectExpr("explode(array(min_event_date, max_event_date)) AS event_date"))
+    occurrences = Counter(day.isoweekday() for day in span.days())
+    days_of_kind = F.element_at(F.lit([occurrences[weekday] for weekday in range(1, 8)]), F.col("pickup_weekday"))
+    return medians.select(
         *keys,
         F.col("row_count").alias("trip_count"),
         (F.col("row_count") / days_of_kind).alias("trips_per_day"),

@@ -50,31 +50,38 @@ def discrete_quantiles(
 
 
 def continuous_quantiles(
-    rows: DataFrame, keys: Sequence[str], value: str, shares: Mapping[str, Fraction]
+    rows: DataFrame, keys: Sequence[str], value: str, shares: Mapping[str, Fraction], extremes: Sequence[str] = ()
 ) -> DataFrame:
     """Per group: `row_count` and one column per share, for a measure whose values may all differ.
 
+    Each further column in `extremes` adds the group's `min_<name>` and `max_<name>`, at no extra scan.
+
     A first scan counts the rows in narrow bands of values, which tells the band that holds each
     wanted rank. A second scan shuffles and sorts the distinct values of those few bands alone.
     Rows with a null value are ignored.
     """
     band_keys = [*keys, "_band"]
-    banded = rows.where(F.col(value).isNotNull()).select(*keys, value, _band(value))
+    ends = {f"{end.__name__}_{name}": (end, name) for name in extremes for end in (F.min, F.max)}
+    banded = rows.where(F.col(value).isNotNull()).select(*keys, value, *extremes, _band(value))
     so_far, whole = _frames(keys, "_band")
-    bands = banded.groupBy(*band_keys).count()
+    bands = banded.groupBy(*band_keys).agg(
+        F.count("*").alias("count"), *(end(source).alias(name) for name, (end, source) in ends.items())
+    )
     bands = bands.withColumns(
         {"_before": F.sum("count").over(so_far) - F.col("count"), "_n": F.sum("count").over(whole)}
+        | {name: end(name).over(whole) for name, (end, _) in ends.items()}
     )
     ranks = F.array(*(_rank_of(share, "_n") for share in shares.values()))
     holds_a_rank = F.exists(ranks, lambda rank: (rank - F.col("_before")).between(1, F.col("count")))
     wanted = broadcast_if_small(materialize(bands.where(holds_a_rank).drop("count")))
 
-    counts = join_null_safe(banded, wanted, band_keys).groupBy(*band_keys, "_before", "_n", value).count()
+    counts = join_null_safe(banded, wanted, band_keys).groupBy(*band_keys, "_before", "_n", *ends, value).count()
     in_band, _ = _frames(band_keys, value)
     ranked = counts.withColumn("_rank", F.col("_before") + F.sum("count").over(in_band))
     return ranked.groupBy(*keys).agg(
         F.max("_n").alias("row_count"),
         *(_value_at(_rank_of(share, "_n"), value).alias(name) for name, share in shares.items()),
+        *(F.max(name).alias(name) for name in ends),
     )
 
 

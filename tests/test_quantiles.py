@@ -49,6 +49,13 @@ def test_quantiles_stay_exact_when_the_bands_cannot_be_broadcast(rows, groups, m
     assert result == {group: by_sorting(found) for group, found in groups.items()}
 
 
+def test_extremes_cover_the_whole_group_and_not_just_the_band_of_the_median(rows, groups):
+    median = {"p50": SHARES["p50"]}
+    result = continuous_quantiles(rows.selectExpr("*", "-value AS other"), ["group"], "value", median, ["other"])
+    expected = {group: (-max(found), -min(found)) for group, found in groups.items()}
+    assert {row.group: (row.min_other, row.max_other) for row in result.collect()} == expected
+
+
 def test_weights_count_like_repeated_rows(rows, groups):
     counted = discrete_quantiles(rows.groupBy("group", "value").count(), ["group"], "value", SHARES, weight="count")
     expected = {group: by_sorting(found) for group, found in groups.items()}
