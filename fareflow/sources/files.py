@@ -1,12 +1,14 @@
 """The few file operations that Spark's readers lack, on any storage that Spark can reach."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Collection, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
 
 from pyspark.sql import SparkSession
 
 _HIDDEN = (".", "_")
+_PARALLEL_REQUESTS = 16
 
 
 def literal_path(path: str) -> str:
@@ -14,6 +16,12 @@ def literal_path(path: str) -> str:
     return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
 
 
+def ask_each[Key, Answer](request: Callable[[Key], Answer], keys: Collection[Key]) -> dict[Key, Answer]:
+    """Make a request to storage for each key, many at a time, since on an object store each is mostly waiting."""
+    with ThreadPoolExecutor(_PARALLEL_REQUESTS) as pool:
+        return dict(zip(keys, pool.map(request, keys), strict=True))
+
+
 class Folder:
     """A folder on local disk, HDFS or an object store. It need not exist yet."""
 

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from fareflow.schema import BIGINT, DATE, INSTANT, INT, STRING, struct
 from fareflow.session import WRITE_SETTINGS, tuned
-from fareflow.sources.files import Folder, literal_path
+from fareflow.sources.files import Folder, ask_each, literal_path
 
 Partition = date | str | int
 
@@ -164,13 +164,13 @@ class PartitionedTable:
         no partition to any reader. Such partitions are recognised by still holding one of their old
         files, which costs no second pass over `rows`.
         """
-        old_files = {value: next(self.files(value), None) for value in self.partitions(scope)}
+        old_files = ask_each(lambda value: next(self.files(value), None), self.partitions(scope))
         self.overwrite(rows)
-        for value, old_file in old_files.items():
-            if old_file and self.has_file(value, old_file):
-                self._root.touch(f"{_EMPTIED}/{value}")
-                nothing = self.empty().write.option("partitionOverwriteMode", "static")
-                nothing.parquet(f"{self.path}/{self._folder_name(value)}", "overwrite", self.partition_column)
+        untouched = ask_each(lambda value: old_files[value] and self.has_file(value, old_files[value]), old_files)
+        for value in filter(untouched.get, old_files):
+            self._root.touch(f"{_EMPTIED}/{value}")
+            nothing = self.empty().write.option("partitionOverwriteMode", "static")
+            nothing.parquet(f"{self.path}/{self._folder_name(value)}", "overwrite", self.partition_column)
 
     def with_layout(self, layout: Layout) -> Self:
         return replace(self, layout=layout)

@@ -1,4 +1,5 @@
 import shutil
+import threading
 from datetime import date
 from pathlib import Path
 
@@ -46,6 +47,23 @@ def test_restate_with_no_rows_empties_the_whole_scope_and_it_can_be_filled_again
     assert list(by_date(table.read(), "vendorid")) == ["2024-01-02", "2024-02-01"]
 
 
+def test_restate_does_not_wait_for_one_date_before_it_asks_about_the_next(spark, table, monkeypatch):
+    all_dates_asked = threading.Barrier(len(table.partitions()), timeout=20)
+
+    def waiting(request):
+        def answer(*arguments):
+            all_dates_asked.wait()
+            return request(*arguments)
+
+        return answer
+
+    with monkeypatch.context() as patch:
+        for name in ("files", "has_file"):
+            patch.setattr(PartitionedTable, name, waiting(getattr(PartitionedTable, name)))
+        table.restate(silver_of(spark, [trip("2024-01-02")]))
+    assert table.partitions() == [date(2024, 1, 2)]
+
+
 def test_a_table_whose_dates_have_all_vanished_reads_as_empty(spark, table):
     table.restate(silver_of(spark, []))
     assert table.partitions() == []
