@@ -8,7 +8,7 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from fareflow.cli import checks, jobs, reports
 from fareflow.plans.month_run import Stage
@@ -72,25 +72,32 @@ SLICE_OPTIONS = {
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="fareflow", description="Cab-trip data on Spark.")
+    return with_commands(parser, (*jobs.COMMANDS, *checks.COMMANDS, *reports.COMMANDS), OPTIONS)
+
+
+def with_commands(
+    parser: argparse.ArgumentParser, commands: Sequence[Callable], options: Mapping[str, dict]
+) -> argparse.ArgumentParser:
+    """Add a subcommand for each function. Its first parameter is the session; `options` describes the others."""
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for command in (*jobs.COMMANDS, *checks.COMMANDS, *reports.COMMANDS):
+    for command in commands:
         name, purpose = _dashed(command.__name__), command.__doc__
         subcommand = subcommands.add_parser(name, help=purpose, description=purpose)
         subcommand.set_defaults(command=command)
         _, *parameters = inspect.signature(command).parameters.values()
         for parameter in parameters:
-            _add_option(subcommand, parameter)
+            _add_option(subcommand, parameter, options)
     return parser
 
 
-def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter, options: Mapping[str, dict]) -> None:
     if parameter.name == "dates":
         group = parser.add_argument_group("dates", "A date beats a range and a range beats a month. Default: all.")
         for name, text in SLICE_OPTIONS.items():
             group.add_argument(f"--{_dashed(name)}", help=text)
     else:
         presence = {"required": True} if parameter.default is parameter.empty else {"default": parameter.default}
-        parser.add_argument(f"--{_dashed(parameter.name)}", **presence, **OPTIONS[parameter.name])
+        parser.add_argument(f"--{_dashed(parameter.name)}", **presence, **options[parameter.name])
 
 
 def _dashed(name: str) -> str:
@@ -98,8 +105,12 @@ def _dashed(name: str) -> str:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    return run_command(build_parser(), argv)
+
+
+def run_command(parser: argparse.ArgumentParser, argv: Sequence[str] | None = None) -> int:
     """Run one command. The exit code is 1 if its input is refused, and 2 if it is called wrongly."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(parser.parse_args(argv))
     command = options.pop("command")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("fareflow").setLevel(logging.INFO)
@@ -107,7 +118,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         if SLICE_OPTIONS.keys() <= options.keys():
             options["dates"] = DateSlice.from_options(**{name: options.pop(name) for name in SLICE_OPTIONS})
         command(build_session(f"fareflow {_dashed(command.__name__)}"), **options)
-    except (ValueError, FileNotFoundError) as refusal:
+    except (ValueError, FileNotFoundError, FileExistsError) as refusal:
         print(f"fareflow: {refusal}", file=sys.stderr)
         return 1
     return 0
