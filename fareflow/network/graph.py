@@ -5,6 +5,17 @@ from pyspark.sql import functions as F
 
 from fareflow.workspace import materialize, scratch_folder
 
+_ITERATION_SETTINGS = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    # The zones bound the links, however many trips there are. Compiling the stages of each step, or
+    # inferring filters along a chain of steps, takes longer than it saves.
+    "spark.sql.codegen.wholeStage": "false",
+    "spark.sql.constraintPropagation.enabled": "false",
+    # The session adds no code of its own, so it can do without a class loader that looks for some.
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 
 def between_zones(silver: DataFrame) -> DataFrame:
     """The trips with two different, non-null zone ids, which are renamed `from_zone` and `to_zone`."""
@@ -20,8 +31,8 @@ def trip_links(silver: DataFrame) -> DataFrame:
     more links than there are zones, so there is no hot key for it to split.
     """
     session = silver.sparkSession.newSession()
-    session.conf.set("spark.sql.adaptive.enabled", False)
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    for key, value in _ITERATION_SETTINGS.items():
+        session.conf.set(key, value)
     session.conf.set("spark.sql.shuffle.partitions", session.sparkContext.defaultParallelism)
     return moved_to(session, between_zones(silver).groupBy("from_zone", "to_zone").agg(F.count("*").alias("trips")))
 
