@@ -10,6 +10,7 @@ from enum import Enum, auto
 from functools import cached_property
 from typing import Self
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -167,10 +168,10 @@ class PartitionedTable:
         old_files = ask_each(lambda value: next(self.files(value), None), self.partitions(scope))
         self.overwrite(rows)
         untouched = ask_each(lambda value: old_files[value] and self.has_file(value, old_files[value]), old_files)
-        for value in filter(untouched.get, old_files):
-            self._root.touch(f"{_EMPTIED}/{value}")
-            nothing = self.empty().write.option("partitionOverwriteMode", "static")
-            nothing.parquet(f"{self.path}/{self._folder_name(value)}", "overwrite", self.partition_column)
+        # Each write gets its own copy of the caller's job group and pool, so that it is cancelled with them.
+        vanished = filter(untouched.get, old_files)
+        writes = {value: inheritable_thread_target(self.spark)(self._write_nothing) for value in vanished}
+        ask_each(lambda value: writes[value](value), writes)
 
     def with_layout(self, layout: Layout) -> Self:
         return replace(self, layout=layout)
@@ -228,6 +229,11 @@ class PartitionedTable:
             self._root.write_bytes(draft := f"{_SCHEMAS}/_{secrets.token_hex(8)}", note)
             self._root.publish(draft, name)
 
+    def _write_nothing(self, partition: Partition) -> None:
+        self._root.touch(f"{_EMPTIED}/{partition}")
+        nothing = self.empty().write.option("partitionOverwriteMode", "static")
+        nothing.parquet(f"{self.path}/{self._folder_name(partition)}", "overwrite", self.partition_column)
+
     def _write(self, rows: DataFrame, path: str, mode: str, options: Mapping[str, str]) -> None:
         if self._root.exists(_STREAM_LOG):
             raise ValueError(f"{self.path} is written by a stream; readers would not see a batch write")

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from fareflow.schema import SILVER_SCHEMA
@@ -64,6 +65,25 @@ def test_restate_does_not_wait_for_one_date_before_it_asks_about_the_next(spark,
     assert table.partitions() == [date(2024, 1, 2)]
 
 
+def test_restate_empties_vanished_dates_side_by_side_in_the_callers_job_group(spark, table, monkeypatch):
+    both_begun, write, groups = threading.Barrier(2, timeout=5), DataFrameWriter.parquet, []
+
+    def write_together(writer, path, *arguments):
+        if path != table.path:
+            both_begun.wait()
+            groups.append(spark.sparkContext.getLocalProperty("spark.jobGroup.id"))
+        write(writer, path, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_together)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "restating")
+    try:
+        table.restate(silver_of(spark, [trip("2024-01-02")]))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert groups == ["restating"] * 2
+    assert table.partitions() == [date(2024, 1, 2)]
+
+
 def test_a_table_whose_dates_have_all_vanished_reads_as_empty(spark, table):
     table.restate(silver_of(spark, []))
     assert table.partitions() == []
