@@ -4,18 +4,24 @@ Every function also runs in a session of the caller's own, with or without ANSI
 matters only for landed files that hold instants, which are read as that zone's wall-clock time.
 """
 
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
+# A task writes up to this many partitions side by side, each to an open file. By default Spark first sorts all
+# rows of the task, which take some 15 times their size in Parquet. A task that meets more sorts what is left.
+PARTITIONS_PER_TASK = 32
+_UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": str(PARTITIONS_PER_TASK + 1)}
+
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Splits hot dates before a write and hot keys in a join.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # A task with rows for a single partition, as nearly all of a large write have, need not sort them.
-    "spark.sql.maxConcurrentOutputFileWriters": "2",
+    **_UNSORTED_WRITES,
     # Keeps the sketches and windows that streams remember off the heap, and saves only what changed.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -30,6 +36,7 @@ SESSION_SETTINGS = {
 
 # Every table is written under these, in any session. Spark has no option to set them per write.
 WRITE_SETTINGS = {
+    **_UNSORTED_WRITES,
     # A task meets far more than the default 128 date and zone groups, beyond which an aggregate
     # with a sketch in it sorts its whole input. The limit still bounds the sketches held in memory.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
@@ -37,6 +44,10 @@ WRITE_SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
+# (session, setting) -> the number of open `tuned` blocks that rely on it.
+_holders = Counter()
+_holders_lock = Lock()
+
 
 def build_session(app_name: str = "fareflow", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory and shuffle width are left to `spark-submit`."""
@@ -58,14 +69,25 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
 def tuned(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply `settings` for the length of a block, except where the session has a value of its own.
 
-    Other threads of the session see them too. So this is only for settings that no plan is built
-    on, and that may therefore change between the planning and the running of a job.
+    Other threads of the session see them too. A setting stays until the last block that asks for it
+    has ended, because a write that was planned without a sort must also run with its files open. So a
+    partitioned write that runs in a thread beside these jobs belongs in a block with `WRITE_SETTINGS` too.
     """
-    added = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in added:
-        spark.conf.set(key, settings[key])
+    session, held = spark._jsparkSession, []
     try:
+        with _holders_lock:
+            for key, value in settings.items():
+                if spark.conf.get(key, None) is None:
+                    spark.conf.set(key, value)
+                elif not _holders[session, key]:
+                    continue
+                _holders[session, key] += 1
+                held.append(key)
         yield
     finally:
-        for key in added:
-            spark.conf.unset(key)
+        with _holders_lock:
+            for key in held:
+                _holders[session, key] -= 1
+                if not _holders[session, key]:
+                    del _holders[session, key]
+                    spark.conf.unset(key)

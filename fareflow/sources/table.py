@@ -35,7 +35,7 @@ _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 class Layout(Enum):
     """How rows are spread over files when they are written."""
 
-    # No shuffle. For rows that already arrive grouped by partition.
+    # No shuffle. For rows of which each task meets only a few partitions.
     AS_READ = auto()
     # Files of even size: a large partition is split among many tasks, small ones share a task.
     REBALANCED = auto()

@@ -55,6 +55,9 @@ def physical_plan(rows: DataFrame, mode: str = "simple") -> str:
 class Work(NamedTuple):
     jobs: int
     shuffled_rows: int
+    shuffled_bytes: int
+    # What the tasks that write files take for sorting, joining and grouping.
+    write_memory: int
 
 
 def work_of(spark: SparkSession, action: Callable[[], object]) -> Work:
@@ -65,5 +68,10 @@ def work_of(spark: SparkSession, action: Callable[[], object]) -> Work:
     action()
     context.listenerBus().waitUntilEmpty()
     started = filter(spark.sparkContext.statusTracker().getStageInfo, range(first_stage, scheduler.nextStageId()))
-    stages = map(context.statusStore().lastStageAttempt, started)
-    return Work(scheduler.nextJobId() - first_job, sum(stage.shuffleWriteRecords() for stage in stages))
+    stages = list(map(context.statusStore().lastStageAttempt, started))
+    return Work(
+        scheduler.nextJobId() - first_job,
+        sum(stage.shuffleWriteRecords() for stage in stages),
+        sum(stage.shuffleWriteBytes() for stage in stages),
+        sum(stage.peakExecutionMemory() for stage in stages if stage.outputRecords()),
+    )

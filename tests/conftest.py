@@ -27,6 +27,14 @@ def spark() -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture
+def own_session(spark: SparkSession) -> SparkSession:
+    """A session of a caller's own, which writes partitions as Spark does by default."""
+    session = spark.newSession()
+    session.conf.unset("spark.sql.maxConcurrentOutputFileWriters")
+    return session
+
+
 def given_dataset(name: str) -> str:
     if not os.environ.get("TEST_DATA_DIR"):
         pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)

@@ -1,3 +1,4 @@
+from contextlib import ExitStack
 from pathlib import Path
 from unittest.mock import Mock
 from urllib.parse import urlparse
@@ -56,3 +57,12 @@ def test_tuning_yields_to_the_sessions_own_values_and_leaves_nothing_behind(spar
         assert (spark.conf.get(own), spark.conf.get(unset)) == (before[own], "1234")
         raise KeyError
     assert spark.conf.getAll == before
+
+
+def test_a_tuned_setting_stays_until_the_last_of_overlapping_blocks_has_ended(spark):
+    key, other_session = "spark.sql.codegen.hugeMethodLimit", spark.newSession()
+    with ExitStack() as later:
+        with tuned(spark, {key: "1234"}), tuned(other_session, {key: "1234"}):
+            later.enter_context(tuned(spark, {key: "1234"}))
+        assert (spark.conf.get(key, None), other_session.conf.get(key, None)) == ("1234", None)
+    assert spark.conf.get(key, None) is None
