@@ -30,3 +30,7 @@ def assert_right_without_sorting(session, query, data_dir: str) -> None:
 
 def test_months_are_loaded_and_cleaned_without_sorting(own_session, mixed_months):
     assert_right_without_sorting(own_session, queries.silver_clean_month, mixed_months)
+
+
+def test_a_second_load_is_appended_and_cleaned_without_sorting(own_session, mixed_months):
+    assert_right_without_sorting(own_session, queries.silver_from_latest_load, mixed_months)
