@@ -38,3 +38,7 @@ def test_a_second_load_is_appended_and_cleaned_without_sorting(own_session, mixe
 
 def test_late_trips_are_written_without_sorting(own_session, mixed_months):
     assert_right_without_sorting(own_session, queries.silver_late_trips_merge, mixed_months)
+
+
+def test_the_quarantine_is_written_without_sorting(own_session, mixed_months):
+    assert_right_without_sorting(own_session, queries.silver_quarantine, mixed_months)
