@@ -42,3 +42,7 @@ def test_late_trips_are_written_without_sorting(own_session, mixed_months):
 
 def test_the_quarantine_is_written_without_sorting(own_session, mixed_months):
     assert_right_without_sorting(own_session, queries.silver_quarantine, mixed_months)
+
+
+def test_a_retraction_rewrites_its_layers_without_sorting(own_session, mixed_months):
+    assert_right_without_sorting(own_session, queries.vendor_retraction, mixed_months)
