@@ -6,18 +6,22 @@ the task that reads them and a trip with millions of copies never gathers in one
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fareflow.functions.money import cents, dollars
 from fareflow.operators.joins import broadcast_if_small, join_null_safe
 from fareflow.schema import DELIVERY_SCHEMA, PICKUP, TRIP_KEY
+from fareflow.workspace import materialize
 
 # What a resent trip may change. The version that is greatest in this order wins, null being smallest.
 VERSION_ORDER = ("total_amount", "tip_amount", "fare_amount", "trip_distance")
 VERSION_COLUMNS = VERSION_ORDER[::-1]
 
+# As the table of a broadcast join, a hash takes about 64 bytes on every executor.
+MAX_BROADCAST_HASHES = 2_000_000
+
 
 def deduplicate_trips(trips: DataFrame) -> DataFrame:
     """One row per trip key: its winning version, and how many `copies` and `versions` there were."""
@@ -30,20 +34,56 @@ def deduplicate_trips(trips: DataFrame) -> DataFrame:
     return per_trip.select(*TRIP_KEY, *(f"winner.{name}" for name in VERSION_COLUMNS), "copies", "versions")
 
 
-def unseen_rows(rows: DataFrame, seen: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+def unseen_rows(
+    rows: DataFrame, seen: DataFrame, columns: Sequence[str] | None = None, *, distinct: bool = False
+) -> DataFrame:
     """The rows that `seen` has no equal of in `columns`, by default in all; a column that it lacks is null.
 
     An anti join would shuffle all of `seen`. It is first narrowed to the hashes of `rows`, which needs
     no shuffle while those fit a broadcast, at 8 bytes a row. `rows` is read three times.
+
+    With `distinct`, repeats within `rows` are dropped in the same step. That compares all columns, and
+    reads `rows` up to four times and `seen` twice.
     """
+    if distinct and columns:
+        raise ValueError("distinct rows are compared in all their columns")
     columns = columns or rows.columns
     row_hash = F.xxhash64(*(f"`{name}`" for name in columns))
-    sought = broadcast_if_small(rows.select(row_hash.alias("_sought")))
     comparable = seen.to(StructType([rows.schema[name] for name in columns]).toNullable())
+    if distinct:
+        return _distinct_unseen(rows, comparable, row_hash)
+    sought = broadcast_if_small(rows.select(row_hash.alias("_sought")))
     present = comparable.join(sought, row_hash == F.col("_sought"), "left_semi").distinct()
     return join_null_safe(rows, present, columns, "left_anti")
 
 
+def _distinct_unseen(rows: DataFrame, seen: DataFrame, row_hash: Column) -> DataFrame:
+    """No row is shuffled more than once. Hashes only choose the rows to compare; values decide what is equal.
+
+    Of many rows, the hashes are shuffled first. A row that shares its hash with no other is new and
+    stays where it is, unless the shared hashes are too many to broadcast.
+    """
+
+    def by_hash(side: DataFrame, hashes: DataFrame, how: str = "left_semi") -> DataFrame:
+        return side.join(F.broadcast(hashes), row_hash == F.col("_hash"), how)
+
+    def together(new: DataFrame, old: DataFrame) -> DataFrame:
+        return new.withColumn("_is_new", F.lit(True)).union(old.withColumn("_is_new", F.lit(False)))
+
+    def compared(new: DataFrame, old: DataFrame) -> DataFrame:
+        equal = together(new, old).groupBy(*(f"`{name}`" for name in rows.columns))
+        return equal.agg(F.every("_is_new").alias("_is_new")).where("_is_new").drop("_is_new")
+
+    if rows.count() <= MAX_BROADCAST_HASHES:
+        return compared(rows, by_hash(seen, rows.select(row_hash.alias("_hash"))))
+    alike = together(rows, seen).groupBy(row_hash.alias("_hash"))
+    is_shared = F.expr("count(*) > 1 AND any(_is_new)").alias("is_shared")
+    shared = materialize(alike.agg(is_shared).where("is_shared").select("_hash"))
+    if shared.count() > MAX_BROADCAST_HASHES:
+        return compared(rows, seen)
+    return by_hash(rows, shared, "left_anti").union(compared(by_hash(rows, shared), by_hash(seen, shared)))
+
+
 def merge_trips(target: DataFrame, source: DataFrame) -> DataFrame:
     """One row per trip key of either side, with the source's version where it has one.
 

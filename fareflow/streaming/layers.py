@@ -19,7 +19,6 @@ from fareflow.sources.table import PartitionedTable
 from fareflow.streaming.feeds import Feed, Files, ReplacementWatch
 from fareflow.streaming.runtime import StreamRun
 from fareflow.streaming.sinks import upsert_into
-from fareflow.workspace import materialize
 
 
 def stream_to_bronze(
@@ -71,8 +70,9 @@ def stream_distinct_trips(bronze: Feed, output_path: str, run: StreamRun) -> Str
     def append_unseen(spark: SparkSession, listed: Files, _batch_id: int) -> None:
         source, output = bronze_table(spark, bronze.path), silver_table(spark, output_path)
         rows = source.read_files([path for paths in _still_in(source, listed).values() for path in paths])
-        trips = materialize(clean_trips(rows.drop(*AUDIT_COLUMNS)).distinct())
-        output.append(unseen_rows(trips, output.read(output.partitions_of(trips), missing_ok=True)))
+        trips = clean_trips(rows.drop(*AUDIT_COLUMNS))
+        stored = output.read(output.partitions_of(trips), missing_ok=True)
+        output.append(unseen_rows(trips, stored, distinct=True))
 
     return bronze.follow_files(run, append_unseen)
 
