@@ -2,6 +2,7 @@
 
 from datetime import date
 from itertools import accumulate
+from math import ceil
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fareflow.operators.joins import broadcast_if_few
 from fareflow.operators.metrics import daily_totals
+from fareflow.session import PARTITIONS_PER_TASK
 from fareflow.slices import Dates
 from fareflow.sources.layers import silver_table
 from fareflow.sources.table import Layout
@@ -50,6 +52,8 @@ def compact_silver(
     days, files, day_bytes = map(list, zip(*scattered, strict=True))
     *first_files, file_count = accumulate(files, initial=0)
     tasks = min(file_count, max(sum(day_bytes) // target_bytes + 1, spark.sparkContext.defaultParallelism))
+    # A task with more dates than it keeps files open for would have to sort its rows.
+    tasks = max(tasks, ceil(file_count / PARTITIONS_PER_TASK))
     plan = spark.createDataFrame(pa.table({"event_date": days, "_files": files, "_first_file": first_files}))
     run_length = max(target_bytes // (_BYTES_PER_TRIP * _RUNS_PER_FILE), _MIN_RUN_LENGTH)
     spread = (
